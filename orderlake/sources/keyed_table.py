@@ -1,0 +1,73 @@
+"""Upserts into a stored table, at the cost of the batch instead of the table."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from orderlake.functions.columns import same_keys
+from orderlake.operators.latest import greatest_per_key
+from orderlake.operators.sizes import estimated_bytes, fits_broadcast
+from orderlake.sources.store import Store
+
+# Merged batches are folded into the table once there are this many and they have reached this
+# share of its size, so that rewriting costs a constant factor over the life of the table.
+COMPACT_AFTER_BATCHES = 16
+COMPACT_AT_SHARE = 0.1
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with one row per key: the greatest by ``rank`` of all rows ever merged in.
+
+    As the winner depends on the rows alone, batches may come in any order and more than once.
+    A merge appends its batch; ``read`` lets newer rows hide older ones until ``compact`` runs.
+    """
+
+    store: Store
+    name: str
+    keys: Sequence[str]
+    rank: Sequence[str]
+
+    def create(self, rows: DataFrame) -> None:
+        """Start the table afresh from ``rows``."""
+        self.store.replace(self.name, self._winners(rows))
+
+    def merge(self, rows: DataFrame) -> None:
+        """Insert new keys and update known ones. A failure leaves the table as it was."""
+        self.merge_unique(self._winners(rows))
+
+    def merge_unique(self, rows: DataFrame) -> None:
+        """``merge`` for rows that are known to hold each key once."""
+        self.store.append(self.name, rows)
+        if len(self.store.commits(self.name)) > COMPACT_AFTER_BATCHES:
+            settled, recent = self._parts()
+            if estimated_bytes(recent) >= COMPACT_AT_SHARE * estimated_bytes(settled):
+                self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the table without the rows that have been superseded."""
+        self.store.replace(self.name, self.read())
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        stored = self.store.read(self.name)
+        if len(self.store.commits(self.name)) <= 1:
+            return stored
+        settled, recent = self._parts()
+        touched = recent.select([F.col(key).alias(f"touched_{key}") for key in self.keys])
+        if fits_broadcast(settled) or not fits_broadcast(touched):
+            return self._winners(stored)
+        # Few changes to a large table: the rows that they don't touch skip the shuffle.
+        is_touched = same_keys(settled, touched, self.keys, "touched_")
+        untouched = settled.join(F.broadcast(touched), is_touched, "left_anti")
+        contested = settled.join(F.broadcast(touched), is_touched, "left_semi")
+        return untouched.unionByName(self._winners(contested.unionByName(recent)))
+
+    def _parts(self) -> tuple[DataFrame, DataFrame]:
+        first, *later = self.store.commits(self.name)
+        return self.store.read(self.name, [first]), self.store.read(self.name, later)
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return greatest_per_key(rows, self.keys, self.rank)
