@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.analytics import customers, deliveries, estimates, reports, restaurants, revenue
 from orderlake.operators.sketches import BloomFilter
 from orderlake.plans import gold, silver
-from orderlake.schemas import LOOKUPS
 from orderlake.sources.store import Store
 from orderlake.sources.tables import InputTables
 
@@ -66,10 +65,9 @@ def gold_report_suite(spark: SparkSession, folder: str) -> DataFrame:
     """Store all eight reports from one star of live and bulk orders, and say what each covers."""
     tables = InputTables(spark, folder)
     staged = silver.stage_for_reuse(tables.messages(), tables.orders())
-    lookups = tables.lookups(*(name for name in LOOKUPS if name != "map_delivery_zones"))
-    wide = silver.enrich(staged, lookups)
-    star = gold.star_tables(wide, tables.read("stored_locations"))
-    return reports.deliver_reports({silver.WIDE_ORDERS: wide, **star}, Store.scratch(spark))
+    star = gold.derive_star(staged, tables.read, tables.read("stored_locations"))
+    with_reasons = silver.enrich(staged, tables.lookups("map_cancellation_reasons"))
+    return reports.deliver_reports({silver.WIDE_ORDERS: with_reasons, **star}, Store.scratch(spark))
 
 
 def region_revenue_as_of(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Strict JSON decoding with built-in expressions.
 
 On its own, ``from_json`` accepts text after the first value and cannot tell a broken payload
-from ``{}``. So the text is parsed inside a small frame, ``{"values":[TEXT],"closed":true}``: it
-is exactly one JSON value if the frame has one element and is read to its end. That gives the
-fields, the verdict on the whole and a flag for wrong-typed fields from a single parse.
+from ``{}``. So the text is parsed inside a small frame, ``{SEAL:{"text":[TEXT],SEAL:null}}``: it
+is exactly one JSON value if that array has one element and the seal follows it. One parse gives
+the fields, the verdict on the whole and a flag for wrong-typed fields. The seal is a random
+name, so no payload can imitate the frame.
 """
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -13,15 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from orderlake.functions.columns import as_column
-from orderlake.schemas import FLAG, TEXT, schema_of
+from orderlake.schemas import TEXT, schema_of
 
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damaged",
 }
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
-_STRING_MARK = "'"
+_SEAL = secrets.token_hex(8)
+_STRING_MARK = " "
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -30,13 +32,15 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _parse_framed(text: Column | str, value_type: DataType) -> Column:
-    framed = F.concat(F.lit('{"values":['), as_column(text), F.lit('],"closed":true}'))
-    frame = schema_of(values=ArrayType(value_type), closed=FLAG, damaged=TEXT)
-    return F.from_json(framed, frame, _STRICT)
+    opening, closing = f'{{"{_SEAL}":{{"text":[', f'],"{_SEAL}":null}}}}'
+    frame = schema_of(**{_SEAL: MapType(TEXT, ArrayType(value_type)), "damaged": TEXT})
+    return F.from_json(F.concat(F.lit(opening), as_column(text), F.lit(closing)), frame, _STRICT)
 
 
 def _sole_value(frame: Column) -> Column:
-    return F.when(frame["closed"] & (F.size(frame["values"]) == 1), F.get(frame["values"], 0))
+    is_sealed = F.map_keys(frame[_SEAL]) == F.lit(["text", _SEAL])
+    values = frame[_SEAL]["text"]
+    return F.when(is_sealed & (F.size(values) == 1), F.get(values, 0))
 
 
 def _parse(text: Column | str, value_type: DataType) -> Column:
@@ -44,8 +48,14 @@ def _parse(text: Column | str, value_type: DataType) -> Column:
 
 
 def _mark_strings(text: Column | str) -> Column:
-    """Start every string with a mark, so that ``"1"`` and ``1`` differ once read as text."""
-    return F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_MARK}$1')
+    """Start every string with a space, so that ``"1"`` and ``1`` differ once read as text.
+
+    With escaped quotes spelled as code points, every quote opens or closes a string, and after a
+    closing one a space does no harm.
+    """
+    for escaped in ("\\", '"'):
+        text = F.replace(text, F.lit(f"\\{escaped}"), F.lit(f"\\u{ord(escaped):04x}"))
+    return F.replace(text, F.lit('"'), F.lit(f'"{_STRING_MARK}'))
 
 
 def decode_object(text: Column | str, schema: StructType) -> Column:
@@ -101,21 +111,21 @@ def array_fields(text: Column | str) -> Column:
     """``object_fields`` of every element of one complete JSON array."""
     marked = _mark_strings(text)
     one_by_one = F.transform(
-        _parse(marked, ArrayType(TEXT)), lambda element: _parse(element, MapType(TEXT, TEXT))
+        _parse(marked, ArrayType(TEXT)),
+        lambda element: F.when(element.startswith("{"), _parse(element, MapType(TEXT, TEXT))),
     )
     objects = F.coalesce(_parse(marked, ArrayType(MapType(TEXT, TEXT))), one_by_one)
-    return F.transform(objects, lambda fields: _last_per_name(fields))
+    return F.transform(objects, _last_per_name)
 
 
 def _last_per_name(parsed: Column) -> Column:
     def entries(fields: Column) -> Column:
         names, pairs = F.map_keys(fields), F.map_entries(fields)
+        count = F.size(names)
         not_given_again = F.filter(
-            pairs, lambda pair, at: ~F.array_contains(F.slice(names, at + 2, F.size(names)), pair.key)
-        )
-        return F.when(F.size(F.array_distinct(names)) == F.size(names), pairs).otherwise(
-            not_given_again
+            pairs, lambda pair, at: ~F.array_contains(F.slice(names, at + 2, count), pair.key)
         )
+        return F.when(F.size(F.array_distinct(names)) == count, pairs).otherwise(not_given_again)
 
     return _once(parsed, entries)
 
@@ -126,7 +136,10 @@ def field_name(field: Column) -> Column:
 
 
 def field_kind(field: Column) -> Column:
-    """The kind of a field's value: null, string, boolean, array, object, integer or decimal."""
+    """The kind of a field's value: null, string, boolean, array, object, integer or decimal.
+
+    The parser has rewritten every number with a fraction or exponent the way Java prints doubles.
+    """
     value = field["value"]
     return (
         F.when(value.isNull(), "null")
@@ -134,8 +147,8 @@ def field_kind(field: Column) -> Column:
         .when(value.startswith("{"), "object")
         .when(value.startswith("["), "array")
         .when(value.isin("true", "false"), "boolean")
-        .when(value.rlike(r"\A-?\d+\z"), "integer")
-        .otherwise("decimal")
+        .when(value.contains(".") | value.contains("Infinity"), "decimal")
+        .otherwise("integer")
     )
 
 

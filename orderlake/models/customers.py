@@ -1,5 +1,8 @@
 """Kinds of customer, and which customers a discount moves."""
 
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,14 +68,14 @@ def discount_uplift(orders: DataFrame) -> DataFrame:
     error_variance = noise / F.col("precision")
 
     weight = 1 / (error_variance + true_variance)
-    bands = customers.where(present("observed_lift")).rollup("band")
-    means = dict(bands.agg(F.sum(weight * lift) / F.sum(weight)).collect())
-    priors = [means.get(band, means.get(None, 0.0)) for band in range(HABIT_BANDS)]
-    prior = F.get(F.lit(priors), "band")
+    bands = customers.where(present("observed_lift")).groupBy("band")
+    priors = _band_priors(bands.agg(F.sum(weight * lift), F.sum(weight)).collect())
+    prior, prior_variance = (F.get(F.lit(values), "band") for values in priors)
 
     trust = F.coalesce(true_variance * weight, F.lit(0.0))
     uplift = prior + F.coalesce(trust * (lift - prior), F.lit(0.0))
-    standard_error = F.sqrt(F.greatest(true_variance * (1 - trust), F.lit(0.0)))
+    doubt = F.greatest(1 - trust, F.lit(0.0))
+    standard_error = F.sqrt(doubt * true_variance + doubt * doubt * prior_variance)
     net_gain = uplift - F.coalesce("mean_discount", F.lit(usual_discount))
     return customers.select(
         "customer_id",
@@ -86,6 +89,19 @@ def discount_uplift(orders: DataFrame) -> DataFrame:
     )
 
 
+def _band_priors(bands: Sequence[tuple[int, float, float]]) -> tuple[np.ndarray, np.ndarray]:
+    """Each band's mean lift and its variance, pulled together as far as chance explains them."""
+    totals, weights = np.zeros((2, HABIT_BANDS))
+    for band, total, weight in bands:
+        totals[band], weights[band] = total, weight
+    if not bands:
+        return totals, weights
+    overall, seen = totals.sum() / weights.sum(), weights > 0
+    between = max(np.mean((totals[seen] / weights[seen] - overall) ** 2 - 1 / weights[seen]), 0)
+    doubt = 1 / (1 + between * weights)
+    return doubt * (overall + between * totals), doubt * (between + doubt / weights.sum())
+
+
 def _discount_responses(orders: DataFrame) -> DataFrame:
     food, discount = cents("food_cost") / 100, F.col("discount")
     with_discount, without = F.when(discount > 0, food), F.when(discount == 0, food)
@@ -94,7 +110,8 @@ def _discount_responses(orders: DataFrame) -> DataFrame:
     def squares(amounts: Column) -> Column:
         return F.zeroifnull(F.var_pop(amounts) * F.count(amounts))
 
-    band = F.least(F.floor(HABIT_BANDS * treated / F.count("*")), F.lit(HABIT_BANDS - 1))
+    # An order or two are no habit yet, so everyone starts in the middle.
+    band = F.floor(HABIT_BANDS * (treated + 1) / (F.count("*") + 2))
     return (
         orders.where(is_delivered() & present("customer_id") & (food > 0) & (discount >= 0))
         .groupBy("customer_id")
@@ -115,7 +132,8 @@ def _variance_components(customers: DataFrame) -> tuple[float, float, float]:
     """The variance between one customer's orders, that between true lifts, and the mean discount.
 
     The second is what remains of the variance of observed lifts, within a band, once their
-    expected noise is taken off. Each customer counts once, so the guest account can't decide it.
+    expected noise is taken off, but no less than the data could overlook. Each customer counts
+    once, so the guest account can't decide it.
     """
     compared = F.count("observed_lift")
     bands = customers.groupBy("band").agg(
@@ -133,8 +151,9 @@ def _variance_components(customers: DataFrame) -> tuple[float, float, float]:
         ("noisiness", "comparisons"),
         ("discounts", "discounted"),
     ]
-    noise, scatter, noisiness, discount = bands.agg(
-        *(F.zeroifnull(F.try_divide(F.sum(above), F.sum(below))) for above, below in ratios)
+    noise, scatter, noisiness, discount, comparisons = bands.agg(
+        *(F.zeroifnull(F.try_divide(F.sum(above), F.sum(below))) for above, below in ratios),
+        F.sum("comparisons"),
     ).first()
-    one_cent_squared = 1e-4
-    return noise, max(scatter - noise * noisiness, one_cent_squared), discount
+    overlooked, one_cent_squared = scatter * (2 / (comparisons or 1)) ** 0.5, 1e-4
+    return noise, max(scatter - noise * noisiness, overlooked, one_cent_squared), discount

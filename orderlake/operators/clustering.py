@@ -14,7 +14,8 @@ from orderlake.functions.columns import sum_of
 from orderlake.operators.skew import join_per_key
 from orderlake.sources.scratch import materialize
 
-GRID_CELLS = 20_736
+GRID_CELLS = 160_000
+GRID_SIDE = 128
 RESTARTS = 8
 MAX_PASSES = 200
 
@@ -38,7 +39,8 @@ def assign_clusters(points: DataFrame, model: DataFrame, features: Sequence[str]
     """Add ``cluster``: the number, from 1, of the nearest centre; the lower one on a tie."""
 
     def squared_distance(centre: Column) -> Column:
-        return sum_of((F.col(name) - centre[axis]) ** 2 for axis, name in enumerate(features))
+        offsets = (F.col(name) - centre[axis] for axis, name in enumerate(features))
+        return sum_of(offset * offset for offset in offsets)
 
     distances = F.array(*(squared_distance(F.get("centres", number)) for number in range(k)))
     measured = join_per_key(points, model.select("group", "centres"), ["group"], "inner")
@@ -48,7 +50,7 @@ def assign_clusters(points: DataFrame, model: DataFrame, features: Sequence[str]
 
 def _grid_summary(points: DataFrame, features: Sequence[str]) -> DataFrame:
     """The weight and mean of the points in each cell of a grid over three standard deviations."""
-    side = round(GRID_CELLS ** (1 / len(features)))
+    side = min(GRID_SIDE, round(GRID_CELLS ** (1 / len(features))))
     scales = points.groupBy("group").agg(
         F.array(*map(F.avg, features)).alias("middle"),
         F.array(*map(F.stddev_pop, features)).alias("spread"),
@@ -75,32 +77,37 @@ def _starting_centres(cells: DataFrame, features: Sequence[str], k: int) -> Data
         import pyarrow as pa
 
         table = table.sort_by([(name, "ascending") for name in features])
-        cells = np.column_stack([table[name].to_numpy() for name in features])
+        cells = np.stack([table[name].to_numpy() for name in features])
         weights = table["weight"].to_numpy().astype(float)
         random = np.random.default_rng(0)
 
         def distances(centres):
-            return np.stack([((cells - centre) ** 2).sum(axis=1) for centre in centres])
+            return np.stack([((cells - centre[:, None]) ** 2).sum(axis=0) for centre in centres])
 
-        def run():
+        def draw_centres():
             centres, chances = [], weights
             while len(centres) < k and chances.sum() > 0:
-                centres.append(cells[random.choice(len(cells), p=chances / chances.sum())])
+                centres.append(cells[:, random.choice(len(weights), p=chances / chances.sum())])
                 chances = weights * distances(centres).min(axis=0)
+            return centres
+
+        def refine(centres, least_gain):
             cost = np.inf
             while True:
                 apart = distances(centres)
                 previous, cost = cost, weights @ apart.min(axis=0)
-                if cost >= previous * (1 - 1e-6):
-                    return cost, sorted(np.asarray(centres).tolist())
+                if cost >= previous * (1 - least_gain):
+                    return cost, np.asarray(centres)
                 nearest = apart.argmin(axis=0)
                 shares = (nearest == np.unique(nearest)[:, None]) * weights
-                centres = shares @ cells / shares.sum(axis=1, keepdims=True)
+                centres = shares @ cells.T / shares.sum(axis=1, keepdims=True)
 
-        _, best = min(run() for _ in range(restarts))
-        return pa.table({"group": table["group"][:1], "centres": [best]})
+        tries = [refine(draw_centres(), least_gain=1e-3) for _ in range(restarts)]
+        _, best = refine(min(tries, key=lambda found: found[0])[1], least_gain=1e-7)
+        return pa.table({"group": table["group"][:1], "centres": [sorted(best.tolist())]})
 
-    return cells.groupBy("group").applyInArrow(cluster, "group bigint, centres array<array<double>>")
+    result = "group bigint, centres array<array<double>>"
+    return cells.groupBy("group").applyInArrow(cluster, result)
 
 
 def _lloyd_pass(

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.columns import same_keys
+from orderlake.operators.sizes import fits_broadcast
+
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], rank: Sequence[str] = ()) -> DataFrame:
     """Each key's greatest row by ``rank`` and then by the other columns, nulls lowest.
@@ -15,3 +18,19 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], rank: Sequence[str] =
     others = [name for name in rows.columns if name not in (*keys, *rank)]
     greatest = F.max(F.struct(*rank, *others)).alias("greatest")
     return rows.groupBy(*keys).agg(greatest).select(*keys, "greatest.*").select(*rows.columns)
+
+
+def apply_changes(
+    settled: DataFrame, changes: DataFrame, keys: Sequence[str], rank: Sequence[str]
+) -> DataFrame:
+    """``greatest_per_key`` of two tables together, given that ``settled`` holds each key once.
+
+    If a large table meets few changes, the rows that they don't touch skip the shuffle.
+    """
+    touched = changes.select([F.col(key).alias(f"touched_{key}") for key in keys])
+    if fits_broadcast(settled) or not fits_broadcast(touched):
+        return greatest_per_key(settled.unionByName(changes), keys, rank)
+    is_touched = same_keys(settled, touched, keys, "touched_")
+    untouched = settled.join(F.broadcast(touched), is_touched, "left_anti")
+    contested = settled.join(F.broadcast(touched), is_touched, "left_semi")
+    return untouched.unionByName(greatest_per_key(contested.unionByName(changes), keys, rank))

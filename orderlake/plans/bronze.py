@@ -4,7 +4,7 @@ import logging
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -74,12 +74,10 @@ def land_bulk_files(source: JsonSource, store: Store, every: str | None = None)
     return for_each_batch(texts, store, BULK_ORDERS, load, every)
 
 
-def load_lookups(store: Store, sources: Mapping[str, JsonSource]) -> dict[str, DataFrame]:
-    """Replace each lookup whose delivery is usable, and return the tables replaced.
-
-    A missing or broken file leaves its table as it was.
-    """
-    spark = store.spark
+def delivered_lookups(
+    spark: SparkSession, sources: Mapping[str, JsonSource]
+) -> dict[str, DataFrame]:
+    """The entries of each lookup whose delivery is neither missing nor broken."""
     found = [name for name, source in sources.items() if Location(spark, source.path).exists()]
     arrays = {name: sources[name].texts(spark) for name in found if sources[name].layout == "array"}
     usable = set(found) - arrays.keys()
@@ -89,9 +87,12 @@ def load_lookups(store: Store, sources: Mapping[str, JsonSource]) -> dict[str, D
         usable |= {row.name for row in verdicts.where("is_sound").collect()}
     for name in sources.keys() - usable:
         log.warning("%s was not loaded: %s is missing or broken", name, sources[name].path)
-    return store.replace_all(
-        {name: sources[name].read(spark, LOOKUPS[name]) for name in found if name in usable}
-    )
+    return {name: sources[name].read(spark, LOOKUPS[name]) for name in found if name in usable}
+
+
+def load_lookups(store: Store, sources: Mapping[str, JsonSource]) -> dict[str, DataFrame]:
+    """Replace and return the tables of ``delivered_lookups``; the others stay as they were."""
+    return store.replace_all(delivered_lookups(store.spark, sources))
 
 
 def load_manifest(files: DataFrame, store: Store, raw_folder: str) -> DataFrame:

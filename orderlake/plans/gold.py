@@ -1,6 +1,6 @@
 """The reporting layer: a star of one fact table and six dimensions, cut from the wide table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from orderlake.functions.times import with_times
 from orderlake.operators.history import merge_snapshot, open_versions, replay_snapshots
 from orderlake.operators.latest import greatest_per_key
 from orderlake.operators.sizes import reusable
+from orderlake.plans.silver import enrich
 from orderlake.schemas import FACT_COLUMNS, LOOKUPS
 from orderlake.sources.store import Store
 
@@ -79,14 +80,16 @@ def zones_in_use(wide: DataFrame) -> DataFrame:
     return _values_in_use(wide, *LOOKUPS["map_delivery_zones"].names)
 
 
-OVERWRITTEN_DIMENSIONS = {
-    "dim_customer": dim_customer,
-    "dim_driver": dim_driver,
-    "dim_restaurant": dim_restaurant,
-    "dim_payment": dim_payment,
-    "dim_order_status": dim_order_status,
+# The tables that every refresh rebuilds in full, each with the lookups whose attributes it holds.
+REBUILT_TABLES = {
+    FACT_ORDERS: (fact_orders, ()),
+    "dim_customer": (dim_customer, ()),
+    "dim_driver": (dim_driver, ()),
+    "dim_restaurant": (dim_restaurant, ("map_restaurants", "map_cuisines")),
+    "dim_payment": (dim_payment, ("map_payment_methods",)),
+    "dim_order_status": (dim_order_status, ("map_order_statuses", "map_cancellation_reasons")),
 }
-DIMENSIONS = (*OVERWRITTEN_DIMENSIONS, DIM_LOCATION)
+DIMENSIONS = (*(name for name in REBUILT_TABLES if name != FACT_ORDERS), DIM_LOCATION)
 
 
 def dim_location(zones: DataFrame, store: Store, run_time: datetime) -> DataFrame:
@@ -108,12 +111,22 @@ def replay_locations(editions: DataFrame, store: Store) -> DataFrame:
     return store.replace(DIM_LOCATION, history)
 
 
-def star_tables(wide: DataFrame, locations: DataFrame) -> dict[str, DataFrame]:
-    """The seven tables of the star by name, around a given location history."""
-    dimensions = {name: build(wide) for name, build in OVERWRITTEN_DIMENSIONS.items()}
-    return {FACT_ORDERS: fact_orders(wide), **dimensions, DIM_LOCATION: locations}
-
-
 def build_star(wide: DataFrame, store: Store, run_time: datetime) -> dict[str, DataFrame]:
     """Refresh the stored star and return it. Each table reads only its own columns of ``wide``."""
-    return store.replace_all(star_tables(wide, dim_location(zones_in_use(wide), store, run_time)))
+    rebuilt = {name: build(wide) for name, (build, _) in REBUILT_TABLES.items()}
+    locations = dim_location(zones_in_use(wide), store, run_time)
+    return store.replace_all({**rebuilt, DIM_LOCATION: locations})
+
+
+def derive_table(name: str, orders: DataFrame, lookup: Callable[[str], DataFrame]) -> DataFrame:
+    """One of ``REBUILT_TABLES`` straight from orders, joining only the lookups that it needs."""
+    build, needed = REBUILT_TABLES[name]
+    return build(enrich(orders, {lookup_name: lookup(lookup_name) for lookup_name in needed}))
+
+
+def derive_star(
+    orders: DataFrame, lookup: Callable[[str], DataFrame], locations: DataFrame
+) -> dict[str, DataFrame]:
+    """The star around a given location history, without storing it or the wide table."""
+    rebuilt = {name: derive_table(name, orders, lookup) for name in REBUILT_TABLES}
+    return {**rebuilt, DIM_LOCATION: locations}

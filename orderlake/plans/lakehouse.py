@@ -11,13 +11,15 @@ from orderlake.functions.times import time_literal
 from orderlake.plans import bronze, gold, silver
 from orderlake.quality import checks
 from orderlake.schemas import LOOKUPS
-from orderlake.session import run_together
+from orderlake.session import preferring, run_together
 from orderlake.sources.json_files import JsonSource
 from orderlake.sources.manifest import read_manifest
 from orderlake.sources.store import Store
 from orderlake.sources.topic import Topic
 from orderlake.streaming.runner import await_all
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass(frozen=True)
 class Sources:
@@ -56,10 +58,15 @@ def run_lakehouse(store: Store, sources: Sources, run_time: datetime) -> checks.
         await_all(silver.start_staging(messages, bulk, store))
 
     def take_in_lookups() -> None:
-        bronze.load_lookups(store, sources.lookups)
-        checks.require_unique_ids(store.read_all(LOOKUPS))
-
-    run_together(store.spark, [take_in_orders, take_in_lookups])
+        delivered = bronze.delivered_lookups(store.spark, sources.lookups)
+        kept = store.read_all(LOOKUPS.keys() - delivered.keys())
+        checks.require_unique_ids({**kept, **delivered})
+        store.replace_all(delivered)
+
+    # Left alone, a file stream looks up each new file in a task of its own.
+    listing_tasks = str(store.spark.sparkContext.defaultParallelism)
+    with preferring(store.spark, {_LISTING_TASKS: listing_tasks}):
+        run_together(store.spark, [take_in_orders, take_in_lookups])
     wide = silver.build_wide_table(store.read(silver.STAGED_ORDERS), store.read_all(LOOKUPS), store)
     gold.build_star(wide, store, run_time)
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.columns import is_true, present
@@ -14,38 +14,37 @@ from orderlake.operators.summaries import stack
 from orderlake.plans.silver import lookup_attributes, parse_orders
 from orderlake.schemas import ARRIVAL_ORDER, FACT_COLUMNS, LOOKUPS, MESSAGE, ORDER, lookup_key, only
 from orderlake.sources.json_files import array_records
-from orderlake.sources.keyed_table import KeyedTable
 from orderlake.sources.scratch import materialize
-from orderlake.sources.store import Store
+from orderlake.sources.store import Key, Store
 
 CURRENT_FACTS = "fact_orders_current"
 DATED_FACTS = "fact_orders_by_date"
 
+# A fact remembers its place in the topic. Bulk rows have none, so they lose to every message.
+_NEWEST_MESSAGE = Key(["order_id"], rank=["arrival"])
 
-class CurrentFacts:
-    """A fact table with one row per order id, in which the newest message wins.
 
-    Each row remembers where in the topic it came from, so batches may be merged in any order
-    and more than once. Bulk rows come from nowhere in the topic and lose to every message.
-    """
+def start_current_facts(bulk: DataFrame, store: Store) -> None:
+    """Put each order of the bulk history into ``fact_orders_current``; of several, the greatest."""
+    arrival = F.lit(None).cast(only(MESSAGE, ARRIVAL_ORDER))
+    _merge_facts(bulk, arrival, store)
+
+
+def merge_messages(messages: DataFrame, store: Store) -> None:
+    """Insert or revise the orders of a batch of messages in ``fact_orders_current``."""
+    orders = parse_orders(messages, FACT_COLUMNS, keep=ARRIVAL_ORDER)
+    _merge_facts(orders, F.struct(*ARRIVAL_ORDER), store)
 
-    def __init__(self, store: Store):
-        self._table = KeyedTable(store, CURRENT_FACTS, keys=["order_id"], rank=["arrival"])
 
-    def start_from(self, bulk: DataFrame) -> None:
-        """Store one row per order of the bulk history; of differing ones, the greatest."""
-        arrival = F.lit(None).cast(only(MESSAGE, ARRIVAL_ORDER)).alias("arrival")
-        self._table.create(bulk.where(present("order_id")).select(*FACT_COLUMNS, arrival))
+def _merge_facts(orders: DataFrame, arrival: Column, store: Store) -> None:
+    facts = orders.where(present("order_id")).select(*FACT_COLUMNS, arrival.alias("arrival"))
+    store.merge(CURRENT_FACTS, facts, _NEWEST_MESSAGE)
 
-    def merge(self, messages: DataFrame) -> None:
-        """Insert or revise the orders in a batch of messages."""
-        orders = parse_orders(messages, FACT_COLUMNS, keep=ARRIVAL_ORDER).where(present("order_id"))
-        self._table.merge(orders.select(*FACT_COLUMNS, F.struct(*ARRIVAL_ORDER).alias("arrival")))
 
-    def read(self) -> DataFrame:
-        """The facts, each with the ``origin`` of its values: live or bulk."""
-        origin = F.when(F.col("arrival").isNull(), "bulk").otherwise("live")
-        return self._table.read().select(*FACT_COLUMNS, origin.alias("origin"))
+def current_facts(store: Store) -> DataFrame:
+    """One fact per order id, with the ``origin`` of its values: live or bulk."""
+    origin = F.when(F.col("arrival").isNull(), "bulk").otherwise("live")
+    return store.read(CURRENT_FACTS).select(*FACT_COLUMNS, origin.alias("origin"))
 
 
 def _dated(orders: DataFrame) -> DataFrame:
@@ -77,7 +76,7 @@ def backfill_late_files(files: DataFrame, store: Store) -> DataFrame:
     stored_ids = store.read(DATED_FACTS).select("order_id")
     known = stored_ids.join(firsts.select("order_id"), "order_id", "left_semi").distinct()
     new = firsts.join(known, "order_id", "left_anti")
-    store.append(DATED_FACTS, _dated(new), partition_by=["order_date"])
+    store.append(DATED_FACTS, _dated(new))
     return store.read(DATED_FACTS)
 
 

@@ -4,7 +4,6 @@ Each function takes the session and that folder. Jobs that write do so in a scra
 return what they stored.
 """
 
-from collections.abc import Callable
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -36,10 +35,11 @@ RUN_TIME = datetime(2025, 4, 1)
 FIRST_RUN_CUTOFF = datetime(2025, 3, 24)
 
 
-def _in_two_waves(messages: DataFrame) -> list[DataFrame]:
+def _in_two_waves(tables: InputTables) -> list[DataFrame]:
     """The messages from before the middle of their time span, and all the others."""
     arrival = to_micros("msg_timestamp")
-    first, last = messages.agg(F.min(arrival), F.max(arrival)).first()
+    first, last = tables.read("order_messages").agg(F.min(arrival), F.max(arrival)).first()
+    messages = tables.messages()
     is_early = arrival < ((first or 0) + (last or 0)) // 2
     return [messages.where(is_early), messages.where(~is_early)]
 
@@ -51,12 +51,10 @@ def _unpacked(files: DataFrame) -> str:
     return folder
 
 
-def _stored(
-    name: str, build: Callable[[DataFrame], DataFrame], tables: InputTables, *lookups: str
-) -> DataFrame:
-    """Build one table of the star from the bulk history and the lookups it needs, and store it."""
-    wide = silver.enrich(tables.orders(), {lookup: tables.read(lookup) for lookup in lookups})
-    return Store.scratch(tables.spark).replace(name, build(wide))
+def _stored(name: str, tables: InputTables) -> DataFrame:
+    """Build one table of the star from the bulk history, and store it."""
+    table = gold.derive_table(name, tables.orders(), tables.read)
+    return Store.scratch(tables.spark).replace(name, table)
 
 
 def _zones_with_orders(tables: InputTables) -> DataFrame:
@@ -65,13 +63,13 @@ def _zones_with_orders(tables: InputTables) -> DataFrame:
 
 def payload_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Every message with its payload as text beside the envelope."""
-    return bronze.with_payload_text(InputTables(spark, folder).messages())
+    return bronze.with_payload_text(InputTables(spark, folder).read("order_messages"))
 
 
 def bronze_message_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Land the topic in ``orders_raw``, with a stop and a restart halfway through."""
     store, topic = Store.scratch(spark), open_topic({"folder": scratch_folder(spark, "topic")})
-    for wave in _in_two_waves(InputTables(spark, folder).messages()):
+    for wave in _in_two_waves(InputTables(spark, folder)):
         topic.replay(wave)
         bronze.land_messages(topic.stream(spark), store).awaitTermination()
     return store.read(bronze.RAW_MESSAGES)
@@ -130,7 +128,7 @@ def order_enrich(spark: SparkSession, folder: str) -> DataFrame:
 def silver_staging_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream raw messages and bulk orders into ``stg_orders``, with a restart halfway through."""
     tables, store = InputTables(spark, folder), Store.scratch(spark)
-    for wave in _in_two_waves(tables.messages()):
+    for wave in _in_two_waves(tables):
         store.append(bronze.RAW_MESSAGES, wave)
         messages, bulk = store.stream(bronze.RAW_MESSAGES), tables.stream(bronze.BULK_ORDERS)
         silver.start_staging(messages, bulk, store).awaitTermination()
@@ -151,35 +149,32 @@ def gold_star_build(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Store the twenty-column fact table of the bulk history."""
-    return _stored(gold.FACT_ORDERS, gold.fact_orders, InputTables(spark, folder))
+    return _stored(gold.FACT_ORDERS, InputTables(spark, folder))
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Store each customer's latest name and contacts."""
-    return _stored("dim_customer", gold.dim_customer, InputTables(spark, folder))
+    return _stored("dim_customer", InputTables(spark, folder))
 
 
 def dim_driver(spark: SparkSession, folder: str) -> DataFrame:
     """Store each courier's latest name, rating and phone."""
-    return _stored("dim_driver", gold.dim_driver, InputTables(spark, folder))
+    return _stored("dim_driver", InputTables(spark, folder))
 
 
 def dim_restaurant(spark: SparkSession, folder: str) -> DataFrame:
     """Store each restaurant that has orders, with the cuisine of its latest one."""
-    tables = InputTables(spark, folder)
-    return _stored("dim_restaurant", gold.dim_restaurant, tables, "map_restaurants", "map_cuisines")
+    return _stored("dim_restaurant", InputTables(spark, folder))
 
 
 def dim_payment(spark: SparkSession, folder: str) -> DataFrame:
     """Store each payment method that orders have used."""
-    tables = InputTables(spark, folder)
-    return _stored("dim_payment", gold.dim_payment, tables, "map_payment_methods")
+    return _stored("dim_payment", InputTables(spark, folder))
 
 
 def dim_order_status(spark: SparkSession, folder: str) -> DataFrame:
     """Store each pair of order status and cancellation reason that occurs."""
-    lookups = ("map_order_statuses", "map_cancellation_reasons")
-    return _stored("dim_order_status", gold.dim_order_status, InputTables(spark, folder), *lookups)
+    return _stored("dim_order_status", InputTables(spark, folder))
 
 
 def dim_location_initial(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,11 +198,11 @@ def dim_location_replay(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_orders_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """One fact per order id: the bulk history with the live messages merged in two batches."""
-    tables, facts = InputTables(spark, folder), maintenance.CurrentFacts(Store.scratch(spark))
-    facts.start_from(tables.orders())
-    for wave in _in_two_waves(tables.messages()):
-        facts.merge(wave)
-    return facts.read()
+    tables, store = InputTables(spark, folder), Store.scratch(spark)
+    maintenance.start_current_facts(tables.orders(), store)
+    for wave in _in_two_waves(tables):
+        maintenance.merge_messages(wave, store)
+    return maintenance.current_facts(store)
 
 
 def late_orders_backfill(spark: SparkSession, folder: str) -> DataFrame:

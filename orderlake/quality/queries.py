@@ -16,12 +16,11 @@ from orderlake.sources.tables import InputTables
 def _layers(tables: InputTables) -> dict[str, DataFrame]:
     """Every audited table, derived from live and bulk orders around the stored locations."""
     staged = silver.stage_for_reuse(tables.messages(), tables.orders())
-    wide = silver.enrich(staged, tables.lookups())
     return {
         bronze.BULK_ORDERS: tables.orders(),
         silver.STAGED_ORDERS: staged,
-        silver.WIDE_ORDERS: wide,
-        **gold.star_tables(wide, tables.read("stored_locations")),
+        silver.WIDE_ORDERS: silver.enrich(staged, tables.lookups()),
+        **gold.derive_star(staged, tables.read, tables.read("stored_locations")),
     }
 
 
@@ -150,4 +149,4 @@ def message_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def topic_offset_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Find lost messages as gaps in each partition's offsets."""
-    return messages.offset_gaps(InputTables(spark, folder).messages())
+    return messages.offset_gaps(InputTables(spark, folder).read("order_messages"))

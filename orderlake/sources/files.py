@@ -1,12 +1,14 @@
 """Delivered files as rows of ``file_path`` and ``file_text``, and back."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from orderlake.session import literal_rows
 from orderlake.sources.filesystem import Location
 from orderlake.sources.tables import file_stream, watchable
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _PLAIN_PATH = r"\A(?=.{1,200}\z)(?:[A-Za-z0-9][\w-]*/)*[A-Za-z0-9][\w-]*\.json\z"
 
 
@@ -19,29 +21,36 @@ def _relative_path(uri: Column | str, source: Location) -> Column:
     return F.substr(path, F.lit(len(folder) + 2)).alias("file_path")
 
 
-def _as_files(texts: DataFrame, source: Location) -> DataFrame:
-    path = _relative_path("_metadata.file_path", source)
-    return texts.select(path, F.col("value").alias("file_text"))
+def _load_texts(
+    reader: DataFrameReader | DataStreamReader, source: Location, path: str, by_line: bool
+) -> DataFrame:
+    if by_line:
+        rows, text = reader.text(path), F.col("value")
+    else:
+        # Opening a file costs a third of what it does with the whole-text reader.
+        rows = reader.load(path, format="binaryFile", schema=_BINARY_FILE)
+        text = F.col("content").cast("string")
+    return rows.select(_relative_path("_metadata.file_path", source), text.alias("file_text"))
 
 
 def read_texts(spark: SparkSession, path: str, by_line: bool = False) -> DataFrame:
     """The text of each non-empty file at or below ``path``, whole or line by line."""
-    texts = spark.read.text(path, wholetext=not by_line, recursiveFileLookup=True)
-    return _as_files(texts, Location(spark, path))
+    reader = spark.read.option("recursiveFileLookup", True)
+    return _load_texts(reader, Location(spark, path), path, by_line)
 
 
 def stream_texts(spark: SparkSession, path: str, by_line: bool = False) -> DataFrame:
     """``read_texts`` as a stream that takes each path once."""
-    texts = file_stream(spark).text(watchable(spark, path), wholetext=not by_line)
-    return _as_files(texts, Location(spark, path))
+    return _load_texts(file_stream(spark), Location(spark, path), watchable(spark, path), by_line)
 
 
 def empty_files(spark: SparkSession, path: str) -> DataFrame:
     """The files without any bytes, which Spark lists but never reads."""
     files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
     listed = literal_rows(spark, ([uri] for uri in files.inputFiles()), "path string")
-    file_path = _relative_path("path", Location(spark, path))
-    unread = listed.select(file_path).join(files.select(file_path), "file_path", "left_anti")
+    source = Location(spark, path)
+    read = files.select(_relative_path("_metadata.file_path", source))
+    unread = listed.select(_relative_path("path", source)).join(read, "file_path", "left_anti")
     return unread.withColumn("file_text", F.lit(""))
 
 

@@ -27,6 +27,15 @@ class Location:
         """Whether there is a file here."""
         return self._files.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes in a file."""
+        return self._files.getFileStatus(self._path).getLen()
+
+    def row_groups(self) -> int:
+        """Into how many tasks the scan of a Parquet file can be split at most."""
+        reader = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        return reader.readFooter(self._files.getConf(), self._path).getBlocks().size()
+
     def names(self) -> list[str]:
         """The sorted names of a folder's entries; none if it doesn't exist."""
         entries = self._files.listStatus(self._path) if self.exists() else []

@@ -57,9 +57,14 @@ class JsonSource:
         lines = texts.where(F.col("file_text").rlike(r"\S"))
         return lines.select(F.explode(F.array(record)).alias("record")).select("record.*")
 
-    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """All records of the source."""
-        return self.decode(self.texts(spark), schema)
+    def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
+        """All records of the source. Without ``schema``, a first pass over them infers one."""
+        texts = self.texts(spark)
+        if schema is None:
+            in_array = F.concat(F.lit("["), "file_text", F.lit("]"))
+            arrays = texts if self.layout == "array" else texts.withColumn("file_text", in_array)
+            schema = infer_schema(arrays)
+        return self.decode(texts, schema)
 
 
 def infer_field_types(files: DataFrame) -> DataFrame:

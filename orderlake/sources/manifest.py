@@ -15,10 +15,14 @@ from orderlake.sources.json_files import JsonSource
 MANIFEST_FILE = "manifest.json"
 
 
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
 def parse_manifest(text: str | None) -> dict[str, dict]:
     """The entries by source name; none unless the text is one complete JSON array."""
     try:
-        entries = json.loads(text or "")
+        entries = json.loads(text or "", parse_constant=_refuse)
     except ValueError:
         return {}
     listed = {}

@@ -17,27 +17,53 @@ import json
 import re
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from orderlake.operators.latest import apply_changes, greatest_per_key
+from orderlake.operators.sizes import estimated_bytes
 from orderlake.session import literal_rows, run_together
 from orderlake.sources.filesystem import Location
 from orderlake.sources.scratch import scratch_folder
 from orderlake.sources.tables import stream_parquet
 
 _COMMIT = re.compile(r"commit=(\d+)\.(replace|append)(?:\.(.+))?")
-_SCHEMA_FILE = "_schema.json"
+_LAYOUT_FILE = "_layout.json"
+_KEY_FILE = "_key.json"
 _SINK_LOG = "_spark_metadata"
 
+# After every so many merges, a table is rewritten if they have reached this share of its size.
+COMPACT_EVERY = 16
+COMPACT_AT_SHARE = 0.1
+
 
 def safe_name(name: str) -> str:
     """``name`` as one visible path component; names may come from delivered files."""
     return re.sub(r"\A_|[^A-Za-z0-9_-]", lambda odd: f"~{ord(odd[0]):x}~", name) or "~"
 
 
+def _original_name(folder: str) -> str:
+    return re.sub(r"~([0-9a-f]+)~|~", lambda code: chr(int(code[1], 16)) if code[1] else "", folder)
+
+
+def _layout_text(schema: StructType, partition_by: Sequence[str] = ()) -> str:
+    return json.dumps({"schema": schema.toNullable().jsonValue(), "partition_by": partition_by})
+
+
+@dataclass(frozen=True)
+class Key:
+    """The ``columns`` that identify a row of a merged table, and the ``rank`` by which one wins.
+
+    The greatest row wins wherever it came from, so batches may come in any order, and twice.
+    """
+
+    columns: Sequence[str]
+    rank: Sequence[str]
+
+
 @dataclass(frozen=True)
 class Commit:
     """One completed write to a table."""
@@ -70,11 +96,12 @@ class Store:
 
     def exists(self, name: str) -> bool:
         """Whether a table has been declared or written."""
-        return bool(self._history(name)) or (self._folder(name) / _SCHEMA_FILE).exists()
+        return bool(self._history(name)) or (self._folder(name) / _LAYOUT_FILE).exists()
 
     def tables(self) -> list[str]:
         """The names of all tables."""
-        return [name for name in Location(self.spark, self.root).names() if self.exists(name)]
+        names = map(_original_name, Location(self.spark, self.root).names())
+        return [name for name in names if self.exists(name)]
 
     def commits(self, name: str) -> list[Commit]:
         """The writes that make up a table now, oldest first."""
@@ -89,19 +116,17 @@ class Store:
 
     def schema(self, name: str) -> StructType:
         """The columns of a table."""
-        return self._schema(name, self.commits(name))
-
-    def read(self, name: str, commits: Sequence[Commit] | None = None) -> DataFrame:
-        """A table as it is now, or some of its ``commits``. Later writes don't affect the result."""
-        current = self.commits(name)
-        schema = self._schema(name, current)
-        reader = self.spark.read.schema(schema)
-        paths = [commit.path for commit in (current if commits is None else commits)]
-        if paths:
-            return reader.option("basePath", self.path(name)).parquet(*paths).to(schema)
-        if (self._folder(name) / _SINK_LOG).exists():
-            return reader.parquet(self.path(name))
-        return literal_rows(self.spark, [], schema)
+        schema, _ = self._layout(name, self.commits(name))
+        return schema
+
+    def read(self, name: str) -> DataFrame:
+        """A table as it is now. Later writes don't affect the result."""
+        commits = self.commits(name)
+        key = self._key(name) if len(commits) > 1 else None
+        if key:
+            settled, changes = self._scan(name, commits[:1]), self._scan(name, commits[1:])
+            return apply_changes(settled, changes, key.columns, key.rank)
+        return self._scan(name, commits)
 
     def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
         """An unpartitioned table that is only ever appended to, as a stream."""
@@ -109,31 +134,49 @@ class Store:
             raise ValueError(f"{name} has been replaced, so a stream would take its rows twice")
         return stream_parquet(self.spark, self.path(name), self.schema(name), max_files_per_batch)
 
-    def declare(self, name: str, schema: StructType) -> None:
-        """Create an empty table unless it exists."""
+    def declare(self, name: str, schema: StructType, key: Key | None = None) -> None:
+        """Create an empty table unless it exists. One with a ``key`` is written by ``merge``."""
+        if key and not self._key(name):
+            self._describe(name, _KEY_FILE, json.dumps(asdict(key)))
         if not self.exists(name):
-            draft = self._folder(name) / f"_writing-{uuid.uuid4().hex}"
-            draft.write_text(schema.toNullable().json())
-            draft.rename(self._folder(name) / _SCHEMA_FILE)
+            self._describe(name, _LAYOUT_FILE, _layout_text(schema))
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Create or replace a table and return it. ``rows`` may be derived from the table itself."""
+        """Create or replace a table and return it. ``rows`` may come from the table itself."""
         self._commit(name, rows, "replace", partition_by)
         return self.read(name)
 
-    def append(
-        self, name: str, rows: DataFrame, tag: str | None = None, partition_by: Sequence[str] = ()
-    ) -> None:
+    def append(self, name: str, rows: DataFrame, tag: str | None = None) -> None:
         """Add rows to a table, all or none. A ``tag`` that was used before adds nothing."""
         if tag is not None and any(commit.tag == safe_name(tag) for commit in self._history(name)):
             return
         self.declare(name, rows.schema)
-        expected = {field.name: field.dataType.simpleString() for field in self.schema(name)}
+        schema, partition_by = self._layout(name, self.commits(name))
+        expected = {field.name: field.dataType.simpleString() for field in schema}
         if dict(rows.dtypes) != expected:
             raise ValueError(f"{name} has the columns {expected}, not {dict(rows.dtypes)}")
         label = "append" if tag is None else f"append.{safe_name(tag)}"
         self._commit(name, rows, label, partition_by)
 
+    def merge(self, name: str, rows: DataFrame, key: Key, is_unique: bool = False) -> None:
+        """Insert new keys and update known ones, all or none, at the cost of the batch alone.
+
+        The batch is appended, and ``read`` lets its rows hide those they beat. The table is only
+        rewritten once enough has been merged to pay for that. ``is_unique`` says that ``rows``
+        already hold each key once, which saves a shuffle.
+        """
+        self.declare(name, rows.schema, key)
+        self.append(name, rows if is_unique else greatest_per_key(rows, key.columns, key.rank))
+        first, *later = self.commits(name)
+        if later and len(later) % COMPACT_EVERY == 0:
+            settled, changes = self._scan(name, [first]), self._scan(name, later)
+            if estimated_bytes(changes) >= COMPACT_AT_SHARE * estimated_bytes(settled):
+                self.compact(name)
+
+    def compact(self, name: str) -> None:
+        """Rewrite a merged table without the rows that have been beaten."""
+        self.replace(name, self.read(name))
+
     def read_all(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Several tables by name."""
         return {name: self.read(name) for name in names}
@@ -163,11 +206,32 @@ class Store:
             for match in matches
         ]
 
-    def _schema(self, name: str, commits: Sequence[Commit]) -> StructType:
-        file = Location(self.spark, f"{commits[0].path if commits else self.path(name)}/{_SCHEMA_FILE}")
+    def _describe(self, name: str, file: str, text: str) -> None:
+        draft = self._folder(name) / f"_writing-{uuid.uuid4().hex}"
+        draft.write_text(text)
+        draft.rename(self._folder(name) / file)
+
+    def _key(self, name: str) -> Key | None:
+        file = self._folder(name) / _KEY_FILE
+        return Key(**json.loads(file.read_text())) if file.exists() else None
+
+    def _scan(self, name: str, commits: Sequence[Commit]) -> DataFrame:
+        schema, _ = self._layout(name, commits)
+        reader = self.spark.read.schema(schema)
+        if commits:
+            paths = [commit.path for commit in commits]
+            return reader.option("basePath", self.path(name)).parquet(*paths).to(schema)
+        if (self._folder(name) / _SINK_LOG).exists():
+            return reader.parquet(self.path(name))
+        return literal_rows(self.spark, [], schema)
+
+    def _layout(self, name: str, commits: Sequence[Commit]) -> tuple[StructType, list[str]]:
+        folder = commits[0].path if commits else self.path(name)
+        file = Location(self.spark, f"{folder}/{_LAYOUT_FILE}")
         if not file.exists():
             raise LookupError(f"there is no table {name} in {self.root}")
-        return StructType.fromJson(json.loads(file.read_text()))
+        layout = json.loads(file.read_text())
+        return StructType.fromJson(layout["schema"]), layout["partition_by"]
 
     def _commit(self, name: str, rows: DataFrame, label: str, partition_by: Sequence[str]) -> None:
         number = max((commit.number for commit in self._history(name)), default=0) + 1
@@ -177,5 +241,5 @@ class Store:
             # Gathers each value into few files, yet splits a value that holds too many rows.
             rows = rows.hint("rebalance", *partition_by)
         rows.write.partitionBy(*partition_by).parquet(draft.path)
-        (draft / _SCHEMA_FILE).write_text(rows.schema.toNullable().json())
+        (draft / _LAYOUT_FILE).write_text(_layout_text(rows.schema, partition_by))
         draft.rename(folder / f"commit={number:08d}.{label}")

@@ -12,13 +12,19 @@ from orderlake.sources.filesystem import Location
 # By default a file stream skips files that are dated a week before the newest one it has seen.
 _ANY_FILE_AGE = "36500d"
 
+# A backlog is worked off in batches of this size, so that a failure loses minutes and not days.
+_BATCH_BYTES_PER_CORE = 1 << 30
+
+_WORTH_SPREADING = 512 << 10
+
 
 def file_stream(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
     """A reader that takes every file below a folder exactly once, however old it is."""
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
     if max_files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader
+        return reader.option("maxFilesPerTrigger", max_files_per_batch)
+    cores = spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
 
 
 def watchable(spark: SparkSession, path: str) -> str:
@@ -60,12 +66,16 @@ class InputTables:
         return self.read("bulk_orders")
 
     def messages(self) -> DataFrame:
-        """The archived messages of the live topic."""
-        return self.read("order_messages")
+        """The archived messages of the live topic, ready to be parsed on all cores."""
+        return self._spread("order_messages", self.read("order_messages"))
+
+    def message_stream(self) -> DataFrame:
+        """``messages`` as a stream."""
+        return self._spread("order_messages", self.stream("order_messages"))
 
     def order_files(self) -> DataFrame:
-        """The archived bulk deliveries, one row per file."""
-        return self.read("order_files")
+        """The archived bulk deliveries, one row per file, ready to be parsed on all cores."""
+        return self._spread("order_files", self.read("order_files"))
 
     def lookup_files(self) -> DataFrame:
         """The archived lookup delivery as ``file_path`` and ``file_text``."""
@@ -74,3 +84,11 @@ class InputTables:
     def lookups(self, *names: str) -> dict[str, DataFrame]:
         """The named lookups, or all six."""
         return {name: self.read(name) for name in names or LOOKUPS}
+
+    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
+        """Shuffle a single file that can't be split, as parsing JSON costs more than moving it."""
+        table = Location(self.spark, self.path(name))
+        cores = self.spark.sparkContext.defaultParallelism
+        if table.is_file() and table.size() > _WORTH_SPREADING and 4 * table.row_groups() <= cores:
+            return rows.repartition(cores, rows.columns[0])
+        return rows

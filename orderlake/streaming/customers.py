@@ -5,41 +5,36 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.plans.gold import CUSTOMER_ATTRIBUTES, ORDER_RECENCY, sightings
 from orderlake.plans.silver import parse_orders
-from orderlake.sources.keyed_table import KeyedTable
-from orderlake.sources.store import Store
+from orderlake.sources.store import Key, Store
 from orderlake.streaming.runner import for_each_batch
 
 LIVE_CUSTOMERS = "live_customers"
 
+# A row remembers its order, so an old order that arrives late overwrites nothing newer.
+_LATEST_ORDER = Key(["customer_id"], rank=ORDER_RECENCY)
 
-def _customer_sightings(orders: DataFrame) -> DataFrame:
-    return sightings(orders, "customer_id", CUSTOMER_ATTRIBUTES)
 
+def merge_customers(orders: DataFrame, store: Store) -> None:
+    """Insert the new and update the known customers of a batch of orders, such as the history."""
+    store.merge(LIVE_CUSTOMERS, _sightings(orders), _LATEST_ORDER)
 
-class LiveCustomers:
-    """One stored row per customer, from their latest order.
 
-    Rows remember which order they came from, so an old order that arrives late, or a batch that
-    is merged twice, overwrites nothing newer.
-    """
+def start_customer_updates(
+    messages: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
+    """Merge a stream of messages into ``live_customers``, batch by batch."""
+    fields = ("customer_id", *CUSTOMER_ATTRIBUTES, "order_timestamp", "order_id")
+    orders = parse_orders(messages, fields)
+    store.declare(LIVE_CUSTOMERS, _sightings(orders).schema, _LATEST_ORDER)
+    return for_each_batch(
+        orders, store, LIVE_CUSTOMERS, lambda batch, _: merge_customers(batch, store), every
+    )
 
-    def __init__(self, store: Store):
-        self._store = store
-        self._table = KeyedTable(store, LIVE_CUSTOMERS, keys=["customer_id"], rank=ORDER_RECENCY)
 
-    def add_history(self, orders: DataFrame) -> None:
-        """Merge in a batch of orders, such as the bulk history, creating the table if need be."""
-        self._table.merge(_customer_sightings(orders))
+def live_customers(store: Store) -> DataFrame:
+    """Each customer's latest name and contacts, and ``last_order_at``."""
+    return store.read(LIVE_CUSTOMERS).drop("order_id")
 
-    def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Insert new and update known customers from a stream of messages, batch by batch."""
-        fields = ("customer_id", *CUSTOMER_ATTRIBUTES, "order_timestamp", "order_id")
-        seen = _customer_sightings(parse_orders(messages, fields))
-        self._store.declare(LIVE_CUSTOMERS, seen.schema)
-        return for_each_batch(
-            seen, self._store, LIVE_CUSTOMERS, lambda batch, _: self._table.merge(batch), every
-        )
 
-    def read(self) -> DataFrame:
-        """Each customer's name and contacts, and ``last_order_at``."""
-        return self._table.read().drop("order_id")
+def _sightings(orders: DataFrame) -> DataFrame:
+    return sightings(orders, "customer_id", CUSTOMER_ATTRIBUTES)

@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.sources.store import Store
 from orderlake.sources.tables import InputTables
-from orderlake.streaming import monitors, routing
-from orderlake.streaming.customers import LiveCustomers
+from orderlake.streaming import customers, monitors, routing
 from orderlake.streaming.runner import LiveAggregate
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
-    return InputTables(spark, folder).stream("order_messages")
+    return InputTables(spark, folder).message_stream()
 
 
 def _caught_up(table: LiveAggregate, totals: DataFrame) -> DataFrame:
@@ -45,10 +44,10 @@ def stream_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_customer_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Start the customer dimension from the bulk history and keep it current from the stream."""
-    customers = LiveCustomers(Store.scratch(spark))
-    customers.add_history(InputTables(spark, folder).orders())
-    customers.start(_messages(spark, folder)).awaitTermination()
-    return customers.read()
+    store = Store.scratch(spark)
+    customers.merge_customers(InputTables(spark, folder).orders(), store)
+    customers.start_customer_updates(_messages(spark, folder), store).awaitTermination()
+    return customers.live_customers(store)
 
 
 def stream_restaurant_revenue(spark: SparkSession, folder: str) -> DataFrame:

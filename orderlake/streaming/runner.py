@@ -5,16 +5,15 @@ to work through what has arrived and then stop.
 """
 
 import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from orderlake.sources.keyed_table import KeyedTable
-from orderlake.sources.store import Store
+from orderlake.session import preferring
+from orderlake.sources.store import Key, Store
 
 CONTINUOUSLY = "30 seconds"
 
@@ -29,23 +28,10 @@ _STATE_ON_DISK = {
 _SETTINGS_LOCK = threading.Lock()
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings as it starts; those the user has set are kept."""
-    with _SETTINGS_LOCK:
-        unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, _STATE_ON_DISK[key])
-        try:
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
-
-
 def _start(writer: DataStreamWriter, store: Store, job: str, every: str | None) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _state_on_disk(store.spark):
+    # A stream copies the session's settings as it starts.
+    with _SETTINGS_LOCK, preferring(store.spark, _STATE_ON_DISK):
         return writer.trigger(**trigger).start(checkpointLocation=store.progress_path(job))
 
 
@@ -92,20 +78,17 @@ class LiveAggregate:
 
     def start(self, totals: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
         """Keep the table equal to ``totals``."""
-        table = self._table(store)
+        key = Key(self.keys, rank=["batch_id"])
 
         def numbered(rows: DataFrame, batch_id: int) -> DataFrame:
             return rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
 
         def merge(changed: DataFrame, batch_id: int) -> None:
-            table.merge_unique(numbered(changed, batch_id))
+            store.merge(self.name, numbered(changed, batch_id), key, is_unique=True)
 
-        store.declare(self.name, numbered(totals, 0).schema)
+        store.declare(self.name, numbered(totals, 0).schema, key)
         return for_each_batch(totals, store, self.name, merge, every)
 
     def read(self, store: Store) -> DataFrame:
         """The table as of the last completed batch."""
-        return self._table(store).read().drop("batch_id")
-
-    def _table(self, store: Store) -> KeyedTable:
-        return KeyedTable(store, self.name, self.keys, rank=["batch_id"])
+        return store.read(self.name).drop("batch_id")

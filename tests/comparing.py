@@ -22,6 +22,12 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns), strict=True))
 
 
+def plan_of(frame: DataFrame) -> str:
+    """What ``explain("formatted")`` would print."""
+    explain = frame.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(frame._jdf.queryExecution(), "formatted")
+
+
 def database(folder: str):
     """An in-process DuckDB with a view per input table."""
     connection = duckdb.connect()

@@ -2,23 +2,52 @@ import os
 
 import pytest
 
+from orderlake.operators.skew import MIN_HOT_ROWS_SETTING
 from orderlake.session import start_session
 from orderlake.sources.store import Store
+from tests.samples import write_awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+def spark(tmp_path_factory):
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "8g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+    }
     session = start_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
-    yield session
-    session.stop()
+    return session
 
 
 @pytest.fixture(scope="session")
-def data_folder():
-    """The folder that holds the sample tables, one subfolder per scale."""
-    return os.environ["TEST_DATA_DIR"]
+def strained_spark(spark):
+    """A session in which small tables take the paths meant for large ones, far from UTC."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.session.timeZone", "America/New_York")
+    session.conf.set(MIN_HOT_ROWS_SETTING, "10")
+    return session
+
+
+@pytest.fixture(scope="session")
+def sample_tables():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_tables():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_tables(tmp_path_factory):
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.fixture
