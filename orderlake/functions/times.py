@@ -83,5 +83,5 @@ def week_start(time: Column | str) -> Column:
 def time_text(time: Column | str) -> Column:
     """A time as senders write it: six digits of fraction, or none on a whole second."""
     text = F.replace(as_column(time).cast("string"), F.lit(" "), F.lit("T"))
-    has_fraction = text.contains(".")
-    return F.when(has_fraction, F.rpad(text, len("YYYY-MM-DDTHH:MM:SS.ffffff"), "0")).otherwise(text)
+    padded = F.rpad(text, len("YYYY-MM-DDTHH:MM:SS.ffffff"), "0")
+    return F.when(text.contains("."), padded).otherwise(text)

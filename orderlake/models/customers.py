@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.columns import present
-from orderlake.functions.exact import cents
 from orderlake.functions.orders import is_delivered
 from orderlake.operators.clustering import assign_clusters, kmeans
 from orderlake.sources.scratch import materialize
@@ -103,7 +102,13 @@ def _band_priors(bands: Sequence[tuple[int, float, float]]) -> tuple[np.ndarray,
 
 
 def _discount_responses(orders: DataFrame) -> DataFrame:
-    food, discount = cents("food_cost") / 100, F.col("discount")
+    discount = F.col("discount")
+    usable = orders.where(
+        is_delivered() & present("customer_id") & (F.col("food_cost") > 0) & (discount >= 0)
+    )
+    # One catering order would pass for a large response, so the top percent counts as its edge.
+    edge = usable.agg(F.percentile_approx("food_cost", 0.99, 1000)).first()[0]
+    food = F.least("food_cost", F.lit(edge))
     with_discount, without = F.when(discount > 0, food), F.when(discount == 0, food)
     treated, untreated = F.count(with_discount), F.count(without)
 
@@ -112,19 +117,15 @@ def _discount_responses(orders: DataFrame) -> DataFrame:
 
     # An order or two are no habit yet, so everyone starts in the middle.
     band = F.floor(HABIT_BANDS * (treated + 1) / (F.count("*") + 2))
-    return (
-        orders.where(is_delivered() & present("customer_id") & (food > 0) & (discount >= 0))
-        .groupBy("customer_id")
-        .agg(
-            treated.alias("discounted_orders"),
-            untreated.alias("full_price_orders"),
-            (F.avg(with_discount) - F.avg(without)).alias("observed_lift"),
-            F.nullifzero(treated / F.count("*") * untreated).alias("precision"),
-            (squares(with_discount) + squares(without)).alias("squares"),
-            (F.count("*") - F.sign(treated) - F.sign(untreated)).alias("freedom"),
-            F.avg(F.when(discount > 0, discount)).alias("mean_discount"),
-            band.cast("int").alias("band"),
-        )
+    return usable.groupBy("customer_id").agg(
+        treated.alias("discounted_orders"),
+        untreated.alias("full_price_orders"),
+        (F.avg(with_discount) - F.avg(without)).alias("observed_lift"),
+        F.nullifzero(treated / F.count("*") * untreated).alias("precision"),
+        (squares(with_discount) + squares(without)).alias("squares"),
+        (F.count("*") - F.sign(treated) - F.sign(untreated)).alias("freedom"),
+        F.avg(F.when(discount > 0, discount)).alias("mean_discount"),
+        band.cast("int").alias("band"),
     )
 
 

@@ -4,6 +4,7 @@ Both models are linear in a handful of features. Each id enters as the shrunken
 its earlier orders, so the regression stays small however many customers and couriers there are.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -19,7 +20,9 @@ from orderlake.functions.orders import DELIVERY_MINUTES, is_cancelled, is_delive
 from orderlake.models.places import COORDINATES, with_distance, zone_centres
 from orderlake.operators.sizes import reusable
 from orderlake.operators.skew import join_per_key
+from orderlake.session import literal_rows
 from orderlake.sources.scratch import materialize
+from orderlake.sources.store import Store
 
 _RIDGE = 0.001
 
@@ -73,6 +76,23 @@ class OrderModel:
         terms = (feature * weight for feature, weight in zip(features, self.weights, strict=True))
         return rows.select(*orders.columns, (sum_of(terms) + self.intercept).alias("score"))
 
+    def save(self, store: Store, name: str) -> None:
+        """Store the model as tables that start with ``name``, which must be new."""
+        if store.exists(name):
+            raise ValueError(f"there is a model {name} already")
+        tables = {"centres": self.centres, **self.levels}
+        store.replace_all({f"{name}-{part}": rows for part, rows in tables.items()})
+        numbers = {key: value for key, value in vars(self).items() if key != "centres"}
+        text = json.dumps({**numbers, "levels": list(self.levels)})
+        store.replace(name, literal_rows(store.spark, [[text]], "parameters string"))
+
+    @classmethod
+    def load(cls, store: Store, name: str) -> "OrderModel":
+        """A model that was saved earlier."""
+        numbers = json.loads(store.read(name).first().parameters)
+        levels = {key: store.read(f"{name}-{key}") for key in numbers.pop("levels")}
+        return cls(centres=store.read(f"{name}-centres"), levels=levels, **numbers)
+
 
 def _fit(
     orders: DataFrame,
@@ -108,7 +128,8 @@ def _fit(
     rows, features = model.features(training, own_deviation=deviation)
     examples = materialize(rows.select("label", F.array(*features).alias("features")))
     fitted = estimator.fit(examples.withColumn("features", array_to_vector("features")))
-    return replace(model, weights=fitted.coefficients.toArray().tolist(), intercept=fitted.intercept)
+    weights = fitted.coefficients.toArray().tolist()
+    return replace(model, weights=weights, intercept=fitted.intercept)
 
 
 def timed_deliveries(orders: DataFrame) -> DataFrame:

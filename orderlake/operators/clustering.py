@@ -35,7 +35,9 @@ def kmeans(points: DataFrame, features: Sequence[str], k: int, tolerance: float)
     raise RuntimeError(f"k-means did not settle in {MAX_PASSES} passes")
 
 
-def assign_clusters(points: DataFrame, model: DataFrame, features: Sequence[str], k: int) -> DataFrame:
+def assign_clusters(
+    points: DataFrame, model: DataFrame, features: Sequence[str], k: int
+) -> DataFrame:
     """Add ``cluster``: the number, from 1, of the nearest centre; the lower one on a tie."""
 
     def squared_distance(centre: Column) -> Column:
@@ -44,8 +46,8 @@ def assign_clusters(points: DataFrame, model: DataFrame, features: Sequence[str]
 
     distances = F.array(*(squared_distance(F.get("centres", number)) for number in range(k)))
     measured = join_per_key(points, model.select("group", "centres"), ["group"], "inner")
-    nearest = F.array_position("distances", F.array_min("distances")).cast("int")
-    return measured.withColumn("distances", distances).select(*points.columns, nearest.alias("cluster"))
+    nearest = F.array_position("distances", F.array_min("distances")).cast("int").alias("cluster")
+    return measured.withColumn("distances", distances).select(*points.columns, nearest)
 
 
 def _grid_summary(points: DataFrame, features: Sequence[str]) -> DataFrame:

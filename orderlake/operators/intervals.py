@@ -1,11 +1,13 @@
 """Matching instants with the spans that contain them, without comparing all pairs of a key."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.times import period_number
+from orderlake.operators.sizes import fits_broadcast
 
 # Cell widths in microseconds: from about a millisecond, in steps of 8, to over 10,000 years.
 _CELL_WIDTHS = [1 << bits for bits in range(10, 62, 3)]
@@ -19,20 +21,21 @@ def join_points_to_spans(
     The three columns are microseconds. Each span is filed in the finest time grid whose cells
     are at least as long as itself, so it touches two cells at most, however long it is. A point
     looks into its own cell of each grid in use. The join is on key and cell, which spreads a
-    busy key over many tasks and keeps the work close to the size of the result.
+    busy key over many tasks and keeps the work close to the size of the result. A grid that
+    holds only a few odd spans is broadcast, so it costs no further shuffle of the points.
     """
     length = F.col(end) - F.col(start)
-    width = F.coalesce(*(F.when(length <= width, F.lit(width).cast("long")) for width in _CELL_WIDTHS))
-    graded = spans.where(length > 0).withColumn("_width", width)
-    cells = F.sequence(
-        period_number(start, F.col("_width")), period_number(F.col(end) - 1, F.col("_width"))
-    )
-    filed = graded.withColumn("_cell", F.explode(cells))
-
-    in_use = [width for (width,) in graded.select("_width").distinct().collect()]
-    looking = points.withColumn("_width", F.explode(F.lit(in_use).cast("array<bigint>")))
-    looking = looking.withColumn("_cell", period_number(at, F.col("_width")))
-
-    nearby = looking.join(filed, [*keys, "_width", "_cell"])
+    finest = F.coalesce(*(F.when(length <= width, width) for width in _CELL_WIDTHS))
+    graded = spans.where(length > 0).withColumn("_width", finest)
+    counts = dict(graded.groupBy("_width").count().collect()) or {_CELL_WIDTHS[0]: 1}
+
+    def neighbours_in_grid(width: int) -> DataFrame:
+        cells = F.sequence(period_number(start, width), period_number(F.col(end) - 1, width))
+        filed = graded.where(F.col("_width") == width).withColumn("_cell", F.explode(cells))
+        if fits_broadcast(spans, scale=2 * counts[width] / sum(counts.values())):
+            filed = F.broadcast(filed)
+        return points.withColumn("_cell", period_number(at, width)).join(filed, [*keys, "_cell"])
+
+    nearby = reduce(DataFrame.unionByName, map(neighbours_in_grid, counts))
     inside = (F.col(at) >= F.col(start)) & (F.col(at) < F.col(end))
     return nearby.where(inside).drop("_width", "_cell")

@@ -20,6 +20,26 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], rank: Sequence[str] =
     return rows.groupBy(*keys).agg(greatest).select(*keys, "greatest.*").select(*rows.columns)
 
 
+def drop_nearby_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one row per key within each batch of a few thousand that a task reads.
+
+    On a stream, ``dropDuplicates`` shuffles every copy of a record to the same task. Calling
+    this first thins a flood of copies where it arrives.
+    """
+    keys = list(keys)
+
+    def thin(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("row", [np.arange(len(batch))])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def apply_changes(
     settled: DataFrame, changes: DataFrame, keys: Sequence[str], rank: Sequence[str]
 ) -> DataFrame:

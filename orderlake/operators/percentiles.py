@@ -19,10 +19,11 @@ def exact_percentiles(
     from 1 in ascending order. Equal values are counted before anything is sorted. A null key is
     a group like any other.
     """
-    counts = reusable(rows.groupBy(*keys, value).count())
-    counts = counts.select(F.struct(*keys).alias("group"), value, "count")
+    counts = rows.groupBy(*keys, value).count()
+    counts = reusable(counts.select(F.struct(*keys).alias("group"), value, "count"))
     sizes = counts.groupBy("group").agg(F.sum("count").alias("size"))
-    ranked = join_per_key(scan_in_order(counts, ["group"], value, running=["count"]), sizes, ["group"])
+    cumulative = scan_in_order(counts, ["group"], value, running=["count"])
+    ranked = join_per_key(cumulative, sizes, ["group"])
 
     def first_to_reach(percent: int):
         reached = F.col("running_count") * 100 >= F.col("size") * percent

@@ -30,7 +30,7 @@ def similar_sets(memberships: DataFrame, set_id: str, member: str) -> DataFrame:
 
     widest = sharing.groupBy("set").agg(F.max(F.struct("spread", "member")).alias("widest"))
     sets = materialize(sizes.join(widest, "set"))
-    remaining = join_per_key(sharing, sets, ["set"]).where(F.col("member") != F.col("widest.member"))
+    remaining = join_per_key(sharing, sets, ["set"]).where("member != widest.member")
 
     pairs = _count_shared(remaining)
     for side in "ab":

@@ -10,9 +10,9 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def fits_broadcast(rows: DataFrame, scale: float = 1) -> bool:
+    """Whether ``rows``, times ``scale``, are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) * scale <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def reusable(rows: DataFrame) -> DataFrame:

@@ -82,6 +82,7 @@ class BloomFilter:
     def screen(self, rows: DataFrame, key: str, flag: str) -> DataFrame:
         """Add ``flag``: true for every ``key`` in the filter, and for very few others."""
         words = self.words.select(F.col("word").alias("_word"), F.col("bits").alias("_bits"))
-        probed = join_per_key(rows.withColumn("_word", _word(key, self.word_count)), words, ["_word"])
+        addressed = rows.withColumn("_word", _word(key, self.word_count))
+        probed = join_per_key(addressed, words, ["_word"])
         lacking = _bits(key).bitwiseAND(F.bitwise_not("_bits"))
         return probed.select(*rows.columns, is_true(lacking == 0).alias(flag))

@@ -71,6 +71,7 @@ def run_lakehouse(store: Store, sources: Sources, run_time: datetime) -> checks.
     gold.build_star(wide, store, run_time)
 
     findings = checks.audit(store.read_all([bronze.RAW_MESSAGES, *checks.AUDITED_TABLES]))
+    findings.record(store, run_time)
     _require_balanced_layers(findings.row_counts)
     return findings
 

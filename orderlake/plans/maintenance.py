@@ -10,6 +10,7 @@ from orderlake.functions.exact import cents, dollars
 from orderlake.functions.json_text import array_length
 from orderlake.functions.times import readable_time
 from orderlake.operators.latest import greatest_per_key
+from orderlake.operators.sizes import fits_broadcast
 from orderlake.operators.summaries import stack
 from orderlake.plans.silver import lookup_attributes, parse_orders
 from orderlake.schemas import ARRIVAL_ORDER, FACT_COLUMNS, LOOKUPS, MESSAGE, ORDER, lookup_key, only
@@ -72,10 +73,11 @@ def backfill_late_files(files: DataFrame, store: Store) -> DataFrame:
         .agg(F.min(F.struct(*precedence, *FACT_COLUMNS[1:])).alias("first"))
         .select("order_id", "first.*")
     )
-    # A delivery is small beside the table, so narrowing the stored ids first spares their shuffle.
-    stored_ids = store.read(DATED_FACTS).select("order_id")
-    known = stored_ids.join(firsts.select("order_id"), "order_id", "left_semi").distinct()
-    new = firsts.join(known, "order_id", "left_anti")
+    known, offered = store.read(DATED_FACTS).select("order_id"), firsts.select("order_id")
+    if fits_broadcast(offered):
+        # Narrowing the stored ids to those of a small delivery spares their shuffle.
+        known = known.join(F.broadcast(offered), "order_id", "left_semi")
+    new = firsts.join(known.distinct(), "order_id", "left_anti")
     store.append(DATED_FACTS, _dated(new))
     return store.read(DATED_FACTS)
 

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from orderlake.plans.gold import DIM_LOCATION, DIMENSIONS, FACT_ORDERS
 from orderlake.plans.silver import STAGED_ORDERS, WIDE_ORDERS
 from orderlake.schemas import lookup_key
 from orderlake.session import literal_rows, run_together
+from orderlake.sources.store import Store
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +29,7 @@ LAYERS = {
     FACT_ORDERS: "Gold fact_orders",
 }
 AUDITED_TABLES = (*LAYERS, *DIMENSIONS)
+AUDIT_LOG = "audit_log"
 
 # The text that reports each failed check.
 LABELS = {
@@ -151,6 +154,16 @@ class Findings:
     failures: dict[str, int]
     row_counts: dict[str, int]
 
+    def record(self, store: Store, run_time: datetime) -> None:
+        """Add the findings to ``audit_log``, so that runs can be compared later."""
+        entries = [
+            (run_time, kind, subject, count)
+            for kind, counts in (("row_count", self.row_counts), ("failure", self.failures))
+            for subject, count in counts.items()
+        ]
+        schema = "run_time timestamp_ntz, kind string, subject string, count bigint"
+        store.append(AUDIT_LOG, literal_rows(store.spark, entries, schema).coalesce(1))
+
 
 def audit(tables: Mapping[str, DataFrame]) -> Findings:
     """Run all checks on the star among ``tables``, count every table, and log the outcome."""

@@ -138,7 +138,9 @@ def validate_batches(
         "bad_totals": size(F.filter(orders, lambda one: ~is_true(one.total_amount > 0))),
         "cancelled": size(F.filter(orders, lambda one: one.order_status_id == order.CANCELLED)),
     }
-    counted = batches.select("file_path", *(counts[name].cast("long").alias(name) for name in counts))
+    counted = batches.select(
+        "file_path", *(counts[name].cast("long").alias(name) for name in counts)
+    )
     low, high = (F.col("order_count") * percent for percent in cancelled_percent)
     cancelled = F.col("cancelled") * 100
     is_clean = F.greatest("null_ids", "repeated_ids", "bad_totals") == 0

@@ -35,6 +35,11 @@ def start_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply tuning for the length of a block, except where the user has chosen a value."""

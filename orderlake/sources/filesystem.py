@@ -9,9 +9,12 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._path = self._java("org.apache.hadoop.fs.Path")(self.path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
@@ -33,13 +36,19 @@ class Location:
 
     def row_groups(self) -> int:
         """Into how many tasks the scan of a Parquet file can be split at most."""
-        reader = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        reader = self._java("org.apache.parquet.hadoop.ParquetFileReader")
         return reader.readFooter(self._files.getConf(), self._path).getBlocks().size()
 
     def names(self) -> list[str]:
         """The sorted names of a folder's entries; none if it doesn't exist."""
-        entries = self._files.listStatus(self._path) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in entries)
+        if not self.exists():
+            return []
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(
+            self._files.listStatus(self._path)
+        )
+        # One string crosses to Python, instead of several calls for each entry.
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def make_folder(self) -> None:
         """Create the folder and its parents where they are missing."""

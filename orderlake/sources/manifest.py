@@ -50,8 +50,9 @@ def read_manifest(spark: SparkSession, folder: str) -> dict[str, JsonSource]:
 def write_manifest(spark: SparkSession, folder: str, sources: Mapping[str, JsonSource]) -> None:
     """List ``sources``, which lie below ``folder``, in its manifest."""
     delivery = Location(spark, folder)
+    prefix = f"{delivery.path}/"
     entries = [
-        {"file": name, "path": source.path.removeprefix(f"{delivery.path}/"), "layout": source.layout}
+        {"file": name, "path": source.path.removeprefix(prefix), "layout": source.layout}
         for name, source in sources.items()
     ]
     (delivery / MANIFEST_FILE).write_text(json.dumps(entries, indent=2))

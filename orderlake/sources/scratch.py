@@ -6,6 +6,7 @@ import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.session import is_local
 from orderlake.sources.filesystem import Location
 
 _MATERIALIZED = weakref.WeakSet()
@@ -15,7 +16,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if spark.sparkContext.master.partition("[")[0] == "local":
+    if is_local(spark):
         return tempfile.gettempdir()
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.functions.columns import fingerprint, present
 from orderlake.functions.times import readable_time
+from orderlake.operators.latest import drop_nearby_repeats
 from orderlake.plans.silver import enrich, parse_orders
 from orderlake.schemas import MESSAGE_KEY, ORDER_COLUMNS, lookup_key
 from orderlake.sources.store import Store
@@ -39,7 +40,9 @@ def start_deduplication(
     """
     orders = parse_orders(messages).where(present("order_id"))
     marked = orders.select(*ORDER_COLUMNS, fingerprint(ORDER_COLUMNS).alias("version"))
-    first_seen = marked.dropDuplicates(["order_id", "version"]).drop("version")
+    identity = ["order_id", "high", "low"]
+    thinned = drop_nearby_repeats(marked.select(*ORDER_COLUMNS, "version.*"), identity)
+    first_seen = thinned.dropDuplicates(identity).select(*ORDER_COLUMNS)
     return append_stream(first_seen, store, DISTINCT_ORDERS, every)
 
 

@@ -8,11 +8,11 @@ import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from orderlake.session import preferring
+from orderlake.session import is_local, preferring
 from orderlake.sources.store import Key, Store
 
 CONTINUOUSLY = "30 seconds"
@@ -28,10 +28,17 @@ _STATE_ON_DISK = {
 _SETTINGS_LOCK = threading.Lock()
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """State keeps the partitions that it starts with for good, so a cluster gets room to grow."""
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_local(spark) else max(cores, 200)
+    return {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(partitions)}
+
+
 def _start(writer: DataStreamWriter, store: Store, job: str, every: str | None) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     # A stream copies the session's settings as it starts.
-    with _SETTINGS_LOCK, preferring(store.spark, _STATE_ON_DISK):
+    with _SETTINGS_LOCK, preferring(store.spark, _state_settings(store.spark)):
         return writer.trigger(**trigger).start(checkpointLocation=store.progress_path(job))
 
 

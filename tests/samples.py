@@ -57,7 +57,9 @@ LOOKUP_ROWS = {
         (6, "Idle", 2, 10),
     ],
     "map_cuisines": [(1, "Soups"), (2, "Grill"), (3, None)],
-    "map_payment_methods": [(1, "Card", True), (2, "Card", True), (3, None, None), (4, "Cash", False)],
+    "map_payment_methods": [
+        (1, "Card", True), (2, "Card", True), (3, None, None), (4, "Cash", False)
+    ],
     "map_order_statuses": [(1, "Done", True), (2, "Off", False), (3, None, False)],
     "map_delivery_zones": [
         (1, "Dock", "Arn", "AA", "North"),
@@ -134,7 +136,9 @@ _STARTS = [datetime(2025, 2, day, 23, 30) for day in (2, 9, 16, 17)] + [datetime
 
 def _awkward_order(chance: random.Random) -> dict:
     pick = chance.choice
-    placed = pick(_STARTS) + timedelta(minutes=15 * chance.randrange(8), microseconds=pick([0, 0, 50]))
+    placed = pick(_STARTS) + timedelta(
+        minutes=15 * chance.randrange(8), microseconds=pick([0, 0, 50])
+    )
     prep, ride = pick([-5, 0, 15, 30, 90]), pick([0, 1, 15, 40, 180, 181, 30_000])
     moments = [placed, placed + timedelta(minutes=prep), placed + timedelta(minutes=prep + ride)]
     texts = [pick(_UNREADABLE) if chance.random() < 0.08 else m.isoformat() for m in moments]
@@ -166,10 +170,16 @@ def _awkward_payload(chance: random.Random, known: list[dict]) -> str | None:
     fields = dict(chance.choice(known) if chance.random() < 0.4 else _awkward_order(chance))
     if chance.random() < 0.25:
         name = chance.choice([*ORDER_COLUMNS, "Order_ID", "extra", 'odd "name" '])
-        fields[name] = chance.choice(["7", "NaN", "", 2.5, 3.0, 7, True, [1], {"order_id": "inner"}])
+        fields[name] = chance.choice(
+            ["7", "NaN", "", 2.5, 3.0, 7, True, [1], {"order_id": "inner"}]
+        )
     entries = chance.sample(list(fields.items()), len(fields) - chance.choice([0, 0, 0, 2]))
-    text = json.dumps(dict(entries), indent=chance.choice([None, 1]), ensure_ascii=chance.random() < 0.5)
-    broken = [None, "", " ", "{}", "null", "12", text[:-1], text[:40], f"[{text}]", text * 2, text + "}"]
+    text = json.dumps(
+        dict(entries), indent=chance.choice([None, 1]), ensure_ascii=chance.random() < 0.5
+    )
+    broken = [
+        None, "", " ", "{}", "null", "12", text[:-1], text[:40], f"[{text}]", text * 2, text + "}"
+    ]
     return chance.choice(broken) if chance.random() < 0.15 else text
 
 
@@ -203,7 +213,9 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
         "a/healthy.json": json.dumps(healthy[:20]),
         "a/five-percent.json": json.dumps(healthy),
         "_hidden name.json.gz": json.dumps(batch(5)),
-        "../outside%20+.json": json.dumps([*batch(2), None, 7, [order()], '{"order_id":"x"}', extras]),
+        "../outside%20+.json": json.dumps(
+            [*batch(2), None, 7, [order()], '{"order_id":"x"}', extras]
+        ),
         "a": "[]",
         "b/cut.json": json.dumps(batch(3))[:-1],
         "b/twice.json": json.dumps(batch(1)) * 2,
@@ -212,7 +224,9 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
         "b/null.json": None,
     }
     listed = [*LOOKUP_ROWS, "bulk_orders", "map_cuisines", "odd source", "blanks", "absent", None]
-    kitchens = [(1, "Old", 1, 1), (1, "Brine", 1, 20), (2, "Brine", 8, "7"), (77, "New"), (None, "X")]
+    kitchens = [
+        (1, "Old", 1, 1), (1, "Brine", 1, 20), (2, "Brine", 8, "7"), (77, "New"), (None, "X")
+    ]
     lookup_texts = {
         "manifest.json": json.dumps([{"file": name} for name in listed] + [3, {}]),
         "map_restaurants.json": lookup_text("map_restaurants", kitchens),
@@ -226,7 +240,9 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
     }
 
     def zone() -> tuple:
-        ids, names, regions = [1, 1, 2, 3, 4, 9, None], ["Dock", "dock", None], ["North", "South", None]
+        ids, names, regions = [
+            1, 1, 2, 3, 4, 9, None
+        ], ["Dock", "dock", None], ["North", "South", None]
         return pick(ids), pick(names), pick(["Arn", "Bel", None]), "AA", pick(regions)
 
     return write_tables(

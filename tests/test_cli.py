@@ -30,7 +30,14 @@ def test_one_store_can_feed_another(spark, tmp_path, capsys):
         run("load", "first", "--delivery", delivery, "--raw", tmp_path / "raw")
         run("export", "first", "--delivery", tmp_path / "export")
         run("publish", "first")
-        run("run", "second", "--delivery", tmp_path / "export", "--run-time", "2025-04-01T02:00+02:00")
+        run(
+            "run",
+            "second",
+            "--delivery",
+            tmp_path / "export",
+            "--run-time",
+            "2025-04-01T02:00+02:00",
+        )
         run("stream", "second", "--once", "--job", "deduplication")
         capsys.readouterr()
 

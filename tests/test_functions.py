@@ -149,7 +149,9 @@ def test_time_arithmetic_agrees_with_python_in_any_zone(strained_spark, moments)
 
 def test_adding_minutes_gives_null_beyond_the_calendar(spark):
     start = times.time_literal(datetime(9999, 12, 31, 23, 58))
-    found = evaluate(spark, times.add_minutes(start, "value"), [1, 2, 2**63 - 1, -(2**40)], "bigint")
+    found = evaluate(
+        spark, times.add_minutes(start, "value"), [1, 2, 2**63 - 1, -(2**40)], "bigint"
+    )
     assert found == [datetime(9999, 12, 31, 23, 59), None, None, None]
 
 
@@ -159,13 +161,17 @@ def test_ratios_take_halves_away_from_zero(spark, pairs):
     pairs = [*pairs, (201, 200), (-201, 200), (-1, 300), (5 * 10**15 - 1, 10**18)]
     ratio = rounded_ratio(F.col("value")[0], F.col("value")[1], 2)
     with localcontext(prec=60):
-        expected = [float((Decimal(a) / b).quantize(Decimal("0.01"), ROUND_HALF_UP)) for a, b in pairs]
+        expected = [
+            float((Decimal(a) / b).quantize(Decimal("0.01"), ROUND_HALF_UP)) for a, b in pairs
+        ]
     assert evaluate(spark, ratio, pairs, "array<bigint>") == expected
 
 
 def test_cents_are_exact_where_doubles_are_not(spark):
     amounts = [0.29, 1.15, -4.35, 123456789.01, None, 1e300]
-    assert evaluate(spark, cents("value"), amounts, "double") == [29, 115, -435, 12345678901, None, None]
+    assert evaluate(
+        spark, cents("value"), amounts, "double"
+    ) == [29, 115, -435, 12345678901, None, None]
 
 
 @pytest.mark.parametrize(
@@ -177,7 +183,9 @@ def test_tax_is_exact_at_any_rate(spark, rate, expected):
 
 
 def test_fingerprints_tell_shifted_values_apart_but_not_signed_zeros(spark):
-    records = [("a", None, 0.0), (None, "a", 0.0), ("a", "", 0.0), ("", "a", 0.0), ("a", None, -0.0)]
+    records = [
+        ("a", None, 0.0), (None, "a", 0.0), ("a", "", 0.0), ("", "a", 0.0), ("a", None, -0.0)
+    ]
     rows = literal_rows(spark, records, "one string, other string, x double")
     prints = [tuple(found.values()) for (found,) in rows_of(rows.select(fingerprint(rows.columns)))]
     assert len(set(prints)) == 4

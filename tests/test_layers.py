@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlake.plans import bronze, gold, maintenance, outbound, silver
 from orderlake.plans.lakehouse import Sources, run_lakehouse
-from orderlake.quality.checks import IntegrityError
+from orderlake.quality.checks import AUDIT_LOG, IntegrityError
 from orderlake.schemas import INPUT_TABLES, LOOKUPS, ORDER, ORDER_COLUMNS
 from orderlake.session import literal_rows
 from orderlake.sources.json_files import JsonSource
@@ -46,7 +46,9 @@ def test_a_bulk_load_replaces_the_table_and_names_the_rejected_files(store, tmp_
     }
 
 
-@pytest.mark.parametrize(("text", "rows_left"), [(None, 3), ("", 3), ('[{"cuisine_id"', 3), ("[]", 0)])
+@pytest.mark.parametrize(
+    ("text", "rows_left"), [(None, 3), ("", 3), ('[{"cuisine_id"', 3), ("[]", 0)]
+)
 def test_only_a_complete_lookup_file_replaces_its_table(store, tmp_path, text, rows_left):
     first, second = tmp_path / "first.json", tmp_path / "second.json"
     first.write_text(lookup_text("map_cuisines"))
@@ -70,13 +72,22 @@ def test_a_listed_source_is_copied_and_loaded_without_any_code(spark, store, tmp
         report = bronze.load_manifest(literal_rows(spark, delivery.items(), FILES), store, str(raw))
         assert_same_rows(report, [("vans", 2, 0, 2, "loaded"), ("holidays", 1, 0, 0, "loaded")])
     copies = {str(path.relative_to(raw)): path.read_text() for path in raw.rglob("*.json")}
-    assert copies == {name: delivery[name] for name in ("vans/a.json", "vans/b.json", "holidays.json")}
+    assert copies == {
+        name: delivery[name] for name in ("vans/a.json", "vans/b.json", "holidays.json")
+    }
     assert store.tables() == ["vans"]
-    assert_same_rows(store.read("vans"), [("vans/a.json", None, 1, 2.0), ("vans/b.json", True, 2, 2.5)])
+    assert_same_rows(
+        store.read("vans"), [("vans/a.json", None, 1, 2.0), ("vans/b.json", True, 2, 2.5)]
+    )
 
 
 def test_the_newest_message_wins_in_whatever_order_batches_are_merged(spark, store):
-    bulk = [order(order_id="a", rating=1.0), order(order_id="a"), order(order_id="b"), order(order_id=None)]
+    bulk = [
+        order(order_id="a", rating=1.0),
+        order(order_id="a"),
+        order(order_id="b"),
+        order(order_id=None),
+    ]
     maintenance.start_current_facts(orders_frame(spark, bulk), store)
     early = messages_frame(spark, [order(order_id="b", rating=5.0), order(order_id="c")])
     late = messages_frame(spark, [order(order_id="b", rating=None), "{"], first_offset=10)
@@ -90,13 +101,17 @@ def test_a_backfill_adds_files_only_to_the_dates_that_gain_orders(spark, store):
     stored = [order(order_id="a"), order(order_id="b", order_timestamp="2025-02-04T09:00:00")]
     before = maintenance.store_facts_by_date(orders_frame(spark, stored), store)
     late = [order(order_id="b"), order(order_id="c", total_amount=1.0), order(order_id="c")]
-    files = literal_rows(spark, [("late.json", DAYS[0], json.dumps(late))], INPUT_TABLES["order_files"])
+    files = literal_rows(
+        spark, [("late.json", DAYS[0], json.dumps(late))], INPUT_TABLES["order_files"]
+    )
     for _ in range(2):
         after = maintenance.backfill_late_files(files, store)
     assert set(before.inputFiles()) < set(after.inputFiles())
     (added,) = set(after.inputFiles()) - set(before.inputFiles())
     assert "order_date=2025-02-03" in added
-    assert_same_rows(after.select("order_id", "total_amount"), [("a", 32.0), ("b", 32.0), ("c", 1.0)])
+    assert_same_rows(
+        after.select("order_id", "total_amount"), [("a", 32.0), ("b", 32.0), ("c", 1.0)]
+    )
 
 
 ODD_ORDERS = [
@@ -118,7 +133,9 @@ def test_published_orders_come_back_unchanged_with_every_field_named(spark, tmp_
 def test_a_failed_send_is_raised(spark, tmp_path):
     (tmp_path / "file").write_text("in the way")
     with pytest.raises(outbound.PublishError):
-        outbound.publish_orders(orders_frame(spark, [order()]), FolderTopic(f"{tmp_path}/file/topic"))
+        outbound.publish_orders(
+            orders_frame(spark, [order()]), FolderTopic(f"{tmp_path}/file/topic")
+        )
 
 
 def test_an_export_takes_the_place_of_the_last_one_only_if_it_succeeds(spark, tmp_path):
@@ -133,7 +150,9 @@ def test_an_export_takes_the_place_of_the_last_one_only_if_it_succeeds(spark, tm
 
 @pytest.fixture
 def delivery(tmp_path):
-    return write_delivery(tmp_path / "delivery", [order(order_id="a"), order(order_id="b", zone_id=2)])
+    return write_delivery(
+        tmp_path / "delivery", [order(order_id="a"), order(order_id="b", zone_id=2)]
+    )
 
 
 @pytest.fixture
@@ -143,10 +162,14 @@ def sources(spark, delivery, tmp_path):
     return Sources.from_manifest(spark, str(delivery), topic)
 
 
-def test_reruns_take_only_what_is_new_and_keep_the_location_history(spark, store, delivery, sources):
+def test_reruns_take_only_what_is_new_and_keep_the_location_history(
+    spark, store, delivery, sources
+):
     first = run_lakehouse(store, sources, DAYS[0])
     assert first.row_counts[gold.FACT_ORDERS] == 4
-    assert first.failures == {"FAIL: null order_id in fact_orders": 1, "FAIL: orphan restaurant_id": 1}
+    assert first.failures == {
+        "FAIL: null order_id in fact_orders": 1, "FAIL: orphan restaurant_id": 1
+    }
 
     sources.topic.replay(messages_frame(spark, [order(order_id="c")], first_offset=2))
     backdated = delivery / "bulk_orders" / "backdated.json"
@@ -164,6 +187,8 @@ def test_reruns_take_only_what_is_new_and_keep_the_location_history(spark, store
         store.read(gold.DIM_LOCATION).select("zone_id", "region", "effective_from", "effective_to"),
         [(1, "North", DAYS[0], DAYS[1]), (1, "West", DAYS[1], None), (2, None, DAYS[0], None)],
     )
+    logged = store.read(AUDIT_LOG).where(F.col("subject") == gold.FACT_ORDERS)
+    assert_same_rows(logged.select("run_time", "count"), [(DAYS[0], 4), (DAYS[1], 6)])
     with pytest.raises(ValueError, match="after"):
         run_lakehouse(store, sources, DAYS[0])
 

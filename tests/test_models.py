@@ -16,6 +16,7 @@ from orderlake.models.customers import discount_uplift
 from orderlake.models.queries import FORECAST_START, TRAINING_CUTOFF
 from orderlake.models.ratings import rating_factors
 from orderlake.schemas import ORDER_COLUMNS
+from orderlake.sources.tables import InputTables
 from tests.comparing import assert_same_rows, rows_of
 from tests.samples import order, orders_frame
 
@@ -28,7 +29,9 @@ class Case:
         orders = self.table("bulk_orders")
         text = orders.order_timestamp.fillna("")
         readable = text.where(text.str.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:[0-5]\d(\.\d{1,6})?"))
-        self.orders = orders.assign(placed=pd.to_datetime(readable, format="ISO8601", errors="coerce"))
+        self.orders = orders.assign(
+            placed=pd.to_datetime(readable, format="ISO8601", errors="coerce")
+        )
         self.delivered = self.orders[orders.order_status_id == 1]
 
     def table(self, name: str) -> pd.DataFrame:
@@ -73,13 +76,25 @@ def test_predictions_need_neither_inputs_nor_much_training(spark, training):
     blank = {**dict.fromkeys(ORDER_COLUMNS), "order_timestamp": "2025-03-05T01:00:00"}
     new = outcomes.placed_orders(orders_frame(spark, [blank, order(delivery_fee=1e300)]))
     timing = outcomes.fit_delivery_time(outcomes.timed_deliveries(known))
-    minutes = [row.predicted_minutes for row in outcomes.predict_delivery_time(timing, new).collect()]
+    minutes = [
+        row.predicted_minutes for row in outcomes.predict_delivery_time(timing, new).collect()
+    ]
     assert minutes == pytest.approx([15, 15] if training else [None, None])
     risk = outcomes.fit_cancellation_risk(outcomes.settled_orders(known))
     scored = outcomes.predict_cancellation_risk(risk, new)
     assert all(0 <= row.cancel_probability <= 1 for row in scored.collect())
 
 
+def test_a_saved_model_predicts_like_the_fitted_one(spark, awkward_tables, store):
+    deliveries = outcomes.timed_deliveries(InputTables(spark, awkward_tables).orders())
+    fitted = outcomes.fit_delivery_time(deliveries)
+    fitted.save(store, "timing")
+    loaded = outcomes.OrderModel.load(store, "timing")
+    assert_same_rows(loaded.score(deliveries), fitted.score(deliveries))
+    with pytest.raises(ValueError, match="already"):
+        fitted.save(store, "timing")
+
+
 def test_the_forecast_beats_repeating_last_week(case):
     found = case.run("zone_demand_forecast")
     counts = Counter(zip(case.orders.zone_id, case.orders.placed.dt.floor("h")))
@@ -101,7 +116,9 @@ def test_recommendations_are_untried_and_beat_the_overall_favourites(case):
     visits = case.delivered[case.delivered.restaurant_id.isin(listed)]
     tried, later = (
         part.groupby("customer_id").restaurant_id.agg(set).to_dict()
-        for part in (visits[visits.placed < TRAINING_CUTOFF], visits[visits.placed >= TRAINING_CUTOFF])
+        for part in (
+            visits[visits.placed < TRAINING_CUTOFF], visits[visits.placed >= TRAINING_CUTOFF]
+        )
     )
     found = case.run("restaurant_recommendations").sort_values("pick_rank").groupby("customer_id")
     picks = found.restaurant_id.agg(list).to_dict()
@@ -120,7 +137,9 @@ def test_recommendations_are_untried_and_beat_the_overall_favourites(case):
 
 def test_hubs_sit_at_the_mean_of_their_deliveries(case):
     zones = case.table("map_delivery_zones").fillna("?")
-    points = case.delivered.query("25 <= delivery_latitude <= 48 and -122 <= delivery_longitude <= -73")
+    points = case.delivered.query(
+        "25 <= delivery_latitude <= 48 and -122 <= delivery_longitude <= -73"
+    )
     cities = dict(list(points.merge(zones, on="zone_id").groupby(["state", "city"])))
     found = dict(list(case.run("delivery_hub_placement").fillna("?").groupby(["state", "city"])))
     assert found.keys() == cities.keys()
@@ -185,7 +204,9 @@ def test_rating_factors_equal_ordinary_least_squares(case):
     found = case.run("rating_factors_model").set_index("cuisine_id")
     assert len(found) == len(cuisines)
     for cuisine, rows in cuisines:
-        factors = rows.assign(one=1)[["one", "prep_time_minutes", "delivery_time_minutes", "discount"]]
+        factors = rows.assign(one=1)[
+            ["one", "prep_time_minutes", "delivery_time_minutes", "discount"]
+        ]
         weights, (unexplained,), *_ = np.linalg.lstsq(factors, rows.rating)
         r_squared = 1 - unexplained / (rows.rating.var(ddof=0) * len(rows))
         assert np.allclose(found.loc[cuisine], [len(rows), *weights, r_squared], rtol=1e-7, atol=0)
@@ -200,7 +221,9 @@ def test_rating_factors_without_a_unique_fit_are_null(spark):
         return [order(cuisine_id=cuisine, **{**fields, **fixed}) for fields in varying]
 
     collinear = [{**one, "discount": one["prep_time_minutes"] / 10} for one in varied(3, 12)]
-    orders = orders_frame(spark, varied(1, 9) + varied(2, 12, discount=0.1) + collinear + varied(4, 10))
+    orders = orders_frame(
+        spark, varied(1, 9) + varied(2, 12, discount=0.1) + collinear + varied(4, 10)
+    )
     nulls = [None] * 5
     assert_same_rows(
         rating_factors(orders, spark.range(5).toDF("cuisine_id")),
@@ -211,8 +234,13 @@ def test_rating_factors_without_a_unique_fit_are_null(spark):
 def test_identity_clusters_equal_a_graph_search(case):
     neighbours = defaultdict(set)
     accounts = case.orders.dropna(subset="customer_id")
-    for account, email, phone in accounts[["customer_id", "customer_email", "customer_phone"]].values:
-        contacts = [("email", (email or "").strip(" ").lower()), ("phone", re.sub("[^0-9]", "", phone or ""))]
+    for account, email, phone in accounts[
+        ["customer_id", "customer_email", "customer_phone"]
+    ].values:
+        contacts = [
+            ("email", (email or "").strip(" ").lower()),
+            ("phone", re.sub("[^0-9]", "", phone or "")),
+        ]
         for contact in (contact for contact in contacts if contact[1]):
             neighbours[account].add(contact)
             neighbours[contact].add(account)
@@ -237,7 +265,9 @@ def test_accounts_link_by_normalised_contacts_of_the_same_kind(spark):
         ("d", "9991", "none"),
         ("e", "\tzoë@mail.example", None),
     ]
-    orders = [order(customer_id=c, customer_email=email, customer_phone=p) for c, email, p in contacts]
+    orders = [
+        order(customer_id=c, customer_email=email, customer_phone=p) for c, email, p in contacts
+    ]
     expected = [("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("d", "d", 1), ("e", "e", 1)]
     assert_same_rows(identity_clusters(orders_frame(spark, orders)), expected)
 
@@ -282,7 +312,9 @@ def test_uplift_recovers_planted_effects_although_big_spenders_get_more_offers(s
             offered = chance.random() < (usual - 25) / 50
             food = round(usual + effect * offered + chance.gauss(0, 6), 2)
             orders.append(order(customer_id=customer, food_cost=food, discount=4.0 * offered))
-    found = discount_uplift(orders_frame(spark, orders)).toArrow().to_pandas().set_index("customer_id")
+    found = discount_uplift(
+        orders_frame(spark, orders)
+    ).toArrow().to_pandas().set_index("customer_id")
     assert found.uplift["new"] == pytest.approx(5, abs=2)
 
     found = found.assign(truth=pd.Series(truth)).dropna()
@@ -297,11 +329,17 @@ def test_customer_estimates_are_within_five_percent(case):
     placed = case.orders.dropna(subset=["zone_id", "customer_id", "placed"])
     days = placed.placed.dt.normalize()
     starts = {"day": days, "week": days - pd.to_timedelta(days.dt.weekday, "D")}
-    periods = {"all": "None", **{grain: start.dt.date.astype(str) for grain, start in starts.items()}}
-    rows = pd.concat(placed.assign(grain=grain, period_start=start) for grain, start in periods.items())
+    periods = {
+        "all": "None", **{grain: start.dt.date.astype(str) for grain, start in starts.items()}
+    }
+    rows = pd.concat(
+        placed.assign(grain=grain, period_start=start) for grain, start in periods.items()
+    )
     keys = ["zone_id", "grain", "period_start"]
     exact = rows.groupby(keys).customer_id.agg(["size", "nunique"])
-    found = case.run("approx_active_customers").astype({"period_start": str}).set_index(keys).sort_index()
+    found = case.run(
+        "approx_active_customers"
+    ).astype({"period_start": str}).set_index(keys).sort_index()
     assert found.index.tolist() == exact.index.tolist()
     assert found.order_count.tolist() == exact["size"].tolist()
     truth = exact["nunique"].to_numpy()

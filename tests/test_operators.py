@@ -16,7 +16,7 @@ from orderlake.operators.components import connected_components
 from orderlake.operators.effects import crossed_effects
 from orderlake.operators.history import merge_snapshot, open_versions, replay_snapshots
 from orderlake.operators.intervals import join_points_to_spans
-from orderlake.operators.latest import apply_changes, greatest_per_key
+from orderlake.operators.latest import apply_changes, drop_nearby_repeats, greatest_per_key
 from orderlake.operators.ordered import scan_in_order
 from orderlake.operators.percentiles import exact_percentiles
 from orderlake.operators.sketches import BloomFilter, heavy_hitters
@@ -54,6 +54,13 @@ def test_the_greatest_row_wins_and_nulls_rank_lowest(spark):
     assert_same_rows(found, [(1, "b", 5), (None, "n", 0), (2, None, None)])
 
 
+def test_a_flood_of_copies_is_thinned_without_a_shuffle(spark):
+    key = F.when(F.col("id") % 3 > 0, F.col("id"))
+    thinned = drop_nearby_repeats(spark.range(900, numPartitions=2).select(key.alias("k")), ["k"])
+    assert_same_rows(thinned, zip([None, None, *(at for at in range(900) if at % 3)]))
+    assert "Exchange" not in plan_of(thinned)
+
+
 def test_few_changes_reach_a_large_table_without_shuffling_it(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "2000")
@@ -112,9 +119,15 @@ def test_percentiles_are_exact_order_statistics(either_spark, chance):
     }
     rows = [(key, value) for key, values in groups.items() for value in values]
     percents = [1, 50, 99, 100]
-    found = exact_percentiles(literal_rows(either_spark, rows, "k int, v bigint"), ["k"], "v", percents)
+    found = exact_percentiles(
+        literal_rows(either_spark, rows, "k int, v bigint"), ["k"], "v", percents
+    )
     expected = [
-        (key, len(values), *(sorted(values)[math.ceil(p * len(values) / 100) - 1] for p in percents))
+        (
+            key,
+            len(values),
+            *(sorted(values)[math.ceil(p * len(values) / 100) - 1] for p in percents),
+        )
         for key, values in groups.items()
     ]
     assert_same_rows(found, expected)
@@ -122,7 +135,10 @@ def test_percentiles_are_exact_order_statistics(either_spark, chance):
 
 def test_points_meet_spans_of_any_length_exactly_once(spark, chance):
     starts = [chance.randrange(-(10**8), 10**8) for _ in range(150)]
-    spans = [(at % 2, at, start, start + 10 ** chance.randrange(18) - 1) for at, start in enumerate(starts)]
+    spans = [
+        (at % 2, at, start, start + 10 ** chance.randrange(18) - 1)
+        for at, start in enumerate(starts)
+    ]
     points = [(key, moment) for key, _, start, end in spans for moment in (start, end - 1, end)]
     joined = join_points_to_spans(
         literal_rows(spark, points, "k int, at bigint"),
@@ -143,8 +159,12 @@ DAYS = [datetime(2025, 1, day) for day in range(1, 6)]
 
 
 def test_a_change_closes_a_version_and_opens_its_successor_at_once(spark):
-    before = [(1, "same", "x"), (2, "old", "x"), (3, None, "x"), (4, "named", "x"), (5, "gone", "x")]
-    today = [(1, "same", "moved"), (2, "new", "x"), (3, "named", "x"), (4, None, "x"), (6, "born", "x")]
+    before = [
+        (1, "same", "x"), (2, "old", "x"), (3, None, "x"), (4, "named", "x"), (5, "gone", "x")
+    ]
+    today = [
+        (1, "same", "moved"), (2, "new", "x"), (3, "named", "x"), (4, None, "x"), (6, "born", "x")
+    ]
     history = open_versions(literal_rows(spark, before, ZONES), DAYS[0])
     snapshot = literal_rows(spark, today, ZONES)
     merged = merge_snapshot(history, snapshot, ["zone"], ["name"], DAYS[1])
@@ -180,15 +200,21 @@ def test_components_follow_long_chains_and_large_stars(spark, chance, bytes_per_
     chance.shuffle(names)
     chain, star, pair = names[:200], names[200:328], names[328:]
     links = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), tuple(pair), ("x", None)]
-    found = connected_components(literal_rows(spark, links, "a string, b string"), "a", "b", bytes_per_task)
-    expected = [(node, min(part)) for part in (chain, star, pair) for node in part if node != min(part)]
+    found = connected_components(
+        literal_rows(spark, links, "a string, b string"), "a", "b", bytes_per_task
+    )
+    expected = [
+        (node, min(part)) for part in (chain, star, pair) for node in part if node != min(part)
+    ]
     assert_same_rows(found, expected)
 
 
 def test_set_similarity_is_exact_despite_members_of_every_set(either_spark, chance, monkeypatch):
     monkeypatch.setattr(similarity, "SETS_PER_TILE", 4)
     spreads = {"guest": 30, "office": 22, "club": 22, **{f"m{at}": at % 5 + 1 for at in range(40)}}
-    cells = [(s, member) for member, size in spreads.items() for s in chance.sample(range(32), size)]
+    cells = [
+        (s, member) for member, size in spreads.items() for s in chance.sample(range(32), size)
+    ]
     sets = defaultdict(set)
     for set_id, member in cells:
         sets[set_id].add(member)
@@ -202,7 +228,10 @@ def test_set_similarity_is_exact_despite_members_of_every_set(either_spark, chan
 
 
 def test_kmeans_gives_every_centre_points_and_leaves_it_at_their_mean(spark, chance):
-    blobs = [(x + chance.gauss(0, 0.1), y + chance.gauss(0, 0.1)) for x, y in [(0, 0), (5, 0), (2, 4)] * 70]
+    blobs = [
+        (x + chance.gauss(0, 0.1), y + chance.gauss(0, 0.1))
+        for x, y in [(0, 0), (5, 0), (2, 4)] * 70
+    ]
     groups = {
         1: blobs,
         2: [(0.1, 0.7)] * 30,
@@ -210,7 +239,9 @@ def test_kmeans_gives_every_centre_points_and_leaves_it_at_their_mean(spark, cha
         4: [(0.0, 0.0)] * 50 + [(1e-7, 0.0), (9.0, 9.0)],
     }
     rows = [(group, *point) for group, points in groups.items() for point in points]
-    model = kmeans(literal_rows(spark, rows, "group bigint, x double, y double"), ["x", "y"], 3, 1e-3)
+    model = kmeans(
+        literal_rows(spark, rows, "group bigint, x double, y double"), ["x", "y"], 3, 1e-3
+    )
     found = {group: (np.array(centres), sizes) for group, centres, sizes in rows_of(model)}
     assert {group: sizes for group, (_, sizes) in found.items()} == {
         1: [70, 70, 70],
@@ -237,14 +268,18 @@ def test_crossed_effects_equal_a_dense_ridge_solution(spark, chance, max_direct_
         both = [int(a[1:]), shape[0] + b]
         system[np.ix_(both, both)] += n
         totals[both] += total
-    expected = {f"a{a}": effect for a, effect in enumerate(np.linalg.solve(system, totals)[: shape[0]])}
+    expected = {
+        f"a{a}": effect for a, effect in enumerate(np.linalg.solve(system, totals)[: shape[0]])
+    }
     frame = literal_rows(spark, cells, "a string, b bigint, n bigint, total double")
     found = crossed_effects(frame, 5.0, max_direct_levels).select("a", "effect")
     assert dict(rows_of(found)) == pytest.approx(expected, abs=1e-8)
 
 
 def test_heavy_hitters_include_a_key_exactly_at_the_threshold(spark):
-    keys = ["big"] * 500 + ["edge"] * 20 + ["under"] * 19 + [None] * 99 + [str(at) for at in range(1461)]
+    keys = ["big"] * 500 + ["edge"] * 20 + ["under"] * 19 + [None] * 99 + [
+        str(at) for at in range(1461)
+    ]
     found = heavy_hitters(literal_rows(spark, zip(keys), "k string"), "k", one_in=100)
     assert_same_rows(found, [("big", 500, 2000), ("edge", 20, 2000)])
 
@@ -254,7 +289,9 @@ def test_a_stored_bloom_filter_misses_nothing_and_rarely_errs(spark, store):
     known = store.replace("ids", ids.where("id < 30000").select("k"))
     words = store.replace("words", BloomFilter.build(known, "k").words)
     marked = Counter(
-        at < 30_000 for at, _, seen in rows_of(BloomFilter.load(words).screen(ids, "k", "seen")) if seen
+        at < 30_000 for at, _, seen in rows_of(
+            BloomFilter.load(words).screen(ids, "k", "seen")
+        ) if seen
     )
     assert marked[True] == 30_000
     assert marked[False] < 150

@@ -50,7 +50,11 @@ def test_top_couriers_need_three_deliveries_and_namesakes_merge(spark):
     trips = {("1", "Bo"): 2, ("2", "Bo"): 1, ("3", "Al"): 3, ("4", "Cy"): 2, ("5", None): 4}
     orders = orders_frame(
         spark,
-        [order(driver_id=key, driver_name=name) for (key, name), n in trips.items() for _ in range(n)],
+        [
+            order(driver_id=key, driver_name=name)
+            for (key, name), n in trips.items()
+            for _ in range(n)
+        ],
     )
     best = reports.top_drivers(orders, gold.dim_driver(orders), top=2)
     assert rows_of(best.select("driver_name", "deliveries")) == [("Al", 3), ("Bo", 3)]
@@ -95,9 +99,13 @@ def test_sound_orders_pass_every_check_and_rule(spark, lookups):
 def test_a_batch_passes_only_strictly_inside_the_cancellation_band(spark):
     def batch(cancelled: int) -> str:
         statuses = [2] * cancelled + [1] * (100 - cancelled)
-        return json.dumps([order(order_id=str(at), order_status_id=s) for at, s in enumerate(statuses)])
+        return json.dumps(
+            [order(order_id=str(at), order_status_id=s) for at, s in enumerate(statuses)]
+        )
 
-    files = literal_rows(spark, [(str(percent), batch(percent)) for percent in (5, 6, 17, 18)], FILES)
+    files = literal_rows(
+        spark, [(str(percent), batch(percent)) for percent in (5, 6, 17, 18)], FILES
+    )
     verdicts = validation.validate_batches(files).select("file_path", "passed")
     assert dict(rows_of(verdicts)) == {"5": False, "6": True, "17": True, "18": False}
 
@@ -105,9 +113,13 @@ def test_a_batch_passes_only_strictly_inside_the_cancellation_band(spark):
 def test_quarantine_names_every_fault_and_lets_missing_measures_pass(spark, lookups, store):
     orders = [
         order(order_id="edge", total_amount=0.0, delivery_time_minutes=180, rating=None),
-        order(order_id=None, restaurant_id=99, total_amount=-1.0, delivery_time_minutes=0, rating=6.0),
+        order(
+            order_id=None, restaurant_id=99, total_amount=-1.0, delivery_time_minutes=0, rating=6.0
+        ),
     ]
-    faulty = quarantine.quarantine_orders(orders_frame(spark, orders), lookups["map_restaurants"], store)
+    faulty = quarantine.quarantine_orders(
+        orders_frame(spark, orders), lookups["map_restaurants"], store
+    )
     all_faults = "null_order_id,orphan_restaurant,negative_total,delivery_range,rating_range"
     assert_same_rows(faulty.select("faults"), [[all_faults]])
     assert_same_rows(store.read(quarantine.ACCEPTED).select("order_id"), [["edge"]])

@@ -28,7 +28,9 @@ from tests.samples import FILES
 
 
 def failing(rows):
-    return rows.withColumn("id", F.when(F.col("id") < 2, F.col("id")).otherwise(F.raise_error("lost")))
+    return rows.withColumn(
+        "id", F.when(F.col("id") < 2, F.col("id")).otherwise(F.raise_error("lost"))
+    )
 
 
 def test_a_table_can_be_replaced_by_rows_derived_from_it(spark, store):
@@ -127,7 +129,9 @@ def test_all_actions_finish_before_a_failure_is_raised(spark):
 def test_broker_settings_come_from_the_session(spark):
     session = spark.newSession()
     # The address and credentials are made up for the test.
-    given = {"servers": "broker.example:9093", "name": "orders", "username": "app", "password": 'p"w'}
+    given = {
+        "servers": "broker.example:9093", "name": "orders", "username": "app", "password": 'p"w'
+    }
     for key, value in given.items():
         session.conf.set(f"spark.orderlake.topic.{key}", value)
     topic = configured_topic(session)
@@ -186,7 +190,10 @@ def test_written_files_stay_in_their_folder_and_stay_visible(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("layout", "text"),
-    [("array", '[{"n": 1},\n 7, {"n": 2, "s": []}]'), ("lines", '{"n": 1}\n\n7\n{"n": 2, "s": []}')],
+    [
+        ("array", '[{"n": 1},\n 7, {"n": 2, "s": []}]'),
+        ("lines", '{"n": 1}\n\n7\n{"n": 2, "s": []}'),
+    ],
 )
 def test_both_layouts_decode_alike_with_or_without_a_schema(spark, tmp_path, layout, text):
     (tmp_path / "a.json").write_text(text)
@@ -209,6 +216,8 @@ def test_a_manifest_names_files_or_folders_inside_its_delivery(spark, tmp_path):
         read_manifest(spark, str(tmp_path))
 
 
-@pytest.mark.parametrize("text", [None, "", '[{"file": "a"}', '{"file": "a"}', '[{"file": "a"}, NaN]'])
+@pytest.mark.parametrize(
+    "text", [None, "", '[{"file": "a"}', '{"file": "a"}', '[{"file": "a"}, NaN]']
+)
 def test_a_broken_manifest_lists_nothing(text):
     assert parse_manifest(text) == {}
