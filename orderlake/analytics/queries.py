@@ -12,8 +12,7 @@ from orderlake.sources.tables import InputTables
 def restaurant_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Which restaurants make the most money."""
     tables = InputTables(spark, folder)
-    cuisines = gold.latest_attributes(tables.orders(), "restaurant_id", ["cuisine_id"])
-    named = silver.enrich(cuisines, tables.lookups("map_restaurants", "map_cuisines"))
+    named = gold.RESTAURANTS.derive(tables.orders(), tables.read)
     return reports.restaurant_revenue(tables.orders(), named)
 
 
@@ -39,15 +38,14 @@ def cancellation_mix(spark: SparkSession, folder: str) -> DataFrame:
 def top_drivers(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best couriers among those with at least three deliveries."""
     orders = InputTables(spark, folder).orders()
-    drivers = gold.latest_attributes(orders, "driver_id", ["driver_name", "driver_rating"])
-    return reports.top_drivers(orders, drivers)
+    return reports.top_drivers(orders, gold.DRIVERS.build(orders))
 
 
 def city_cuisine_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Which cuisines do best in which cities."""
     tables = InputTables(spark, folder)
-    cuisines = gold.latest_attributes(tables.orders(), "restaurant_id", ["cuisine_id"])
-    named = silver.enrich(cuisines, tables.lookups("map_cuisines"))
+    cuisines = gold.Dimension("restaurant_id", ("cuisine_id", "cuisine_type"), ("map_cuisines",))
+    named = cuisines.derive(tables.orders(), tables.read)
     return reports.city_cuisine_revenue(tables.orders(), named, tables.read("stored_locations"))
 
 

@@ -8,7 +8,7 @@ name, so no payload can imitate the frame.
 """
 
 import secrets
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -94,7 +94,7 @@ def array_length(text: Column | str) -> Column:
     return F.array_size(_parse(text, ArrayType(TEXT)))
 
 
-def encode_object(names: tuple[str, ...]) -> Column:
+def encode_object(names: Sequence[str]) -> Column:
     """The named columns as one JSON object, nulls included."""
     return F.to_json(F.struct(*names), {"ignoreNullFields": "false"})
 

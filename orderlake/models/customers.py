@@ -45,8 +45,8 @@ def segment_customers(orders: DataFrame, segments: int = 5) -> DataFrame:
         name: (traits[name] - mean) / spread if spread else F.lit(0.0)
         for name, (mean, spread) in zip(traits, moments, strict=True)
     }
-    points = customers.withColumns({"group": F.lit(0).cast("long"), **scaled})
-    model = kmeans(points.select("group", *traits), list(traits), segments, SEGMENT_TOLERANCE)
+    points = materialize(customers.withColumns({"group": F.lit(0).cast("long"), **scaled}))
+    model = kmeans(points, list(traits), segments, SEGMENT_TOLERANCE)
     assigned = assign_clusters(points, model, list(traits), segments)
     return assigned.select(*customers.columns, F.col("cluster").alias("segment_id"))
 

@@ -1,11 +1,13 @@
 """Connected components by alternating large-star and small-star steps.
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The number of
-links never grows, and the number of passes is polylogarithmic in the size of a component. After
-every pass each task also contracts the links that it happens to hold, which saves most passes.
+links never grows, and the number of passes is polylogarithmic in the size of a component.
+Finished components leave after every pass, and each task contracts the links that it holds, a
+bounded amount. So the work shrinks quickly, and the last few passes collapse into one.
 """
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,11 +31,15 @@ def connected_components(
         F.greatest(one, other).alias("node"), F.least(one, other).alias("parent")
     )
     links = pending = materialize(pointing_down.distinct())
+    finished = []
     while True:
         tasks = max(1, math.ceil(estimated_bytes(links) / bytes_per_task))
         links = materialize(_contract(pending.repartition(tasks, "node", "parent")))
-        if _are_stars(links):
-            return links
+        tangled = materialize(_tangled_nodes(links))
+        if tangled.isEmpty():
+            return reduce(DataFrame.union, finished, links)
+        stars, links = _split_off_stars(links, tangled)
+        finished.append(stars)
         pending = _small_star(materialize(_large_star(links)))
 
 
@@ -54,11 +60,20 @@ def _small_star(links: DataFrame) -> DataFrame:
     return joined.select(child.alias("node"), F.col("smallest").alias("parent")).distinct()
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node that has a parent occurs nowhere else."""
-    ends = links.select(F.posexplode(F.array("parent", "node")).alias("is_child", "end"))
-    uses = ends.groupBy("end").agg(F.max("is_child").alias("is_child"), F.count("*").alias("uses"))
-    return uses.where((F.col("is_child") == 1) & (F.col("uses") > 1)).isEmpty()
+def _tangled_nodes(links: DataFrame) -> DataFrame:
+    """The nodes that have a parent and occur in another link too. A finished star has none."""
+    ends = links.select(F.posexplode(F.array("parent", "node")).alias("is_child", "node"))
+    uses = ends.groupBy("node").agg(F.max("is_child").alias("is_child"), F.count("*").alias("uses"))
+    return uses.where("is_child = 1 AND uses > 1").select("node")
+
+
+def _split_off_stars(links: DataFrame, tangled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The links of finished components, and all other links."""
+    above = join_per_key(links, tangled, ["node"], "inner").select("parent")
+    busy = above.union(tangled).distinct().withColumn("is_busy", F.lit(True))
+    marked = join_per_key(links, materialize(busy), ["parent"])
+    stars, others = (marked.where(f"is_busy IS {state}") for state in ("NULL", "NOT NULL"))
+    return stars.select(*links.columns), materialize(others.select(*links.columns))
 
 
 def _contract(links: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], rank: Sequence[str] =
     rather than a window: a task sends one row per key however many it has read.
     """
     others = [name for name in rows.columns if name not in (*keys, *rank)]
+    if not rank and not others:
+        return rows.distinct()
     greatest = F.max(F.struct(*rank, *others)).alias("greatest")
     return rows.groupBy(*keys).agg(greatest).select(*keys, "greatest.*").select(*rows.columns)
 

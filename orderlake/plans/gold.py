@@ -1,103 +1,122 @@
 """The reporting layer: a star of one fact table and six dimensions, cut from the wide table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from orderlake.functions.columns import present
 from orderlake.functions.times import with_times
 from orderlake.operators.history import merge_snapshot, open_versions, replay_snapshots
-from orderlake.operators.latest import greatest_per_key
 from orderlake.operators.sizes import reusable
 from orderlake.plans.silver import enrich
-from orderlake.schemas import FACT_COLUMNS, LOOKUPS
-from orderlake.sources.store import Store
+from orderlake.schemas import FACT_COLUMNS, ORDER_COLUMNS, lookup_key
+from orderlake.session import run_together
+from orderlake.sources.store import Key, Store
 
 FACT_ORDERS = "fact_orders"
 DIM_LOCATION = "dim_location"
 
-CUSTOMER_ATTRIBUTES = ("customer_name", "customer_email", "customer_phone")
-DRIVER_ATTRIBUTES = ("driver_name", "driver_rating", "driver_phone")
-
 # What makes one order later than another.
 ORDER_RECENCY = ("last_order_at", "order_id")
 
 # A change in one of these opens a new version of a zone; city and state alone don't.
 TRACKED_ZONE_COLUMNS = ("zone_name", "region")
 
+LookupReader = Callable[[str], DataFrame]
+
+
+@dataclass(frozen=True)
+class Dimension:
+    """The ``attributes`` that orders give each non-null ``id``, some of them through ``lookups``.
+
+    Where orders can disagree, all attributes come together ``from_latest_order`` (type 1).
+    Otherwise the dimension lists every combination that occurs.
+    """
+
+    id: str
+    attributes: tuple[str, ...]
+    lookups: tuple[str, ...] = ()
+    from_latest_order: bool = True
+
+    @property
+    def key(self) -> Key:
+        """How ``sightings`` are reduced to the rows of the dimension."""
+        if self.from_latest_order:
+            return Key([self.id], rank=ORDER_RECENCY, hidden=ORDER_RECENCY)
+        return Key([self.id, *self.attributes])
+
+    def sightings(self, wide: DataFrame) -> DataFrame:
+        """What each order says about its id."""
+        if self.from_latest_order:
+            wide = with_times(wide, last_order_at="order_timestamp")
+        return wide.where(present(self.id)).select(self.id, *self.attributes, *self.key.rank)
+
+    def build(self, wide: DataFrame) -> DataFrame:
+        """The dimension of enriched orders."""
+        return self.key.winners(self.sightings(wide)).drop(*self.key.hidden)
+
+    def derive(self, orders: DataFrame, read: LookupReader) -> DataFrame:
+        """The dimension of plain orders. Lookups are joined to its rows, not to the orders."""
+        ids = (lookup_key(name) for name in self.lookups)
+        carried = (name for name in (*self.attributes, *ids) if name in ORDER_COLUMNS)
+        own = tuple(name for name in dict.fromkeys(carried) if name != self.id)
+        bare = replace(self, attributes=own).build(orders)
+        named = enrich(bare, {name: read(name) for name in self.lookups})
+        rows = named.select(self.id, *self.attributes)
+        return rows if set(own) <= set(self.attributes) else rows.distinct()
+
+
+CUSTOMERS = Dimension("customer_id", ("customer_name", "customer_email", "customer_phone"))
+DRIVERS = Dimension("driver_id", ("driver_name", "driver_rating", "driver_phone"))
+RESTAURANTS = Dimension(
+    "restaurant_id",
+    ("restaurant_name", "cuisine_id", "cuisine_type", "avg_prep_time_min"),
+    lookups=("map_restaurants", "map_cuisines"),
+)
+PAYMENTS = Dimension(
+    "payment_method_id",
+    ("payment_method", "is_digital"),
+    lookups=("map_payment_methods",),
+    from_latest_order=False,
+)
+STATUSES = Dimension(
+    "order_status_id",
+    ("order_status", "is_completed", "cancellation_reason"),
+    lookups=("map_order_statuses", "map_cancellation_reasons"),
+    from_latest_order=False,
+)
+# Today's zones, from which the versioned location dimension is kept.
+ZONES = Dimension(
+    "zone_id",
+    ("zone_name", "city", "state", "region"),
+    lookups=("map_delivery_zones",),
+    from_latest_order=False,
+)
+
+UNVERSIONED = {
+    "dim_customer": CUSTOMERS,
+    "dim_driver": DRIVERS,
+    "dim_restaurant": RESTAURANTS,
+    "dim_payment": PAYMENTS,
+    "dim_order_status": STATUSES,
+}
+DIMENSIONS = (*UNVERSIONED, DIM_LOCATION)
+
 
 def fact_orders(wide: DataFrame, with_reason: bool = False) -> DataFrame:
     """One fact per order row. ``with_reason`` adds what the cancellation report needs."""
     return wide.select(*FACT_COLUMNS, *(["cancellation_reason"] if with_reason else []))
 
 
-def sightings(orders: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
-    """What each order says about a non-null ``key``, with the columns of ``ORDER_RECENCY``."""
-    timed = with_times(orders.where(present(key)), last_order_at="order_timestamp")
-    return timed.select(key, *attributes, *ORDER_RECENCY)
-
-
-def latest_attributes(orders: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
-    """A type 1 dimension: per non-null ``key``, all ``attributes`` from its latest order."""
-    seen = sightings(orders, key, attributes)
-    return greatest_per_key(seen, [key], ORDER_RECENCY).drop(*ORDER_RECENCY)
-
-
-def _values_in_use(wide: DataFrame, key: str, *attributes: str) -> DataFrame:
-    """For attributes that come from a lookup, on which orders cannot disagree."""
-    return wide.where(present(key)).select(key, *attributes).distinct()
-
-
-def dim_customer(wide: DataFrame) -> DataFrame:
-    """Each customer's latest name and contacts."""
-    return latest_attributes(wide, "customer_id", CUSTOMER_ATTRIBUTES)
-
-
-def dim_driver(wide: DataFrame) -> DataFrame:
-    """Each courier's latest name, rating and phone."""
-    return latest_attributes(wide, "driver_id", DRIVER_ATTRIBUTES)
-
-
-def dim_restaurant(wide: DataFrame) -> DataFrame:
-    """Each restaurant with orders; its cuisine is that of its latest order."""
-    attributes = ("restaurant_name", "cuisine_id", "cuisine_type", "avg_prep_time_min")
-    return latest_attributes(wide, "restaurant_id", attributes)
-
-
-def dim_payment(wide: DataFrame) -> DataFrame:
-    """Each payment method that has been used."""
-    return _values_in_use(wide, *LOOKUPS["map_payment_methods"].names)
-
-
-def dim_order_status(wide: DataFrame) -> DataFrame:
-    """Each pair of status and cancellation reason that occurs; no reason is a value too."""
-    return _values_in_use(wide, *LOOKUPS["map_order_statuses"].names, "cancellation_reason")
-
-
-def zones_in_use(wide: DataFrame) -> DataFrame:
-    """Each zone with orders, as the lookup describes it today."""
-    return _values_in_use(wide, *LOOKUPS["map_delivery_zones"].names)
-
-
-# The tables that every refresh rebuilds in full, each with the lookups whose attributes it holds.
-REBUILT_TABLES = {
-    FACT_ORDERS: (fact_orders, ()),
-    "dim_customer": (dim_customer, ()),
-    "dim_driver": (dim_driver, ()),
-    "dim_restaurant": (dim_restaurant, ("map_restaurants", "map_cuisines")),
-    "dim_payment": (dim_payment, ("map_payment_methods",)),
-    "dim_order_status": (dim_order_status, ("map_order_statuses", "map_cancellation_reasons")),
-}
-DIMENSIONS = (*(name for name in REBUILT_TABLES if name != FACT_ORDERS), DIM_LOCATION)
-
-
 def dim_location(zones: DataFrame, store: Store, run_time: datetime) -> DataFrame:
     """The stored location history with today's ``zones`` merged in, or a new one if none exists."""
     if not store.exists(DIM_LOCATION):
         return open_versions(zones, run_time)
     history = store.read(DIM_LOCATION)
-    return merge_snapshot(history, reusable(zones), ["zone_id"], TRACKED_ZONE_COLUMNS, run_time)
+    return merge_snapshot(history, reusable(zones), [ZONES.id], TRACKED_ZONE_COLUMNS, run_time)
 
 
 def refresh_locations(zones: DataFrame, store: Store, run_time: datetime) -> DataFrame:
@@ -107,26 +126,36 @@ def refresh_locations(zones: DataFrame, store: Store, run_time: datetime) -> Dat
 
 def replay_locations(editions: DataFrame, store: Store) -> DataFrame:
     """Rebuild ``dim_location`` from all zone editions; ``refresh_locations`` can continue it."""
-    history = replay_snapshots(editions, ["zone_id"], TRACKED_ZONE_COLUMNS, "snapshot_at")
+    history = replay_snapshots(editions, [ZONES.id], TRACKED_ZONE_COLUMNS, "snapshot_at")
     return store.replace(DIM_LOCATION, history)
 
 
 def build_star(wide: DataFrame, store: Store, run_time: datetime) -> dict[str, DataFrame]:
-    """Refresh the stored star and return it. Each table reads only its own columns of ``wide``."""
-    rebuilt = {name: build(wide) for name, (build, _) in REBUILT_TABLES.items()}
-    locations = dim_location(zones_in_use(wide), store, run_time)
-    return store.replace_all({**rebuilt, DIM_LOCATION: locations})
-
-
-def derive_table(name: str, orders: DataFrame, lookup: Callable[[str], DataFrame]) -> DataFrame:
-    """One of ``REBUILT_TABLES`` straight from orders, joining only the lookups that it needs."""
-    build, needed = REBUILT_TABLES[name]
-    return build(enrich(orders, {lookup_name: lookup(lookup_name) for lookup_name in needed}))
+    """Rebuild the stored star and return it. Each table reads only its own columns of ``wide``."""
+    tables = {
+        FACT_ORDERS: fact_orders(wide),
+        **{name: dimension.sightings(wide) for name, dimension in UNVERSIONED.items()},
+        DIM_LOCATION: dim_location(ZONES.build(wide), store, run_time),
+    }
+    return store.replace_all(tables, {name: one.key for name, one in UNVERSIONED.items()})
+
+
+def extend_star(new: DataFrame, store: Store, run_time: datetime, tag: str) -> None:
+    """Add new rows of the wide table to the stored star, once per ``tag``."""
+    writes = [
+        partial(store.append, FACT_ORDERS, fact_orders(new), tag),
+        *(
+            partial(store.merge, name, one.sightings(new), one.key)
+            for name, one in UNVERSIONED.items()
+        ),
+        partial(refresh_locations, ZONES.build(new), store, run_time),
+    ]
+    run_together(store.spark, writes)
 
 
 def derive_star(
-    orders: DataFrame, lookup: Callable[[str], DataFrame], locations: DataFrame
+    orders: DataFrame, read: LookupReader, locations: DataFrame
 ) -> dict[str, DataFrame]:
     """The star around a given location history, without storing it or the wide table."""
-    rebuilt = {name: derive_table(name, orders, lookup) for name in REBUILT_TABLES}
-    return {**rebuilt, DIM_LOCATION: locations}
+    dimensions = {name: one.derive(orders, read) for name, one in UNVERSIONED.items()}
+    return {FACT_ORDERS: fact_orders(orders), **dimensions, DIM_LOCATION: locations}

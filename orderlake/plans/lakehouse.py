@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.times import time_literal
 from orderlake.plans import bronze, gold, silver
+from orderlake.plans.refresh import adopt_lookups, refresh_star
 from orderlake.quality import checks
 from orderlake.schemas import LOOKUPS
 from orderlake.session import preferring, run_together
@@ -61,14 +62,13 @@ def run_lakehouse(store: Store, sources: Sources, run_time: datetime) -> checks.
         delivered = bronze.delivered_lookups(store.spark, sources.lookups)
         kept = store.read_all(LOOKUPS.keys() - delivered.keys())
         checks.require_unique_ids({**kept, **delivered})
-        store.replace_all(delivered)
+        adopt_lookups(delivered, store)
 
     # Left alone, a file stream looks up each new file in a task of its own.
     listing_tasks = str(store.spark.sparkContext.defaultParallelism)
     with preferring(store.spark, {_LISTING_TASKS: listing_tasks}):
         run_together(store.spark, [take_in_orders, take_in_lookups])
-    wide = silver.build_wide_table(store.read(silver.STAGED_ORDERS), store.read_all(LOOKUPS), store)
-    gold.build_star(wide, store, run_time)
+        refresh_star(store, run_time)
 
     findings = checks.audit(store.read_all([bronze.RAW_MESSAGES, *checks.AUDITED_TABLES]))
     findings.record(store, run_time)

@@ -22,32 +22,28 @@ CURRENT_FACTS = "fact_orders_current"
 DATED_FACTS = "fact_orders_by_date"
 
 # A fact remembers its place in the topic. Bulk rows have none, so they lose to every message.
-_NEWEST_MESSAGE = Key(["order_id"], rank=["arrival"])
+_NEWEST_MESSAGE = Key(["order_id"], rank=["arrival"], hidden=["arrival"])
 
 
 def start_current_facts(bulk: DataFrame, store: Store) -> None:
     """Put each order of the bulk history into ``fact_orders_current``; of several, the greatest."""
     arrival = F.lit(None).cast(only(MESSAGE, ARRIVAL_ORDER))
-    _merge_facts(bulk, arrival, store)
+    _merge_facts(bulk, "bulk", arrival, store)
 
 
 def merge_messages(messages: DataFrame, store: Store) -> None:
     """Insert or revise the orders of a batch of messages in ``fact_orders_current``."""
     orders = parse_orders(messages, FACT_COLUMNS, keep=ARRIVAL_ORDER)
-    _merge_facts(orders, F.struct(*ARRIVAL_ORDER), store)
+    _merge_facts(orders, "live", F.struct(*ARRIVAL_ORDER), store)
 
 
-def _merge_facts(orders: DataFrame, arrival: Column, store: Store) -> None:
-    facts = orders.where(present("order_id")).select(*FACT_COLUMNS, arrival.alias("arrival"))
+def _merge_facts(orders: DataFrame, origin: str, arrival: Column, store: Store) -> None:
+    facts = orders.where(present("order_id")).select(
+        *FACT_COLUMNS, F.lit(origin).alias("origin"), arrival.alias("arrival")
+    )
     store.merge(CURRENT_FACTS, facts, _NEWEST_MESSAGE)
 
 
-def current_facts(store: Store) -> DataFrame:
-    """One fact per order id, with the ``origin`` of its values: live or bulk."""
-    origin = F.when(F.col("arrival").isNull(), "bulk").otherwise("live")
-    return store.read(CURRENT_FACTS).select(*FACT_COLUMNS, origin.alias("origin"))
-
-
 def _dated(orders: DataFrame) -> DataFrame:
     order_date = readable_time("order_timestamp").cast("date")
     return orders.select(*FACT_COLUMNS, order_date.alias("order_date"))

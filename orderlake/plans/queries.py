@@ -15,7 +15,7 @@ from orderlake.functions.columns import null_cells, total_or_zero
 from orderlake.functions.exact import cents, dollars
 from orderlake.functions.times import time_literal, to_micros
 from orderlake.operators.summaries import stack
-from orderlake.plans import bronze, gold, maintenance, outbound, silver
+from orderlake.plans import bronze, gold, maintenance, outbound, refresh, silver
 from orderlake.plans.lakehouse import Sources, run_lakehouse
 from orderlake.quality.checks import LAYERS
 from orderlake.schemas import JSON_SOURCES, LOOKUPS, MESSAGE_KEY, ORDER_COLUMNS, lookup_key
@@ -52,13 +52,13 @@ def _unpacked(files: DataFrame) -> str:
 
 
 def _stored(name: str, tables: InputTables) -> DataFrame:
-    """Build one table of the star from the bulk history, and store it."""
-    table = gold.derive_table(name, tables.orders(), tables.read)
+    """Build one dimension from the bulk history, and store it."""
+    table = gold.UNVERSIONED[name].derive(tables.orders(), tables.read)
     return Store.scratch(tables.spark).replace(name, table)
 
 
 def _zones_with_orders(tables: InputTables) -> DataFrame:
-    return gold.zones_in_use(silver.enrich(tables.orders(), tables.lookups("map_delivery_zones")))
+    return gold.ZONES.derive(tables.orders(), tables.read)
 
 
 def payload_decode(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,9 +147,20 @@ def gold_star_build(spark: SparkSession, folder: str) -> DataFrame:
     return order_details(star)
 
 
+def gold_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the star of the bulk history, add the live orders without a rebuild, describe all."""
+    tables, store = InputTables(spark, folder), Store.scratch(spark)
+    refresh.adopt_lookups(tables.lookups(), store)
+    for orders in (tables.orders(), silver.parse_orders(tables.messages())):
+        store.append(silver.STAGED_ORDERS, orders.select(*ORDER_COLUMNS))
+        refresh.refresh_star(store, RUN_TIME)
+    return order_details(store.read_all([gold.FACT_ORDERS, *gold.DIMENSIONS]))
+
+
 def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Store the twenty-column fact table of the bulk history."""
-    return _stored(gold.FACT_ORDERS, InputTables(spark, folder))
+    facts = gold.fact_orders(InputTables(spark, folder).orders())
+    return Store.scratch(spark).replace(gold.FACT_ORDERS, facts)
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,7 +213,7 @@ def fact_orders_upsert(spark: SparkSession, folder: str) -> DataFrame:
     maintenance.start_current_facts(tables.orders(), store)
     for wave in _in_two_waves(tables):
         maintenance.merge_messages(wave, store)
-    return maintenance.current_facts(store)
+    return store.read(maintenance.CURRENT_FACTS)
 
 
 def late_orders_backfill(spark: SparkSession, folder: str) -> DataFrame:

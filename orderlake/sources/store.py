@@ -17,7 +17,7 @@ import json
 import re
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +32,6 @@ from orderlake.sources.tables import stream_parquet
 
 _COMMIT = re.compile(r"commit=(\d+)\.(replace|append)(?:\.(.+))?")
 _LAYOUT_FILE = "_layout.json"
-_KEY_FILE = "_key.json"
 _SINK_LOG = "_spark_metadata"
 
 # After every so many merges, a table is rewritten if they have reached this share of its size.
@@ -49,19 +48,21 @@ def _original_name(folder: str) -> str:
     return re.sub(r"~([0-9a-f]+)~|~", lambda code: chr(int(code[1], 16)) if code[1] else "", folder)
 
 
-def _layout_text(schema: StructType, partition_by: Sequence[str] = ()) -> str:
-    return json.dumps({"schema": schema.toNullable().jsonValue(), "partition_by": partition_by})
-
-
 @dataclass(frozen=True)
 class Key:
-    """The ``columns`` that identify a row of a merged table, and the ``rank`` by which one wins.
+    """The ``columns`` that identify a row of a table, and the ``rank`` by which one wins.
 
-    The greatest row wins wherever it came from, so batches may come in any order, and twice.
+    The greatest row wins wherever it came from, so batches may be merged in any order, and
+    twice. ``hidden`` columns are stored for ranking but not shown to readers.
     """
 
     columns: Sequence[str]
-    rank: Sequence[str]
+    rank: Sequence[str] = ()
+    hidden: Sequence[str] = ()
+
+    def winners(self, rows: DataFrame) -> DataFrame:
+        """One row per key."""
+        return greatest_per_key(rows, self.columns, self.rank)
 
 
 @dataclass(frozen=True)
@@ -74,6 +75,23 @@ class Commit:
     tag: str | None
 
 
+@dataclass(frozen=True)
+class _Layout:
+    schema: StructType
+    partition_by: Sequence[str] = ()
+    key: Key | None = None
+
+    def to_text(self) -> str:
+        schema = self.schema.toNullable().jsonValue()
+        return json.dumps({**vars(self), "schema": schema}, default=vars)
+
+    @classmethod
+    def from_text(cls, text: str) -> "_Layout":
+        found = json.loads(text)
+        key = Key(**found["key"]) if found["key"] else None
+        return cls(StructType.fromJson(found["schema"]), found["partition_by"], key)
+
+
 class Store:
     """The tables of one lakehouse and the progress of the streams that feed them."""
 
@@ -111,52 +129,77 @@ class Store:
 
     def superseded(self, name: str) -> list[str]:
         """The folders of a table that a later replacement has made obsolete."""
+        history = self._history(name)
         current = set(self.commits(name))
-        return [commit.path for commit in self._history(name) if commit not in current]
-
-    def schema(self, name: str) -> StructType:
-        """The columns of a table."""
-        schema, _ = self._layout(name, self.commits(name))
-        return schema
+        return [commit.path for commit in history if commit not in current]
 
     def read(self, name: str) -> DataFrame:
         """A table as it is now. Later writes don't affect the result."""
         commits = self.commits(name)
-        key = self._key(name) if len(commits) > 1 else None
-        if key:
-            settled, changes = self._scan(name, commits[:1]), self._scan(name, commits[1:])
-            return apply_changes(settled, changes, key.columns, key.rank)
-        return self._scan(name, commits)
+        layout = self._layout(name, commits)
+        rows = self._resolve(name, commits, layout)
+        return rows.drop(*layout.key.hidden) if layout.key else rows
+
+    def read_all(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """Several tables by name."""
+        return {name: self.read(name) for name in names}
+
+    def read_appended(self, name: str, tag: str) -> DataFrame:
+        """Only the rows that were appended under ``tag``."""
+        commits = self._tagged(name, tag)
+        return self._scan(name, commits, self._layout(name, commits).schema)
 
-    def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str, in_one_batch: bool = False) -> DataFrame:
         """An unpartitioned table that is only ever appended to, as a stream."""
         if self.superseded(name):
             raise ValueError(f"{name} has been replaced, so a stream would take its rows twice")
-        return stream_parquet(self.spark, self.path(name), self.schema(name), max_files_per_batch)
+        schema = self._layout(name, self.commits(name)).schema
+        return stream_parquet(self.spark, self.path(name), schema, in_one_batch=in_one_batch)
+
+    def register_views(self) -> None:
+        """Make every table available to ``spark.sql`` under its name."""
+        for name in self.tables():
+            self.read(name).createOrReplaceTempView(f"`{name.replace('`', '``')}`")
 
     def declare(self, name: str, schema: StructType, key: Key | None = None) -> None:
-        """Create an empty table unless it exists. One with a ``key`` is written by ``merge``."""
-        if key and not self._key(name):
-            self._describe(name, _KEY_FILE, json.dumps(asdict(key)))
+        """Create an empty table unless it exists."""
         if not self.exists(name):
-            self._describe(name, _LAYOUT_FILE, _layout_text(schema))
+            draft = self._draft(name)
+            draft.write_text(_Layout(schema, key=key).to_text())
+            draft.rename(self._folder(name) / _LAYOUT_FILE)
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Create or replace a table and return it. ``rows`` may come from the table itself."""
-        self._commit(name, rows, "replace", partition_by)
+    def replace(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), key: Key | None = None
+    ) -> DataFrame:
+        """Create or replace a table and return it. ``rows`` may come from the table itself.
+
+        With a ``key`` only its winners are stored, and more rows can be merged in later.
+        """
+        rows = key.winners(rows) if key else rows
+        self._commit(name, rows, "replace", _Layout(rows.schema, partition_by, key))
         return self.read(name)
 
+    def replace_all(
+        self, tables: Mapping[str, DataFrame], keys: Mapping[str, Key] | None = None
+    ) -> dict[str, DataFrame]:
+        """``replace`` several tables side by side. Each is committed on its own."""
+        writes = [
+            partial(self.replace, name, rows, key=(keys or {}).get(name))
+            for name, rows in tables.items()
+        ]
+        return dict(zip(tables, run_together(self.spark, writes), strict=True))
+
     def append(self, name: str, rows: DataFrame, tag: str | None = None) -> None:
         """Add rows to a table, all or none. A ``tag`` that was used before adds nothing."""
-        if tag is not None and any(commit.tag == safe_name(tag) for commit in self._history(name)):
-            return
-        self.declare(name, rows.schema)
-        schema, partition_by = self._layout(name, self.commits(name))
-        expected = {field.name: field.dataType.simpleString() for field in schema}
-        if dict(rows.dtypes) != expected:
-            raise ValueError(f"{name} has the columns {expected}, not {dict(rows.dtypes)}")
-        label = "append" if tag is None else f"append.{safe_name(tag)}"
-        self._commit(name, rows, label, partition_by)
+        if tag is None:
+            self._add(name, rows, "append")
+        elif not self._tagged(name, tag):
+            self._add(name, rows, f"append.{safe_name(tag)}")
+
+    def append_all(self, tables: Mapping[str, DataFrame], tag: str) -> None:
+        """``append`` to several tables side by side. Repeating it completes what a crash left."""
+        writes = [partial(self.append, name, rows, tag) for name, rows in tables.items()]
+        run_together(self.spark, writes)
 
     def merge(self, name: str, rows: DataFrame, key: Key, is_unique: bool = False) -> None:
         """Insert new keys and update known ones, all or none, at the cost of the batch alone.
@@ -165,40 +208,26 @@ class Store:
         rewritten once enough has been merged to pay for that. ``is_unique`` says that ``rows``
         already hold each key once, which saves a shuffle.
         """
-        self.declare(name, rows.schema, key)
-        self.append(name, rows if is_unique else greatest_per_key(rows, key.columns, key.rank))
+        self._add(name, rows if is_unique else key.winners(rows), "append", key)
         first, *later = self.commits(name)
         if later and len(later) % COMPACT_EVERY == 0:
-            settled, changes = self._scan(name, [first]), self._scan(name, later)
+            settled, changes = (self._scan(name, part, rows.schema) for part in ([first], later))
             if estimated_bytes(changes) >= COMPACT_AT_SHARE * estimated_bytes(settled):
                 self.compact(name)
 
     def compact(self, name: str) -> None:
-        """Rewrite a merged table without the rows that have been beaten."""
-        self.replace(name, self.read(name))
-
-    def read_all(self, names: Iterable[str]) -> dict[str, DataFrame]:
-        """Several tables by name."""
-        return {name: self.read(name) for name in names}
-
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """``replace`` several tables side by side. Each is committed on its own."""
-        writes = [partial(self.replace, name, rows) for name, rows in tables.items()]
-        return dict(zip(tables, run_together(self.spark, writes), strict=True))
-
-    def append_all(self, tables: Mapping[str, DataFrame], tag: str) -> None:
-        """``append`` to several tables side by side. Repeating it completes what a crash left."""
-        writes = [partial(self.append, name, rows, tag) for name, rows in tables.items()]
-        run_together(self.spark, writes)
-
-    def register_views(self) -> None:
-        """Make every table available to ``spark.sql`` under its name."""
-        for name in self.tables():
-            self.read(name).createOrReplaceTempView(f"`{name}`")
+        """Rewrite the commits of a table as one, without the rows that have been beaten."""
+        commits = self.commits(name)
+        if len(commits) > 1:
+            layout = self._layout(name, commits)
+            self._commit(name, self._resolve(name, commits, layout), "replace", layout)
 
     def _folder(self, name: str) -> Location:
         return Location(self.spark, self.path(name))
 
+    def _draft(self, name: str) -> Location:
+        return self._folder(name) / f"_writing-{uuid.uuid4().hex}"
+
     def _history(self, name: str) -> list[Commit]:
         matches = filter(None, map(_COMMIT.fullmatch, self._folder(name).names()))
         return [
@@ -206,40 +235,52 @@ class Store:
             for match in matches
         ]
 
-    def _describe(self, name: str, file: str, text: str) -> None:
-        draft = self._folder(name) / f"_writing-{uuid.uuid4().hex}"
-        draft.write_text(text)
-        draft.rename(self._folder(name) / file)
+    def _tagged(self, name: str, tag: str) -> list[Commit]:
+        return [commit for commit in self._history(name) if commit.tag == safe_name(tag)]
 
-    def _key(self, name: str) -> Key | None:
-        file = self._folder(name) / _KEY_FILE
-        return Key(**json.loads(file.read_text())) if file.exists() else None
+    def _layout(self, name: str, commits: Sequence[Commit]) -> _Layout:
+        folder = commits[0].path if commits else self.path(name)
+        file = Location(self.spark, f"{folder}/{_LAYOUT_FILE}")
+        if not file.exists():
+            raise LookupError(f"there is no table {name} in {self.root}")
+        return _Layout.from_text(file.read_text())
 
-    def _scan(self, name: str, commits: Sequence[Commit]) -> DataFrame:
-        schema, _ = self._layout(name, commits)
+    def _scan(self, name: str, commits: Sequence[Commit], schema: StructType) -> DataFrame:
         reader = self.spark.read.schema(schema)
         if commits:
             paths = [commit.path for commit in commits]
-            return reader.option("basePath", self.path(name)).parquet(*paths).to(schema)
+            return reader.option("basePath", self.path(name)).parquet(*paths).drop("commit")
         if (self._folder(name) / _SINK_LOG).exists():
             return reader.parquet(self.path(name))
         return literal_rows(self.spark, [], schema)
 
-    def _layout(self, name: str, commits: Sequence[Commit]) -> tuple[StructType, list[str]]:
-        folder = commits[0].path if commits else self.path(name)
-        file = Location(self.spark, f"{folder}/{_LAYOUT_FILE}")
-        if not file.exists():
-            raise LookupError(f"there is no table {name} in {self.root}")
-        layout = json.loads(file.read_text())
-        return StructType.fromJson(layout["schema"]), layout["partition_by"]
+    def _resolve(self, name: str, commits: Sequence[Commit], layout: _Layout) -> DataFrame:
+        schema, key = layout.schema, layout.key
+        if key and len(commits) > 1:
+            settled, changes = (
+                self._scan(name, part, schema) for part in (commits[:1], commits[1:])
+            )
+            return apply_changes(settled, changes, key.columns, key.rank).to(schema)
+        return self._scan(name, commits, schema).to(schema)
+
+    def _add(self, name: str, rows: DataFrame, label: str, key: Key | None = None) -> None:
+        self.declare(name, rows.schema, key)
+        layout = self._layout(name, self.commits(name))
+        if (layout.key is None) != (key is None):
+            raise ValueError(
+                f"rows must be {'merged into' if layout.key else 'appended to'} {name}"
+            )
+        expected = {field.name: field.dataType.simpleString() for field in layout.schema}
+        if dict(rows.dtypes) != expected:
+            raise ValueError(f"{name} has the columns {expected}, not {dict(rows.dtypes)}")
+        self._commit(name, rows, label, layout)
 
-    def _commit(self, name: str, rows: DataFrame, label: str, partition_by: Sequence[str]) -> None:
+    def _commit(self, name: str, rows: DataFrame, label: str, layout: _Layout) -> None:
         number = max((commit.number for commit in self._history(name)), default=0) + 1
-        folder = self._folder(name)
-        draft = folder / f"_writing-{uuid.uuid4().hex}"
-        if partition_by:
+        draft = self._draft(name)
+        if layout.partition_by:
             # Gathers each value into few files, yet splits a value that holds too many rows.
-            rows = rows.hint("rebalance", *partition_by)
-        rows.write.partitionBy(*partition_by).parquet(draft.path)
-        (draft / _LAYOUT_FILE).write_text(_layout_text(rows.schema, partition_by))
-        draft.rename(folder / f"commit={number:08d}.{label}")
+            rows = rows.hint("rebalance", *layout.partition_by)
+        rows.write.partitionBy(*layout.partition_by).parquet(draft.path)
+        (draft / _LAYOUT_FILE).write_text(layout.to_text())
+        draft.rename(self._folder(name) / f"commit={number:08d}.{label}")

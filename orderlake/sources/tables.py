@@ -18,9 +18,13 @@ _BATCH_BYTES_PER_CORE = 1 << 30
 _WORTH_SPREADING = 512 << 10
 
 
-def file_stream(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
+def file_stream(
+    spark: SparkSession, max_files_per_batch: int | None = None, in_one_batch: bool = False
+) -> DataStreamReader:
     """A reader that takes every file below a folder exactly once, however old it is."""
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
+    if in_one_batch:
+        return reader
     if max_files_per_batch is not None:
         return reader.option("maxFilesPerTrigger", max_files_per_batch)
     cores = spark.sparkContext.defaultParallelism
@@ -35,11 +39,9 @@ def watchable(spark: SparkSession, path: str) -> str:
     return f"{folder}{slash}{{{name}}}"
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, max_files_per_batch: int | None = None
-) -> DataFrame:
-    """A Parquet file or folder as a stream."""
-    return file_stream(spark, max_files_per_batch).schema(schema).parquet(watchable(spark, path))
+def stream_parquet(spark: SparkSession, path: str, schema: StructType, **batching) -> DataFrame:
+    """A Parquet file or folder as a stream, in batches as ``file_stream`` offers them."""
+    return file_stream(spark, **batching).schema(schema).parquet(watchable(spark, path))
 
 
 @dataclass(frozen=True)

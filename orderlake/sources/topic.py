@@ -101,7 +101,7 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The topic's messages as a stream."""
-        return stream_parquet(spark, self.folder, MESSAGE, self.batch_limit)
+        return stream_parquet(spark, self.folder, MESSAGE, max_files_per_batch=self.batch_limit)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages that the topic holds now."""

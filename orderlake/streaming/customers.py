@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.plans.gold import CUSTOMER_ATTRIBUTES, ORDER_RECENCY, sightings
+from orderlake.plans.gold import CUSTOMERS, ORDER_RECENCY
 from orderlake.plans.silver import parse_orders
 from orderlake.sources.store import Key, Store
 from orderlake.streaming.runner import for_each_batch
@@ -11,30 +11,21 @@ from orderlake.streaming.runner import for_each_batch
 LIVE_CUSTOMERS = "live_customers"
 
 # A row remembers its order, so an old order that arrives late overwrites nothing newer.
-_LATEST_ORDER = Key(["customer_id"], rank=ORDER_RECENCY)
+_LATEST_ORDER = Key([CUSTOMERS.id], rank=ORDER_RECENCY, hidden=["order_id"])
 
 
 def merge_customers(orders: DataFrame, store: Store) -> None:
     """Insert the new and update the known customers of a batch of orders, such as the history."""
-    store.merge(LIVE_CUSTOMERS, _sightings(orders), _LATEST_ORDER)
+    store.merge(LIVE_CUSTOMERS, CUSTOMERS.sightings(orders), _LATEST_ORDER)
 
 
 def start_customer_updates(
     messages: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Merge a stream of messages into ``live_customers``, batch by batch."""
-    fields = ("customer_id", *CUSTOMER_ATTRIBUTES, "order_timestamp", "order_id")
+    fields = (CUSTOMERS.id, *CUSTOMERS.attributes, "order_timestamp", "order_id")
     orders = parse_orders(messages, fields)
-    store.declare(LIVE_CUSTOMERS, _sightings(orders).schema, _LATEST_ORDER)
+    store.declare(LIVE_CUSTOMERS, CUSTOMERS.sightings(orders).schema, _LATEST_ORDER)
     return for_each_batch(
         orders, store, LIVE_CUSTOMERS, lambda batch, _: merge_customers(batch, store), every
     )
-
-
-def live_customers(store: Store) -> DataFrame:
-    """Each customer's latest name and contacts, and ``last_order_at``."""
-    return store.read(LIVE_CUSTOMERS).drop("order_id")
-
-
-def _sightings(orders: DataFrame) -> DataFrame:
-    return sightings(orders, "customer_id", CUSTOMER_ATTRIBUTES)

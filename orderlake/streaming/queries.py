@@ -47,7 +47,7 @@ def stream_customer_upsert(spark: SparkSession, folder: str) -> DataFrame:
     store = Store.scratch(spark)
     customers.merge_customers(InputTables(spark, folder).orders(), store)
     customers.start_customer_updates(_messages(spark, folder), store).awaitTermination()
-    return customers.live_customers(store)
+    return store.read(customers.LIVE_CUSTOMERS)
 
 
 def stream_restaurant_revenue(spark: SparkSession, folder: str) -> DataFrame:

@@ -85,7 +85,7 @@ class LiveAggregate:
 
     def start(self, totals: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
         """Keep the table equal to ``totals``."""
-        key = Key(self.keys, rank=["batch_id"])
+        key = Key(self.keys, rank=["batch_id"], hidden=["batch_id"])
 
         def numbered(rows: DataFrame, batch_id: int) -> DataFrame:
             return rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -98,4 +98,4 @@ class LiveAggregate:
 
     def read(self, store: Store) -> DataFrame:
         """The table as of the last completed batch."""
-        return store.read(self.name).drop("batch_id")
+        return store.read(self.name)

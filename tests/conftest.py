@@ -9,12 +9,8 @@ from tests.samples import write_awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "8g",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-    }
+def spark():
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
     session = start_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session

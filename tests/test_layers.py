@@ -7,13 +7,15 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake.plans import bronze, gold, maintenance, outbound, silver
+from orderlake.plans import bronze, gold, maintenance, outbound, refresh, silver
 from orderlake.plans.lakehouse import Sources, run_lakehouse
 from orderlake.quality.checks import AUDIT_LOG, IntegrityError
 from orderlake.schemas import INPUT_TABLES, LOOKUPS, ORDER, ORDER_COLUMNS
 from orderlake.session import literal_rows
 from orderlake.sources.json_files import JsonSource
 from orderlake.sources.manifest import read_manifest
+from orderlake.sources.store import Store
+from orderlake.sources.tables import InputTables
 from orderlake.sources.topic import FolderTopic
 from tests.comparing import assert_same_rows, rows_of
 from tests.samples import (
@@ -93,7 +95,7 @@ def test_the_newest_message_wins_in_whatever_order_batches_are_merged(spark, sto
     late = messages_frame(spark, [order(order_id="b", rating=None), "{"], first_offset=10)
     for batch in (late, early, early):
         maintenance.merge_messages(batch, store)
-    facts = maintenance.current_facts(store).select("order_id", "rating", "origin")
+    facts = store.read(maintenance.CURRENT_FACTS).select("order_id", "rating", "origin")
     assert_same_rows(facts, [("a", 4.0, "bulk"), ("b", None, "live"), ("c", 4.0, "live")])
 
 
@@ -148,6 +150,30 @@ def test_an_export_takes_the_place_of_the_last_one_only_if_it_succeeds(spark, tm
     assert_same_rows(read_manifest(spark, str(tmp_path))["bulk_orders"].read(spark, ORDER), orders)
 
 
+def test_a_refresh_adds_to_the_star_even_through_a_crash_and_equals_a_rebuild(
+    spark, store, awkward_tables, monkeypatch
+):
+    tables = InputTables(spark, awkward_tables)
+    is_late = F.hash("order_timestamp") % 2 == 0
+    refresh.adopt_lookups(tables.lookups(), store)
+    store.append(silver.STAGED_ORDERS, tables.orders().where(~is_late))
+    refresh.refresh_star(store, DAYS[0])
+    first_files = set(store.read(gold.FACT_ORDERS).inputFiles())
+
+    refresh.adopt_lookups(tables.lookups(), store)
+    store.append(silver.STAGED_ORDERS, tables.orders().where(is_late))
+    with monkeypatch.context() as broken, pytest.raises(Exception, match="division by zero"):
+        broken.setattr(gold, "refresh_locations", lambda *_: 1 / 0)
+        refresh.refresh_star(store, DAYS[0])
+    refresh.refresh_star(store, DAYS[0])
+
+    assert first_files < set(store.read(gold.FACT_ORDERS).inputFiles())
+    wide = silver.enrich(tables.orders(), tables.lookups())
+    rebuilt = {silver.WIDE_ORDERS: wide, **gold.build_star(wide, Store.scratch(spark), DAYS[0])}
+    for name, expected in rebuilt.items():
+        assert_same_rows(store.read(name), expected)
+
+
 @pytest.fixture
 def delivery(tmp_path):
     return write_delivery(

@@ -23,7 +23,7 @@ def test_a_cancelled_order_counts_once_under_its_own_reason(spark, lookups):
     cancelled = [order(order_status_id=2, cancellation_reason_id=reason) for reason in (1, 2, 3)]
     wide = silver.enrich(orders_frame(spark, [order()] * 27 + cancelled), lookups)
     facts = gold.fact_orders(wide, with_reason=True)
-    assert rows_of(reports.cancellation_mix(facts, gold.dim_order_status(wide))) == [
+    assert rows_of(reports.cancellation_mix(facts, gold.STATUSES.build(wide))) == [
         ("Done", None, 27, 90.0),
         ("Off", "Closed", 2, 6.7),
         ("Off", "Regret", 1, 3.3),
@@ -56,7 +56,7 @@ def test_top_couriers_need_three_deliveries_and_namesakes_merge(spark):
             for _ in range(n)
         ],
     )
-    best = reports.top_drivers(orders, gold.dim_driver(orders), top=2)
+    best = reports.top_drivers(orders, gold.DRIVERS.build(orders), top=2)
     assert rows_of(best.select("driver_name", "deliveries")) == [("Al", 3), ("Bo", 3)]
 
 
@@ -68,7 +68,7 @@ def test_a_dimension_takes_all_its_values_from_the_latest_order(spark):
         order(order_id="b", order_timestamp="2025-02-03T12:00:00.5", customer_email=None),
         order(customer_id=None),
     ]
-    latest = gold.dim_customer(orders_frame(spark, orders))
+    latest = gold.CUSTOMERS.build(orders_frame(spark, orders))
     assert rows_of(latest) == [("c1", "Ona Vell", None, "+999 100")]
 
 

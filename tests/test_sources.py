@@ -1,6 +1,7 @@
 """Stored tables, scratch space, topics, delivered files and manifests."""
 
 import json
+import tempfile
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -88,6 +89,8 @@ def test_merges_keep_the_greatest_row_through_compaction(spark, store, monkeypat
     for batch in batches:
         store.merge("t", literal_rows(spark, batch, "k int, at int"), Key(["k"], ["at"]))
     assert len(store.commits("t")) == 2
+    with pytest.raises(ValueError, match="merged into"):
+        store.append("t", store.read("t"))
     Store(spark, store.root).register_views()
     assert_same_rows(spark.sql("SELECT * FROM t"), [(1, 5), (2, 2), (3, 0), (None, 4)])
 
@@ -101,7 +104,8 @@ def test_table_names_cannot_leave_the_store(spark, store, tmp_path):
 
 def test_intermediate_results_lie_in_the_shared_checkpoint_folder(spark):
     rows = materialize(spark.range(3))
-    assert all(spark.conf.get("spark.checkpoint.dir") in path for path in rows.inputFiles())
+    shared = spark.conf.get("spark.checkpoint.dir", tempfile.gettempdir())
+    assert all(shared in path for path in rows.inputFiles())
     assert materialize(rows) is rows
 
 

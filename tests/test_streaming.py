@@ -23,7 +23,7 @@ RESULTS = {
     "stream_order_enrich": partial(Store.read, name=routing.ENRICHED_ORDERS),
     "stream_order_dedup": partial(Store.read, name=routing.DISTINCT_ORDERS),
     "stream_dead_letters": partial(Store.read, name=routing.DEAD_LETTERS),
-    "stream_customer_upsert": customers.live_customers,
+    "stream_customer_upsert": partial(Store.read, name=customers.LIVE_CUSTOMERS),
     "stream_restaurant_revenue": monitors.RESTAURANT_REVENUE.read,
     "stream_zone_demand": monitors.ZONE_DEMAND.read,
     "stream_cancellation_alerts": monitors.CANCELLATION_ALERTS.read,
