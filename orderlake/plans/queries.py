@@ -137,8 +137,9 @@ def silver_staging_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_obt_build(spark: SparkSession, folder: str) -> DataFrame:
     """Store the wide table: every live and bulk order with the attributes of six lookups."""
-    lookups = InputTables(spark, folder).lookups()
-    return silver.build_wide_table(order_union(spark, folder), lookups, Store.scratch(spark))
+    tables = InputTables(spark, folder)
+    staged = silver.stage_orders(tables.messages(), tables.spread(bronze.BULK_ORDERS))
+    return silver.build_wide_table(staged, tables.lookups(), Store.scratch(spark))
 
 
 def gold_star_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,7 +152,7 @@ def gold_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Build the star of the bulk history, add the live orders without a rebuild, describe all."""
     tables, store = InputTables(spark, folder), Store.scratch(spark)
     refresh.adopt_lookups(tables.lookups(), store)
-    for orders in (tables.orders(), silver.parse_orders(tables.messages())):
+    for orders in (tables.spread(bronze.BULK_ORDERS), silver.parse_orders(tables.messages())):
         store.append(silver.STAGED_ORDERS, orders.select(*ORDER_COLUMNS))
         refresh.refresh_star(store, RUN_TIME)
     return order_details(store.read_all([gold.FACT_ORDERS, *gold.DIMENSIONS]))
@@ -159,7 +160,7 @@ def gold_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Store the twenty-column fact table of the bulk history."""
-    facts = gold.fact_orders(InputTables(spark, folder).orders())
+    facts = gold.fact_orders(InputTables(spark, folder).spread(bronze.BULK_ORDERS))
     return Store.scratch(spark).replace(gold.FACT_ORDERS, facts)
 
 
@@ -235,7 +236,7 @@ def obt_lookup_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def message_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the bulk history to a topic, and decode what the topic then holds."""
     topic = open_topic({"folder": scratch_folder(spark, "topic")})
-    outbound.publish_orders(InputTables(spark, folder).orders(), topic)
+    outbound.publish_orders(InputTables(spark, folder).spread(bronze.BULK_ORDERS), topic)
     field_count = F.array_size(F.json_object_keys(F.col("msg_value").cast("string")))
     messages = topic.read(spark).withColumn("field_count", field_count)
     return silver.parse_orders(messages, keep=["field_count"]).select(*ORDER_COLUMNS, "field_count")
@@ -244,7 +245,7 @@ def message_publish(spark: SparkSession, folder: str) -> DataFrame:
 def json_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export orders and lookups as JSON, and measure what reading them by the manifest gives."""
     tables, delivery = InputTables(spark, folder), scratch_folder(spark, "delivery")
-    outbound.export_json(spark, {name: tables.read(name) for name in JSON_SOURCES}, delivery)
+    outbound.export_json(spark, {name: tables.spread(name) for name in JSON_SOURCES}, delivery)
     figures = {}
     for name, source in read_manifest(spark, delivery).items():
         rows = source.read(spark, JSON_SOURCES[name])
@@ -264,7 +265,7 @@ def lakehouse_full_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run every layer on an empty store, and give each stored table's rows and revenue."""
     tables, store = InputTables(spark, folder), Store.scratch(spark)
     delivery, topic = scratch_folder(spark, "delivery"), FolderTopic(tables.path("order_messages"))
-    outbound.export_json(spark, {name: tables.read(name) for name in JSON_SOURCES}, delivery)
+    outbound.export_json(spark, {name: tables.spread(name) for name in JSON_SOURCES}, delivery)
     findings = run_lakehouse(store, Sources.from_manifest(spark, delivery, topic), RUN_TIME)
 
     amounts = {name: store.read(name).select("total_amount") for name in LAYERS}

@@ -59,25 +59,26 @@ class InputTables:
         """A whole table."""
         return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.path(name))
 
+    def spread(self, name: str) -> DataFrame:
+        """A whole table on all cores, for work that parses or rewrites every row."""
+        return self._on_all_cores(name, self.read(name))
+
     def stream(self, name: str) -> DataFrame:
-        """A whole table as a stream."""
-        return stream_parquet(self.spark, self.path(name), INPUT_TABLES[name])
+        """``spread`` as a stream."""
+        rows = stream_parquet(self.spark, self.path(name), INPUT_TABLES[name])
+        return self._on_all_cores(name, rows)
 
     def orders(self) -> DataFrame:
         """The bulk order history."""
         return self.read("bulk_orders")
 
     def messages(self) -> DataFrame:
-        """The archived messages of the live topic, ready to be parsed on all cores."""
-        return self._spread("order_messages", self.read("order_messages"))
-
-    def message_stream(self) -> DataFrame:
-        """``messages`` as a stream."""
-        return self._spread("order_messages", self.stream("order_messages"))
+        """The archived messages of the live topic, ready to be parsed."""
+        return self.spread("order_messages")
 
     def order_files(self) -> DataFrame:
-        """The archived bulk deliveries, one row per file, ready to be parsed on all cores."""
-        return self._spread("order_files", self.read("order_files"))
+        """The archived bulk deliveries, one row per file, ready to be parsed."""
+        return self.spread("order_files")
 
     def lookup_files(self) -> DataFrame:
         """The archived lookup delivery as ``file_path`` and ``file_text``."""
@@ -87,10 +88,10 @@ class InputTables:
         """The named lookups, or all six."""
         return {name: self.read(name) for name in names or LOOKUPS}
 
-    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
-        """Shuffle a single file that can't be split, as parsing JSON costs more than moving it."""
+    def _on_all_cores(self, name: str, rows: DataFrame) -> DataFrame:
+        """Shuffle a single file that Spark can't split. Larger tables are parallel as they lie."""
         table = Location(self.spark, self.path(name))
         cores = self.spark.sparkContext.defaultParallelism
         if table.is_file() and table.size() > _WORTH_SPREADING and 4 * table.row_groups() <= cores:
-            return rows.repartition(cores, rows.columns[0])
+            return rows.repartition(cores)
         return rows
