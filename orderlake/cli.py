@@ -12,6 +12,7 @@ from orderlake.analytics.reports import REPORTS, deliver_reports
 from orderlake.catalog import QUERIES
 from orderlake.plans import bronze, outbound
 from orderlake.plans.lakehouse import Sources, run_lakehouse
+from orderlake.plans.refresh import refresh_star
 from orderlake.quality import checks
 from orderlake.schemas import JSON_SOURCES
 from orderlake.session import start_session
@@ -75,6 +76,11 @@ def _stream(options: Options) -> None:
     run_streams(configured_topic(store.spark), store, options.job, every)
 
 
+def _refresh(options: Options) -> None:
+    """Bring the wide table and the star up to what has been staged, even while streams run."""
+    refresh_star(_store(options), options.run_time)
+
+
 def _report(options: Options) -> None:
     """Answer one report from the stored star, or store all eight."""
     store = _store(options)
@@ -109,6 +115,15 @@ def _publish(options: Options) -> None:
     outbound.publish_orders(store.read(options.table), configured_topic(store.spark))
 
 
+def _compact(options: Options) -> None:
+    """Rewrite a table's many small commits as one, and list the folders it no longer needs."""
+    if options.table == bronze.BULK_ORDERS:
+        raise SystemExit("staging follows bulk_orders file by file, so it must not be rewritten")
+    store = _store(options)
+    store.compact(options.table)
+    print(*store.superseded(options.table), sep="\n")
+
+
 def _setting(text: str) -> tuple[str, str]:
     key, value = text.split("=", 1)
     return key, value
@@ -142,7 +157,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--tables", required=True, help="the folder of the input tables")
     run = add(_run)
     run.add_argument("--delivery", required=True, help="the folder with manifest.json")
-    run.add_argument("--run-time", type=_utc_time, default="now", help="when new versions start")
+    for command in (run, add(_refresh)):
+        command.add_argument("--run-time", type=_utc_time, default="now", help="dates new versions")
     load = add(_load, result=True)
     load.add_argument("--delivery", required=True, help="the folder with manifest.json")
     load.add_argument("--raw", required=True, help="where to keep copies of the files")
@@ -155,6 +171,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_sql, result=True).add_argument("statement")
     add(_export).add_argument("--delivery", required=True, help="the folder to write to")
     add(_publish).add_argument("--table", default=bronze.BULK_ORDERS)
+    add(_compact).add_argument("table")
     return parser
 
 

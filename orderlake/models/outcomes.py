@@ -24,6 +24,19 @@ from orderlake.session import literal_rows
 from orderlake.sources.scratch import materialize
 from orderlake.sources.store import Store
 
+# The order fields that the two models look at.
+KNOWN_WHEN_PLACED = (
+    "order_timestamp",
+    "customer_id",
+    "driver_id",
+    "restaurant_id",
+    "zone_id",
+    "payment_method_id",
+    "driver_rating",
+    "delivery_fee",
+    *COORDINATES,
+)
+
 _RIDGE = 0.001
 
 # What is assumed of cancellations when there is nothing to learn from.

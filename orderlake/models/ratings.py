@@ -89,4 +89,4 @@ def _least_squares(products: Column, scales: list[int]) -> Column:
         return (*(float(row[-1]) for row in matrix[:-1]), r_squared)
 
     result = schema_of(**dict.fromkeys(["intercept", *_FACTORS, "r_squared"], NUMBER))
-    return F.udf(solve, result, useArrow=False)(products)
+    return F.udf(solve, result, useArrow=True)(products)

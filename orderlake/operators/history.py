@@ -69,3 +69,19 @@ def replay_snapshots(
         F.col(taken_at).alias("effective_from"),
         F.lead(taken_at).over(in_order).alias("effective_to"),
     ).withColumn("is_current", F.col("effective_to").isNull())
+
+
+def mend_history(history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The history without gaps, overlaps, empty spans or wrong flags; a sound key is unchanged.
+
+    Starts are trusted over ends and flags: every version lasts until the next one starts. The
+    last is current, unless it was properly closed, which means that its key has been retired.
+    Of versions that start together a current one wins. Rows without a key belong to no history.
+    """
+    start, end = F.col("effective_from"), F.col("effective_to")
+    known = history.where(present(*keys))
+    versions = greatest_per_key(known, [*keys, "effective_from"], ["is_current", "effective_to"])
+    retired_at = F.when(~F.col("is_current") & (end > start), end)
+    next_start = F.lead(start).over(Window.partitionBy(*keys).orderBy(start))
+    chained = versions.withColumn("effective_to", F.coalesce(next_start, retired_at))
+    return chained.withColumn("is_current", end.isNull())

@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame
 
 from orderlake.functions.columns import present
 from orderlake.functions.times import with_times
-from orderlake.operators.history import merge_snapshot, open_versions, replay_snapshots
+from orderlake.operators.history import (
+    mend_history,
+    merge_snapshot,
+    open_versions,
+    replay_snapshots,
+)
 from orderlake.operators.sizes import reusable
 from orderlake.plans.silver import enrich
 from orderlake.schemas import FACT_COLUMNS, ORDER_COLUMNS, lookup_key
@@ -130,6 +135,11 @@ def replay_locations(editions: DataFrame, store: Store) -> DataFrame:
     return store.replace(DIM_LOCATION, history)
 
 
+def mend_locations(store: Store) -> DataFrame:
+    """Replace a damaged ``dim_location`` by one in which each zone's versions form one chain."""
+    return store.replace(DIM_LOCATION, mend_history(store.read(DIM_LOCATION), [ZONES.id]))
+
+
 def build_star(wide: DataFrame, store: Store, run_time: datetime) -> dict[str, DataFrame]:
     """Rebuild the stored star and return it. Each table reads only its own columns of ``wide``."""
     tables = {

@@ -202,6 +202,13 @@ def dim_location_scd2(spark: SparkSession, folder: str) -> DataFrame:
     return gold.refresh_locations(_zones_with_orders(tables), store, RUN_TIME)
 
 
+def dim_location_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Mend the stored location history, whose double versions make reports count orders twice."""
+    store = Store.scratch(spark)
+    store.replace(gold.DIM_LOCATION, InputTables(spark, folder).read("stored_locations"))
+    return gold.mend_locations(store)
+
+
 def dim_location_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Store the location history that results from all editions of the zone plan."""
     editions = InputTables(spark, folder).read("zone_snapshots")

@@ -4,14 +4,18 @@ from collections.abc import Sequence
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from orderlake.functions.columns import fingerprint, is_true, present, total_or_zero
 from orderlake.functions.exact import cents, dollars
+from orderlake.functions.json_text import array_length
 from orderlake.functions.orders import TAX_RATE, tax_cents, total_cents
 from orderlake.functions.times import add_minutes, readable_time, time_text, with_times
+from orderlake.operators.sizes import reusable
+from orderlake.operators.skew import join_per_key
+from orderlake.operators.summaries import count_matches
 from orderlake.schemas import ORDER_COLUMNS, TEXT, WHOLE, schema_of
 from orderlake.session import literal_rows
 
@@ -73,6 +77,46 @@ def reconcile_routes(staged: DataFrame) -> DataFrame:
     )
 
 
+def revised_fields(staged: DataFrame) -> DataFrame:
+    """For each order field, in how many orders the rows of one id disagree about it.
+
+    Fingerprints find the few orders with several versions; only those are compared by field.
+    """
+    revised = reconcile_routes(staged).where("versions > 1").select("order_id")
+    fields = [name for name in ORDER_COLUMNS if name != "order_id"]
+
+    def differs(name: str) -> Column:
+        partly_null = (F.count(name) > 0) & (F.count(name) < F.count("*"))
+        return (partly_null | (F.min(name) != F.max(name))).alias(name)
+
+    versions = join_per_key(staged, revised, ["order_id"], "inner")
+    disputes = versions.groupBy("order_id").agg(*map(differs, fields))
+    counts = count_matches(disputes, {name: F.col(name) for name in fields}, "field_name")
+    return counts.withColumnRenamed("bad_rows", "revised_orders")
+
+
+def repeated_deliveries(files: DataFrame) -> DataFrame:
+    """The bulk files whose orders an earlier file of exactly the same text has brought already.
+
+    The intake goes by path, so it would load them again. Only digests are shuffled.
+    """
+    digests = reusable(
+        files.select(
+            F.sha2("file_text", 256).alias("digest"),
+            "arrived_at",
+            "file_path",
+            F.explode(F.array(array_length("file_text").cast("long"))).alias("order_count"),
+        ).where("order_count > 0")
+    )
+    earliest = F.min(F.struct("arrived_at", "file_path"))["file_path"].alias("original_path")
+    originals = digests.groupBy("digest").agg(earliest, F.count("*").alias("copies"))
+    return (
+        join_per_key(digests, originals.where("copies > 1"), ["digest"], "inner")
+        .where("file_path != original_path")
+        .select("file_path", "arrived_at", "original_path", "order_count")
+    )
+
+
 def audit_history(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key of a versioned dimension: gaps, overlaps, empty spans and contradictory flags."""
     start, end = F.col("effective_from"), F.col("effective_to")

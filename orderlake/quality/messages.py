@@ -1,10 +1,14 @@
-"""Audits of the topic itself: lost messages, and senders that stray from the order schema."""
+"""Audits of the topic itself: lost and late messages, and senders that stray from the schema."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from orderlake.functions.columns import present
 from orderlake.functions.json_text import field_kind, field_name, object_fields
+from orderlake.functions.times import SECOND, micros_between, with_times
+from orderlake.operators.percentiles import exact_percentiles
+from orderlake.plans.silver import parse_orders
 from orderlake.schemas import NUMBER, ORDER, ORDER_COLUMNS, TEXT, WHOLE
 
 _PARTITION = ("topic", "msg_partition")
@@ -36,6 +40,26 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     return counts.withColumn("verdict", verdict)
 
 
+def arrival_lag(messages: DataFrame) -> DataFrame:
+    """Per partition and day, exact percentiles of the seconds from delivery to the broker.
+
+    This is how stale the live tables are at best. An order that is dated ahead has a negative lag.
+    """
+    orders = parse_orders(messages, ["delivery_timestamp"], keep=[*_PARTITION, "msg_timestamp"])
+    lags = with_times(orders, delivered_at="delivery_timestamp").select(
+        *_PARTITION,
+        F.col("msg_timestamp").cast("date").alias("arrival_date"),
+        micros_between("delivered_at", "msg_timestamp").alias("lag"),
+    )
+    keys = (*_PARTITION, "arrival_date")
+    names = {50: "p50_seconds", 95: "p95_seconds", 100: "max_seconds"}
+    return exact_percentiles(lags.where(present("lag")), keys, "lag", list(names)).select(
+        *keys,
+        F.col("size").alias("timed_messages"),
+        *((F.col(f"p{percent}") / SECOND).alias(name) for percent, name in names.items()),
+    )
+
+
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """Per partition of each topic, the runs of offsets that never arrived.
 

@@ -150,3 +150,20 @@ def message_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
 def topic_offset_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Find lost messages as gaps in each partition's offsets."""
     return messages.offset_gaps(InputTables(spark, folder).read("order_messages"))
+
+
+def topic_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How long after delivery orders reach the broker, per partition and day."""
+    return messages.arrival_lag(InputTables(spark, folder).messages())
+
+
+def order_revision_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Which fields change when an order is sent more than once, and in how many orders."""
+    tables = InputTables(spark, folder)
+    staged = silver.stage_for_reuse(tables.messages(), tables.orders(), with_origin=True)
+    return audits.revised_fields(staged)
+
+
+def bulk_file_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivered files that repeat an earlier one under another path."""
+    return audits.repeated_deliveries(InputTables(spark, folder).order_files())

@@ -12,7 +12,7 @@ from orderlake.operators.latest import drop_nearby_repeats
 from orderlake.plans.silver import enrich, parse_orders
 from orderlake.schemas import MESSAGE_KEY, ORDER_COLUMNS, lookup_key
 from orderlake.sources.store import Store
-from orderlake.streaming.runner import append_stream, for_each_batch
+from orderlake.streaming.runner import append_stream, cached, for_each_batch
 
 ENRICHED_ORDERS = "live_orders_enriched"
 DISTINCT_ORDERS = "live_orders_distinct"
@@ -76,10 +76,7 @@ def start_dead_letters(
         store.declare(name, rows.schema)
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             store.append_all(_destinations(batch), tag=f"batch-{batch_id}")
-        finally:
-            batch.unpersist()
 
     return for_each_batch(judged, store, DEAD_LETTERS, route, every)

@@ -5,7 +5,8 @@ to work through what has arrived and then stop.
 """
 
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,6 +66,16 @@ def for_each_batch(
     return _start(rows.writeStream.outputMode("update").foreachBatch(handle), store, job, every)
 
 
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[None]:
+    """Keep a batch at hand while it is used several times. Lost blocks are simply recomputed."""
+    batch.persist()
+    try:
+        yield
+    finally:
+        batch.unpersist()
+
+
 def await_all(*streams: StreamingQuery) -> None:
     """Wait until all streams have ended. If one fails, the others are stopped."""
     try:

@@ -211,6 +211,7 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
         "a/plain.json": json.dumps(batch(30), indent=2),
         "a/compact.json": json.dumps(batch(20)),
         "a/healthy.json": json.dumps(healthy[:20]),
+        "b/healthy-again.json": json.dumps(healthy[:20]),
         "a/five-percent.json": json.dumps(healthy),
         "_hidden name.json.gz": json.dumps(batch(5)),
         "../outside%20+.json": json.dumps(

@@ -38,7 +38,8 @@ def test_one_store_can_feed_another(spark, tmp_path, capsys):
             "--run-time",
             "2025-04-01T02:00+02:00",
         )
-        run("stream", "second", "--once", "--job", "deduplication")
+        run("stream", "first", "--once", "--job", "staging", "--job", "deduplication")
+        run("refresh", "first")
         capsys.readouterr()
 
         assert run("check", "second") == 1
@@ -47,6 +48,10 @@ def test_one_store_can_feed_another(spark, tmp_path, capsys):
         assert "|Brine|Soups|4|128.0|" in capsys.readouterr().out.replace(" ", "")
         run("sql", "second", "SELECT effective_from FROM dim_location")
         assert "2025-04-01 00:00:00" in capsys.readouterr().out
-        assert Store(spark, f"{tmp_path}/second").read("live_orders_distinct").count() == 2
+        run("compact", "second", "dim_location")
+        assert capsys.readouterr().out.strip() == ""
+        first, second = (Store(spark, f"{tmp_path}/{name}") for name in ("first", "second"))
+        assert first.read("live_orders_distinct").count() == 2
+        assert_same_rows(first.read("fact_orders"), second.read("fact_orders"))
     finally:
         spark.conf.unset("spark.orderlake.topic.folder")

@@ -15,7 +15,7 @@ from orderlake.models.anomalies import score_anomalies
 from orderlake.models.customers import discount_uplift
 from orderlake.models.queries import FORECAST_START, TRAINING_CUTOFF
 from orderlake.models.ratings import rating_factors
-from orderlake.schemas import ORDER_COLUMNS
+from orderlake.schemas import MESSAGE_KEY, ORDER_COLUMNS
 from orderlake.sources.tables import InputTables
 from tests.comparing import assert_same_rows, rows_of
 from tests.samples import order, orders_frame
@@ -95,6 +95,21 @@ def test_a_saved_model_predicts_like_the_fitted_one(spark, awkward_tables, store
         fitted.save(store, "timing")
 
 
+def test_live_orders_are_scored_better_than_by_guessing(spark, sample_tables):
+    case = Case(spark, sample_tables, is_realistic=True)
+    live = outcomes.placed_orders(
+        QUERIES["order_parse"](spark, sample_tables)
+    ).toArrow().to_pandas()
+    found = case.run("stream_order_scoring").merge(live, on=list(MESSAGE_KEY), validate="1:1")
+    assert len(found) == len(live)
+    timed = found[found.delivery_time_minutes.between(1, 180)]
+    minutes = timed.delivery_time_minutes
+    guessed = (minutes - minutes.median()).abs().mean()
+    assert (minutes - timed.predicted_minutes).abs().mean() <= 0.8 * guessed
+    risk = found.groupby(found.order_status_id == 2).cancel_probability.mean()
+    assert risk[True] > 1.3 * risk[False]
+
+
 def test_the_forecast_beats_repeating_last_week(case):
     found = case.run("zone_demand_forecast")
     counts = Counter(zip(case.orders.zone_id, case.orders.placed.dt.floor("h")))

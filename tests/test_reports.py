@@ -7,9 +7,10 @@ import pytest
 from orderlake.analytics import reports
 from orderlake.catalog import QUERIES
 from orderlake.plans import gold, silver
-from orderlake.quality import checks, quarantine, validation
+from orderlake.quality import audits, checks, quarantine, validation
 from orderlake.schemas import LOOKUPS
 from orderlake.session import literal_rows
+from orderlake.sources.tables import InputTables
 from tests.comparing import assert_same_rows, rows_of
 from tests.samples import FILES, order, orders_frame, table_frame
 
@@ -96,6 +97,17 @@ def test_sound_orders_pass_every_check_and_rule(spark, lookups):
     assert [bad for _, bad in rows_of(validation.validate_orders(orders, lookups))] == [0] * 15
 
 
+def test_a_mended_history_passes_the_audit_and_sound_zones_are_untouched(spark, sample_tables):
+    damaged = InputTables(spark, sample_tables).read("stored_locations")
+    mended = QUERIES["dim_location_repair"](spark, sample_tables)
+    defects = "gaps + overlaps + empty_spans + wrong_flags > 0"
+    before, after = (audits.audit_history(history, ["zone_id"]) for history in (damaged, mended))
+    assert not before.where(defects).isEmpty()
+    assert after.where(defects).isEmpty()
+    sound = before.where("is_sound").select("zone_id")
+    assert_same_rows(mended.join(sound, "zone_id"), damaged.join(sound, "zone_id"))
+
+
 def test_a_batch_passes_only_strictly_inside_the_cancellation_band(spark):
     def batch(cancelled: int) -> str:
         statuses = [2] * cancelled + [1] * (100 - cancelled)
