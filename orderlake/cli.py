@@ -14,7 +14,7 @@ from orderlake.plans import bronze, outbound
 from orderlake.plans.lakehouse import Sources, run_lakehouse
 from orderlake.plans.refresh import refresh_star
 from orderlake.quality import checks
-from orderlake.schemas import JSON_SOURCES
+from orderlake.schemas import JSON_SOURCES, LOOKUPS
 from orderlake.session import start_session
 from orderlake.sources.files import read_files
 from orderlake.sources.store import Store
@@ -53,6 +53,7 @@ def _list(options: Options) -> None:
 
 def _query(options: Options) -> None:
     """Run a named query over a folder of input tables."""
+    logging.getLogger("orderlake").setLevel(logging.INFO)
     _emit(QUERIES[options.name](_session(options), options.tables), options)
 
 
@@ -78,7 +79,9 @@ def _stream(options: Options) -> None:
 
 def _refresh(options: Options) -> None:
     """Bring the wide table and the star up to what has been staged, even while streams run."""
-    refresh_star(_store(options), options.run_time)
+    store = _store(options)
+    checks.require_unique_ids(store.read_all(LOOKUPS))
+    refresh_star(store, options.run_time)
 
 
 def _report(options: Options) -> None:

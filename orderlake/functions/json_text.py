@@ -2,9 +2,9 @@
 
 On its own, ``from_json`` accepts text after the first value and cannot tell a broken payload
 from ``{}``. So the text is parsed inside a small frame, ``{SEAL:{"text":[TEXT],SEAL:null}}``: it
-is exactly one JSON value if that array has one element and the seal follows it. One parse gives
-the fields, the verdict on the whole and a flag for wrong-typed fields. The seal is a random
-name, so no payload can imitate the frame.
+is exactly one JSON value if that array has one element and the seal follows it. The seal is a
+random name, so no payload can imitate the frame. One parse gives the fields, the verdict on the
+whole and a flag for damage; only damaged text is looked at a second time.
 """
 
 import secrets
@@ -37,14 +37,21 @@ def _parse_framed(text: Column | str, value_type: DataType) -> Column:
     return F.from_json(F.concat(F.lit(opening), as_column(text), F.lit(closing)), frame, _STRICT)
 
 
-def _sole_value(frame: Column) -> Column:
+def _sole_value(frame: Column, despite_damage: Column) -> Column:
     is_sealed = F.map_keys(frame[_SEAL]) == F.lit(["text", _SEAL])
     values = frame[_SEAL]["text"]
-    return F.when(is_sealed & (F.size(values) == 1), F.get(values, 0))
+    is_usable = frame["damaged"].isNull() | despite_damage
+    return F.when(is_sealed & (F.size(values) == 1), F.when(is_usable, F.get(values, 0)))
 
 
 def _parse(text: Column | str, value_type: DataType) -> Column:
-    return _once(_parse_framed(text, value_type), _sole_value)
+    """The value, if the text is exactly one and all of it fits ``value_type``."""
+    return _once(_parse_framed(text, value_type), lambda frame: _sole_value(frame, F.lit(False)))
+
+
+def _is_json(text: Column | str) -> Column:
+    """Spark reports a syntax error within a field like a wrong type; this tells them apart."""
+    return _parse(text, TEXT).isNotNull()
 
 
 def _mark_strings(text: Column | str) -> Column:
@@ -68,7 +75,8 @@ def decode_object(text: Column | str, schema: StructType) -> Column:
     return _once(
         _parse_framed(text, schema),
         lambda frame: F.struct(
-            _sole_value(frame).alias("record"), frame["damaged"].isNotNull().alias("is_damaged")
+            _sole_value(frame, despite_damage=_is_json(text)).alias("record"),
+            frame["damaged"].isNotNull().alias("is_damaged"),
         ),
     )
 
@@ -79,6 +87,10 @@ def decode_array(text: Column | str, schema: StructType) -> Column:
     An element that is no object gives a null record. Such an element fails the direct parse of
     the whole array, so only then are the elements decoded one by one.
     """
+    directly = _once(
+        _parse_framed(text, ArrayType(schema)),
+        lambda frame: _sole_value(frame, despite_damage=_is_json(text)),
+    )
     one_by_one = F.zip_with(
         _parse(text, ArrayType(TEXT)),
         _parse(_mark_strings(text), ArrayType(TEXT)),
@@ -86,7 +98,7 @@ def decode_array(text: Column | str, schema: StructType) -> Column:
             marked.startswith("{"), decode_object(element, schema)["record"]
         ),
     )
-    return F.coalesce(_parse(text, ArrayType(schema)), one_by_one)
+    return F.coalesce(directly, one_by_one)
 
 
 def array_length(text: Column | str) -> Column:

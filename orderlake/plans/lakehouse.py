@@ -5,9 +5,7 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from orderlake.functions.times import time_literal
 from orderlake.plans import bronze, gold, silver
 from orderlake.plans.refresh import adopt_lookups, refresh_star
 from orderlake.quality import checks
@@ -48,7 +46,6 @@ def run_lakehouse(store: Store, sources: Sources, run_time: datetime) -> checks.
     ids, which would multiply orders, and layers whose row counts disagree raise
     ``IntegrityError``.
     """
-    _require_time_moves_on(store, run_time)
 
     def take_in_orders() -> None:
         await_all(
@@ -76,13 +73,6 @@ def run_lakehouse(store: Store, sources: Sources, run_time: datetime) -> checks.
     return findings
 
 
-def _require_time_moves_on(store: Store, run_time: datetime) -> None:
-    """An earlier run time would close location versions before they began."""
-    is_later = F.col("effective_from") > time_literal(run_time)
-    if store.exists(gold.DIM_LOCATION) and store.read(gold.DIM_LOCATION).where(is_later).take(1):
-        raise ValueError(f"the store holds location versions from after {run_time}")
-
-
 def _require_balanced_layers(counts: Mapping[str, int]) -> None:
     taken = counts[bronze.RAW_MESSAGES] + counts[bronze.BULK_ORDERS]
     for name in (silver.STAGED_ORDERS, silver.WIDE_ORDERS, gold.FACT_ORDERS):

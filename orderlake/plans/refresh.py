@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.json_text import encode_object
+from orderlake.functions.times import time_literal
 from orderlake.operators.summaries import stack
 from orderlake.plans import gold, silver
 from orderlake.schemas import LOOKUPS
@@ -28,9 +29,8 @@ def adopt_lookups(delivered: Mapping[str, DataFrame], store: Store) -> None:
     changed = delivered.keys() - balances.keys()
     if balances:
         totals = stack(balances, "name").groupBy("name", "entry").agg(F.sum("sign").alias("sign"))
-        changed |= {
-            name for (name,) in totals.where("sign != 0").select("name").distinct().collect()
-        }
+        differing = totals.where("sign != 0").select("name").distinct()
+        changed |= {row.name for row in differing.collect()}
     store.replace_all({name: delivered[name] for name in changed})
 
 
@@ -41,6 +41,7 @@ def refresh_star(store: Store, run_time: datetime) -> None:
     lookups. Its first batch is the whole table and rebuilds everything. Later batches hold only
     newly staged orders, which are appended to the large tables and merged into the dimensions.
     """
+    _require_time_moves_on(store, run_time)
     lookups = store.read_all(LOOKUPS)
     job = "-".join(["star", *(str(store.commits(name)[-1].number) for name in LOOKUPS)])
 
@@ -57,3 +58,10 @@ def refresh_star(store: Store, run_time: datetime) -> None:
     if not store.exists(silver.WIDE_ORDERS):
         # Nothing has been staged yet, so there was no batch; readers still expect the tables.
         absorb(store.read(silver.STAGED_ORDERS), 0)
+
+
+def _require_time_moves_on(store: Store, run_time: datetime) -> None:
+    """An earlier run time would close location versions before they began."""
+    is_later = F.col("effective_from") > time_literal(run_time)
+    if store.exists(gold.DIM_LOCATION) and store.read(gold.DIM_LOCATION).where(is_later).take(1):
+        raise ValueError(f"the store holds location versions from after {run_time}")

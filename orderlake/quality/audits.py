@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
@@ -84,13 +84,9 @@ def revised_fields(staged: DataFrame) -> DataFrame:
     """
     revised = reconcile_routes(staged).where("versions > 1").select("order_id")
     fields = [name for name in ORDER_COLUMNS if name != "order_id"]
-
-    def differs(name: str) -> Column:
-        partly_null = (F.count(name) > 0) & (F.count(name) < F.count("*"))
-        return (partly_null | (F.min(name) != F.max(name))).alias(name)
-
-    versions = join_per_key(staged, revised, ["order_id"], "inner")
-    disputes = versions.groupBy("order_id").agg(*map(differs, fields))
+    # Comparing hashes keeps the aggregate in generated code, and gives null a value of its own.
+    differ = ((F.min(F.xxhash64(name)) != F.max(F.xxhash64(name))).alias(name) for name in fields)
+    disputes = join_per_key(staged, revised, ["order_id"], "inner").groupBy("order_id").agg(*differ)
     counts = count_matches(disputes, {name: F.col(name) for name in fields}, "field_name")
     return counts.withColumnRenamed("bad_rows", "revised_orders")
 

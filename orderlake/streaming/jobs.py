@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.plans import bronze, silver
+from orderlake.quality.checks import require_unique_ids
 from orderlake.schemas import LOOKUPS, ORDER
 from orderlake.sources.store import Store
 from orderlake.sources.topic import Topic
@@ -19,18 +20,26 @@ from orderlake.streaming.runner import LiveAggregate, await_all
 Job = Callable[[DataFrame, Store, str | None], StreamingQuery]
 
 
+def _checked_lookups(store: Store, names: Iterable[str]) -> dict[str, DataFrame]:
+    lookups = store.read_all(names)
+    if lookups:
+        require_unique_ids(lookups)
+    return lookups
+
+
 def _staging(messages: DataFrame, store: Store, every: str | None) -> StreamingQuery:
     store.declare(bronze.BULK_ORDERS, ORDER)
     return silver.start_staging(messages, store.stream(bronze.BULK_ORDERS), store, every)
 
 
 def _enrichment(messages: DataFrame, store: Store, every: str | None) -> StreamingQuery:
-    return routing.start_enrichment(messages, store.read_all(LOOKUPS), store, every)
+    return routing.start_enrichment(messages, _checked_lookups(store, LOOKUPS), store, every)
 
 
 def _monitor(table: LiveAggregate, totals: Callable[..., DataFrame], *lookups: str) -> Job:
     def start(messages: DataFrame, store: Store, every: str | None) -> StreamingQuery:
-        return table.start(totals(messages, *map(store.read, lookups)), store, every)
+        static = _checked_lookups(store, lookups).values()
+        return table.start(totals(messages, *static), store, every)
 
     return start
 

@@ -1,6 +1,7 @@
 """Column expressions against Python's own JSON, date and decimal arithmetic."""
 
 import json
+import random
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
@@ -33,6 +34,7 @@ def test_text_that_is_not_exactly_one_object_has_no_record(spark):
         *(None, "", " ", "null", "1", '"{}"', "[]", '[{"n":1}]', '{"n":1', '{"n":1,"s":"ab'),
         *('{"n":1} x', '{"n":1}{"n":2}', '{"n":1},{"n":2}', '{"n":1}}', '{"n":1}]', '{"n":1}]}'),
         *("{'n':1}", '{"n":1,}', '{"x":NaN}', '{"n":01}', '{"s":"a\nb"}', '{"n":"x","x":1'),
+        *('{"s":[,]}', '{"s":"unclosed\n}', '{"n":"\\e}'),
         '{"n":1}],"closed":true}',
         '{"n":1}],"other":[2',
     ]
@@ -74,6 +76,33 @@ def test_an_array_is_taken_whole_or_not_at_all(spark):
     assert lengths == [None if found is None else len(found) for found in cases.values()]
 
 
+def test_corrupted_text_is_refused_exactly_when_python_refuses_it(spark):
+    chance = random.Random(1)
+    values = [1, 2.5, 'q"\\', None, [1, {"n": 2}], {"s": "i"}]
+
+    def corrupted(document) -> str:
+        # Made-up JSON with one character replaced, added or left out.
+        text = json.dumps(document, separators=",:")
+        at, wrong = chance.randrange(len(text)), chance.choice([*'{}[]",:\\ 1.e\n', ""])
+        return text[:at] + wrong + text[at + chance.randrange(2) :]
+
+    def kind(text: str) -> type | None:
+        try:
+            return type(json.loads(text))
+        except ValueError:
+            return None
+
+    objects = [
+        {name: chance.choice(values) for name in chance.sample("nxs", 2)} for _ in range(3000)
+    ]
+    texts = [corrupted(document) for one in objects for document in (one, [one])]
+    decoded = [
+        json_text.decode_object("value", SCHEMA).record, json_text.decode_array("value", SCHEMA)
+    ]
+    accepted = evaluate(spark, F.array(*(one.isNotNull() for one in decoded)), texts)
+    assert accepted == [[kind(text) is dict, kind(text) is list] for text in texts]
+
+
 def described_fields():
     return F.transform(
         json_text.object_fields("value"),

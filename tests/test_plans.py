@@ -31,9 +31,9 @@ def test_a_report_reads_only_its_columns_and_pushes_its_filter_down(spark, sampl
 
 def test_filters_do_not_parse_a_payload_again(spark, sample_tables):
     orders = silver.parse_orders(InputTables(spark, sample_tables).messages())
-    assert plan_of(
-        orders.where("zone_id = 1 AND rating > 3 AND NOT is_malformed")
-    ).count("from_json") == 1
+    filtered = orders.where("zone_id = 1 AND rating > 3 AND NOT is_malformed")
+    # The parse itself, and the second look that only damaged payloads get.
+    assert plan_of(filtered).count("from_json") == plan_of(orders).count("from_json") == 2
 
 
 @pytest.mark.parametrize("name", ["validate_orders", "check_orphan_key", "revenue_rollup"])
