@@ -38,8 +38,8 @@ def _parse_framed(text: Column | str, value_type: DataType) -> Column:
 
 
 def _sole_value(frame: Column, despite_damage: Column) -> Column:
-    is_sealed = F.map_keys(frame[_SEAL]) == F.lit(["text", _SEAL])
-    values = frame[_SEAL]["text"]
+    content = frame[_SEAL]
+    is_sealed, values = F.get(F.map_keys(content), 1) == _SEAL, content["text"]
     is_usable = frame["damaged"].isNull() | despite_damage
     return F.when(is_sealed & (F.size(values) == 1), F.when(is_usable, F.get(values, 0)))
 
@@ -50,8 +50,13 @@ def _parse(text: Column | str, value_type: DataType) -> Column:
 
 
 def _is_json(text: Column | str) -> Column:
-    """Spark reports a syntax error within a field like a wrong type; this tells them apart."""
-    return _parse(text, TEXT).isNotNull()
+    """Whether the text is exactly one value. Damage alone may be a wrong type or bad syntax."""
+    sealed = F.concat(F.lit("["), as_column(text), F.lit(f',"{_SEAL}"]'))
+    return F.get(_elements(sealed), 1) == _SEAL
+
+
+def _elements(array_text: Column | str) -> Column:
+    return F.from_json(array_text, "array<string>", _STRICT)
 
 
 def _mark_strings(text: Column | str) -> Column:
@@ -87,23 +92,22 @@ def decode_array(text: Column | str, schema: StructType) -> Column:
     An element that is no object gives a null record. Such an element fails the direct parse of
     the whole array, so only then are the elements decoded one by one.
     """
+    is_json = _is_json(text)
     directly = _once(
         _parse_framed(text, ArrayType(schema)),
-        lambda frame: _sole_value(frame, despite_damage=_is_json(text)),
+        lambda frame: _sole_value(frame, despite_damage=is_json),
     )
     one_by_one = F.zip_with(
-        _parse(text, ArrayType(TEXT)),
-        _parse(_mark_strings(text), ArrayType(TEXT)),
-        lambda element, marked: F.when(
-            marked.startswith("{"), decode_object(element, schema)["record"]
-        ),
+        _elements(text),
+        _elements(_mark_strings(text)),
+        lambda one, marked: F.when(marked.startswith("{"), F.from_json(one, schema, _STRICT)),
     )
-    return F.coalesce(directly, one_by_one)
+    return F.coalesce(directly, F.when(is_json, one_by_one))
 
 
 def array_length(text: Column | str) -> Column:
     """The number of elements of one complete JSON array; null for any other text."""
-    return F.array_size(_parse(text, ArrayType(TEXT)))
+    return F.when(_is_json(text), F.json_array_length(text))
 
 
 def encode_object(names: Sequence[str]) -> Column:
