@@ -16,7 +16,7 @@ from orderlake.plans.refresh import refresh_star
 from orderlake.quality import checks
 from orderlake.schemas import JSON_SOURCES, LOOKUPS
 from orderlake.session import start_session
-from orderlake.sources.files import read_files
+from orderlake.sources.files import many_small_files, read_files
 from orderlake.sources.store import Store
 from orderlake.sources.topic import configured_topic
 from orderlake.streaming.jobs import JOBS, run_streams
@@ -68,7 +68,8 @@ def _load(options: Options) -> None:
     """Copy a delivery of JSON arrays to the raw folder, and replace a table per listed source."""
     store = _store(options)
     files = read_files(store.spark, options.delivery)
-    _emit(bronze.load_manifest(files, store, options.raw), options)
+    with many_small_files(store.spark):
+        _emit(bronze.load_manifest(files, store, options.raw), options)
 
 
 def _stream(options: Options) -> None:

@@ -12,7 +12,7 @@ from orderlake.functions.json_text import array_length
 from orderlake.operators.summaries import stack
 from orderlake.schemas import JSON_SOURCES, LOOKUPS, ORDER
 from orderlake.session import literal_rows, run_together
-from orderlake.sources.files import read_files, write_files
+from orderlake.sources.files import many_small_files, read_files, write_files
 from orderlake.sources.filesystem import Location
 from orderlake.sources.json_files import JsonSource, array_records, inferred_records
 from orderlake.sources.manifest import MANIFEST_FILE, parse_manifest
@@ -53,7 +53,8 @@ def load_bulk_orders(store: Store, source: JsonSource) -> DataFrame:
     tables = {BULK_ORDERS: source.read(spark, ORDER)}
     if source.layout == "array":
         tables[REJECTED_FILES] = rejected_files(read_files(spark, source.path))
-    return store.replace_all(tables)[BULK_ORDERS]
+    with many_small_files(spark):
+        return store.replace_all(tables)[BULK_ORDERS]
 
 
 def land_bulk_files(source: JsonSource, store: Store, every: str | None = None) -> StreamingQuery:

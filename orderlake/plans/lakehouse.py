@@ -10,15 +10,14 @@ from orderlake.plans import bronze, gold, silver
 from orderlake.plans.refresh import adopt_lookups, refresh_star
 from orderlake.quality import checks
 from orderlake.schemas import LOOKUPS
-from orderlake.session import preferring, run_together
+from orderlake.session import run_together
+from orderlake.sources.files import many_small_files
 from orderlake.sources.json_files import JsonSource
 from orderlake.sources.manifest import read_manifest
 from orderlake.sources.store import Store
 from orderlake.sources.topic import Topic
 from orderlake.streaming.runner import await_all
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 @dataclass(frozen=True)
 class Sources:
@@ -61,9 +60,7 @@ def run_lakehouse(store: Store, sources: Sources, run_time: datetime) -> checks.
         checks.require_unique_ids({**kept, **delivered})
         adopt_lookups(delivered, store)
 
-    # Left alone, a file stream looks up each new file in a task of its own.
-    listing_tasks = str(store.spark.sparkContext.defaultParallelism)
-    with preferring(store.spark, {_LISTING_TASKS: listing_tasks}):
+    with many_small_files(store.spark):
         run_together(store.spark, [take_in_orders, take_in_lookups])
         refresh_star(store, run_time)
 

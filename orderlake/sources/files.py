@@ -1,11 +1,13 @@
 """Delivered files as rows of ``file_path`` and ``file_text``, and back."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from orderlake.session import literal_rows
-from orderlake.sources.filesystem import Location
+from orderlake.session import literal_rows, preferring
+from orderlake.sources.filesystem import Location, path_names
 from orderlake.sources.tables import file_stream, watchable
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -21,6 +23,20 @@ def _relative_path(uri: Column | str, source: Location) -> Column:
     return F.substr(path, F.lit(len(folder) + 2)).alias("file_path")
 
 
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Tuning for the length of a load.
+
+    Left alone, Spark looks up each new file of a stream in a task of its own, and gives a
+    reading task only a few dozen files, so that the loaded table is made of tiny files too.
+    """
+    tasks = spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks),
+        "spark.sql.files.openCostInBytes": "64k",
+    }
+    return preferring(spark, settings)
+
+
 def _load_texts(
     reader: DataFrameReader | DataStreamReader, source: Location, path: str, by_line: bool
 ) -> DataFrame:
@@ -47,7 +63,7 @@ def stream_texts(spark: SparkSession, path: str, by_line: bool = False) -> DataF
 def empty_files(spark: SparkSession, path: str) -> DataFrame:
     """The files without any bytes, which Spark lists but never reads."""
     files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
-    listed = literal_rows(spark, ([uri] for uri in files.inputFiles()), "path string")
+    listed = literal_rows(spark, zip(path_names(spark, files._jdf.inputFiles())), "path string")
     source = Location(spark, path)
     read = files.select(_relative_path("_metadata.file_path", source))
     unread = listed.select(_relative_path("path", source)).join(read, "file_path", "left_anti")

@@ -1,8 +1,15 @@
 """Metadata operations on any file system that the Spark session can reach."""
 
+from py4j.java_collections import JavaArray
 from pyspark.sql import SparkSession
 
 
+def path_names(spark: SparkSession, paths: JavaArray) -> list[str]:
+    """A Java array of paths as strings, fetched in one call instead of several per path."""
+    listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return listing.split("\0") if listing else []
+
+
 class Location:
     """A file or folder on local disk, HDFS or an object store, with the session's credentials."""
 
@@ -43,12 +50,9 @@ class Location:
         """The sorted names of a folder's entries; none if it doesn't exist."""
         if not self.exists():
             return []
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(
-            self._files.listStatus(self._path)
-        )
-        # One string crosses to Python, instead of several calls for each entry.
-        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
-        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
+        entries = self._files.listStatus(self._path)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        return sorted(path.rpartition("/")[2] for path in path_names(self.spark, paths))
 
     def make_folder(self) -> None:
         """Create the folder and its parents where they are missing."""

@@ -48,6 +48,16 @@ def test_a_bulk_load_replaces_the_table_and_names_the_rejected_files(store, tmp_
     }
 
 
+def test_many_small_files_do_not_make_many_small_table_files(spark, store, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(64 * cores):
+        (tmp_path / "inbox" / f"{number}.json").write_text("[{}]")
+    table = bronze.load_bulk_orders(store, JsonSource(f"{tmp_path}/inbox"))
+    assert table.count() == 64 * cores
+    assert len(table.inputFiles()) <= cores
+
+
 @pytest.mark.parametrize(
     ("text", "rows_left"), [(None, 3), ("", 3), ('[{"cuisine_id"', 3), ("[]", 0)]
 )
