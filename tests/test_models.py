@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter, defaultdict
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -20,12 +21,28 @@ from orderlake.sources.tables import InputTables
 from tests.comparing import assert_same_rows, rows_of
 from tests.samples import order, orders_frame
 
+CASE_QUERIES = (
+    "delivery_time_model",
+    "cancellation_risk_model",
+    "zone_demand_forecast",
+    "restaurant_recommendations",
+    "delivery_hub_placement",
+    "customer_segments",
+    "driver_adjusted_ratings",
+    "rating_factors_model",
+    "customer_identity_clusters",
+    "approx_active_customers",
+    "approx_order_value_quantiles",
+    "approx_seen_orders",
+)
+
 
 class Case:
     """One folder of input tables, both in pandas and behind the named queries."""
 
-    def __init__(self, spark, folder: str, is_realistic: bool):
-        self.spark, self.folder, self.is_realistic = spark, folder, is_realistic
+    def __init__(self, spark, folder: str, results: dict[str, Future], is_realistic: bool):
+        self.spark, self.folder = spark, folder
+        self.results, self.is_realistic = results, is_realistic
         orders = self.table("bulk_orders")
         text = orders.order_timestamp.fillna("")
         readable = text.where(text.str.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:[0-5]\d(\.\d{1,6})?"))
@@ -38,13 +55,21 @@ class Case:
         return pd.read_parquet(f"{self.folder}/{name}.parquet")
 
     def run(self, name: str) -> pd.DataFrame:
-        return QUERIES[name](self.spark, self.folder).toArrow().to_pandas()
+        return self.results[name].result()
+
+
+def run_query(spark, folder: str, name: str) -> pd.DataFrame:
+    return QUERIES[name](spark, folder).toArrow().to_pandas()
 
 
 @pytest.fixture(scope="module", params=["awkward", "sample", "large"])
 def case(request, spark):
+    """Its queries run side by side, because each alone leaves most cores idle."""
     folder = request.getfixturevalue(f"{request.param}_tables")
-    return Case(spark, folder, is_realistic=request.param != "awkward")
+    with ThreadPoolExecutor(6) as pool:
+        results = {name: pool.submit(run_query, spark, folder, name) for name in CASE_QUERIES}
+        yield Case(spark, folder, results, is_realistic=request.param != "awkward")
+        pool.shutdown(cancel_futures=True)
 
 
 def test_delivery_times_beat_the_median_on_later_orders(case):
@@ -96,11 +121,11 @@ def test_a_saved_model_predicts_like_the_fitted_one(spark, awkward_tables, store
 
 
 def test_live_orders_are_scored_better_than_by_guessing(spark, sample_tables):
-    case = Case(spark, sample_tables, is_realistic=True)
+    scores = run_query(spark, sample_tables, "stream_order_scoring")
     live = outcomes.placed_orders(
         QUERIES["order_parse"](spark, sample_tables)
     ).toArrow().to_pandas()
-    found = case.run("stream_order_scoring").merge(live, on=list(MESSAGE_KEY), validate="1:1")
+    found = scores.merge(live, on=list(MESSAGE_KEY), validate="1:1")
     assert len(found) == len(live)
     timed = found[found.delivery_time_minutes.between(1, 180)]
     minutes = timed.delivery_time_minutes
