@@ -68,9 +68,13 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Set the content of a small metadata file."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Set the content of a small binary file."""
         stream = self._files.create(self._path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

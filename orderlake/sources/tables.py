@@ -44,6 +44,15 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType, **batchin
     return file_stream(spark, **batching).schema(schema).parquet(watchable(spark, path))
 
 
+def on_all_cores(rows: DataFrame, path: str) -> DataFrame:
+    """Shuffle the rows of a single Parquet file that Spark can't split; leave any others."""
+    table = Location(rows.sparkSession, path)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if table.is_file() and table.size() > _WORTH_SPREADING and 4 * table.row_groups() <= cores:
+        return rows.repartition(cores)
+    return rows
+
+
 @dataclass(frozen=True)
 class InputTables:
     """The input tables in one folder, read with their declared schemas."""
@@ -61,12 +70,12 @@ class InputTables:
 
     def spread(self, name: str) -> DataFrame:
         """A whole table on all cores, for work that parses or rewrites every row."""
-        return self._on_all_cores(name, self.read(name))
+        return on_all_cores(self.read(name), self.path(name))
 
     def stream(self, name: str) -> DataFrame:
         """``spread`` as a stream."""
         rows = stream_parquet(self.spark, self.path(name), INPUT_TABLES[name])
-        return self._on_all_cores(name, rows)
+        return on_all_cores(rows, self.path(name))
 
     def orders(self) -> DataFrame:
         """The bulk order history."""
@@ -87,11 +96,3 @@ class InputTables:
     def lookups(self, *names: str) -> dict[str, DataFrame]:
         """The named lookups, or all six."""
         return {name: self.read(name) for name in names or LOOKUPS}
-
-    def _on_all_cores(self, name: str, rows: DataFrame) -> DataFrame:
-        """Shuffle a single file that Spark can't split. Larger tables are parallel as they lie."""
-        table = Location(self.spark, self.path(name))
-        cores = self.spark.sparkContext.defaultParallelism
-        if table.is_file() and table.size() > _WORTH_SPREADING and 4 * table.row_groups() <= cores:
-            return rows.repartition(cores)
-        return rows
