@@ -1,5 +1,7 @@
 """Metadata operations on any file system that the Spark session can reach."""
 
+import uuid
+
 from py4j.java_collections import JavaArray
 from pyspark.sql import SparkSession
 
@@ -25,10 +27,19 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    def draft(self) -> "Location":
+        """A new name beside this one that readers pass over, to be renamed once it is complete."""
+        folder, slash, name = self.path.rpartition("/")
+        return Location(self.spark, f"{folder}{slash}_{name}-draft-{uuid.uuid4().hex}")
+
     def absolute_path(self) -> str:
         """The path from the root of its file system, without scheme or host."""
         return self._files.makeQualified(self._path).toUri().getPath()
 
+    def uri(self) -> str:
+        """The complete, percent-encoded address, with scheme and host."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)
