@@ -34,6 +34,7 @@ from orderlake.llm.suffix_arrays import (
     LevelFamily,
     Suffixes,
     anchored_suffixes,
+    maximal_runs,
     merge_scan,
     suffix_array,
 )
@@ -53,11 +54,12 @@ MAX_HOT_SEEDS = 100_000
 
 _SUFFIXES_BEFORE_SHUFFLE = 1 << 18
 _SAMPLED_PER_HOT_SEED = 100
+_FEWEST_HOT_SUFFIXES = 200
 
 _NEW, _KEPT_LEVEL, _MERGING_LEVEL = 2, 1, 0
 _PARCEL = (
     "shard int, role int, suffixes binary,"
-    " spans array<struct<doc: long, variant: long, start: long, end: long, shard: long>>"
+    " spans array<struct<doc: long, variant: long, start: long, end: long>>"
 )
 _NO_SPANS = pa.array([], SPAN)
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -98,7 +100,9 @@ def plan_layout(
     """
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     layout = Layout(min_bytes, max(tasks, math.ceil(corpus_bytes / shard_bytes)))
-    if corpus_bytes <= shard_bytes or not docs_bytes:
+    # A text has about two anchors for every ``reach + 2`` bytes.
+    half_a_shard = corpus_bytes / (layout.reach + 2) / layout.shards
+    if half_a_shard < _FEWEST_HOT_SUFFIXES or not docs_bytes:
         return layout
 
     def contexts(batches):
@@ -108,7 +112,7 @@ def plan_layout(
             columns = {"ahead": array.ahead.tolist(), "behind": array.behind.tolist()}
             yield pa.record_batch({"seed": array.seed_hashes(layout), **columns})
 
-    hot_suffixes = shard_bytes / (layout.reach + 2) * docs_bytes / corpus_bytes
+    hot_suffixes = half_a_shard * docs_bytes / corpus_bytes
     share = min(1.0, _SAMPLED_PER_HOT_SEED / hot_suffixes)
     sample = _keyed(docs.sample(share, seed=0), F.lit(0).cast("long"))
     seeds = (
@@ -196,7 +200,7 @@ def _keyed(docs: DataFrame, variant: Column) -> DataFrame:
 
 
 def _spans_in(parcels: DataFrame) -> DataFrame:
-    return parcels.select(F.inline("spans")).drop("shard")
+    return parcels.select(F.inline("spans"))
 
 
 def _suffixes_of(batches: Iterable[pa.RecordBatch], layout: Layout) -> Iterator[Suffixes]:
@@ -232,21 +236,21 @@ def _parcels(shards, suffixes, spans: pa.StructArray, span_offsets) -> pa.Record
 def _deal(docs: DataFrame, variant: Column, layout: Layout) -> DataFrame:
     """Parcels of suffixes for the shards, less the repeats that a block shows on its own.
 
-    Those travel as spans to the shard that would have found them. So what a shard gets from a
-    task is complete in itself, even if other shards read another attempt of that task.
+    Those need no further work and are shared out evenly as spans. A task sorts its documents
+    first, so that a second attempt forms the same blocks and sends the same parcels.
     """
 
     def deal(batches):
         for array in _batched(_suffixes_of(batches, layout), _SUFFIXES_BEFORE_SHUFFLE):
-            spans = merge_scan(array, [], layout).sort(by="shard")
+            spans = merge_scan(array, [], layout)
             order = np.argsort(array.shard, kind="stable")
             order = order[array.windows[order] != 0]
             shards, starts = np.unique(array.shard[order], return_index=True)
             packed = [array[rows].pack() for rows in np.split(order, starts[1:])]
-            borders = np.searchsorted(spans.field("shard").to_numpy(), [*shards, layout.shards])
+            borders = np.arange(len(shards) + 1) * len(spans) // len(shards)
             yield _parcels(shards, packed, spans, borders)
 
-    return map_batches(_keyed(docs, variant), deal, _PARCEL)
+    return map_batches(_keyed(docs, variant).sortWithinPartitions("doc", "variant"), deal, _PARCEL)
 
 
 def _scan(parcels: DataFrame, layout: Layout, batch_suffixes: int, keep_levels: bool) -> DataFrame:
@@ -314,9 +318,6 @@ def _cut_block(texts: pa.Array, spans: pa.ListArray, as_bytes: bool) -> pa.Struc
 
 
 def _runs(spans: np.ndarray) -> list[tuple[int, int]]:
-    """Overlapping and touching spans joined into maximal runs."""
     spans = np.sort(spans)
-    starts, ends = spans >> 32, np.maximum.accumulate(spans & 0xFFFFFFFF)
-    gap = starts[1:] > ends[:-1]
-    first, last = np.append(True, gap), np.append(gap, True)
-    return list(zip(starts[first].tolist(), ends[last].tolist(), strict=True))
+    starts, ends = maximal_runs(spans >> 32, spans & 0xFFFFFFFF)
+    return list(zip(starts.tolist(), ends.tolist(), strict=True))

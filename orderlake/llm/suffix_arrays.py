@@ -17,7 +17,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from orderlake.llm.grams import gram_hashes, ranges, run_starts, window_minima
 
-SPAN = pa.struct([(name, pa.int64()) for name in ("doc", "variant", "start", "end", "shard")])
+SPAN = pa.struct([(name, pa.int64()) for name in ("doc", "variant", "start", "end")])
 
 # The windows of an anchor are bits of a number that a double must hold exactly.
 _MOST_WINDOWS_PER_ANCHOR = 52
@@ -164,7 +164,7 @@ def merge_scan(batch: Suffixes, levels: Sequence[Suffixes], layout: Layout) -> p
 
     Of equal windows those of the smallest document stay, be they in the batch or in a level. The
     others are struck out, so the order in which batches arrive doesn't matter and every repeat is
-    reported once. Returns the ``SPAN`` that each suffix's struck windows cover.
+    reported once. Returns a ``SPAN`` for each run of bytes that the struck windows cover.
     """
     seeds = batch.ahead.astype(f"S{layout.seed}")
     starts = run_starts(seeds)
@@ -246,11 +246,25 @@ def _repeated_windows(pool: Suffixes, layout: Layout) -> np.ndarray:
     return repeats
 
 
+def maximal_runs(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Spans in the order of their starts, joined where they overlap or touch."""
+    ends = np.maximum.accumulate(ends)
+    opens = np.append(True, starts[1:] > ends[:-1])[: len(starts)]
+    return starts[opens], ends[np.roll(opens, -1)]
+
+
 def _spans(suffixes: Suffixes, windows: np.ndarray, layout: Layout) -> pa.StructArray:
-    """The bytes that some windows of each suffix cover. They all overlap in the seed."""
+    """The runs of bytes that some windows of each suffix cover. Those all overlap in the seed."""
     nearest, farthest = _extent(windows)
-    start, end = suffixes.position - farthest, suffixes.position - nearest + layout.window
-    columns = [suffixes.doc, suffixes.variant, start, end, suffixes.shard]
+    starts, ends = suffixes.position - farthest, suffixes.position - nearest + layout.window
+    order = np.lexsort((starts, suffixes.variant, suffixes.doc))
+    docs, variants = suffixes.doc[order], suffixes.variant[order]
+
+    # Each text gets a stretch of one long line, so that no run reaches into the next.
+    texts = np.union1d(run_starts(docs), run_starts(variants))
+    stretch = np.repeat(texts, np.diff(texts, append=len(order))) << 32
+    starts, ends = maximal_runs(stretch + starts[order], stretch + ends[order])
+    columns = [docs[starts >> 32], variants[starts >> 32], starts & 0xFFFFFFFF, ends & 0xFFFFFFFF]
     return pa.StructArray.from_arrays(columns, fields=list(SPAN))
 
 
