@@ -94,12 +94,16 @@ class Vocabulary:
         encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [encoding.ids for encoding in encodings]
 
-    @cached_property
-    def encode(self) -> Callable[[pa.Array], pa.ListArray]:
+    def encode(self, texts: pa.Array) -> pa.ListArray:
         """``encode_each`` for an Arrow array, with the memo if this tokenizer allows for cuts."""
-        if _allows_cuts(json.loads(self.definition)):
-            return _Memo(self.encode_each)
-        return lambda texts: pa.array(self.encode_each(texts.to_pylist()), TOKEN_IDS)
+        if self.memo is None:
+            return pa.array(self.encode_each(texts.to_pylist()), TOKEN_IDS)
+        return self.memo.encode(texts, self.encode_each)
+
+    @cached_property
+    def memo(self) -> "_Memo | None":
+        """What this process has encoded so far. It goes when the broadcast does."""
+        return _Memo() if _allows_cuts(json.loads(self.definition)) else None
 
 
 def token_count(text: Column | str, tokenizer: str | None = None) -> Column:
@@ -115,16 +119,16 @@ def token_count(text: Column | str, tokenizer: str | None = None) -> Column:
 class _Memo:
     """Chunks met so far and their ids. When it is full the later half goes, being the rarer."""
 
-    def __init__(self, encode_each: Callable[[list[str]], list[list[int]]]):
-        self.encode_each = encode_each
+    def __init__(self):
         self.chunks, self.ids = pa.array([], pa.large_string()), pa.array([], TOKEN_IDS)
 
-    def __call__(self, texts: pa.Array) -> pa.ListArray:
+    def encode(self, texts: pa.Array, encode_each: Callable) -> pa.ListArray:
+        """The ids of each text; ``encode_each`` is given only the chunks that are new."""
         chunks, first_chunks = _chunks(texts)
         known = len(self.chunks)
         coded = pa.concat_arrays([self.chunks, chunks]).dictionary_encode()
         new = (
-            self.encode_each(coded.dictionary[start : start + _CHUNKS_PER_CALL].to_pylist())
+            encode_each(coded.dictionary[start : start + _CHUNKS_PER_CALL].to_pylist())
             for start in range(known, len(coded.dictionary), _CHUNKS_PER_CALL)
         )
         ids = pa.concat_arrays([self.ids, *(pa.array(part, TOKEN_IDS) for part in new)])

@@ -59,6 +59,7 @@ def by_block(function: Callable[..., pa.Array], returns: str, *columns: Column)
             arrays = batch.flatten()
             for start, end in blocks(offsets_of(arrays[0]), BLOCK_BYTES):
                 yield function(*(array[start:end] for array in arrays))
+            pa.default_memory_pool().release_unused()
 
     ship_package(SparkSession.active())
     arguments = F.struct(*(column.alias(f"_{place}") for place, column in enumerate(columns)))

@@ -79,7 +79,7 @@ def test_a_full_memo_forgets_words_and_stays_right(library, monkeypatch):
     for seed in range(5):
         texts = [prose(seed, 200), prose(0, 50)]
         assert memoized.encode(pa.array(texts)).to_pylist() == ids_of(library, texts)
-    assert len(memoized.encode.chunks) < 300
+    assert len(memoized.memo.chunks) < 300
 
 
 def test_a_tokenizer_whose_tokens_span_words_gets_whole_texts():
