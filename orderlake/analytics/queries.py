@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.analytics import customers, deliveries, estimates, reports, restaurants, revenue
 from orderlake.operators.sketches import BloomFilter
 from orderlake.plans import gold, silver
+from orderlake.plans.archive import store_of
 from orderlake.sources.store import Store
 from orderlake.sources.tables import InputTables
 
@@ -61,11 +62,8 @@ def discount_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_report_suite(spark: SparkSession, folder: str) -> DataFrame:
     """Store all eight reports from one star of live and bulk orders, and say what each covers."""
-    tables = InputTables(spark, folder)
-    staged = silver.stage_for_reuse(tables.messages(), tables.orders())
-    star = gold.derive_star(staged, tables.read, tables.read("stored_locations"))
-    with_reasons = silver.enrich(staged, tables.lookups("map_cancellation_reasons"))
-    return reports.deliver_reports({silver.WIDE_ORDERS: with_reasons, **star}, Store.scratch(spark))
+    store = store_of(InputTables(spark, folder))
+    return reports.deliver_reports(store.read_all(reports.INPUTS), store)
 
 
 def region_revenue_as_of(spark: SparkSession, folder: str) -> DataFrame:

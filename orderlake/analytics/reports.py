@@ -202,6 +202,7 @@ REPORTS = {
         Report(discount_impact, ("fact_orders",), "order_count"),
     )
 }
+INPUTS = sorted({name for report in REPORTS.values() for name in report.inputs})
 
 
 def deliver_reports(tables: Mapping[str, DataFrame], store: Store) -> DataFrame:

@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.analytics.reports import REPORTS, deliver_reports
+from orderlake.analytics.reports import INPUTS, REPORTS, deliver_reports
 from orderlake.catalog import QUERIES
 from orderlake.plans import bronze, outbound
 from orderlake.plans.lakehouse import Sources, run_lakehouse
@@ -21,6 +21,7 @@ from orderlake.sources.store import Store
 from orderlake.sources.topic import configured_topic
 from orderlake.streaming.jobs import JOBS, run_streams
 from orderlake.streaming.runner import CONTINUOUSLY
+from orderlake.streaming.scoring import save_models
 
 Options = argparse.Namespace
 
@@ -30,7 +31,7 @@ def _session(options: Options) -> SparkSession:
 
 
 def _store(options: Options) -> Store:
-    return Store(_session(options), options.store)
+    return Store(_session(options), options.store, options.database)
 
 
 def _emit(result: DataFrame, options: Options) -> None:
@@ -61,7 +62,7 @@ def _run(options: Options) -> None:
     """Take in new messages and files, refresh all layers and check them."""
     store = _store(options)
     sources = Sources.from_manifest(store.spark, options.delivery, configured_topic(store.spark))
-    _print_findings(run_lakehouse(store, sources, options.run_time))
+    _print_findings(run_lakehouse(store, sources, options.run_time, options.gated))
 
 
 def _load(options: Options) -> None:
@@ -88,22 +89,26 @@ def _refresh(options: Options) -> None:
 def _report(options: Options) -> None:
     """Answer one report from the stored star, or store all eight."""
     store = _store(options)
-    star = store.read_all({name for report in REPORTS.values() for name in report.inputs})
+    star = store.read_all(INPUTS)
     chosen = REPORTS.get(options.name)
     _emit(chosen.answer(star) if chosen else deliver_reports(star, store), options)
 
 
 def _check(options: Options) -> int:
-    """Run the integrity checks on the stored star; exit with 1 if any fails."""
-    findings = checks.audit(_store(options).read_all(checks.AUDITED_TABLES))
+    """Check the stored star, name the orders and zones at fault, and exit with 1 if any are."""
+    store = _store(options)
+    findings = checks.audit(store.read_all(checks.AUDITED_TABLES))
     _print_findings(findings)
+    evidence = checks.keep_evidence(store).orderBy("order_id", "zone_id")
+    for label in findings.failures:
+        evidence.where(evidence.check_result == label).show(options.examples, truncate=False)
     return 1 if findings.failures else 0
 
 
 def _sql(options: Options) -> None:
     """Run Spark SQL over the stored tables by their names."""
     store = _store(options)
-    store.register_views()
+    store.register()
     _emit(store.spark.sql(options.statement), options)
 
 
@@ -119,13 +124,15 @@ def _publish(options: Options) -> None:
     outbound.publish_orders(store.read(options.table), configured_topic(store.spark))
 
 
-def _compact(options: Options) -> None:
-    """Rewrite a table's many small commits as one, and list the folders it no longer needs."""
-    if options.table == bronze.BULK_ORDERS:
-        raise SystemExit("staging follows bulk_orders file by file, so it must not be rewritten")
+def _train(options: Options) -> None:
+    """Train and store the models of the scoring job from the stored bulk orders."""
     store = _store(options)
-    store.compact(options.table)
-    print(*store.superseded(options.table), sep="\n")
+    save_models(store.read(bronze.BULK_ORDERS), store)
+
+
+def _superseded(options: Options) -> None:
+    """List the replaced folders of earlier runs, which a retention job may remove."""
+    print(*_store(options).superseded(), sep="\n")
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -150,6 +157,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(handler=handler)
         if store:
             command.add_argument("--store", required=True, help="the folder of the stored tables")
+            command.add_argument("--database", help="where the catalog lists them")
         if result:
             command.add_argument("--rows", type=int, default=20, help="how many rows to print")
             command.add_argument("--output", help="write the whole result to this new folder")
@@ -161,6 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--tables", required=True, help="the folder of the input tables")
     run = add(_run)
     run.add_argument("--delivery", required=True, help="the folder with manifest.json")
+    run.add_argument("--gated", action="store_true", help="refuse files that break a contract")
     for command in (run, add(_refresh)):
         command.add_argument("--run-time", type=_utc_time, default="now", help="dates new versions")
     load = add(_load, result=True)
@@ -171,11 +180,12 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", default=CONTINUOUSLY, help="the trigger interval")
     stream.add_argument("--once", action="store_true", help="stop after catching up")
     add(_report, result=True).add_argument("name", nargs="?", choices=REPORTS)
-    add(_check)
+    add(_check).add_argument("--examples", type=int, default=5, help="offenders shown per check")
     add(_sql, result=True).add_argument("statement")
     add(_export).add_argument("--delivery", required=True, help="the folder to write to")
     add(_publish).add_argument("--table", default=bronze.BULK_ORDERS)
-    add(_compact).add_argument("table")
+    add(_train)
+    add(_superseded)
     return parser
 
 

@@ -12,11 +12,26 @@ from pyspark.sql import functions as F
 from orderlake.functions.columns import as_column
 
 WIDE_WHOLE = "decimal(38,0)"
+UNITS = "decimal(28,0)"
+
+# Below this a double times 100 is within a hundredth of a cent of the truth.
+_PLAIN_DOLLARS = 1e11
 
 
 def cents(amount: Column | str) -> Column:
-    """Dollars as whole cents. A number beyond 64 bits of cents is no amount and gives null."""
-    return F.rint(as_column(amount) * 100).try_cast("long")
+    """Dollars as a decimal of whole cents. An amount beyond its 28 digits fails the job.
+
+    Casting a double to a decimal goes through text, so only amounts that need it take that way.
+    """
+    amount = as_column(amount)
+    plain = F.rint(amount * 100).cast("long").cast(UNITS)
+    return F.when(F.abs(amount) < _PLAIN_DOLLARS, plain).otherwise(_units(amount, 2))
+
+
+def _units(value: Column, decimals: int) -> Column:
+    units = (value.try_cast(f"decimal(28,{decimals})") * 10**decimals).cast(UNITS)
+    complaint = F.concat(value.cast("string"), F.lit(" is too large to be summed exactly"))
+    return F.when(value.isNotNull(), F.coalesce(units, F.raise_error(complaint)))
 
 
 def dollars(amount_cents: Column | str) -> Column:
@@ -55,9 +70,7 @@ class Measure:
     def units(self) -> Column:
         """The value as a whole number of its smallest unit."""
         value = F.col(self.column)
-        if self.decimals:
-            value = value.try_cast(f"decimal(27,{self.decimals})") * 10**self.decimals
-        return value.cast("decimal(28,0)")
+        return _units(value, self.decimals) if self.decimals else value.cast(UNITS)
 
     def parts(self) -> list[Column]:
         """Aggregates: the sum and the number of the non-null values."""
@@ -76,7 +89,7 @@ class Measure:
 
 @dataclass(frozen=True)
 class Money(Measure):
-    """A measure in dollars. Cents fit 64-bit sums, which are much faster than decimal ones."""
+    """A measure in dollars."""
 
     decimals: int = 2
 

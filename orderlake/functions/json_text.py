@@ -25,6 +25,11 @@ _STRICT = {
 _SEAL = secrets.token_hex(8)
 _STRING_MARK = " "
 
+# What the parser makes of a number, or of a value that may hold one, in a text field.
+_MAYBE_RESPELLED = r'\A(?:[\[{]|(?:-?\d+\.\d+(?:E-?\d+)?|0|"-?Infinity")\z)'
+# Everything from the previous number up to and including the next one outside a string.
+_UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([\d-][\d.eE+-]*+)'
+
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, evaluating ``value`` once however often ``use`` mentions it."""
@@ -70,20 +75,50 @@ def _mark_strings(text: Column | str) -> Column:
     return F.replace(text, F.lit('"'), F.lit(f'"{_STRING_MARK}'))
 
 
+def _quote_numbers(text: Column | str) -> Column:
+    """Valid JSON with every number turned into a sealed string, which no parser rewrites."""
+    return F.regexp_replace(text, _UP_TO_NUMBER, f'$1"{_SEAL}$2~{_SEAL}"')
+
+
+def _text_fields(schema: StructType) -> StructType:
+    return StructType([field for field in schema if field.dataType == TEXT])
+
+
+def _is_respelled(record: Column, schema: StructType) -> Column:
+    texts = F.array(*(record[name] for name in _text_fields(schema).names))
+    return F.exists(texts, lambda text: text.rlike(_MAYBE_RESPELLED))
+
+
+def _as_written(record: Column, quoted: Column, schema: StructType) -> Column:
+    """The record with its text fields read again from ``quoted``, so that 1.50 stays 1.50."""
+
+    def mended(texts: Column) -> Column:
+        fields = record
+        for name in _text_fields(schema).names:
+            unsealed = F.regexp_replace(texts[name], f'~{_SEAL}"?|"?{_SEAL}', "")
+            fields = fields.withField(f"`{name.replace('`', '``')}`", unsealed)
+        return fields
+
+    again = _once(F.from_json(quoted, _text_fields(schema), _STRICT), mended)
+    return F.when(_is_respelled(record, schema), again).otherwise(record)
+
+
 def decode_object(text: Column | str, schema: StructType) -> Column:
     """Decode one JSON object to a struct of ``record`` and ``is_damaged``.
 
     Names match exactly, unknown ones are ignored and absent ones are null. A value of the wrong
     type nulls its own field only. ``record`` is null unless the text is exactly one object.
-    ``is_damaged`` beside a record says that one of its fields was wrong-typed.
+    ``is_damaged`` beside a record says that one of its fields was wrong-typed. A text field takes
+    any other value as its JSON text, with numbers as they were written.
     """
-    return _once(
-        _parse_framed(text, schema),
-        lambda frame: F.struct(
-            _sole_value(frame, despite_damage=_is_json(text)).alias("record"),
-            frame["damaged"].isNotNull().alias("is_damaged"),
-        ),
-    )
+
+    def decoded(frame: Column) -> Column:
+        record = _sole_value(frame, despite_damage=_is_json(text))
+        if _text_fields(schema):
+            record = _once(record, lambda one: _as_written(one, _quote_numbers(text), schema))
+        return F.struct(record.alias("record"), frame["damaged"].isNotNull().alias("is_damaged"))
+
+    return _once(_parse_framed(text, schema), decoded)
 
 
 def decode_array(text: Column | str, schema: StructType) -> Column:
@@ -102,7 +137,17 @@ def decode_array(text: Column | str, schema: StructType) -> Column:
         _elements(_mark_strings(text)),
         lambda one, marked: F.when(marked.startswith("{"), F.from_json(one, schema, _STRICT)),
     )
-    return F.coalesce(directly, F.when(is_json, one_by_one))
+    records = F.coalesce(directly, F.when(is_json, one_by_one))
+    if not _text_fields(schema):
+        return records
+
+    def as_written(records: Column) -> Column:
+        quoted = _elements(_quote_numbers(text))
+        again = F.zip_with(records, quoted, lambda one, own: _as_written(one, own, schema))
+        is_needed = F.exists(records, lambda one: _is_respelled(one, schema))
+        return F.when(is_needed, again).otherwise(records)
+
+    return _once(records, as_written)
 
 
 def array_length(text: Column | str) -> Column:

@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.exact import cents, quotient
+from orderlake.functions.exact import UNITS, cents
 from orderlake.functions.times import with_times
 
 # Values of order_status_id.
@@ -53,10 +53,7 @@ def discount_category() -> Column:
 
 def tax_cents(rate: Decimal = TAX_RATE) -> Column:
     """The tax due on ``food_cost``, halves away from zero."""
-    numerator, denominator = rate.as_integer_ratio()
-    food = cents("food_cost")
-    half = F.when(food < 0, -denominator).otherwise(denominator)
-    return quotient(food * (2 * numerator) + half, 2 * denominator)
+    return F.round(cents("food_cost") * F.lit(rate)).cast(UNITS)
 
 
 def total_cents(rate: Decimal = TAX_RATE) -> Column:

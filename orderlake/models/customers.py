@@ -17,6 +17,9 @@ SEGMENT_TOLERANCE = 0.01
 # Customers are pooled in this many equal bands of how often they use discounts.
 HABIT_BANDS = 4
 
+# In judging how erratic a customer's orders are, the typical variance counts as this many orders.
+VARIANCE_PRIOR_ORDERS = 4
+
 
 def segment_customers(orders: DataFrame, segments: int = 5) -> DataFrame:
     """Customers clustered by order frequency, basket size, discount use and tipping.
@@ -63,8 +66,11 @@ def discount_uplift(orders: DataFrame) -> DataFrame:
     """
     customers = materialize(_discount_responses(orders))
     noise, true_variance, usual_discount = _variance_components(customers)
-    lift = F.col("observed_lift")
-    error_variance = noise / F.col("precision")
+    lift, usual_size = F.col("observed_lift"), customers.agg(F.avg("size")).first()[0] or 1.0
+    # Amounts are taken as they are. Large or erratic baskets make their lift less certain instead.
+    typical = VARIANCE_PRIOR_ORDERS * noise * F.greatest(F.col("size") / usual_size, F.lit(1.0))
+    own_noise = (F.col("squares") + typical) / (F.col("freedom") + VARIANCE_PRIOR_ORDERS)
+    error_variance = own_noise / F.col("precision")
 
     weight = 1 / (error_variance + true_variance)
     bands = customers.where(present("observed_lift")).groupBy("band")
@@ -106,9 +112,7 @@ def _discount_responses(orders: DataFrame) -> DataFrame:
     usable = orders.where(
         is_delivered() & present("customer_id") & (F.col("food_cost") > 0) & (discount >= 0)
     )
-    # One catering order would pass for a large response, so the top percent counts as its edge.
-    edge = usable.agg(F.percentile_approx("food_cost", 0.99, 1000)).first()[0]
-    food = F.least("food_cost", F.lit(edge))
+    food = F.col("food_cost")
     with_discount, without = F.when(discount > 0, food), F.when(discount == 0, food)
     treated, untreated = F.count(with_discount), F.count(without)
 
@@ -123,6 +127,7 @@ def _discount_responses(orders: DataFrame) -> DataFrame:
         (F.avg(with_discount) - F.avg(without)).alias("observed_lift"),
         F.nullifzero(treated / F.count("*") * untreated).alias("precision"),
         (squares(with_discount) + squares(without)).alias("squares"),
+        F.avg(food * food).alias("size"),
         (F.count("*") - F.sign(treated) - F.sign(untreated)).alias("freedom"),
         F.avg(F.when(discount > 0, discount)).alias("mean_discount"),
         band.cast("int").alias("band"),

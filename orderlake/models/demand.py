@@ -6,7 +6,6 @@ a week.
 """
 
 from datetime import datetime
-from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,10 +17,7 @@ from orderlake.sources.scratch import materialize
 
 HOURS_PER_WEEK = 168
 
-# The trend is read from this many weeks; shares use the whole history.
-TREND_WEEKS = 8
-
-# Each week counts this much less towards a zone's share than the week after it.
+# Each week counts this much less towards the trend and a zone's share than the week after it.
 WEEKLY_DECAY = 0.9
 
 # It takes about this many orders before single hours of the week outweigh the daily rhythm.
@@ -41,12 +37,11 @@ def forecast_demand(orders: DataFrame, zones: DataFrame, start: datetime) -> Dat
     )
     past = hourly.where("hour < 0").withColumn("weeks_ago", -period_number("hour", HOURS_PER_WEEK))
 
-    counts = np.zeros((TREND_WEEKS + 1, HOURS_PER_WEEK))
-    week = F.least(F.col("weeks_ago") - 1, F.lit(TREND_WEEKS))
-    grid = past.groupBy(week, F.pmod("hour", F.lit(HOURS_PER_WEEK))).sum("orders").toArrow()
-    weeks, hours, totals = (column.to_numpy() for column in grid.columns)
-    counts[weeks, hours] = totals
-    overall = _next_week(counts[:TREND_WEEKS].sum(axis=1)) * _weekly_rhythm(counts.sum(axis=0))
+    # The calendar bounds both: at most a row per week since the year 1, and one per hour of a week.
+    weekly = dict(past.groupBy("weeks_ago").sum("orders").collect())
+    by_hour = dict(past.groupBy(F.pmod("hour", F.lit(HOURS_PER_WEEK))).sum("orders").collect())
+    rhythm = _weekly_rhythm(np.array([by_hour.get(hour, 0.0) for hour in range(HOURS_PER_WEEK)]))
+    overall = _next_week(weekly) * rhythm
 
     recent_orders = F.sum(F.col("orders") * F.pow(F.lit(WEEKLY_DECAY), "weeks_ago"))
     shares = past.groupBy("zone_id").agg(
@@ -65,13 +60,22 @@ def forecast_demand(orders: DataFrame, zones: DataFrame, start: datetime) -> Dat
     )
 
 
-def _next_week(totals: np.ndarray) -> float:
-    """Extend weekly totals, newest first, by a Theil-Sen line, which a partial week won't bend."""
-    weeks = [(-age, np.log(total)) for age, total in enumerate(totals, start=1) if total > 0]
-    if len(weeks) < 4:
-        return float(np.exp(weeks[0][1])) if weeks else 0.0
-    growth = np.median([(y2 - y1) / (x2 - x1) for (x1, y1), (x2, y2) in combinations(weeks, 2)])
-    return float(np.exp(np.median([y - growth * x for x, y in weeks])))
+def _next_week(totals: dict[int, int]) -> float:
+    """Extend the totals of all weeks, by their age, along a line that a partial week won't bend.
+
+    Its slope is the weighted median of the slopes between weeks 1, 2, 4, ... places apart. A week
+    weighs by its orders and its recency, so a stray date long ago counts, but for little.
+    """
+    if len(totals) < 4:
+        return float(totals[min(totals)]) if totals else 0.0
+    ages, orders = np.array(sorted(totals.items()), float).T
+    logs, weights = np.log(orders), orders * WEEKLY_DECAY ** (ages - ages[0])
+    steps = [1 << power for power in range((len(ages) - 1).bit_length())]
+    slopes = np.hstack([(logs[:-n] - logs[n:]) / (ages[n:] - ages[:-n]) for n in steps])
+    trust = np.hstack([n * np.minimum(weights[:-n], weights[n:]) for n in steps])
+    growth = np.quantile(slopes, 0.5, weights=trust, method="inverted_cdf")
+    level = np.quantile(logs + growth * ages, 0.5, weights=weights, method="inverted_cdf")
+    return float(np.exp(level))
 
 
 def _weekly_rhythm(by_hour: np.ndarray) -> np.ndarray:

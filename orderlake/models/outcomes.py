@@ -5,7 +5,7 @@ its earlier orders, so the regression stays small however many customers and cou
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator
@@ -39,6 +39,9 @@ KNOWN_WHEN_PLACED = (
 
 _RIDGE = 0.001
 
+# A generous size for one id with what a model knows of it.
+_BYTES_PER_ID = 100
+
 # What is assumed of cancellations when there is nothing to learn from.
 USUAL_CANCEL_RATE = 0.1
 
@@ -51,9 +54,10 @@ def _clipped(value: Column, low: float, high: float) -> Column:
 class OrderModel:
     """A linear score for orders that have ``placed_at``.
 
-    ``ranges`` holds each number's 1st, 50th and 99th percentile in training: values are clipped
-    to the outer two and nulls take the middle one. ``levels`` holds, per id column, the rows and
-    the summed deviation from the mean outcome of each id.
+    ``ranges`` holds each number's 1st, 50th and 99th percentile in training. They centre and scale
+    an arctangent, under which a larger value always counts more but an absurd one cannot take
+    over; nulls take the middle. ``levels`` holds, per id column, the rows and the summed deviation
+    from the mean outcome of each id.
     """
 
     centres: DataFrame
@@ -62,6 +66,20 @@ class OrderModel:
     prior_rows: float
     weights: Sequence[float] = ()
     intercept: float = 0.0
+    join: Callable[..., DataFrame] = join_per_key
+
+    def narrowed_to(self, batch: DataFrame) -> "OrderModel":
+        """The model for one batch. If that is small enough, only its own ids' rows are joined."""
+        limit = batch.sparkSession._jconf.autoBroadcastJoinThreshold()
+        is_small = batch.count() * _BYTES_PER_ID <= limit
+        ids = batch.withColumn("hour", F.hour("placed_at"))
+
+        def join(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+            if is_small:
+                table = F.broadcast(table.join(F.broadcast(ids.select(*keys)), keys, "left_semi"))
+            return rows.join(table, keys, "left")
+
+        return replace(self, join=join)
 
     def features(
         self, orders: DataFrame, own_deviation: Column | None = None
@@ -70,13 +88,14 @@ class OrderModel:
 
         In training, ``own_deviation`` takes each order's outcome out of its own ids' means.
         """
-        rows = with_distance(orders.withColumn("hour", F.hour("placed_at")), self.centres)
+        hourly = orders.withColumn("hour", F.hour("placed_at"))
+        rows = with_distance(hourly, self.centres, self.join)
         features = [
-            F.coalesce(_clipped(F.col(name), low, high) - middle, F.lit(0.0))
+            F.coalesce(F.atan(3 * (F.col(name) - middle) / (high - low or 1)), F.lit(0.0))
             for name, (low, middle, high) in self.ranges.items()
         ]
         for name, table in self.levels.items():
-            rows = join_per_key(rows, table, [name])
+            rows = self.join(rows, table, [name])
             count, deviation = F.col(f"{name}_rows"), F.col(f"{name}_deviation")
             if own_deviation is not None:
                 count, deviation = count - 1, deviation - own_deviation
@@ -94,8 +113,8 @@ class OrderModel:
         if store.exists(name):
             raise ValueError(f"there is a model {name} already")
         tables = {"centres": self.centres, **self.levels}
-        store.replace_all({f"{name}-{part}": rows for part, rows in tables.items()})
-        numbers = {key: value for key, value in vars(self).items() if key != "centres"}
+        store.replace_all({f"{name}__{part}": rows for part, rows in tables.items()})
+        numbers = {key: vars(self)[key] for key in ("ranges", "prior_rows", "weights", "intercept")}
         text = json.dumps({**numbers, "levels": list(self.levels)})
         store.replace(name, literal_rows(store.spark, [[text]], "parameters string"))
 
@@ -103,8 +122,8 @@ class OrderModel:
     def load(cls, store: Store, name: str) -> "OrderModel":
         """A model that was saved earlier."""
         numbers = json.loads(store.read(name).first().parameters)
-        levels = {key: store.read(f"{name}-{key}") for key in numbers.pop("levels")}
-        return cls(centres=store.read(f"{name}-centres"), levels=levels, **numbers)
+        levels = {key: store.read(f"{name}__{key}") for key in numbers.pop("levels")}
+        return cls(centres=store.read(f"{name}__centres"), levels=levels, **numbers)
 
 
 def _fit(

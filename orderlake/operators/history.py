@@ -51,6 +51,18 @@ def merge_snapshot(
     return kept.unionByName(open_versions(unmatched, as_of)).select(*history.columns)
 
 
+def merge_edition(
+    history: DataFrame,
+    edition: DataFrame,
+    keys: Sequence[str],
+    tracked: Sequence[str],
+    as_of: datetime,
+) -> DataFrame:
+    """``merge_snapshot`` for rows as delivered: null keys go, and a key's greatest row counts."""
+    snapshot = greatest_per_key(edition.where(present(*keys)), keys)
+    return merge_snapshot(history, snapshot, keys, tracked, as_of)
+
+
 def replay_snapshots(
     snapshots: DataFrame, keys: Sequence[str], tracked: Sequence[str], taken_at: str
 ) -> DataFrame:

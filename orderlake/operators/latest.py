@@ -2,12 +2,11 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.columns import same_keys
-from orderlake.operators.sizes import fits_broadcast
-
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], rank: Sequence[str] = ()) -> DataFrame:
     """Each key's greatest row by ``rank`` and then by the other columns, nulls lowest.
@@ -26,33 +25,13 @@ def drop_nearby_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep one row per key within each batch of a few thousand that a task reads.
 
     On a stream, ``dropDuplicates`` shuffles every copy of a record to the same task. Calling
-    this first thins a flood of copies where it arrives.
+    this first thins a flood of copies where it arrives. Only the keys leave the JVM.
     """
     keys = list(keys)
 
-    def thin(batches):
-        import numpy as np
-        import pyarrow as pa
-
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("row", [np.arange(len(batch))])
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].combine_chunks())
-
-    return rows.mapInArrow(thin, rows.schema)
+    def is_first(own_keys: pa.Array) -> pa.Array:
+        numbered = pa.Table.from_struct_array(own_keys).append_column("row", [range(len(own_keys))])
+        firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+        return pa.array(np.bincount(firsts["row_min"], minlength=len(own_keys)) > 0)
 
-
-def apply_changes(
-    settled: DataFrame, changes: DataFrame, keys: Sequence[str], rank: Sequence[str]
-) -> DataFrame:
-    """``greatest_per_key`` of two tables together, given that ``settled`` holds each key once.
-
-    If a large table meets few changes, the rows that they don't touch skip the shuffle.
-    """
-    touched = changes.select([F.col(key).alias(f"touched_{key}") for key in keys])
-    if fits_broadcast(settled) or not fits_broadcast(touched):
-        return greatest_per_key(settled.unionByName(changes), keys, rank)
-    is_touched = same_keys(settled, touched, keys, "touched_")
-    untouched = settled.join(F.broadcast(touched), is_touched, "left_anti")
-    contested = settled.join(F.broadcast(touched), is_touched, "left_semi")
-    return untouched.unionByName(greatest_per_key(contested.unionByName(changes), keys, rank))
+    return rows.where(F.arrow_udf(is_first, "boolean").asNondeterministic()(F.struct(*keys)))

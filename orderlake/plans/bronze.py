@@ -1,7 +1,7 @@
 """The raw layer: messages, bulk files and lookups are stored as they were delivered."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.functions.json_text import array_length
 from orderlake.operators.summaries import stack
-from orderlake.schemas import JSON_SOURCES, LOOKUPS, ORDER
-from orderlake.session import literal_rows, run_together
-from orderlake.sources.files import many_small_files, read_files, write_files
+from orderlake.schemas import JSON_SOURCES, LOOKUPS, ORDER, TEXT, schema_of
+from orderlake.session import cached, literal_rows, run_together
+from orderlake.sources import files as delivered
 from orderlake.sources.filesystem import Location
-from orderlake.sources.json_files import JsonSource, array_records, inferred_records
+from orderlake.sources.json_files import JsonSource, inferred_records, parsed_files
 from orderlake.sources.manifest import MANIFEST_FILE, parse_manifest
 from orderlake.sources.store import Store
 from orderlake.streaming.runner import append_stream, for_each_batch
@@ -24,6 +24,7 @@ log = logging.getLogger(__name__)
 RAW_MESSAGES = "orders_raw"
 BULK_ORDERS = "bulk_orders"
 REJECTED_FILES = "rejected_files"
+REJECTION = schema_of(file_path=TEXT, problem=TEXT)
 
 
 def with_payload_text(messages: DataFrame) -> DataFrame:
@@ -36,43 +37,62 @@ def land_messages(messages: DataFrame, store: Store, every: str | None = None) -
     return append_stream(with_payload_text(messages), store, RAW_MESSAGES, every)
 
 
-def rejected_files(files: DataFrame) -> DataFrame:
-    """The files that are not one complete JSON array, each with the ``problem`` it has."""
-    text = F.coalesce("file_text", F.lit(""))
-    problem = (
-        F.when(text == "", "empty")
-        .when(text.rlike(r"\A\s*\["), "broken_array")
-        .otherwise("not_an_array")
-    )
-    return files.where(array_length(text).isNull()).select("file_path", problem.alias("problem"))
+def _orders_and_rejections(parsed: DataFrame, *lineage: str) -> dict[str, DataFrame]:
+    rejected = parsed.where(F.col("problem").isNotNull()).select(*REJECTION.names).distinct()
+    return {BULK_ORDERS: parsed.select(F.inline("records"), *lineage), REJECTED_FILES: rejected}
 
 
 def load_bulk_orders(store: Store, source: JsonSource) -> DataFrame:
-    """Replace ``bulk_orders`` by the orders in ``source``, and list its ``rejected_files``."""
-    spark = store.spark
-    tables = {BULK_ORDERS: source.read(spark, ORDER)}
-    if source.layout == "array":
-        tables[REJECTED_FILES] = rejected_files(read_files(spark, source.path))
-    with many_small_files(spark):
-        return store.replace_all(tables)[BULK_ORDERS]
-
+    """Replace ``bulk_orders`` by the orders in ``source``, and list its ``rejected_files``.
 
-def land_bulk_files(source: JsonSource, store: Store, every: str | None = None) -> StreamingQuery:
+    Every file is read and parsed once, whatever its name.
+    """
+    texts = delivered.read_files(store.spark, source.path, by_line=source.layout == "lines")
+    parsed = source.parse(texts, ORDER)
+    with delivered.many_small_files(store.spark), cached(parsed):
+        return store.replace_all(_orders_and_rejections(parsed))[BULK_ORDERS]
+
+
+def land_bulk_files(
+    source: JsonSource,
+    store: Store,
+    every: str | None = None,
+    inspect: Callable[[DataFrame, str], DataFrame] | None = None,
+) -> StreamingQuery:
     """Append the orders of new files to ``bulk_orders``; a path is taken once, however often seen.
 
-    Files with unusable content are added to ``rejected_files``.
+    Orders keep their ``file_path``, and files with unusable content go to ``rejected_files``.
+    ``inspect`` gets the parsed files of each batch and its name first, and returns what to store.
+    """
+    store.declare(BULK_ORDERS, schema_of(**{f.name: f.dataType for f in ORDER}, file_path=TEXT))
+    store.declare(REJECTED_FILES, REJECTION)
+
+    def load(parsed: DataFrame, batch_id: int) -> None:
+        batch = f"files-{batch_id}"
+        with cached(parsed):
+            judged = inspect(parsed, batch) if inspect else parsed
+            store.append_all(_orders_and_rejections(judged, "file_path"), batch)
+
+    parsed = source.parse(source.text_stream(store.spark), ORDER)
+    return for_each_batch(parsed, store, BULK_ORDERS, load, every)
+
+
+def report_overlooked_files(source: JsonSource, store: Store) -> None:
+    """Add the files that a stream passes over to ``rejected_files``.
+
+    A hidden name marks a file that is still being written. It is loaded once it has been renamed.
     """
-    texts = source.text_stream(store.spark)
-    store.declare(BULK_ORDERS, ORDER)
-    store.declare(REJECTED_FILES, rejected_files(texts).schema)
+    files = delivered.overlooked_files(store.spark, source.path, with_text=False)
+    problem = F.when(F.col("is_empty"), "empty").otherwise("hidden_name").alias("problem")
+    record_rejections(files.select("file_path", problem), store)
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        tables = {BULK_ORDERS: source.decode(batch, ORDER)}
-        if source.layout == "array":
-            tables[REJECTED_FILES] = rejected_files(batch)
-        store.append_all(tables, tag=f"files-{batch_id}")
 
-    return for_each_batch(texts, store, BULK_ORDERS, load, every)
+def record_rejections(rejections: DataFrame, store: Store) -> None:
+    """Add those rejections to ``rejected_files`` that it doesn't hold yet."""
+    store.declare(REJECTED_FILES, REJECTION)
+    new = rejections.subtract(store.read(REJECTED_FILES))
+    if not new.isEmpty():
+        store.append(REJECTED_FILES, new)
 
 
 def delivered_lookups(
@@ -99,9 +119,9 @@ def load_lookups(store: Store, sources: Mapping[str, JsonSource]) -> dict[str, D
 def load_manifest(files: DataFrame, store: Store, raw_folder: str) -> DataFrame:
     """Copy and load the sources that a delivery's manifest lists, and report on each.
 
-    ``files`` is the whole delivery. The files of listed sources are copied to ``raw_folder``,
-    and the good ones replace the table of the source's name. A source without a declared schema
-    gets an inferred one, so a new source needs no code.
+    ``files`` is the whole delivery. The files of listed sources are copied to ``raw_folder`` in
+    one pass. Then each source reads its own copies, and the good ones replace the table of its
+    name. A source without a declared schema gets an inferred one, so a new source needs no code.
     """
     spark = store.spark
     path = F.col("file_path")
@@ -112,22 +132,21 @@ def load_manifest(files: DataFrame, store: Store, raw_folder: str) -> DataFrame:
     for name in sorted(names):
         belongs = (path == f"{name}.json") | path.startswith(f"{name}/")
         source = F.when(belongs, name).otherwise(source)
-    listed = files.withColumn("source_name", source).where(F.col("source_name").isNotNull())
-    tallies = (
-        listed.select("source_name", F.explode(F.array(array_length("file_text"))).alias("rows"))
-        .groupBy("source_name")
-        .agg(F.count("*"), F.count_if(F.isnull("rows")), F.sum("rows"))
-    )
-    counted, _ = run_together(spark, [tallies.collect, partial(write_files, listed, raw_folder)])
-    counts = dict.fromkeys(names, (0, 0, 0))
-    counts.update({name: (found, rejected, rows or 0) for name, found, rejected, rows in counted})
+    copies = delivered.write_files(files.where(source.isNotNull()), raw_folder)
 
-    def load(name: str) -> None:
-        own = listed.where(F.col("source_name") == name)
+    def load(name: str) -> tuple[int, int, int]:
+        own = delivered.read_written(copies.where(source == name), raw_folder)
         declared = JSON_SOURCES.get(name)
-        store.replace(name, array_records(own, declared) if declared else inferred_records(own))
-
-    run_together(spark, [partial(load, name) for name, (_, _, rows) in counts.items() if rows])
+        parsed = parsed_files(own, declared or schema_of())
+        with cached(parsed):
+            tally = F.count("*"), F.count("problem"), F.sum(F.array_size("records"))
+            found, rejected, rows = parsed.agg(*tally).first()
+            if rows:
+                records = parsed.select(F.inline("records")) if declared else inferred_records(own)
+                store.replace(name, records)
+        return found, rejected, rows or 0
+
+    counts = dict(zip(names, run_together(spark, [partial(load, name) for name in names])))
     return literal_rows(
         spark,
         [(name, *tally, _load_status(*tally[:2])) for name, tally in counts.items()],

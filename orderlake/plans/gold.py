@@ -1,16 +1,18 @@
 """The reporting layer: a star of one fact table and six dimensions, cut from the wide table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderlake.functions.columns import present
 from orderlake.functions.times import with_times
 from orderlake.operators.history import (
     mend_history,
+    merge_edition,
     merge_snapshot,
     open_versions,
     replay_snapshots,
@@ -19,13 +21,14 @@ from orderlake.operators.sizes import reusable
 from orderlake.plans.silver import enrich
 from orderlake.schemas import FACT_COLUMNS, ORDER_COLUMNS, lookup_key
 from orderlake.session import run_together
-from orderlake.sources.store import Key, Store
+from orderlake.sources.store import Store
+from orderlake.sources.upserts import Key, replace_keyed, upsert
 
 FACT_ORDERS = "fact_orders"
 DIM_LOCATION = "dim_location"
 
-# What makes one order later than another.
-ORDER_RECENCY = ("last_order_at", "order_id")
+# What makes one order later than another. A stored dimension keeps both for its next update.
+ORDER_RECENCY = ("last_order_at", "last_order_id")
 
 # A change in one of these opens a new version of a zone; city and state alone don't.
 TRACKED_ZONE_COLUMNS = ("zone_name", "region")
@@ -49,19 +52,21 @@ class Dimension:
     @property
     def key(self) -> Key:
         """How ``sightings`` are reduced to the rows of the dimension."""
+        size = {"buckets": 1} if self.lookups else {}
         if self.from_latest_order:
-            return Key([self.id], rank=ORDER_RECENCY, hidden=ORDER_RECENCY)
-        return Key([self.id, *self.attributes])
+            return Key([self.id], rank=ORDER_RECENCY, **size)
+        return Key([self.id, *self.attributes], rank=(), **size)
 
     def sightings(self, wide: DataFrame) -> DataFrame:
         """What each order says about its id."""
         if self.from_latest_order:
             wide = with_times(wide, last_order_at="order_timestamp")
+            wide = wide.withColumn("last_order_id", F.col("order_id"))
         return wide.where(present(self.id)).select(self.id, *self.attributes, *self.key.rank)
 
     def build(self, wide: DataFrame) -> DataFrame:
         """The dimension of enriched orders."""
-        return self.key.winners(self.sightings(wide)).drop(*self.key.hidden)
+        return self.key.winners(self.sightings(wide)).drop(*ORDER_RECENCY)
 
     def derive(self, orders: DataFrame, read: LookupReader) -> DataFrame:
         """The dimension of plain orders. Lookups are joined to its rows, not to the orders."""
@@ -130,42 +135,50 @@ def refresh_locations(zones: DataFrame, store: Store, run_time: datetime) -> Dat
 
 
 def replay_locations(editions: DataFrame, store: Store) -> DataFrame:
-    """Rebuild ``dim_location`` from all zone editions; ``refresh_locations`` can continue it."""
+    """Rebuild ``dim_location`` from all zone editions; ``merge_zone_edition`` can continue it."""
     history = replay_snapshots(editions, [ZONES.id], TRACKED_ZONE_COLUMNS, "snapshot_at")
     return store.replace(DIM_LOCATION, history)
 
 
+def merge_zone_edition(edition: DataFrame, store: Store, taken_at: datetime) -> DataFrame:
+    """Merge one more edition, as delivered, into ``dim_location``. Doing it twice does no harm."""
+    zones, history = edition.select(ZONES.id, *ZONES.attributes), store.read(DIM_LOCATION)
+    merged = merge_edition(history, zones, [ZONES.id], TRACKED_ZONE_COLUMNS, taken_at)
+    return store.replace(DIM_LOCATION, merged)
+
+
 def mend_locations(store: Store) -> DataFrame:
     """Replace a damaged ``dim_location`` by one in which each zone's versions form one chain."""
     return store.replace(DIM_LOCATION, mend_history(store.read(DIM_LOCATION), [ZONES.id]))
 
 
+def rebuild_dimensions(wide: DataFrame, store: Store, names: Iterable[str] = UNVERSIONED) -> None:
+    """Replace some or all dimensions that keep no history. Each reads only its own columns."""
+    writes = [
+        partial(replace_keyed, store, name, UNVERSIONED[name].sightings(wide), UNVERSIONED[name].key)
+        for name in names
+    ]
+    run_together(store.spark, writes)
+
+
+def store_star(wide: DataFrame, locations: DataFrame, store: Store) -> dict[str, DataFrame]:
+    """Replace the star by that of ``wide`` around a given location history, and return it."""
+    others = {FACT_ORDERS: fact_orders(wide), DIM_LOCATION: locations}
+    writes = [partial(store.replace_all, others), partial(rebuild_dimensions, wide, store)]
+    run_together(store.spark, writes)
+    return store.read_all([FACT_ORDERS, *DIMENSIONS])
+
+
 def build_star(wide: DataFrame, store: Store, run_time: datetime) -> dict[str, DataFrame]:
-    """Rebuild the stored star and return it. Each table reads only its own columns of ``wide``."""
-    tables = {
-        FACT_ORDERS: fact_orders(wide),
-        **{name: dimension.sightings(wide) for name, dimension in UNVERSIONED.items()},
-        DIM_LOCATION: dim_location(ZONES.build(wide), store, run_time),
-    }
-    return store.replace_all(tables, {name: one.key for name, one in UNVERSIONED.items()})
+    """Rebuild the stored star, merging today's zones into its location history, and return it."""
+    return store_star(wide, dim_location(ZONES.build(wide), store, run_time), store)
 
 
-def extend_star(new: DataFrame, store: Store, run_time: datetime, tag: str) -> None:
-    """Add new rows of the wide table to the stored star, once per ``tag``."""
+def extend_star(new: DataFrame, store: Store, run_time: datetime, batch: str) -> None:
+    """Add new rows of the wide table to the stored star, once per ``batch``."""
     writes = [
-        partial(store.append, FACT_ORDERS, fact_orders(new), tag),
-        *(
-            partial(store.merge, name, one.sightings(new), one.key)
-            for name, one in UNVERSIONED.items()
-        ),
+        partial(store.append, FACT_ORDERS, fact_orders(new), batch),
+        *(partial(upsert, store, n, one.sightings(new), one.key) for n, one in UNVERSIONED.items()),
         partial(refresh_locations, ZONES.build(new), store, run_time),
     ]
     run_together(store.spark, writes)
-
-
-def derive_star(
-    orders: DataFrame, read: LookupReader, locations: DataFrame
-) -> dict[str, DataFrame]:
-    """The star around a given location history, without storing it or the wide table."""
-    dimensions = {name: one.derive(orders, read) for name, one in UNVERSIONED.items()}
-    return {FACT_ORDERS: fact_orders(orders), **dimensions, DIM_LOCATION: locations}

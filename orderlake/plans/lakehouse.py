@@ -3,10 +3,11 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 
-from orderlake.plans import bronze, gold, silver
+from orderlake.plans import bronze, gold, intake, silver
 from orderlake.plans.refresh import adopt_lookups, refresh_star
 from orderlake.quality import checks
 from orderlake.schemas import LOOKUPS
@@ -37,31 +38,39 @@ class Sources:
         return cls(topic, listed[bronze.BULK_ORDERS], lookups)
 
 
-def run_lakehouse(store: Store, sources: Sources, run_time: datetime) -> checks.Findings:
+def run_lakehouse(
+    store: Store, sources: Sources, run_time: datetime, gated: bool = False
+) -> checks.Findings:
     """Take in what is new, refresh the wide table and the star, and check the result.
 
     Everything that a run needs to know of earlier ones is in ``store``, so after a failure it
     can simply be started again. Failed quality checks are reported, not raised. Repeated lookup
     ids, which would multiply orders, and layers whose row counts disagree raise
     ``IntegrityError``.
+
+    Deliveries are held against the data contracts, and the findings are stored. With ``gated`` a
+    file that breaks them is refused as a whole; otherwise only an empty lookup is.
     """
 
     def take_in_orders() -> None:
+        inspect = partial(intake.inspect_order_files, store, sources.bulk, run_time, gated)
         await_all(
             bronze.land_messages(sources.topic.stream(store.spark), store),
-            bronze.land_bulk_files(sources.bulk, store),
+            bronze.land_bulk_files(sources.bulk, store, inspect=inspect),
         )
-        messages, bulk = store.stream(bronze.RAW_MESSAGES), store.stream(bronze.BULK_ORDERS)
-        await_all(silver.start_staging(messages, bulk, store))
+        overlooked = partial(bronze.report_overlooked_files, sources.bulk, store)
+        run_together(store.spark, [partial(stage_landed_orders, store), overlooked])
 
     def take_in_lookups() -> None:
-        delivered = bronze.delivered_lookups(store.spark, sources.lookups)
-        kept = store.read_all(LOOKUPS.keys() - delivered.keys())
-        checks.require_unique_ids({**kept, **delivered})
-        adopt_lookups(delivered, store)
+        adopt_lookups(intake.admitted_lookups(store, sources.lookups, run_time, gated), store)
 
+    intake.declare_tables(store)
     with many_small_files(store.spark):
-        run_together(store.spark, [take_in_orders, take_in_lookups])
+        if gated:
+            take_in_lookups()
+            take_in_orders()
+        else:
+            run_together(store.spark, [take_in_orders, take_in_lookups])
         refresh_star(store, run_time)
 
     findings = checks.audit(store.read_all([bronze.RAW_MESSAGES, *checks.AUDITED_TABLES]))
@@ -70,6 +79,12 @@ def run_lakehouse(store: Store, sources: Sources, run_time: datetime) -> checks.
     return findings
 
 
+def stage_landed_orders(store: Store) -> None:
+    """Bring ``stg_orders`` up to the two raw tables."""
+    messages, bulk = store.stream(bronze.RAW_MESSAGES), store.stream(bronze.BULK_ORDERS)
+    await_all(silver.start_staging(messages, bulk, store))
+
+
 def _require_balanced_layers(counts: Mapping[str, int]) -> None:
     taken = counts[bronze.RAW_MESSAGES] + counts[bronze.BULK_ORDERS]
     for name in (silver.STAGED_ORDERS, silver.WIDE_ORDERS, gold.FACT_ORDERS):

@@ -16,13 +16,14 @@ from orderlake.plans.silver import lookup_attributes, parse_orders
 from orderlake.schemas import ARRIVAL_ORDER, FACT_COLUMNS, LOOKUPS, MESSAGE, ORDER, lookup_key, only
 from orderlake.sources.json_files import array_records
 from orderlake.sources.scratch import materialize
-from orderlake.sources.store import Key, Store
+from orderlake.sources.store import Store
+from orderlake.sources.upserts import Key, upsert
 
 CURRENT_FACTS = "fact_orders_current"
 DATED_FACTS = "fact_orders_by_date"
 
 # A fact remembers its place in the topic. Bulk rows have none, so they lose to every message.
-_NEWEST_MESSAGE = Key(["order_id"], rank=["arrival"], hidden=["arrival"])
+_NEWEST_MESSAGE = Key(["order_id"], rank=["arrival"])
 
 
 def start_current_facts(bulk: DataFrame, store: Store) -> None:
@@ -41,12 +42,14 @@ def _merge_facts(orders: DataFrame, origin: str, arrival: Column, store: Store)
     facts = orders.where(present("order_id")).select(
         *FACT_COLUMNS, F.lit(origin).alias("origin"), arrival.alias("arrival")
     )
-    store.merge(CURRENT_FACTS, facts, _NEWEST_MESSAGE)
+    upsert(store, CURRENT_FACTS, facts, _NEWEST_MESSAGE)
 
 
 def _dated(orders: DataFrame) -> DataFrame:
     order_date = readable_time("order_timestamp").cast("date")
-    return orders.select(*FACT_COLUMNS, order_date.alias("order_date"))
+    dated = orders.select(*FACT_COLUMNS, order_date.alias("order_date"))
+    # Gathers each date into few files, yet splits a date that holds too many rows.
+    return dated.hint("rebalance", "order_date")
 
 
 def store_facts_by_date(orders: DataFrame, store: Store) -> DataFrame:

@@ -1,7 +1,7 @@
 """Sending stored rows out again, in the forms that the intake reads."""
 
-import uuid
 from collections.abc import Mapping
+from contextlib import ExitStack
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.functions.json_text import encode_object
 from orderlake.schemas import ORDER_COLUMNS
 from orderlake.session import run_together
+from orderlake.sources.filesystem import Location
+from orderlake.sources.folders import drafting, put_in_place
 from orderlake.sources.json_files import JsonSource
 from orderlake.sources.manifest import write_manifest
 from orderlake.sources.store import safe_name
@@ -33,18 +35,19 @@ def publish_orders(orders: DataFrame, topic: Topic) -> None:
 def export_json(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
     """Write tables as a delivery: JSON lines under each table's name, and a manifest.
 
-    Each export writes an edition of its own and switches the manifest to it last. So it takes
-    the place of the previous export as a whole, or not at all if it fails.
+    A source's folder is replaced, but only after all tables have been written, so a failed export
+    leaves the previous one as it was.
     """
-    folder, edition = folder.rstrip("/"), uuid.uuid4().hex
-    sources = {
-        name: JsonSource(f"{folder}/{safe_name(name)}/{edition}", "lines") for name in tables
-    }
-    run_together(
-        spark,
-        [
-            partial(rows.write.json, sources[name].path, ignoreNullFields=False)
+    delivery = Location(spark, folder)
+    targets = {name: delivery / safe_name(name) for name in tables}
+    with ExitStack() as stack:
+        drafts = {name: stack.enter_context(drafting(targets[name])) for name in tables}
+        writes = [
+            partial(rows.write.json, drafts[name].path, ignoreNullFields=False)
             for name, rows in tables.items()
-        ],
-    )
+        ]
+        run_together(spark, writes)
+        for name in tables:
+            put_in_place(drafts[name], targets[name], delivery)
+    sources = {name: JsonSource(target.path, "lines") for name, target in targets.items()}
     write_manifest(spark, folder, sources)

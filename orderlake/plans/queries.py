@@ -16,6 +16,7 @@ from orderlake.functions.exact import cents, dollars
 from orderlake.functions.times import time_literal, to_micros
 from orderlake.operators.summaries import stack
 from orderlake.plans import bronze, gold, maintenance, outbound, refresh, silver
+from orderlake.plans.archive import RUN_TIME
 from orderlake.plans.lakehouse import Sources, run_lakehouse
 from orderlake.quality.checks import LAYERS
 from orderlake.schemas import JSON_SOURCES, LOOKUPS, MESSAGE_KEY, ORDER_COLUMNS, lookup_key
@@ -28,9 +29,6 @@ from orderlake.sources.store import Store
 from orderlake.sources.tables import InputTables
 from orderlake.sources.topic import FolderTopic, open_topic
 
-# The time at which location versions are opened and closed.
-RUN_TIME = datetime(2025, 4, 1)
-
 # The first of the restarted runs sees only what arrived before this.
 FIRST_RUN_CUTOFF = datetime(2025, 3, 24)
 
@@ -221,7 +219,7 @@ def fact_orders_upsert(spark: SparkSession, folder: str) -> DataFrame:
     maintenance.start_current_facts(tables.orders(), store)
     for wave in _in_two_waves(tables):
         maintenance.merge_messages(wave, store)
-    return store.read(maintenance.CURRENT_FACTS)
+    return store.read(maintenance.CURRENT_FACTS).drop("arrival")
 
 
 def late_orders_backfill(spark: SparkSession, folder: str) -> DataFrame:

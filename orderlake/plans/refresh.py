@@ -1,6 +1,7 @@
 """Bringing the wide table and the star up to date without rereading the whole history."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Collection, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,9 +12,13 @@ from orderlake.functions.times import time_literal
 from orderlake.operators.summaries import stack
 from orderlake.plans import gold, silver
 from orderlake.schemas import LOOKUPS
-from orderlake.sources.store import Store
+from orderlake.sources.filesystem import Location
+from orderlake.sources.store import BATCH, Store
 from orderlake.streaming.runner import await_all, for_each_batch
 
+# A restatement rewrites this many batches of the wide table at a time; a failure repeats no more.
+_BATCHES_PER_STEP = 64
+
 
 def adopt_lookups(delivered: Mapping[str, DataFrame], store: Store) -> None:
     """Store those of the delivered lookups that are new or differ from the stored edition."""
@@ -37,27 +42,55 @@ def adopt_lookups(delivered: Mapping[str, DataFrame], store: Store) -> None:
 def refresh_star(store: Store, run_time: datetime) -> None:
     """Make ``silver_obt`` and the star what a rebuild from ``stg_orders`` would make them.
 
-    A stream follows the staging table, with progress of its own for each edition of the stored
-    lookups. Its first batch is the whole table and rebuilds everything. Later batches hold only
-    newly staged orders, which are appended to the large tables and merged into the dimensions.
+    A stream follows the staging table in batches of bounded size, which are appended to the large
+    tables and merged into the dimensions. A changed lookup first restates what it feeds; the
+    facts, customers and couriers hold nothing of any lookup and are left alone.
     """
     _require_time_moves_on(store, run_time)
     lookups = store.read_all(LOOKUPS)
-    job = "-".join(["star", *(str(store.commits(name)[-1].number) for name in LOOKUPS)])
-
-    def absorb(staged: DataFrame, batch_id: int) -> None:
-        if batch_id == 0:
-            gold.build_star(silver.build_wide_table(staged, lookups, store), store, run_time)
-        else:
-            tag = f"{job}-batch-{batch_id}"
-            store.append(silver.WIDE_ORDERS, silver.enrich(staged, lookups), tag)
-            gold.extend_star(store.read_appended(silver.WIDE_ORDERS, tag), store, run_time, tag)
-
-    staged = store.stream(silver.STAGED_ORDERS, in_one_batch=True)
-    await_all(for_each_batch(staged, store, job, absorb))
+
+    # Every write gives a lookup's files new names, so those tell its editions apart.
+    editions = {name: Location(store.spark, store.path(name)).names() for name in LOOKUPS}
+    note = Location(store.spark, store.progress_path("star-lookups"))
+    applied = json.loads(note.read_text() or "{}") if note.exists() else {}
+    changed = [name for name in LOOKUPS if editions[name] != applied.get(name)]
+    if changed and store.exists(silver.WIDE_ORDERS):
+        _restate(store, lookups, changed, run_time)
+    if changed:
+        note.write_text(json.dumps(editions))
+
+    def absorb(staged: DataFrame, batch_id: int | str) -> None:
+        batch = f"staged-{batch_id}"
+        store.append(silver.WIDE_ORDERS, silver.enrich(staged, lookups), batch)
+        gold.extend_star(store.read(silver.WIDE_ORDERS, batch), store, run_time, batch)
+
+    await_all(for_each_batch(store.stream(silver.STAGED_ORDERS), store, "star", absorb))
     if not store.exists(silver.WIDE_ORDERS):
         # Nothing has been staged yet, so there was no batch; readers still expect the tables.
-        absorb(store.read(silver.STAGED_ORDERS), 0)
+        absorb(store.read(silver.STAGED_ORDERS).limit(0), "nothing")
+
+
+def _restate(
+    store: Store, lookups: Mapping[str, DataFrame], changed: Collection[str], run_time: datetime
+) -> None:
+    """Rewrite the batches of the wide table that new editions change, and their dimensions."""
+    columns = [column for name in changed for column in silver.lookup_attributes(name)]
+
+    def restated(rows: DataFrame) -> DataFrame:
+        fresh = silver.enrich(rows.drop(*columns), {name: lookups[name] for name in changed})
+        return fresh.select(*rows.columns)
+
+    compared = restated(store.scan(silver.WIDE_ORDERS).withColumn("before", F.struct(*columns)))
+    stale = compared.where(F.col("before") != F.struct(*columns)).select(BATCH).distinct()
+    batches = sorted(row[BATCH] for row in stale.collect())
+    for start in range(0, len(batches), _BATCHES_PER_STEP):
+        store.revise(silver.WIDE_ORDERS, batches[start : start + _BATCHES_PER_STEP], restated)
+
+    wide = store.read(silver.WIDE_ORDERS)
+    fed = [name for name, one in gold.UNVERSIONED.items() if set(one.lookups) & set(changed)]
+    gold.rebuild_dimensions(wide, store, fed)
+    if set(gold.ZONES.lookups) & set(changed):
+        gold.refresh_locations(gold.ZONES.build(wide), store, run_time)
 
 
 def _require_time_moves_on(store: Store, run_time: datetime) -> None:

@@ -66,8 +66,13 @@ def _both_routes(
 def start_staging(
     messages: DataFrame, bulk: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Append a stream of raw messages and a stream of bulk orders to ``stg_orders``."""
-    return append_stream(stage_orders(messages, bulk), store, STAGED_ORDERS, every)
+    """Append a stream of raw messages and a stream of bulk orders to ``stg_orders``.
+
+    Bulk orders that know their ``file_path`` keep it, so that a file can be withdrawn later.
+    """
+    live = parse_orders(messages).select(*ORDER_COLUMNS)
+    staged = live.unionByName(bulk, allowMissingColumns=True)
+    return append_stream(staged, store, STAGED_ORDERS, every)
 
 
 def lookup_attributes(name: str) -> list[str]:

@@ -30,6 +30,7 @@ LAYERS = {
 }
 AUDITED_TABLES = (*LAYERS, *DIMENSIONS)
 AUDIT_LOG = "audit_log"
+EVIDENCE = "check_evidence"
 
 # The text that reports each failed check.
 LABELS = {
@@ -147,6 +148,36 @@ def failed_checks(facts: DataFrame, restaurants: DataFrame, locations: DataFrame
     return by_row.unionByName(by_key.where("bad_rows > 0"))
 
 
+def offenders(facts: DataFrame, restaurants: DataFrame, locations: DataFrame) -> DataFrame:
+    """Every order id and zone behind a failed check, with its number of ``bad_rows``.
+
+    One aggregate per order id serves all six checks of the facts.
+    """
+    counts = {name: F.count_if(applies) for name, applies in row_faults().items()}
+    counts["duplicate_order_id"] = F.when(F.count("*") > 1, F.count("*")).otherwise(0)
+    by_order = (
+        mark_listed(facts, restaurants, "restaurant_id")
+        .groupBy("order_id")
+        .agg(*(count.alias(LABELS[name]) for name, count in counts.items()))
+        .unpivot("order_id", None, "check_result", "bad_rows")
+    )
+    by_zone = repeated_keys(locations.where("is_current"), ["zone_id"]).toDF("zone_id", "bad_rows")
+    labelled = by_zone.withColumn("check_result", F.lit(LABELS["several_current"]))
+    both = by_order.unionByName(labelled, allowMissingColumns=True).where("bad_rows > 0")
+    return both.select("check_result", "order_id", "zone_id", "bad_rows")
+
+
+def keep_evidence(store: Store) -> DataFrame:
+    """Replace ``check_evidence`` by the ``offenders`` of the stored star, which stays as it is."""
+    star = store.read_all([FACT_ORDERS, "dim_restaurant", DIM_LOCATION])
+    return store.replace(EVIDENCE, offenders(*star.values()))
+
+
+def layer_counts(store: Store) -> DataFrame:
+    """The rows that each stored ``layer`` holds."""
+    return row_counts({label: store.read(name) for name, label in LAYERS.items()}, "layer")
+
+
 @dataclass(frozen=True)
 class Findings:
     """What an audit found: the count behind each failed check, and the size of each table."""

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.operators.summaries import row_counts
-from orderlake.plans import bronze, gold, silver
+from orderlake.plans import gold, silver
+from orderlake.plans.archive import RUN_TIME, store_of
 from orderlake.quality import audits, checks, messages, quarantine, validation
 from orderlake.schemas import LOOKUPS
 from orderlake.session import literal_rows
@@ -13,33 +14,27 @@ from orderlake.sources.store import Store
 from orderlake.sources.tables import InputTables
 
 
-def _layers(tables: InputTables) -> dict[str, DataFrame]:
-    """Every audited table, derived from live and bulk orders around the stored locations."""
-    staged = silver.stage_for_reuse(tables.messages(), tables.orders())
-    return {
-        bronze.BULK_ORDERS: tables.orders(),
-        silver.STAGED_ORDERS: staged,
-        silver.WIDE_ORDERS: silver.enrich(staged, tables.lookups()),
-        **gold.derive_star(staged, tables.read, tables.read("stored_locations")),
-    }
-
-
 def quality_check_suite(spark: SparkSession, folder: str) -> DataFrame:
-    """Run every check on the star of live and bulk orders, log table sizes, list the failures."""
-    findings = checks.audit(_layers(InputTables(spark, folder)))
+    """Store the star of all orders, audit it, record its table sizes, and list the failures."""
+    store = store_of(InputTables(spark, folder))
+    findings = checks.audit(store.read_all(checks.AUDITED_TABLES))
+    findings.record(store, RUN_TIME)
     return literal_rows(spark, findings.failures.items(), "check_result string, bad_rows bigint")
 
 
+def star_check_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the star of all orders, and keep every order id and zone behind a failed check."""
+    return checks.keep_evidence(store_of(InputTables(spark, folder)))
+
+
 def layer_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of the bulk, staging, wide and fact tables, to see that no layer loses orders."""
-    layers = _layers(InputTables(spark, folder))
-    return row_counts({label: layers[name] for name, label in checks.LAYERS.items()}, "layer")
+    """The rows of the stored bulk, staging, wide and fact tables, to see that none loses orders."""
+    return checks.layer_counts(store_of(InputTables(spark, folder)))
 
 
 def dimension_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of each of the six dimensions, to see that none is empty."""
-    layers = _layers(InputTables(spark, folder))
-    return row_counts({name: layers[name] for name in gold.DIMENSIONS}, "dim_table")
+    """The rows of each of the six stored dimensions, to see that none is empty."""
+    return row_counts(store_of(InputTables(spark, folder)).read_all(gold.DIMENSIONS), "dim_table")
 
 
 def check_null_key(spark: SparkSession, folder: str) -> DataFrame:

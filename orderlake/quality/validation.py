@@ -129,7 +129,14 @@ def validate_batches(
     batches = files.select(
         "file_path", F.explode(F.array(decode_array("file_text", schema))).alias("orders")
     )
-    orders = F.col("orders")
+    return judge_batches(batches, "orders", cancelled_percent).drop("orders")
+
+
+def judge_batches(
+    batches: DataFrame, column: str, cancelled_percent: tuple[int, int] = CANCELLED_PERCENT
+) -> DataFrame:
+    """Add the counts and the verdict of ``validate_batches`` for a ``column`` of order arrays."""
+    orders = F.col(column)
     size, ids = F.array_size, F.array_compact(orders["order_id"])
     counts = {
         "order_count": size(orders),
@@ -138,9 +145,7 @@ def validate_batches(
         "bad_totals": size(F.filter(orders, lambda one: ~is_true(one.total_amount > 0))),
         "cancelled": size(F.filter(orders, lambda one: one.order_status_id == order.CANCELLED)),
     }
-    counted = batches.select(
-        "file_path", *(counts[name].cast("long").alias(name) for name in counts)
-    )
+    counted = batches.withColumns({name: count.cast("long") for name, count in counts.items()})
     low, high = (F.col("order_count") * percent for percent in cancelled_percent)
     cancelled = F.col("cancelled") * 100
     is_clean = F.greatest("null_ids", "repeated_ids", "bad_totals") == 0

@@ -54,6 +54,16 @@ def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             spark.conf.unset(key)
 
 
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[None]:
+    """Keep a batch at hand while it is used several times. Lost blocks are simply recomputed."""
+    batch.persist()
+    try:
+        yield
+    finally:
+        batch.unpersist()
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that one's tail doesn't idle the cluster.
 

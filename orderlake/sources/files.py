@@ -1,17 +1,34 @@
-"""Delivered files as rows of ``file_path`` and ``file_text``, and back."""
+"""Delivered files as rows of ``file_path`` and ``file_text``, and back.
 
+Spark's readers pass over empty files and names that start with ``_`` or a dot. Tasks find, read
+and write such files through ``pyarrow.fs``, so that none is lost without a trace.
+"""
+
+import re
+import uuid
 from contextlib import AbstractContextManager
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from orderlake.session import literal_rows, preferring
-from orderlake.sources.filesystem import Location, path_names
+from orderlake.session import preferring
+from orderlake.sources.filesystem import Location
+from orderlake.sources.scratch import materialize
 from orderlake.sources.tables import file_stream, watchable
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_PLAIN_PATH = r"\A(?=.{1,200}\z)(?:[A-Za-z0-9][\w-]*/)*[A-Za-z0-9][\w-]*\.json\z"
+
+# The paths that Spark hides, and among them the markers and checksums that Hadoop itself leaves.
+_HIDDEN = re.compile(r"(?:\A|/)(?:\.|_[^/=]*(?:/|\Z))|\._COPYING_(?:/|\Z)")
+_BOOKKEEPING = re.compile(r"(?:\A|/)(?:_SUCCESS|\.[^/]*\.crc)\Z")
+
+# What a name must not hold if Spark is to see the file and read its path literally.
+_UNSAFE = re.compile(r"\A[._]|[\x00-\x1f%:*?\[\]{}\\]|(?<=\._COPYING)_\Z")
+_LONGEST_NAME = 240
+_NO_NAME, _NAME_GOES_ON = "%_", "%+/+"
 
 
 def _relative_path(uri: Column | str, source: Location) -> Column:
@@ -60,52 +77,108 @@ def stream_texts(spark: SparkSession, path: str, by_line: bool = False) -> DataF
     return _load_texts(file_stream(spark), Location(spark, path), watchable(spark, path), by_line)
 
 
-def empty_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files without any bytes, which Spark lists but never reads."""
-    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
-    listed = literal_rows(spark, zip(path_names(spark, files._jdf.inputFiles())), "path string")
-    source = Location(spark, path)
-    read = files.select(_relative_path("_metadata.file_path", source))
-    unread = listed.select(_relative_path("path", source)).join(read, "file_path", "left_anti")
-    return unread.withColumn("file_text", F.lit(""))
+def overlooked_files(spark: SparkSession, path: str, with_text: bool = True) -> DataFrame:
+    """The files at or below ``path`` that Spark doesn't read, and whether each ``is_empty``.
+
+    One task lists the top folder, and the folders in it are shared out and listed in depth.
+    """
+    root = Location(spark, path).uri()
+
+    def relative(entry: fs.FileInfo, base: str) -> str:
+        return entry.path[len(base) + 1 :] or entry.base_name
+
+    def is_overlooked(entry: fs.FileInfo, base: str) -> bool:
+        own = relative(entry, base)
+        is_unread = entry.is_file and (entry.size == 0 or _HIDDEN.search(own))
+        return bool(is_unread) and not _BOOKKEEPING.search(own)
 
+    def list_top(batches):
+        system, base = fs.FileSystem.from_uri(root)
+        for _ in batches:
+            top = system.get_file_info(base)
+            entries = [top] if top.is_file else system.get_file_info(fs.FileSelector(base))
+            found = (e for e in entries if not e.is_file or is_overlooked(e, base))
+            yield pa.record_batch({"path": pa.array([e.path for e in found], pa.string())})
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every file at or below ``path``, empty ones included."""
-    return read_texts(spark, path).unionByName(empty_files(spark, path))
+    def list_below(batches):
+        system, base = fs.FileSystem.from_uri(root)
+        for top in (top for batch in batches for top in system.get_file_info(batch[0].tolist())):
+            below = fs.FileSelector(top.path, allow_not_found=True, recursive=True)
+            for entry in [top] if top.is_file else system.get_file_info(below):
+                if is_overlooked(entry, base):
+                    with system.open_input_file(entry.path) as file:
+                        content = file.read() if with_text else b""
+                    found = {"file_path": relative(entry, base), "file_text": content}
+                    yield pa.RecordBatch.from_pylist([{**found, "is_empty": entry.size == 0}])
+
+    tops = spark.range(1, numPartitions=1).mapInArrow(list_top, "path string")
+    schema = "file_path string, file_text binary, is_empty boolean"
+    found = tops.repartition(spark.sparkContext.defaultParallelism).mapInArrow(list_below, schema)
+    return found.withColumn("file_text", F.col("file_text").cast("string"))
+
+
+def read_files(spark: SparkSession, path: str, by_line: bool = False) -> DataFrame:
+    """Every file at or below ``path``, whole or line by line, empty and hidden ones included."""
+    overlooked = overlooked_files(spark, path).drop("is_empty")
+    if by_line:
+        overlooked = overlooked.withColumn("file_text", F.explode(F.split("file_text", "[\r\n]+")))
+    return read_texts(spark, path, by_line).unionByName(overlooked)
 
 
-def write_files(files: DataFrame, folder: str) -> None:
-    """Write each row as a file below ``folder``; null text gives an empty file.
+def write_files(files: DataFrame, folder: str) -> DataFrame:
+    """Write each row as a file below ``folder``, and list each ``file_path`` and ``stored_path``.
 
-    Executors write through ``pyarrow.fs``, so ``folder`` is a mounted path or a URI that it can
-    open. A file appears under its name only once it is complete, and a retried task writes the
-    same files again. A path that would leave the folder, or that Spark would hide or misread,
-    is replaced by its digest.
+    A file keeps its path. Only what would leave the folder, or what Spark would hide or misread,
+    is percent-escaped, and ``original_path`` undoes that. Null text gives an empty file. A file
+    appears under its name only once it is complete, and a retried task writes the same files.
     """
-    root = folder if ":/" in folder else Location(files.sparkSession, folder).absolute_path()
+    root = Location(files.sparkSession, folder).uri()
 
-    def write(batches):
-        import uuid
+    def stored_path(path: str) -> str:
+        *folders, file = path.split("/")
+        return "/".join([*(stored_name(name, False) for name in folders), stored_name(file, True)])
 
-        from pyarrow import fs
+    def stored_name(name: str, is_file: bool) -> str:
+        name = _UNSAFE.sub(lambda unsafe: f"%{ord(unsafe[0]):02X}", name) or _NO_NAME
+        # Only files end in .json, so no file can take the name of a folder.
+        name += _NO_NAME if name.endswith(".json") != is_file else ""
+        step = len(name) if len(name.encode()) <= _LONGEST_NAME else _LONGEST_NAME // 4
+        return _NAME_GOES_ON.join(name[at : at + step] for at in range(0, len(name), step))
 
+    def write(batches):
         system, base = fs.FileSystem.from_uri(root)
         for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
+            paths = list(map(stored_path, batch[0].tolist()))
+            for path, content in zip(paths, batch[1], strict=True):
                 parent = f"{base}/{path}".rpartition("/")[0]
                 draft = f"{parent}/.writing-{uuid.uuid4().hex}"
                 system.create_dir(parent)
                 with system.open_output_stream(draft, compression=None) as stream:
                     stream.write(content.as_buffer())
                 system.move(draft, f"{base}/{path}")
-            yield batch.select(["path"])
-
-    path = F.col("file_path")
-    digest_path = F.concat(F.sha2(path, 256), F.lit(".renamed.json"))
-    contents = files.select(
-        F.when(path.rlike(_PLAIN_PATH), path).otherwise(digest_path).alias("path"),
-        F.coalesce("file_text", F.lit("")).cast("binary").alias("content"),
-    )
+            yield pa.record_batch({"file_path": batch[0], "stored_path": paths})
+
+    contents = files.select("file_path", F.coalesce("file_text", F.lit("")).cast("binary"))
     Location(files.sparkSession, folder).make_folder()
-    contents.mapInArrow(write, "path string").write.save(format="noop", mode="append")
+    listed = "file_path string, stored_path string"
+    return materialize(contents.toDF("file_path", "content").mapInArrow(write, listed))
+
+
+def read_written(written: DataFrame, folder: str) -> DataFrame:
+    """Some of the files that ``write_files`` has listed. No other file is opened."""
+    root = Location(written.sparkSession, folder).uri()
+
+    def read(batches):
+        system, base = fs.FileSystem.from_uri(root)
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            with system.open_input_file(f"{base}/{row['stored_path']}") as file:
+                yield pa.record_batch({"file_path": [row["file_path"]], "file_text": [file.read()]})
+
+    files = written.mapInArrow(read, "file_path string, file_text binary")
+    return files.withColumn("file_text", F.col("file_text").cast("string"))
+
+
+def original_path(stored_path: Column | str) -> Column:
+    """The ``file_path`` that ``write_files`` has stored under a path."""
+    joined = F.replace(F.replace(stored_path, F.lit(_NAME_GOES_ON)), F.lit(_NO_NAME))
+    return F.url_decode(F.replace(joined, F.lit("+"), F.lit("%2B")))

@@ -1,5 +1,6 @@
 """Metadata operations on any file system that the Spark session can reach."""
 
+import copy
 import uuid
 
 from py4j.java_collections import JavaArray
@@ -25,7 +26,9 @@ class Location:
         return getattr(self.spark._jvm, class_name)
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.path}/{name}")
+        child = copy.copy(self)
+        child.path, child._path = f"{self.path}/{name}", self._path.suffix(f"/{name}")
+        return child
 
     def draft(self) -> "Location":
         """A new name beside this one that readers pass over, to be renamed once it is complete."""
@@ -36,6 +39,10 @@ class Location:
         """The path from the root of its file system, without scheme or host."""
         return self._files.makeQualified(self._path).toUri().getPath()
 
+    def qualified(self) -> str:
+        """The complete path, with scheme and host."""
+        return self._files.makeQualified(self._path).toString()
+
     def uri(self) -> str:
         """The complete, percent-encoded address, with scheme and host."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
@@ -65,6 +72,10 @@ class Location:
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         return sorted(path.rpartition("/")[2] for path in path_names(self.spark, paths))
 
+    def partitions(self) -> list[str]:
+        """Those of ``names`` that have the form ``column=value``."""
+        return [name for name in self.names() if "=" in name]
+
     def make_folder(self) -> None:
         """Create the folder and its parents where they are missing."""
         self._files.mkdirs(self._path)
@@ -94,6 +105,10 @@ class Location:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"cannot rename {self.path} to {target.path}")
 
+    def remove(self) -> None:
+        """Remove a folder that this application made, if it is still there."""
+        self._files.delete(self._path, True)
+
     def remove_at_exit(self) -> None:
         """Remove a folder that this application made when the application ends."""
         self._files.deleteOnExit(self._path)

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructField, StructType
 from orderlake.functions import json_text
 from orderlake.schemas import FLAG, NUMBER, TEXT, WHOLE
 from orderlake.sources.files import read_texts, stream_texts
+from orderlake.sources.store import BATCH, KEY_RANGE
 
 MAX_INFERRED_COLUMNS = 10_000
 
@@ -25,6 +26,19 @@ def array_records(files: DataFrame, schema: StructType, keep: Sequence[str] = ()
     return files.select("*", elements.alias("position", "record")).select(*keep, "record.*")
 
 
+def parsed_files(files: DataFrame, schema: StructType) -> DataFrame:
+    """Each ``file_path`` with its array of ``records``, or else its ``problem``, from one parse."""
+    text = F.coalesce("file_text", F.lit(""))
+    problem = (
+        F.when(F.col("records").isNotNull(), F.lit(None))
+        .when(text == "", "empty")
+        .when(text.rlike(r"\A\s*\["), "broken_array")
+        .otherwise("not_an_array")
+    )
+    records = F.explode(F.array(json_text.decode_array("file_text", schema))).alias("records")
+    return files.select("*", records).select("file_path", problem.alias("problem"), "records")
+
+
 @dataclass(frozen=True)
 class JsonSource:
     """A JSON file or a folder of them.
@@ -49,13 +63,18 @@ class JsonSource:
         """``texts`` as a stream that takes each file once."""
         return stream_texts(spark, self.path, by_line=self.layout == "lines")
 
+    def parse(self, texts: DataFrame, schema: StructType) -> DataFrame:
+        """``parsed_files`` in either layout. A line is a row; a broken one has a null record."""
+        if self.layout == "array":
+            return parsed_files(texts, schema)
+        record = F.explode(F.array(json_text.decode_object("file_text", schema)["record"]))
+        lines = texts.where(F.col("file_text").rlike(r"\S")).select("file_path", record.alias("one"))
+        problem = F.when(F.col("one").isNull(), "broken_line").alias("problem")
+        return lines.select("file_path", problem, F.array("one").alias("records"))
+
     def decode(self, texts: DataFrame, schema: StructType) -> DataFrame:
         """The records in ``texts``. An element or line that is no object gives a row of nulls."""
-        if self.layout == "array":
-            return array_records(texts, schema)
-        record = json_text.decode_object("file_text", schema)["record"]
-        lines = texts.where(F.col("file_text").rlike(r"\S"))
-        return lines.select(F.explode(F.array(record)).alias("record")).select("record.*")
+        return self.parse(texts, schema).select(F.inline("records"))
 
     def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
         """All records of the source. Without ``schema``, a first pass over them infers one."""
@@ -114,7 +133,7 @@ def inferred_records(files: DataFrame) -> DataFrame:
     Column names in a table ignore case, so a name that is taken gets trailing underscores.
     """
     records = array_records(files, infer_schema(files), keep=["file_path"])
-    names, taken = [], {"commit"}
+    names, taken = [], {BATCH, KEY_RANGE}
     for name in records.columns:
         while name.lower() in taken:
             name += "_"

@@ -10,6 +10,7 @@ from orderlake.session import is_local
 from orderlake.sources.filesystem import Location
 
 _MATERIALIZED = weakref.WeakSet()
+_MADE: set[str] = set()
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -26,9 +27,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     folder = Location(spark, f"{_shared_root(spark)}/orderlake-{label}-{uuid.uuid4().hex}")
     folder.make_folder()
     folder.remove_at_exit()
+    _MADE.add(folder.path)
     return folder.path
 
 
+def is_scratch(path: str) -> bool:
+    """Whether a path lies in a folder that ``scratch_folder`` has made in this application."""
+    parts = path.split("/")
+    folders = ("/".join(parts[:depth]) for depth in range(1, len(parts) + 1))
+    return ".." not in parts and any(folder in _MADE for folder in folders)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a Parquet table in scratch space.
 

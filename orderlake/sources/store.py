@@ -1,42 +1,32 @@
-"""Named Parquet tables under one folder.
+"""Named Parquet tables under one folder, known to Spark's catalog.
 
-Plain Parquet cannot be overwritten while it is read, and a failed overwrite loses the table. So
-every batch write goes to a hidden folder, which is renamed into the table once it is complete::
+A table's folder holds its current rows and nothing else, so any Parquet reader can use it::
 
-    ROOT/dim_location/commit=00000001.replace/
-    ROOT/dim_location/commit=00000002.replace/          a table is its last replacement ...
-    ROOT/dim_location/commit=00000003.append.batch-7/   ... and the appends after it
-    ROOT/orders_raw/part-*.parquet                      or the output of Spark's file sink
-    ROOT/_progress/orders_raw/                          a stream's checkpoint
+    ROOT/dim_location/part-*.parquet                  replaced as a whole
+    ROOT/stg_orders/load_batch=added-7/part-*.parquet appended to, a partition per batch
+    ROOT/dim_customer/key_range=3/part-*.parquet      upserted, a partition at a time
+    ROOT/_progress/stg_orders/                        a stream's checkpoint
 
-Like Structured Streaming itself, this needs atomic renames and one writer per table. Nothing is
-ever deleted; ``Store.superseded`` names the folders that a retention job may remove.
+Like Structured Streaming itself, this needs atomic renames and one writer per table.
 """
 
-import json
 import re
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from orderlake.operators.latest import apply_changes, greatest_per_key
-from orderlake.operators.sizes import estimated_bytes
-from orderlake.session import literal_rows, run_together
+from orderlake.session import run_together
 from orderlake.sources.filesystem import Location
-from orderlake.sources.scratch import scratch_folder
-from orderlake.sources.tables import stream_parquet
+from orderlake.sources.folders import SUPERSEDED, drafting, put_in_place, retire
+from orderlake.sources.scratch import is_scratch, scratch_folder
+from orderlake.sources.tables import empty_parquet, register_external, stream_parquet
 
-_COMMIT = re.compile(r"commit=(\d+)\.(replace|append)(?:\.(.+))?")
-_LAYOUT_FILE = "_layout.json"
-_SINK_LOG = "_spark_metadata"
-
-# After every so many merges, a table is rewritten if they have reached this share of its size.
-COMPACT_EVERY = 16
-COMPACT_AT_SHARE = 0.1
+# The partition columns of appended and of upserted tables. ``read`` leaves them out.
+BATCH, KEY_RANGE = "load_batch", "key_range"
 
 
 def safe_name(name: str) -> str:
@@ -48,56 +38,18 @@ def _original_name(folder: str) -> str:
     return re.sub(r"~([0-9a-f]+)~|~", lambda code: chr(int(code[1], 16)) if code[1] else "", folder)
 
 
-@dataclass(frozen=True)
-class Key:
-    """The ``columns`` that identify a row of a table, and the ``rank`` by which one wins.
+class Store:
+    """The tables of one lakehouse and the progress of the streams that feed them.
 
-    The greatest row wins wherever it came from, so batches may be merged in any order, and
-    twice. ``hidden`` columns are stored for ranking but not shown to readers.
+    Tables are registered as external tables of ``database``, by default the current one, unless
+    they lie in scratch space.
     """
 
-    columns: Sequence[str]
-    rank: Sequence[str] = ()
-    hidden: Sequence[str] = ()
-
-    def winners(self, rows: DataFrame) -> DataFrame:
-        """One row per key."""
-        return greatest_per_key(rows, self.columns, self.rank)
-
-
-@dataclass(frozen=True)
-class Commit:
-    """One completed write to a table."""
-
-    path: str
-    number: int
-    replaces: bool
-    tag: str | None
-
-
-@dataclass(frozen=True)
-class _Layout:
-    schema: StructType
-    partition_by: Sequence[str] = ()
-    key: Key | None = None
-
-    def to_text(self) -> str:
-        schema = self.schema.toNullable().jsonValue()
-        return json.dumps({**vars(self), "schema": schema}, default=vars)
-
-    @classmethod
-    def from_text(cls, text: str) -> "_Layout":
-        found = json.loads(text)
-        key = Key(**found["key"]) if found["key"] else None
-        return cls(StructType.fromJson(found["schema"]), found["partition_by"], key)
-
-
-class Store:
-    """The tables of one lakehouse and the progress of the streams that feed them."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = str(root).rstrip("/")
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
+        self.spark, self.root, self.database = spark, str(root).rstrip("/"), database
+        self._root = Location(spark, self.root)
+        # Spares a job for inferring the schema of a table that was written through this object.
+        self._schemas: dict[str, StructType] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Store":
@@ -109,178 +61,152 @@ class Store:
         return f"{self.root}/{safe_name(name)}"
 
     def progress_path(self, job: str) -> str:
-        """The checkpoint folder of a streaming job."""
+        """Where a job keeps its progress."""
         return f"{self.root}/_progress/{safe_name(job)}"
 
     def exists(self, name: str) -> bool:
         """Whether a table has been declared or written."""
-        return bool(self._history(name)) or (self._folder(name) / _LAYOUT_FILE).exists()
+        return self._folder(name).exists()
 
     def tables(self) -> list[str]:
         """The names of all tables."""
-        names = map(_original_name, Location(self.spark, self.root).names())
-        return [name for name in names if self.exists(name)]
-
-    def commits(self, name: str) -> list[Commit]:
-        """The writes that make up a table now, oldest first."""
-        history = self._history(name)
-        start = max((at for at, commit in enumerate(history) if commit.replaces), default=0)
-        return history[start:]
-
-    def superseded(self, name: str) -> list[str]:
-        """The folders of a table that a later replacement has made obsolete."""
-        history = self._history(name)
-        current = set(self.commits(name))
-        return [commit.path for commit in history if commit not in current]
-
-    def read(self, name: str) -> DataFrame:
-        """A table as it is now. Later writes don't affect the result."""
-        commits = self.commits(name)
-        layout = self._layout(name, commits)
-        rows = self._resolve(name, commits, layout)
-        return rows.drop(*layout.key.hidden) if layout.key else rows
+        return [_original_name(folder) for folder in self._root.names() if folder[0] not in "_."]
 
-    def read_all(self, names: Iterable[str]) -> dict[str, DataFrame]:
-        """Several tables by name."""
-        return {name: self.read(name) for name in names}
-
-    def read_appended(self, name: str, tag: str) -> DataFrame:
-        """Only the rows that were appended under ``tag``."""
-        commits = self._tagged(name, tag)
-        return self._scan(name, commits, self._layout(name, commits).schema)
-
-    def stream(self, name: str, in_one_batch: bool = False) -> DataFrame:
-        """An unpartitioned table that is only ever appended to, as a stream."""
-        if self.superseded(name):
-            raise ValueError(f"{name} has been replaced, so a stream would take its rows twice")
-        schema = self._layout(name, self.commits(name)).schema
-        return stream_parquet(self.spark, self.path(name), schema, in_one_batch=in_one_batch)
-
-    def register_views(self) -> None:
-        """Make every table available to ``spark.sql`` under its name."""
-        for name in self.tables():
-            self.read(name).createOrReplaceTempView(f"`{name.replace('`', '``')}`")
-
-    def declare(self, name: str, schema: StructType, key: Key | None = None) -> None:
-        """Create an empty table unless it exists."""
+    def superseded(self) -> list[str]:
+        """Folders of earlier runs that have been replaced, for a retention job to remove."""
+        return [f"{self.root}/{SUPERSEDED}/{name}" for name in (self._root / SUPERSEDED).names()]
+
+    def scan(self, name: str) -> DataFrame:
+        """A table with all its partition columns."""
         if not self.exists(name):
-            draft = self._draft(name)
-            draft.write_text(_Layout(schema, key=key).to_text())
-            draft.rename(self._folder(name) / _LAYOUT_FILE)
+            raise LookupError(f"there is no table {name} in {self.root}")
+        return self.spark.read.load(self.path(name), "parquet", self._schemas.get(name))
 
-    def replace(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), key: Key | None = None
-    ) -> DataFrame:
-        """Create or replace a table and return it. ``rows`` may come from the table itself.
+    def read(self, name: str, batch: str | None = None) -> DataFrame:
+        """A table as it is now, or only the rows that were appended as ``batch``."""
+        rows = self.scan(name)
+        rows = rows if batch is None else rows.where(F.col(BATCH) == f"added-{batch}")
+        return rows.drop(BATCH, KEY_RANGE)
 
-        With a ``key`` only its winners are stored, and more rows can be merged in later.
-        """
-        rows = key.winners(rows) if key else rows
-        self._commit(name, rows, "replace", _Layout(rows.schema, partition_by, key))
+    def read_all(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """Several tables by name."""
+        names = list(names)
+        return dict(zip(names, run_together(self.spark, [partial(self.read, n) for n in names])))
+
+    def stream(self, name: str) -> DataFrame:
+        """The batches that are appended to a table, as a stream."""
+        rows = self.scan(name)
+        if BATCH not in rows.columns:
+            raise ValueError(f"{name} is replaced as a whole, so a stream would take rows twice")
+        appended = f"{self.path(name)}/{BATCH}=added-*"
+        return stream_parquet(self.spark, appended, rows.drop(BATCH).schema)
+
+    def register(self, *names: str) -> None:
+        """Make the named tables, or all, known to the catalog as they are now."""
+        for name in () if is_scratch(self.root) else names or self.tables():
+            if re.fullmatch(r"\w+", name, re.ASCII):
+                register_external(self.scan(name), self._folder(name), self.database, name)
+
+    def declare(self, name: str, schema: StructType) -> None:
+        """Create an empty table for appending, unless it exists."""
+        if not self.exists(name):
+            with drafting(self._folder(name)) as draft:
+                (draft / f"{BATCH}=added-/empty.parquet").write_bytes(empty_parquet(schema))
+                draft.rename(self._folder(name))
+            self._schemas[name] = StructType([*schema, StructField(BATCH, StringType())])
+            self.register(name)
+
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Create or replace a table and return it. ``rows`` may come from the table itself."""
+        complete = self._write(name, rows, partition_by, "whole")
+        if partition_by and not complete.partitions():
+            nulls = "/".join(f"{column}=__HIVE_DEFAULT_PARTITION__" for column in partition_by)
+            only_schema = empty_parquet(rows.drop(*partition_by).schema)
+            (complete / f"{nulls}/empty.parquet").write_bytes(only_schema)
+        put_in_place(complete, self._root / safe_name(name), self._root)
+        self._schemas[name] = rows.schema
+        self.register(name)
         return self.read(name)
 
-    def replace_all(
-        self, tables: Mapping[str, DataFrame], keys: Mapping[str, Key] | None = None
-    ) -> dict[str, DataFrame]:
-        """``replace`` several tables side by side. Each is committed on its own."""
-        writes = [
-            partial(self.replace, name, rows, key=(keys or {}).get(name))
-            for name, rows in tables.items()
-        ]
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """``replace`` several tables side by side. Each is put in place on its own."""
+        writes = [partial(self.replace, name, rows) for name, rows in tables.items()]
         return dict(zip(tables, run_together(self.spark, writes), strict=True))
 
-    def append(self, name: str, rows: DataFrame, tag: str | None = None) -> None:
-        """Add rows to a table, all or none. A ``tag`` that was used before adds nothing."""
-        if tag is None:
-            self._add(name, rows, "append")
-        elif not self._tagged(name, tag):
-            self._add(name, rows, f"append.{safe_name(tag)}")
+    def replace_partitions(
+        self, name: str, rows: DataFrame, column: str, emptied: Iterable[str] = ()
+    ) -> None:
+        """Replace the partitions that ``rows`` fall in, and empty the other ``emptied`` ones.
 
-    def append_all(self, tables: Mapping[str, DataFrame], tag: str) -> None:
+        Nothing changes unless all rows have been written. Then the partitions change one by one.
+        """
+        complete, folder = self._write(name, rows, [column], "parts"), self._root / safe_name(name)
+        for value in emptied:
+            (complete / f"{column}={value}").make_folder()
+        for partition in complete.partitions():
+            put_in_place(complete / partition, folder / partition, self._root)
+        complete.remove()
+        self.register(name)
+
+    def append(self, name: str, rows: DataFrame, batch: str | None = None) -> bool:
+        """Add rows, all or none. A ``batch`` name that was used before adds none and gives False."""
+        self.declare(name, rows.schema)
+        stored, folder = self.scan(name), self._folder(name)
+        if dict(rows.dtypes) != dict(stored.drop(BATCH).dtypes):
+            raise ValueError(f"{name} has the columns {stored.dtypes}, not {rows.dtypes}")
+        rows = rows.to(stored.drop(BATCH).schema)
+        if BATCH in stored.columns:
+            batch = safe_name(batch or uuid.uuid4().hex)
+            added, revised = (folder / f"{BATCH}={state}-{batch}" for state in ("added", "revised"))
+            if added.exists() or revised.exists():
+                return False
+            with drafting(folder) as draft:
+                rows.write.parquet(draft.path)
+                draft.rename(added)
+        elif batch is None:
+            columns = {partition.partition("=")[0] for partition in folder.partitions()}
+            rows.write.parquet(folder.path, mode="append", partitionBy=list(columns))
+        else:
+            raise ValueError(f"{name} was written as a whole and doesn't keep batches apart")
+        self.register(name)
+        return True
+
+    def append_all(self, tables: Mapping[str, DataFrame], batch: str) -> None:
         """``append`` to several tables side by side. Repeating it completes what a crash left."""
-        writes = [partial(self.append, name, rows, tag) for name, rows in tables.items()]
+        writes = [partial(self.append, name, rows, batch) for name, rows in tables.items()]
         run_together(self.spark, writes)
 
-    def merge(self, name: str, rows: DataFrame, key: Key, is_unique: bool = False) -> None:
-        """Insert new keys and update known ones, all or none, at the cost of the batch alone.
+    def revise(
+        self, name: str, batches: Iterable[str], change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Rewrite the partitions with some values of ``load_batch``; streams won't take them again.
 
-        The batch is appended, and ``read`` lets its rows hide those they beat. The table is only
-        rewritten once enough has been merged to pay for that. ``is_unique`` says that ``rows``
-        already hold each key once, which saves a shuffle.
+        So every stream that follows the table must have caught up.
         """
-        self._add(name, rows if is_unique else key.winners(rows), "append", key)
-        first, *later = self.commits(name)
-        if later and len(later) % COMPACT_EVERY == 0:
-            settled, changes = (self._scan(name, part, rows.schema) for part in ([first], later))
-            if estimated_bytes(changes) >= COMPACT_AT_SHARE * estimated_bytes(settled):
-                self.compact(name)
-
-    def compact(self, name: str) -> None:
-        """Rewrite the commits of a table as one, without the rows that have been beaten."""
-        commits = self.commits(name)
-        if len(commits) > 1:
-            layout = self._layout(name, commits)
-            self._commit(name, self._resolve(name, commits, layout), "replace", layout)
+        folder = self._folder(name)
+        own = sorted({batch.partition("-")[2] for batch in batches})
+        for batch in own:
+            if (added := folder / f"{BATCH}=added-{batch}").exists():
+                added.rename(folder / f"{BATCH}=revised-{batch}")
+        if revised := [f"revised-{batch}" for batch in own]:
+            rows = change(self.scan(name).where(F.col(BATCH).isin(revised)))
+            rows = rows.withColumn(BATCH, F.regexp_replace(BATCH, "^added", "revised"))
+            self.replace_partitions(name, rows, BATCH, emptied=revised)
+
+    def _write(self, name: str, rows: DataFrame, columns: Sequence[str], kind: str) -> Location:
+        complete = self._root / f"_{safe_name(name)}.{kind}"
+        with drafting(self._folder(name)) as draft:
+            rows.write.partitionBy(*columns).parquet(draft.path)
+            retire(complete, self._root)
+            draft.rename(complete)
+        return complete
 
     def _folder(self, name: str) -> Location:
-        return Location(self.spark, self.path(name))
-
-    def _draft(self, name: str) -> Location:
-        return self._folder(name) / f"_writing-{uuid.uuid4().hex}"
-
-    def _history(self, name: str) -> list[Commit]:
-        matches = filter(None, map(_COMMIT.fullmatch, self._folder(name).names()))
-        return [
-            Commit(f"{self.path(name)}/{match[0]}", int(match[1]), match[2] == "replace", match[3])
-            for match in matches
-        ]
-
-    def _tagged(self, name: str, tag: str) -> list[Commit]:
-        return [commit for commit in self._history(name) if commit.tag == safe_name(tag)]
-
-    def _layout(self, name: str, commits: Sequence[Commit]) -> _Layout:
-        folder = commits[0].path if commits else self.path(name)
-        file = Location(self.spark, f"{folder}/{_LAYOUT_FILE}")
-        if not file.exists():
-            raise LookupError(f"there is no table {name} in {self.root}")
-        return _Layout.from_text(file.read_text())
-
-    def _scan(self, name: str, commits: Sequence[Commit], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(schema)
-        if commits:
-            paths = [commit.path for commit in commits]
-            return reader.option("basePath", self.path(name)).parquet(*paths).drop("commit")
-        if (self._folder(name) / _SINK_LOG).exists():
-            return reader.parquet(self.path(name))
-        return literal_rows(self.spark, [], schema)
-
-    def _resolve(self, name: str, commits: Sequence[Commit], layout: _Layout) -> DataFrame:
-        schema, key = layout.schema, layout.key
-        if key and len(commits) > 1:
-            settled, changes = (
-                self._scan(name, part, schema) for part in (commits[:1], commits[1:])
-            )
-            return apply_changes(settled, changes, key.columns, key.rank).to(schema)
-        return self._scan(name, commits, schema).to(schema)
-
-    def _add(self, name: str, rows: DataFrame, label: str, key: Key | None = None) -> None:
-        self.declare(name, rows.schema, key)
-        layout = self._layout(name, self.commits(name))
-        if (layout.key is None) != (key is None):
-            raise ValueError(
-                f"rows must be {'merged into' if layout.key else 'appended to'} {name}"
-            )
-        expected = {field.name: field.dataType.simpleString() for field in layout.schema}
-        if dict(rows.dtypes) != expected:
-            raise ValueError(f"{name} has the columns {expected}, not {dict(rows.dtypes)}")
-        self._commit(name, rows, label, layout)
-
-    def _commit(self, name: str, rows: DataFrame, label: str, layout: _Layout) -> None:
-        number = max((commit.number for commit in self._history(name)), default=0) + 1
-        draft = self._draft(name)
-        if layout.partition_by:
-            # Gathers each value into few files, yet splits a value that holds too many rows.
-            rows = rows.hint("rebalance", *layout.partition_by)
-        rows.write.partitionBy(*layout.partition_by).parquet(draft.path)
-        (draft / _LAYOUT_FILE).write_text(layout.to_text())
-        draft.rename(self._folder(name) / f"commit={number:08d}.{label}")
+        """A table's folder, with any gap filled that a crash between two renames has left."""
+        folder = self._root / safe_name(name)
+        whole, parts = (self._root / f"_{safe_name(name)}.{kind}" for kind in ("whole", "parts"))
+        waiting = [(whole, folder), *((parts / part, folder / part) for part in parts.partitions())]
+        for complete, target in waiting:
+            if not target.exists() and complete.exists():
+                complete.rename(target)
+        return folder

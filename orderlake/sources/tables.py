@@ -2,7 +2,10 @@
 
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
@@ -18,13 +21,9 @@ _BATCH_BYTES_PER_CORE = 1 << 30
 _WORTH_SPREADING = 512 << 10
 
 
-def file_stream(
-    spark: SparkSession, max_files_per_batch: int | None = None, in_one_batch: bool = False
-) -> DataStreamReader:
+def file_stream(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
     """A reader that takes every file below a folder exactly once, however old it is."""
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
-    if in_one_batch:
-        return reader
     if max_files_per_batch is not None:
         return reader.option("maxFilesPerTrigger", max_files_per_batch)
     cores = spark.sparkContext.defaultParallelism
@@ -44,6 +43,35 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType, **batchin
     return file_stream(spark, **batching).schema(schema).parquet(watchable(spark, path))
 
 
+def empty_parquet(schema: StructType) -> bytes:
+    """A Parquet file without rows, from which readers learn the columns of an empty table."""
+    content = pa.BufferOutputStream()
+    pq.write_table(to_arrow_schema(schema.toNullable()).empty_table(), content)
+    return content.getvalue().to_pybytes()
+
+
+def register_external(rows: DataFrame, folder: Location, database: str | None, name: str) -> None:
+    """Point a catalog table at the Parquet folder that ``rows`` were read from.
+
+    A table of that name which owns its data is never dropped; that raises ``ValueError``.
+    """
+    spark, table = rows.sparkSession, f"`{database}`.`{name}`" if database else f"`{name}`"
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} is taken; give the store a database of its own")
+        spark.sql(f"DROP TABLE {table}")
+    columns = ", ".join({partition.partition("=")[0] for partition in folder.partitions()})
+    location = folder.qualified().replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(
+        f"CREATE TABLE {table} ({rows.schema.toDDL()}) USING parquet LOCATION '{location}'"
+        + (f" PARTITIONED BY ({columns})" if columns else "")
+    )
+    if columns:
+        spark.catalog.recoverPartitions(table)
+
+
 def on_all_cores(rows: DataFrame, path: str) -> DataFrame:
     """Shuffle the rows of a single Parquet file that Spark can't split; leave any others."""
     table = Location(rows.sparkSession, path)

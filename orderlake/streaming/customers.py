@@ -3,20 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.plans.gold import CUSTOMERS, ORDER_RECENCY
+from orderlake.plans.gold import CUSTOMERS
 from orderlake.plans.silver import parse_orders
-from orderlake.sources.store import Key, Store
-from orderlake.streaming.runner import for_each_batch
-
-LIVE_CUSTOMERS = "live_customers"
+from orderlake.sources.store import Store
+from orderlake.sources.upserts import upsert
+from orderlake.streaming.runner import declare_keyed, for_each_batch
 
 # A row remembers its order, so an old order that arrives late overwrites nothing newer.
-_LATEST_ORDER = Key([CUSTOMERS.id], rank=ORDER_RECENCY, hidden=["order_id"])
+LIVE_CUSTOMERS = "live_customers"
 
 
 def merge_customers(orders: DataFrame, store: Store) -> None:
     """Insert the new and update the known customers of a batch of orders, such as the history."""
-    store.merge(LIVE_CUSTOMERS, CUSTOMERS.sightings(orders), _LATEST_ORDER)
+    upsert(store, LIVE_CUSTOMERS, CUSTOMERS.sightings(orders), CUSTOMERS.key)
 
 
 def start_customer_updates(
@@ -25,7 +24,7 @@ def start_customer_updates(
     """Merge a stream of messages into ``live_customers``, batch by batch."""
     fields = (CUSTOMERS.id, *CUSTOMERS.attributes, "order_timestamp", "order_id")
     orders = parse_orders(messages, fields)
-    store.declare(LIVE_CUSTOMERS, CUSTOMERS.sightings(orders).schema, _LATEST_ORDER)
+    declare_keyed(store, LIVE_CUSTOMERS, CUSTOMERS.sightings(orders), CUSTOMERS.key)
     return for_each_batch(
         orders, store, LIVE_CUSTOMERS, lambda batch, _: merge_customers(batch, store), every
     )

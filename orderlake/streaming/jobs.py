@@ -12,9 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlake.plans import bronze, silver
 from orderlake.quality.checks import require_unique_ids
 from orderlake.schemas import LOOKUPS, ORDER
-from orderlake.sources.store import Store
+from orderlake.sources.filesystem import Location
+from orderlake.sources.store import BATCH, Store
+from orderlake.sources.tables import stream_parquet
 from orderlake.sources.topic import Topic
-from orderlake.streaming import customers, monitors, routing
+from orderlake.streaming import customers, monitors, routing, scoring
 from orderlake.streaming.runner import LiveAggregate, await_all
 
 Job = Callable[[DataFrame, Store, str | None], StreamingQuery]
@@ -27,9 +29,26 @@ def _checked_lookups(store: Store, names: Iterable[str]) -> dict[str, DataFrame]
     return lookups
 
 
-def _staging(messages: DataFrame, store: Store, every: str | None) -> StreamingQuery:
+def _bulk_orders(store: Store) -> DataFrame:
+    """The bulk history as a stream. One that was loaded as a whole must stay the same."""
     store.declare(bronze.BULK_ORDERS, ORDER)
-    return silver.start_staging(messages, store.stream(bronze.BULK_ORDERS), store, every)
+    if BATCH in store.scan(bronze.BULK_ORDERS).columns:
+        return store.stream(bronze.BULK_ORDERS)
+    folder = Location(store.spark, store.path(bronze.BULK_ORDERS))
+    staged, files = Location(store.spark, store.progress_path("staged-bulk")), str(folder.names())
+    if not staged.exists():
+        staged.write_text(files)
+    if staged.read_text() != files:
+        raise ValueError("bulk_orders has been replaced, so staging would take its rows twice")
+    return stream_parquet(store.spark, folder.path, ORDER)
+
+
+def _staging(messages: DataFrame, store: Store, every: str | None) -> StreamingQuery:
+    return silver.start_staging(messages, _bulk_orders(store), store, every)
+
+
+def _scoring(messages: DataFrame, store: Store, every: str | None) -> StreamingQuery:
+    return scoring.start_scoring(messages, *scoring.load_models(store), store, every)
 
 
 def _enrichment(messages: DataFrame, store: Store, every: str | None) -> StreamingQuery:
@@ -59,7 +78,8 @@ JOBS: dict[str, Job] = {
     ),
     "quality_counts": _monitor(monitors.QUALITY_COUNTS, monitors.quality_counts, "map_restaurants"),
     "order_statuses": _monitor(monitors.ORDER_STATUSES, monitors.order_statuses),
-    "pickup_slots": _monitor(monitors.PICKUP_SLOTS, monitors.pickup_slots),
+    "driver_shifts": monitors.start_driver_shifts,
+    "scoring": _scoring,
 }
 
 

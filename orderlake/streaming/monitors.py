@@ -7,6 +7,7 @@ however late it comes. The state is one small row per key, and tasks aggregate b
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.functions.columns import is_true, present, total_or_zero
 from orderlake.functions.exact import cents, dollars
@@ -15,14 +16,26 @@ from orderlake.functions.times import HOUR, MINUTE, micros_between, period_start
 from orderlake.plans.silver import parse_orders
 from orderlake.quality.checks import CHECKED_FIELDS, mark_listed, row_faults
 from orderlake.schemas import ARRIVAL_ORDER
-from orderlake.streaming.runner import LiveAggregate
+from orderlake.session import cached
+from orderlake.sources.store import Store
+from orderlake.sources.upserts import Key, upsert
+from orderlake.streaming.runner import LiveAggregate, declare_keyed, for_each_batch
 
-RESTAURANT_REVENUE = LiveAggregate("live_restaurant_revenue", ["restaurant_id", "order_date"])
-ZONE_DEMAND = LiveAggregate("live_zone_demand", ["zone_id", "window_start"])
-CANCELLATION_ALERTS = LiveAggregate("live_cancellation_alerts", ["state", "city", "window_start"])
-QUALITY_COUNTS = LiveAggregate("live_quality_counts", ["arrival_hour"])
-ORDER_STATUSES = LiveAggregate("live_order_statuses", ["order_id"])
-PICKUP_SLOTS = LiveAggregate("live_pickup_slots", ["driver_id", "slot_start"])
+
+def _by_day(*columns: str) -> Key:
+    """A key that ends in a time. Most batches then touch only the last day or two."""
+    return Key(columns, dated_by=columns[-1])
+
+
+RESTAURANT_REVENUE = LiveAggregate("live_restaurant_revenue", _by_day("restaurant_id", "order_date"))
+ZONE_DEMAND = LiveAggregate("live_zone_demand", _by_day("zone_id", "window_start"))
+CANCELLATION_ALERTS = LiveAggregate(
+    "live_cancellation_alerts", _by_day("state", "city", "window_start")
+)
+QUALITY_COUNTS = LiveAggregate("live_quality_counts", _by_day("arrival_hour"))
+ORDER_STATUSES = LiveAggregate("live_order_statuses", Key(["order_id"]))
+PICKUP_SLOTS = LiveAggregate("live_pickup_slots", _by_day("driver_id", "slot_start"))
+DRIVER_SHIFTS = LiveAggregate("live_driver_shifts", Key(["driver_id"]))
 
 # An order that reaches the broker later than this after it was placed counts as late.
 LATE_AFTER = 3 * HOUR
@@ -58,7 +71,7 @@ def zone_demand(messages: DataFrame) -> DataFrame:
         .groupBy("zone_id", period_start("placed_at", 15 * MINUTE).alias("window_start"))
         .agg(
             F.count("*").alias("order_count"),
-            F.try_sum("item_count").alias("item_total"),
+            F.sum("item_count").alias("item_total"),
             F.count_if(is_late).alias("late_orders"),
         )
     )
@@ -156,3 +169,20 @@ def driver_shifts(slots: DataFrame) -> DataFrame:
         )
         .drop("shift")
     )
+
+
+def start_driver_shifts(
+    messages: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
+    """Keep ``live_driver_shifts``: a batch updates its slots, then the shifts of their couriers."""
+    slots, shifts, totals = PICKUP_SLOTS, DRIVER_SHIFTS, pickup_slots(messages)
+    declare_keyed(store, slots.name, totals, slots.key)
+    declare_keyed(store, shifts.name, driver_shifts(slots.read(store)), shifts.key)
+
+    def update(changed: DataFrame, _: int) -> None:
+        with cached(changed):
+            upsert(store, slots.name, changed, slots.key)
+            theirs = slots.read(store).join(changed.select("driver_id"), "driver_id", "left_semi")
+            upsert(store, shifts.name, driver_shifts(theirs), shifts.key)
+
+    return for_each_batch(totals, store, shifts.name, update, every)

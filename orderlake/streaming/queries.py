@@ -5,8 +5,6 @@ Each streams the archived topic into a scratch store and returns the table that
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.models import outcomes
-from orderlake.session import run_together
 from orderlake.sources.store import Store
 from orderlake.sources.tables import InputTables
 from orderlake.streaming import customers, monitors, routing, scoring
@@ -49,7 +47,7 @@ def stream_customer_upsert(spark: SparkSession, folder: str) -> DataFrame:
     store = Store.scratch(spark)
     customers.merge_customers(InputTables(spark, folder).orders(), store)
     customers.start_customer_updates(_messages(spark, folder), store).awaitTermination()
-    return store.read(customers.LIVE_CUSTOMERS)
+    return store.read(customers.LIVE_CUSTOMERS).drop("last_order_id")
 
 
 def stream_restaurant_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,19 +84,14 @@ def stream_status_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_driver_shifts(spark: SparkSession, folder: str) -> DataFrame:
     """Group each courier's live deliveries into shifts, with deliveries and tips per shift."""
-    slots = monitors.pickup_slots(_messages(spark, folder))
-    return monitors.driver_shifts(_caught_up(monitors.PICKUP_SLOTS, slots))
+    store = Store.scratch(spark)
+    monitors.start_driver_shifts(_messages(spark, folder), store).awaitTermination()
+    return monitors.DRIVER_SHIFTS.read(store)
 
 
 def stream_order_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Train on the bulk history, then predict delivery time and cancellation for live orders."""
     history, store = InputTables(spark, folder).orders(), Store.scratch(spark)
-    timing, risk = run_together(
-        spark,
-        [
-            lambda: outcomes.fit_delivery_time(outcomes.timed_deliveries(history)),
-            lambda: outcomes.fit_cancellation_risk(outcomes.settled_orders(history)),
-        ],
-    )
+    timing, risk = scoring.train_models(history)
     scoring.start_scoring(_messages(spark, folder), timing, risk, store).awaitTermination()
     return store.read(scoring.SCORED_ORDERS)

@@ -11,8 +11,9 @@ from orderlake.functions.times import readable_time
 from orderlake.operators.latest import drop_nearby_repeats
 from orderlake.plans.silver import enrich, parse_orders
 from orderlake.schemas import MESSAGE_KEY, ORDER_COLUMNS, lookup_key
+from orderlake.session import cached
 from orderlake.sources.store import Store
-from orderlake.streaming.runner import append_stream, cached, for_each_batch
+from orderlake.streaming.runner import append_stream, for_each_batch
 
 ENRICHED_ORDERS = "live_orders_enriched"
 DISTINCT_ORDERS = "live_orders_distinct"
@@ -77,6 +78,6 @@ def start_dead_letters(
 
     def route(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            store.append_all(_destinations(batch), tag=f"batch-{batch_id}")
+            store.append_all(_destinations(batch), str(batch_id))
 
     return for_each_batch(judged, store, DEAD_LETTERS, route, every)

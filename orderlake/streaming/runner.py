@@ -5,16 +5,15 @@ to work through what has arrived and then stop.
 """
 
 import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from orderlake.session import is_local, preferring
-from orderlake.sources.store import Key, Store
+from orderlake.session import is_local, literal_rows, preferring
+from orderlake.sources.store import Store
+from orderlake.sources.upserts import Key, replace_keyed, upsert
 
 CONTINUOUSLY = "30 seconds"
 
@@ -48,8 +47,13 @@ def append_stream(
 ) -> StreamingQuery:
     """Append a stream to a table, each row exactly once."""
     store.declare(table, rows.schema)
-    writer = rows.writeStream.format("parquet").option("path", store.path(table))
-    return _start(writer, store, table, every)
+
+    def append(batch: DataFrame, number: int) -> None:
+        if not store.append(table, batch, str(number)):
+            # A repeated batch is stored already, but must run again for the stream's state.
+            batch.write.save(format="noop", mode="append")
+
+    return for_each_batch(rows, store, table, append, every)
 
 
 def for_each_batch(
@@ -66,16 +70,6 @@ def for_each_batch(
     return _start(rows.writeStream.outputMode("update").foreachBatch(handle), store, job, every)
 
 
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[None]:
-    """Keep a batch at hand while it is used several times. Lost blocks are simply recomputed."""
-    batch.persist()
-    try:
-        yield
-    finally:
-        batch.unpersist()
-
-
 def await_all(*streams: StreamingQuery) -> None:
     """Wait until all streams have ended. If one fails, the others are stopped."""
     try:
@@ -87,25 +81,25 @@ def await_all(*streams: StreamingQuery) -> None:
             stream.stop()
 
 
+def declare_keyed(store: Store, name: str, like: DataFrame, key: Key) -> None:
+    """Create an empty table for upserts, unless it exists, so that it can be read at once."""
+    if not store.exists(name):
+        replace_keyed(store, name, literal_rows(store.spark, [], like.schema), key)
+
+
 @dataclass(frozen=True)
 class LiveAggregate:
-    """A stored table that follows a streaming aggregate; a batch writes only what it changed."""
+    """A stored table that follows a streaming aggregate; a batch rewrites what it touches."""
 
     name: str
-    keys: Sequence[str]
+    key: Key
 
     def start(self, totals: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
         """Keep the table equal to ``totals``."""
-        key = Key(self.keys, rank=["batch_id"], hidden=["batch_id"])
-
-        def numbered(rows: DataFrame, batch_id: int) -> DataFrame:
-            return rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-
-        def merge(changed: DataFrame, batch_id: int) -> None:
-            store.merge(self.name, numbered(changed, batch_id), key, is_unique=True)
-
-        store.declare(self.name, numbered(totals, 0).schema, key)
-        return for_each_batch(totals, store, self.name, merge, every)
+        declare_keyed(store, self.name, totals, self.key)
+        return for_each_batch(
+            totals, store, self.name, lambda rows, _: upsert(store, self.name, rows, self.key), every
+        )
 
     def read(self, store: Store) -> DataFrame:
         """The table as of the last completed batch."""

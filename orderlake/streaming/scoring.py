@@ -8,11 +8,15 @@ from orderlake.models import outcomes
 from orderlake.models.outcomes import OrderModel
 from orderlake.plans.silver import parse_orders
 from orderlake.schemas import MESSAGE, MESSAGE_KEY, NUMBER, TEXT, only
+from orderlake.session import cached, run_together
 from orderlake.sources.store import Store
-from orderlake.streaming.runner import cached, for_each_batch
+from orderlake.streaming.runner import for_each_batch
 
 SCORED_ORDERS = "live_order_scores"
 
+# The names under which a store keeps the models that its scoring job uses.
+MODELS = ("model_delivery_time", "model_cancellation_risk")
+
 _SCORES = (
     only(MESSAGE, MESSAGE_KEY)
     .add("order_id", TEXT)
@@ -21,6 +25,27 @@ _SCORES = (
 )
 
 
+def train_models(history: DataFrame) -> list[OrderModel | None]:
+    """The models of delivery time and of cancellation; None where there is nothing to learn."""
+    fits = [
+        lambda: outcomes.fit_delivery_time(outcomes.timed_deliveries(history)),
+        lambda: outcomes.fit_cancellation_risk(outcomes.settled_orders(history)),
+    ]
+    return run_together(history.sparkSession, fits)
+
+
+def save_models(history: DataFrame, store: Store) -> None:
+    """Train the ``MODELS`` and store them."""
+    for name, model in zip(MODELS, train_models(history), strict=True):
+        if model:
+            model.save(store, name)
+
+
+def load_models(store: Store) -> list[OrderModel | None]:
+    """The stored ``MODELS``; None for one that hasn't been trained."""
+    return [OrderModel.load(store, name) if store.exists(name) else None for name in MODELS]
+
+
 def start_scoring(
     messages: DataFrame,
     timing: OrderModel | None,
@@ -30,7 +55,8 @@ def start_scoring(
 ) -> StreamingQuery:
     """Append delivery time and cancellation risk to ``live_order_scores`` as orders arrive.
 
-    Every message whose order time is readable is scored once.
+    Every message whose order time is readable is scored once. A batch scans the models' tables
+    for its own ids; it neither shuffles nor copies them.
     """
     fields = ("order_id", *outcomes.KNOWN_WHEN_PLACED)
     orders = placed_orders(parse_orders(messages, fields, keep=MESSAGE_KEY))
@@ -38,8 +64,9 @@ def start_scoring(
 
     def score(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            timed = outcomes.predict_delivery_time(timing, batch)
-            scored = outcomes.predict_cancellation_risk(risk, timed)
-            store.append(SCORED_ORDERS, scored.select(*_SCORES.names), tag=f"batch-{batch_id}")
+            own_timing, own_risk = (model and model.narrowed_to(batch) for model in (timing, risk))
+            timed = outcomes.predict_delivery_time(own_timing, batch)
+            scored = outcomes.predict_cancellation_risk(own_risk, timed)
+            store.append(SCORED_ORDERS, scored.select(*_SCORES.names), str(batch_id))
 
     return for_each_batch(orders, store, SCORED_ORDERS, score, every)

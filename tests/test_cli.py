@@ -43,12 +43,12 @@ def test_one_store_can_feed_another(spark, tmp_path, capsys):
         capsys.readouterr()
 
         assert run("check", "second") == 1
-        assert "FAIL: duplicate order_id" in capsys.readouterr().out
+        assert "|FAIL:duplicateorder_id|a|NULL|2|" in capsys.readouterr().out.replace(" ", "")
         run("report", "second", "restaurant_revenue")
         assert "|Brine|Soups|4|128.0|" in capsys.readouterr().out.replace(" ", "")
         run("sql", "second", "SELECT effective_from FROM dim_location")
         assert "2025-04-01 00:00:00" in capsys.readouterr().out
-        run("compact", "second", "dim_location")
+        run("superseded", "second")
         assert capsys.readouterr().out.strip() == ""
         first, second = (Store(spark, f"{tmp_path}/{name}") for name in ("first", "second"))
         assert first.read("live_orders_distinct").count() == 2

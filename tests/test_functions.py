@@ -197,10 +197,11 @@ def test_ratios_take_halves_away_from_zero(spark, pairs):
 
 
 def test_cents_are_exact_where_doubles_are_not(spark):
-    amounts = [0.29, 1.15, -4.35, 123456789.01, None, 1e300]
-    assert evaluate(
-        spark, cents("value"), amounts, "double"
-    ) == [29, 115, -435, 12345678901, None, None]
+    amounts = [0.29, 1.15, -4.35, 123456789.01, None, 1e17]
+    expected = [29, 115, -435, 12345678901, None, 10**19]
+    assert evaluate(spark, cents("value"), amounts, "double") == expected
+    with pytest.raises(Exception, match="too large to be summed"):
+        evaluate(spark, cents("value"), [1e300], "double")
 
 
 @pytest.mark.parametrize(

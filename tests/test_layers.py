@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake.plans import bronze, gold, maintenance, outbound, refresh, silver
+from orderlake.plans import bronze, gold, intake, maintenance, outbound, refresh, silver
 from orderlake.plans.lakehouse import Sources, run_lakehouse
 from orderlake.quality.checks import AUDIT_LOG, IntegrityError
 from orderlake.schemas import INPUT_TABLES, LOOKUPS, ORDER, ORDER_COLUMNS
@@ -36,7 +36,7 @@ def test_a_bulk_load_replaces_the_table_and_names_the_rejected_files(store, tmp_
     inbox.mkdir()
     whole = json.dumps([order(), order()], indent=2)
     # The broken files are made up for the test.
-    texts = {"good": whole, "none": "[]", "cut": whole[:-9], "empty": "", "note": "copy failed"}
+    texts = {"_b": whole, "none": "[]", "cut": whole[:-9], "empty": "", "note": "copy failed"}
     for name, text in texts.items():
         (inbox / f"{name}.json").write_text(text)
     for _ in range(2):
@@ -158,6 +158,8 @@ def test_an_export_takes_the_place_of_the_last_one_only_if_it_succeeds(spark, tm
         broken = spark.range(1).select(F.raise_error("lost").cast("string").alias("order_id"))
         outbound.export_json(spark, {"bulk_orders": broken}, str(tmp_path))
     assert_same_rows(read_manifest(spark, str(tmp_path))["bulk_orders"].read(spark, ORDER), orders)
+    assert spark.read.text(f"{tmp_path}/bulk_orders", recursiveFileLookup=True).count() == 4
+    assert [path.name for path in tmp_path.iterdir() if path.is_dir()] == ["bulk_orders"]
 
 
 def test_a_refresh_adds_to_the_star_even_through_a_crash_and_equals_a_rebuild(
@@ -183,6 +185,18 @@ def test_a_refresh_adds_to_the_star_even_through_a_crash_and_equals_a_rebuild(
     for name, expected in rebuilt.items():
         assert_same_rows(store.read(name), expected)
 
+    def files():
+        tables = store.read_all([silver.WIDE_ORDERS, gold.FACT_ORDERS, *gold.DIMENSIONS])
+        return {name: set(rows.inputFiles()) for name, rows in tables.items()}
+
+    before, renamed = files(), tables.read("map_restaurants").replace("Émber", "Ash")
+    refresh.adopt_lookups({"map_restaurants": renamed}, store)
+    refresh.refresh_star(store, DAYS[1])
+    rewritten = [name for name, now in files().items() if now != before[name]]
+    assert rewritten == [silver.WIDE_ORDERS, "dim_restaurant"]
+    for name in rewritten:
+        assert_same_rows(store.read(name), rebuilt[name].replace("Émber", "Ash"))
+
 
 @pytest.fixture
 def delivery(tmp_path):
@@ -212,13 +226,20 @@ def test_reruns_take_only_what_is_new_and_keep_the_location_history(
     backdated.write_text(json.dumps([order(order_id="d")]))
     os.utime(backdated, (0, 86_400))
     (delivery / "bulk_orders" / "cut.json").write_text("[{")
+    (delivery / "bulk_orders" / "_b.json").write_text("[{}]")
+    (delivery / "bulk_orders" / "zero.json").write_text("")
     moved = [(1, "Dock", "Arn", "AA", "West"), *LOOKUP_ROWS["map_delivery_zones"][1:]]
     (delivery / "map_delivery_zones.json").write_text(lookup_text("map_delivery_zones", moved))
 
     second = run_lakehouse(store, sources, DAYS[1])
     assert second.row_counts[gold.FACT_ORDERS] == 6
     assert second.failures["FAIL: duplicate order_id"] == 1
-    assert_same_rows(store.read(bronze.REJECTED_FILES), [("cut.json", "broken_array")])
+    rejected = [("cut.json", "broken_array"), ("_b.json", "hidden_name"), ("zero.json", "empty")]
+    assert_same_rows(store.read(bronze.REJECTED_FILES), rejected)
+    verdicts = store.read(intake.FILE_VERDICTS).select("file_path", "order_count")
+    assert_same_rows(verdicts, [("first.json", 2), ("backdated.json", 1), ("cut.json", None)])
+    findings = store.read(intake.FINDINGS).where("rule = 'known_cuisine'")
+    assert_same_rows(findings.select("run_time", "bad_rows"), [(DAYS[0], 2), (DAYS[1], 2)])
     assert_same_rows(
         store.read(gold.DIM_LOCATION).select("zone_id", "region", "effective_from", "effective_to"),
         [(1, "North", DAYS[0], DAYS[1]), (1, "West", DAYS[1], None), (2, None, DAYS[0], None)],

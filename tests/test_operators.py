@@ -16,7 +16,7 @@ from orderlake.operators.components import connected_components
 from orderlake.operators.effects import crossed_effects
 from orderlake.operators.history import merge_snapshot, open_versions, replay_snapshots
 from orderlake.operators.intervals import join_points_to_spans
-from orderlake.operators.latest import apply_changes, drop_nearby_repeats, greatest_per_key
+from orderlake.operators.latest import drop_nearby_repeats, greatest_per_key
 from orderlake.operators.ordered import scan_in_order
 from orderlake.operators.percentiles import exact_percentiles
 from orderlake.operators.sketches import BloomFilter, heavy_hitters
@@ -61,17 +61,6 @@ def test_a_flood_of_copies_is_thinned_without_a_shuffle(spark):
     assert "Exchange" not in plan_of(thinned)
 
 
-def test_few_changes_reach_a_large_table_without_shuffling_it(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "2000")
-    rows = [(key, 5) for key in [*range(1000), None]]
-    settled = literal_rows(session, rows, "k int, t int")
-    changes = literal_rows(session, [(1, 9), (1, 8), (2, 1), (None, 7), (-1, 0)], "k int, t int")
-    merged = apply_changes(settled, changes, ["k"], ["t"])
-    assert_same_rows(merged, {**dict(rows), 1: 9, None: 7, -1: 0}.items())
-    assert "LeftAnti" in plan_of(merged)
-
-
 def test_hot_keys_are_found_even_if_null(strained_spark):
     keys = ["guest"] * 300 + [None] * 200 + [f"k{at}" for at in range(500)]
     loads = hot_keys(literal_rows(strained_spark, zip(keys), "k string"), ["k"])

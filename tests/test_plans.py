@@ -32,8 +32,8 @@ def test_a_report_reads_only_its_columns_and_pushes_its_filter_down(spark, sampl
 def test_filters_do_not_parse_a_payload_again(spark, sample_tables):
     orders = silver.parse_orders(InputTables(spark, sample_tables).messages())
     filtered = orders.where("zone_id = 1 AND rating > 3 AND NOT is_malformed")
-    # The parse itself, and the second look that only damaged payloads get.
-    assert plan_of(filtered).count("from_json") == plan_of(orders).count("from_json") == 2
+    # The parse itself, and the second looks that damaged payloads and numbers in text get.
+    assert plan_of(filtered).count("from_json") == plan_of(orders).count("from_json") == 3
 
 
 @pytest.mark.parametrize("name", ["validate_orders", "check_orphan_key", "revenue_rollup"])

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from orderlake.schemas import MESSAGE, WHOLE, schema_of
 from orderlake.session import literal_rows, preferring, run_together
-from orderlake.sources import store as store_module
-from orderlake.sources.files import read_files, write_files
+from orderlake.sources import folders
+from orderlake.sources.files import original_path, read_files, write_files
+from orderlake.sources.filesystem import Location
 from orderlake.sources.json_files import JsonSource
 from orderlake.sources.manifest import parse_manifest, read_manifest
 from orderlake.sources.scratch import materialize, scratch_folder
-from orderlake.sources.store import Key, Store
+from orderlake.sources.store import Store
 from orderlake.sources.topic import (
     BrokerTopic,
     FolderTopic,
@@ -24,7 +25,8 @@ from orderlake.sources.topic import (
     from_kafka_records,
     open_topic,
 )
-from tests.comparing import assert_same_rows, rows_of
+from orderlake.sources.upserts import Key, upsert
+from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.samples import FILES
 
 
@@ -38,8 +40,26 @@ def test_a_table_can_be_replaced_by_rows_derived_from_it(spark, store):
     old = store.replace("t", spark.range(3))
     store.replace("t", old.select((F.col("id") + 10).alias("next")))
     assert_same_rows(Store(spark, store.root).read("t"), [[10], [11], [12]])
-    assert_same_rows(old, [[0], [1], [2]])
-    assert len(store.superseded("t")) == 1
+    assert_same_rows(spark.table("t"), [[10], [11], [12]])
+    assert_same_rows(spark.read.parquet(store.path("t")), [[10], [11], [12]])
+
+
+def test_a_table_of_an_earlier_run_is_set_aside_and_not_removed(spark, store):
+    spark.range(3).write.parquet(store.path("t"))
+    for size in (1, 2):
+        store.replace("t", spark.range(size))
+    (old,) = store.superseded()
+    assert spark.read.parquet(old).count() == 3
+
+
+def test_a_crash_between_two_renames_loses_no_table(spark, store, monkeypatch):
+    store.replace("t", spark.range(1))
+    retire = folders.retire
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr(folders, "retire", lambda *places: (retire(*places), 1 / 0))
+        store.replace("t", spark.range(2))
+    assert not Location(spark, store.path("t")).exists()
+    assert Store(spark, store.root).read("t").count() == 2
 
 
 @pytest.mark.parametrize("write", [Store.replace, Store.append])
@@ -73,7 +93,7 @@ def test_appending_to_a_partitioned_table_keeps_its_files_and_its_layout(spark,
     store.append("t", days.where("n = 0"))
     (added,) = set(store.read("t").inputFiles()) - set(files)
     assert "day=2025-01-01" in added
-    assert_same_rows(store.read("t"), [*rows_of(days), (date(2025, 1, 1), 1)])
+    assert_same_rows(spark.table("t").select("day", "n"), [*rows_of(days), (date(2025, 1, 1), 1)])
 
 
 def test_a_replaced_table_cannot_be_streamed(spark, store):
@@ -83,16 +103,19 @@ def test_a_replaced_table_cannot_be_streamed(spark, store):
         store.stream("t")
 
 
-def test_merges_keep_the_greatest_row_through_compaction(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "COMPACT_EVERY", 2)
-    batches = [[(1, 5), (None, 1)], [(1, 3), (2, 1), (2, 2)], [(None, 4)], [(1, 3), (3, 0)]]
-    for batch in batches:
-        store.merge("t", literal_rows(spark, batch, "k int, at int"), Key(["k"], ["at"]))
-    assert len(store.commits("t")) == 2
-    with pytest.raises(ValueError, match="merged into"):
-        store.append("t", store.read("t"))
-    Store(spark, store.root).register_views()
-    assert_same_rows(spark.sql("SELECT * FROM t"), [(1, 5), (2, 2), (3, 0), (None, 4)])
+def test_upserts_keep_the_greatest_row_and_rewrite_only_their_partitions(spark, store):
+    def merge(*batch):
+        upsert(store, "t", literal_rows(spark, batch, "k int, at int"), Key(["k"], ["at"]))
+        return set(store.read("t").inputFiles())
+
+    others = [(key, 0) for key in range(10, 60)]
+    merge((1, 5), (None, 1), *others)
+    before = merge((1, 3), (2, 1), (2, 2), (None, 4))
+    after = merge((3, 0))
+    assert len({Path(path).parent for path in before ^ after}) == 1 < len(before & after)
+    expected = [(1, 5), (2, 2), (3, 0), (None, 4), *others]
+    assert_same_rows(spark.sql("SELECT k, at FROM t"), expected)
+    assert "Exchange" not in plan_of(Store(spark, store.root).read("t"))
 
 
 def test_table_names_cannot_leave_the_store(spark, store, tmp_path):
@@ -176,6 +199,7 @@ def test_a_folder_topic_continues_its_offsets_without_gaps(spark, tmp_path):
 def test_files_are_read_under_their_own_names_even_if_empty(spark, tmp_path):
     folder = tmp_path / "in box"
     texts = {"a.json": "[\r\n]", "deep/b c+d%20é.json": "x", "deep/empty+.json": ""}
+    texts |= {"_b.json": "[]", "deep/.c.json": "é"}
     (folder / "deep").mkdir(parents=True)
     for name, text in texts.items():
         (folder / name).write_bytes(text.encode())
@@ -183,13 +207,15 @@ def test_files_are_read_under_their_own_names_even_if_empty(spark, tmp_path):
 
 
 def test_written_files_stay_in_their_folder_and_stay_visible(spark, tmp_path):
-    files = [("day/a.json", "é"), ("../out.json", "1"), ("_hidden.json", "2"), ("x.gz", None)]
+    kept = "bulk_orders/date=2025-03-20/é a+.v2.json"
+    files = {kept: "é", "../out.json": "1", "_hidden%41.json": "2", "/x//" + "é" * 300: "3"}
     folder = tmp_path / "in box"
     for _ in range(2):
-        write_files(literal_rows(spark, files, FILES), str(folder))
+        write_files(literal_rows(spark, [*files.items(), ("x.gz", None)], FILES), str(folder))
     assert list(tmp_path.iterdir()) == [folder]
-    assert (folder / "day" / "a.json").read_text() == "é"
-    assert_same_rows(read_files(spark, str(folder)).select("file_text"), zip(["é", "1", "2", ""]))
+    assert (folder / kept).read_text() == "é"
+    found = read_files(spark, str(folder)).select(original_path("file_path"), "file_text")
+    assert_same_rows(found, [*files.items(), ("x.gz", "")])
 
 
 @pytest.mark.parametrize(

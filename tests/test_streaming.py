@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.plans import bronze, silver
+from orderlake.sources import scratch
 from orderlake.sources.store import Store
 from orderlake.sources.tables import InputTables
 from orderlake.sources.topic import FolderTopic
-from orderlake.streaming import customers, monitors, routing
+from orderlake.streaming import customers, monitors, routing, scoring
 from orderlake.streaming.jobs import JOBS, run_streams
 from orderlake.streaming.runner import append_stream, await_all
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -23,13 +24,13 @@ RESULTS = {
     "stream_order_enrich": partial(Store.read, name=routing.ENRICHED_ORDERS),
     "stream_order_dedup": partial(Store.read, name=routing.DISTINCT_ORDERS),
     "stream_dead_letters": partial(Store.read, name=routing.DEAD_LETTERS),
-    "stream_customer_upsert": partial(Store.read, name=customers.LIVE_CUSTOMERS),
+    "stream_customer_upsert": lambda s: s.read(customers.LIVE_CUSTOMERS).drop("last_order_id"),
     "stream_restaurant_revenue": monitors.RESTAURANT_REVENUE.read,
     "stream_zone_demand": monitors.ZONE_DEMAND.read,
     "stream_cancellation_alerts": monitors.CANCELLATION_ALERTS.read,
     "stream_quality_monitor": monitors.QUALITY_COUNTS.read,
     "stream_status_changes": lambda s: monitors.status_changes(monitors.ORDER_STATUSES.read(s)),
-    "stream_driver_shifts": lambda s: monitors.driver_shifts(monitors.PICKUP_SLOTS.read(s)),
+    "stream_driver_shifts": monitors.DRIVER_SHIFTS.read,
 }
 
 
@@ -49,6 +50,7 @@ def interrupted(spark, awkward_tables, tmp_path_factory):
     tables, store = InputTables(session, awkward_tables), Store(session, str(folder / "store"))
     store.replace_all({**tables.lookups(), bronze.BULK_ORDERS: tables.orders()})
     customers.merge_customers(tables.orders(), store)
+    scoring.save_models(tables.orders(), store)
 
     topic = FolderTopic(str(folder / "topic"))
     for wave in range(3):
@@ -65,6 +67,18 @@ def test_an_interrupted_stream_gives_the_batch_answer(interrupted, awkward_table
     assert_matches_sql(RESULTS[name](interrupted), name, awkward_tables)
 
 
+def test_interrupted_scoring_equals_one_batch_and_needs_no_scratch_space(
+    interrupted, strained_spark, awkward_tables, tmp_path, monkeypatch
+):
+    store = Store(strained_spark, str(tmp_path))
+    models = scoring.load_models(Store(strained_spark, interrupted.root))
+    messages = InputTables(strained_spark, awkward_tables).stream("order_messages")
+    monkeypatch.delattr(scratch, "scratch_folder")
+    await_all(scoring.start_scoring(messages, *models, store))
+    assert all(models) and store.read(scoring.SCORED_ORDERS).count() > 100
+    assert_same_rows(interrupted.read(scoring.SCORED_ORDERS), store.read(scoring.SCORED_ORDERS))
+
+
 def test_every_message_is_either_usable_or_a_dead_letter(interrupted):
     usable, dead, raw = (
         interrupted.read(name).select("topic", "msg_partition", "msg_offset")
@@ -79,7 +93,7 @@ def test_a_late_pickup_joins_two_shifts(spark, store, tmp_path):
     def shifts_after(*clock_times: str):
         pickups = [order(pickup_timestamp=f"2025-02-03T{time}") for time in clock_times]
         topic.replay(messages_frame(spark, pickups))
-        await_all(monitors.PICKUP_SLOTS.start(monitors.pickup_slots(topic.stream(spark)), store))
+        await_all(monitors.start_driver_shifts(topic.stream(spark), store))
         return RESULTS["stream_driver_shifts"](store).select("first_pickup", "deliveries")
 
     nine, noon = datetime(2025, 2, 3, 9), datetime(2025, 2, 3, 12)
