@@ -6,6 +6,7 @@ from orderlake.analytics import customers, deliveries, estimates, reports, resta
 from orderlake.operators.sketches import BloomFilter
 from orderlake.plans import gold, silver
 from orderlake.plans.archive import store_of
+from orderlake.schemas import ARRIVAL_ORDER
 from orderlake.sources.store import Store
 from orderlake.sources.tables import InputTables
 
@@ -72,6 +73,13 @@ def region_revenue_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.region_revenue_as_of(tables.orders(), tables.read("stored_locations"))
 
 
+def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """How each day's delivered revenue was restated as late and revised orders arrived."""
+    tables = InputTables(spark, folder)
+    live = silver.parse_orders(tables.messages(), revenue.REVENUE_FIELDS, keep=ARRIVAL_ORDER)
+    return revenue.restatements(tables.orders(), live)
+
+
 def revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, customers and revenue by zone, with subtotals for cities and regions."""
     tables = InputTables(spark, folder)

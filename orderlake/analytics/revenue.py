@@ -6,8 +6,13 @@ from pyspark.sql import functions as F
 from orderlake.functions.columns import is_true, present, total_or_zero
 from orderlake.functions.exact import cents, dollars
 from orderlake.functions.orders import is_delivered, placed_orders
-from orderlake.functions.times import week_start
+from orderlake.functions.times import readable_time, week_start
+from orderlake.operators.latest import greatest_per_key
 from orderlake.operators.sizes import reusable
+from orderlake.schemas import ARRIVAL_ORDER
+
+# What decides whether, when and with how much an order counts, in the order that ranks bulk rows.
+REVENUE_FIELDS = ("order_id", "order_status_id", "order_timestamp", "total_amount")
 
 
 def _holds_at(time: str, start: str, end: str) -> Column:
@@ -142,3 +147,41 @@ def top_restaurants_per_city(
             dollars("cents").alias("revenue"),
         )
     )
+
+
+def restatements(bulk: DataFrame, live: DataFrame) -> DataFrame:
+    """Each order date's figures at the opening, and at every close of day that changed them.
+
+    An order has at most one state per day. Each state adds itself and takes back the one before,
+    so no day's books are ever recomputed from all orders.
+    """
+    opening = greatest_per_key(bulk.select(*REVENUE_FIELDS), ["order_id"])
+    day = F.col("msg_timestamp").cast("date").alias("closed_on")
+    reports = live.select(*REVENUE_FIELDS, *ARRIVAL_ORDER, day)
+    closing = greatest_per_key(reports, ["order_id", "closed_on"], ARRIVAL_ORDER)
+    states = closing.unionByName(opening, allowMissingColumns=True).where(present("order_id"))
+
+    entry = F.struct(
+        F.when(is_delivered(), readable_time("order_timestamp").cast("date")).alias("order_date"),
+        F.coalesce(cents("total_amount"), F.lit(0)).alias("cents"),
+    )
+    previous = F.lag("entry").over(Window.partitionBy("order_id").orderBy("closed_on"))
+    sign = 1 - 2 * F.col("is_reversal")
+    changes = (
+        states.select("order_id", "closed_on", entry.alias("entry"))
+        .withColumn("previous", previous)
+        .select("closed_on", F.posexplode(F.array("entry", "previous")).alias("is_reversal", "one"))
+        .where(present("one.order_date"))
+        .groupBy(F.col("one.order_date").alias("order_date"), "closed_on")
+        .agg(F.sum(sign).alias("order_change"), F.sum(sign * F.col("one.cents")).alias("cents"))
+        .where("order_change != 0 OR cents != 0")
+    )
+    so_far = Window.partitionBy("order_date").orderBy("closed_on")
+    return changes.select(
+        "order_date",
+        "closed_on",
+        F.sum("order_change").over(so_far).alias("order_count"),
+        dollars(F.sum("cents").over(so_far)).alias("revenue"),
+        "order_change",
+        dollars("cents").alias("revenue_change"),
+    )

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.analytics.reports import INPUTS, REPORTS, deliver_reports
 from orderlake.catalog import QUERIES
-from orderlake.plans import bronze, outbound
+from orderlake.plans import bronze, corrections, outbound
 from orderlake.plans.lakehouse import Sources, run_lakehouse
 from orderlake.plans.refresh import refresh_star
 from orderlake.quality import checks
 from orderlake.schemas import JSON_SOURCES, LOOKUPS
-from orderlake.session import start_session
+from orderlake.session import literal_rows, start_session
 from orderlake.sources.files import many_small_files, read_files
 from orderlake.sources.store import Store
 from orderlake.sources.topic import configured_topic
@@ -124,6 +124,19 @@ def _publish(options: Options) -> None:
     outbound.publish_orders(store.read(options.table), configured_topic(store.spark))
 
 
+def _withdraw(options: Options) -> None:
+    """Take the orders of wrongly loaded bulk files out of every layer."""
+    store = _store(options)
+    files = literal_rows(store.spark, zip(options.files), "file_path string")
+    corrections.withdraw_files(store, files, options.run_time)
+
+
+def _erase(options: Options) -> None:
+    """Erase the details of customers without a recent order; list old folders left to destroy."""
+    left = corrections.erase_lapsed_customers(_store(options), options.cutoff, options.run_time)
+    print(*left, sep="\n")
+
+
 def _train(options: Options) -> None:
     """Train and store the models of the scoring job from the stored bulk orders."""
     store = _store(options)
@@ -170,7 +183,10 @@ def _parser() -> argparse.ArgumentParser:
     run = add(_run)
     run.add_argument("--delivery", required=True, help="the folder with manifest.json")
     run.add_argument("--gated", action="store_true", help="refuse files that break a contract")
-    for command in (run, add(_refresh)):
+    withdraw, erase = add(_withdraw), add(_erase)
+    withdraw.add_argument("files", nargs="+", help="paths within the bulk source")
+    erase.add_argument("--cutoff", type=_utc_time, required=True, help="spare who ordered since")
+    for command in (run, add(_refresh), withdraw, erase):
         command.add_argument("--run-time", type=_utc_time, default="now", help="dates new versions")
     load = add(_load, result=True)
     load.add_argument("--delivery", required=True, help="the folder with manifest.json")

@@ -80,6 +80,10 @@ def _quote_numbers(text: Column | str) -> Column:
     return F.regexp_replace(text, _UP_TO_NUMBER, f'$1"{_SEAL}$2~{_SEAL}"')
 
 
+def _unquote_numbers(text: Column) -> Column:
+    return F.regexp_replace(text, f'~{_SEAL}"?|"?{_SEAL}', "")
+
+
 def _text_fields(schema: StructType) -> StructType:
     return StructType([field for field in schema if field.dataType == TEXT])
 
@@ -95,8 +99,7 @@ def _as_written(record: Column, quoted: Column, schema: StructType) -> Column:
     def mended(texts: Column) -> Column:
         fields = record
         for name in _text_fields(schema).names:
-            unsealed = F.regexp_replace(texts[name], f'~{_SEAL}"?|"?{_SEAL}', "")
-            fields = fields.withField(f"`{name.replace('`', '``')}`", unsealed)
+            fields = fields.withField(f"`{name.replace('`', '``')}`", _unquote_numbers(texts[name]))
         return fields
 
     again = _once(F.from_json(quoted, _text_fields(schema), _STRICT), mended)
@@ -160,6 +163,13 @@ def encode_object(names: Sequence[str]) -> Column:
     return F.to_json(F.struct(*names), {"ignoreNullFields": "false"})
 
 
+def with_null_fields(text: Column | str, names: Sequence[str]) -> Column:
+    """One JSON object with some top-level values set to null; null if it gives a name twice."""
+    fields = F.try_parse_json(_quote_numbers(text)).try_cast("map<string, variant>")
+    kept = F.transform_values(fields, lambda name, value: F.when(~name.isin(*names), value))
+    return _unquote_numbers(F.to_json(kept))
+
+
 def object_fields(text: Column | str) -> Column:
     """The top-level fields of one JSON object, to be read by ``field_name`` and ``field_kind``.
 

@@ -24,6 +24,7 @@ log = logging.getLogger(__name__)
 RAW_MESSAGES = "orders_raw"
 BULK_ORDERS = "bulk_orders"
 REJECTED_FILES = "rejected_files"
+WITHDRAWN_FILES = "withdrawn_files"
 REJECTION = schema_of(file_path=TEXT, problem=TEXT)
 
 
@@ -74,6 +75,10 @@ def land_bulk_files(
             store.append_all(_orders_and_rejections(judged, "file_path"), batch)
 
     parsed = source.parse(source.text_stream(store.spark), ORDER)
+    if store.exists(WITHDRAWN_FILES):
+        withdrawn = store.read(WITHDRAWN_FILES).withColumn("is_withdrawn", F.lit(True))
+        marked = parsed.join(withdrawn, "file_path", "left")
+        parsed = marked.where("is_withdrawn IS NULL").drop("is_withdrawn")
     return for_each_batch(parsed, store, BULK_ORDERS, load, every)
 
 

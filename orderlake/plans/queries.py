@@ -4,7 +4,7 @@ Each function takes the session and that folder. Jobs that write do so in a scra
 return what they stored.
 """
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,16 +15,16 @@ from orderlake.functions.columns import null_cells, total_or_zero
 from orderlake.functions.exact import cents, dollars
 from orderlake.functions.times import time_literal, to_micros
 from orderlake.operators.summaries import stack
-from orderlake.plans import bronze, gold, maintenance, outbound, refresh, silver
+from orderlake.plans import bronze, corrections, gold, maintenance, outbound, refresh, silver
 from orderlake.plans.archive import RUN_TIME
 from orderlake.plans.lakehouse import Sources, run_lakehouse
 from orderlake.quality.checks import LAYERS
 from orderlake.schemas import JSON_SOURCES, LOOKUPS, MESSAGE_KEY, ORDER_COLUMNS, lookup_key
 from orderlake.session import literal_rows, run_together
-from orderlake.sources.files import write_files
+from orderlake.sources.files import original_path, write_files
 from orderlake.sources.json_files import JsonSource
 from orderlake.sources.manifest import read_manifest
-from orderlake.sources.scratch import scratch_folder
+from orderlake.sources.scratch import materialize, scratch_folder
 from orderlake.sources.store import Store
 from orderlake.sources.tables import InputTables
 from orderlake.sources.topic import FolderTopic, open_topic
@@ -32,6 +32,12 @@ from orderlake.sources.topic import FolderTopic, open_topic
 # The first of the restarted runs sees only what arrived before this.
 FIRST_RUN_CUTOFF = datetime(2025, 3, 24)
 
+# The first and last day whose deliveries the rollback withdraws.
+WITHDRAWN_DAYS = (date(2025, 3, 22), date(2025, 3, 27))
+
+# The erasure spares customers who have ordered since.
+ACTIVE_SINCE = datetime(2025, 3, 18)
+
 
 def _in_two_waves(tables: InputTables) -> list[DataFrame]:
     """The messages from before the middle of their time span, and all the others."""
@@ -311,3 +317,90 @@ def lakehouse_restart_run(spark: SparkSession, folder: str) -> DataFrame:
         "run_number int, new_messages bigint, new_file_orders bigint, staged_rows bigint,"
         " fact_rows bigint, customers bigint, drivers bigint, location_versions bigint",
     )
+
+
+def _seeded_store(tables: InputTables) -> Store:
+    """A scratch store that holds the archived lookups and bulk history, ready for a first run."""
+    store, no_file = Store.scratch(tables.spark), F.lit(None).cast("string")
+    history = tables.spread(bronze.BULK_ORDERS).withColumn("file_path", no_file)
+    store.append(bronze.BULK_ORDERS, history, "history")
+    refresh.adopt_lookups(tables.lookups(), store)
+    return store
+
+
+def lakehouse_gated_intake(spark: SparkSession, folder: str) -> DataFrame:
+    """Offer a lakehouse new lookups and order files, admit the sound ones, and show all orders."""
+    tables, nothing = InputTables(spark, folder), scratch_folder(spark, "nothing")
+    store, topic = _seeded_store(tables), FolderTopic(nothing)
+    run_lakehouse(store, Sources(topic, JsonSource(nothing), {}), RUN_TIME)
+
+    delivery, inbox = _unpacked(tables.lookup_files()), _unpacked(tables.order_files())
+    lookups = {name: JsonSource(f"{delivery}/{name}.json") for name in LOOKUPS}
+    offer = Sources(topic, JsonSource(inbox), lookups)
+    run_lakehouse(store, offer, RUN_TIME + timedelta(days=1), gated=True)
+    return store.read(silver.WIDE_ORDERS).select(
+        original_path("file_path").alias("file_path"),
+        *("order_id", "total_amount", "restaurant_name", "cuisine_type", "payment_method"),
+        *("order_status", "zone_name", "region", "cancellation_reason"),
+    )
+
+
+def lakehouse_load_rollback(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all order files, withdraw those of six days, and show what each customer is left with."""
+    tables, topic = InputTables(spark, folder), FolderTopic(scratch_folder(spark, "topic"))
+    store, inbox = _seeded_store(tables), scratch_folder(spark, "inbox")
+    delivered = write_files(tables.order_files(), inbox)
+    run_lakehouse(store, Sources(topic, JsonSource(inbox), {}), RUN_TIME)
+
+    def customers() -> DataFrame:
+        facts = store.read(gold.FACT_ORDERS).groupBy("customer_id").count()
+        contacts = F.struct(*gold.CUSTOMERS.attributes).alias("contacts")
+        known = store.read("dim_customer").select("customer_id", contacts)
+        return materialize(facts.join(known, "customer_id", "left"))
+
+    before = customers()
+    arrived_on = F.col("arrived_at").cast("date")
+    wrong = tables.read("order_files").where(arrived_on.between(*WITHDRAWN_DAYS))
+    paths = delivered.join(wrong, "file_path").select(F.col("stored_path").alias("file_path"))
+    corrections.withdraw_files(store, paths, RUN_TIME)
+    after = customers()
+    return before.join(after, before.customer_id.eqNullSafe(after.customer_id), "left").select(
+        before.customer_id,
+        before["count"].alias("facts_before"),
+        F.coalesce(after["count"], F.lit(0)).alias("facts_after"),
+        after.contacts.isNotNull().alias("in_dimension"),
+        before.contacts.customer_email.alias("email_before"),
+        *(after.contacts[name].alias(name) for name in gold.CUSTOMERS.attributes),
+    )
+
+
+def lakehouse_customer_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase the details of customers who have stopped ordering, and count them before and after."""
+    tables, inbox = InputTables(spark, folder), JsonSource(scratch_folder(spark, "inbox"))
+    store, topic = _seeded_store(tables), FolderTopic(tables.path("order_messages"))
+    run_lakehouse(store, Sources(topic, inbox, {}), RUN_TIME)
+
+    def values_per_row(rows: DataFrame) -> DataFrame:
+        personal = [name for name in corrections.PERSONAL_FIELDS if name in rows.columns]
+        return rows.select("customer_id", (len(personal) - null_cells(personal)).alias("values"))
+
+    def census() -> DataFrame:
+        names = (bronze.BULK_ORDERS, silver.STAGED_ORDERS, silver.WIDE_ORDERS, "dim_customer")
+        stored = store.read_all(names)
+        stored[bronze.RAW_MESSAGES] = silver.parse_orders(store.read(bronze.RAW_MESSAGES))
+        rows = stack({name: values_per_row(rows) for name, rows in stored.items()}, "table_name")
+        figures = F.count("*").alias("rows"), F.sum("values").alias("values")
+        return materialize(rows.groupBy("table_name", "customer_id").agg(*figures))
+
+    before = census()
+    corrections.erase_lapsed_customers(store, ACTIVE_SINCE, RUN_TIME)
+    figures = {
+        "row_count": F.when(F.col("state") == "after", F.col("rows")),
+        "values_before": F.when(F.col("state") == "before", F.col("values")),
+        "values_after": F.when(F.col("state") == "after", F.col("values")),
+    }
+    both = stack({"before": before, "after": census()}, "state").groupBy("table_name", "customer_id")
+    compared = both.agg(*(total_or_zero(value).alias(name) for name, value in figures.items()))
+    active = corrections.active_customers(store.read(silver.STAGED_ORDERS), ACTIVE_SINCE)
+    marked, lapsed = compared.join(active, "customer_id", "left"), F.isnull("is_active")
+    return marked.select("table_name", "customer_id", lapsed.alias("lapsed"), *figures)

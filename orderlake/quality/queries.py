@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderlake.operators.summaries import row_counts
 from orderlake.plans import gold, silver
 from orderlake.plans.archive import RUN_TIME, store_of
-from orderlake.quality import audits, checks, messages, quarantine, validation
+from orderlake.quality import audits, checks, messages, quarantine, repairs, validation
 from orderlake.schemas import LOOKUPS
 from orderlake.session import literal_rows
 from orderlake.sources.json_files import array_records, infer_field_types
@@ -162,3 +162,16 @@ def order_revision_fields(spark: SparkSession, folder: str) -> DataFrame:
 def bulk_file_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """The delivered files that repeat an earlier one under another path."""
     return audits.repeated_deliveries(InputTables(spark, folder).order_files())
+
+
+def double_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases that were placed again within ten minutes under another id, for refund review."""
+    tables, fields = InputTables(spark, folder), (*repairs.BASKET, "order_id", "order_timestamp")
+    return repairs.double_orders(silver.stage_orders(tables.messages(), tables.orders(), fields))
+
+
+def order_zone_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Give orders without a known zone that of the nearest delivery that has one."""
+    tables, fields = InputTables(spark, folder), ("order_id", "zone_id", *repairs.COORDINATES)
+    staged = silver.stage_orders(tables.messages(), tables.orders(), fields)
+    return repairs.recover_zones(staged, tables.read("map_delivery_zones"))

@@ -7,9 +7,9 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake.plans import bronze, gold, intake, maintenance, outbound, refresh, silver
+from orderlake.plans import bronze, corrections, gold, intake, maintenance, outbound, refresh, silver
 from orderlake.plans.lakehouse import Sources, run_lakehouse
-from orderlake.quality.checks import AUDIT_LOG, IntegrityError
+from orderlake.quality.checks import AUDIT_LOG, IntegrityError, layer_counts
 from orderlake.schemas import INPUT_TABLES, LOOKUPS, ORDER, ORDER_COLUMNS
 from orderlake.session import literal_rows
 from orderlake.sources.json_files import JsonSource
@@ -25,6 +25,7 @@ from tests.samples import (
     messages_frame,
     order,
     orders_frame,
+    table_frame,
     write_delivery,
 )
 
@@ -259,3 +260,39 @@ def test_a_repeated_lookup_id_stops_the_run_until_it_is_mended(store, delivery,
 
     cuisines.write_text(lookup_text("map_cuisines"))
     assert run_lakehouse(store, sources, DAYS[0]).row_counts[silver.WIDE_ORDERS] == 4
+
+
+def test_a_gate_refuses_whole_files_and_later_corrections_outlast_a_rerun(
+    spark, store, delivery, sources
+):
+    refresh.adopt_lookups({name: table_frame(spark, name) for name in LOOKUPS}, store)
+    (delivery / "map_order_statuses.json").write_text("[]")
+    (delivery / "map_cuisines.json").write_text(lookup_text("map_cuisines", [(1, "Stews")]))
+    for name, customer in (("sound", "c2"), ("mistaken", "c3")):
+        changes = {"customer_id": customer, "order_timestamp": "2025-03-30T12:00:00"}
+        batch = [order(order_id=f"{n}", order_status_id=2 - (n > 0), **changes) for n in range(10)]
+        (delivery / "bulk_orders" / f"{name}.json").write_text(json.dumps(batch))
+    run_lakehouse(store, sources, DAYS[0], gated=True)
+    assert dict(rows_of(store.read(bronze.REJECTED_FILES))) == {
+        "first.json": "cancellation_rate",
+        "map_order_statuses.json": "no_entries",
+        "map_restaurants.json": "null_fields",
+    }
+
+    withdrawn = literal_rows(spark, [["mistaken.json"], ["later.json"]], "file_path string")
+    corrections.withdraw_files(store, withdrawn, DAYS[0])
+    corrections.erase_lapsed_customers(store, datetime(2025, 3, 30, 12), DAYS[0])
+    (delivery / "bulk_orders" / "later.json").write_text(json.dumps([order()]))
+    run_lakehouse(store, Sources(sources.topic, sources.bulk, {}), DAYS[1])
+
+    wide = store.read(silver.WIDE_ORDERS).groupBy("customer_id", "customer_name", "cuisine_type")
+    expected = [("c1", None, "Stews", 1), ("c2", "Ona Vell", "Stews", 10), (None, None, None, 1)]
+    assert_same_rows(wide.count(), expected)
+    customers = store.read("dim_customer").select("customer_id", "customer_name")
+    assert_same_rows(customers, [("c1", None), ("c2", "Ona Vell")])
+    raw = sorted(rows_of(store.read(bronze.RAW_MESSAGES).select("msg_offset", "msg_value")))
+    erased = order(order_id="c", **dict.fromkeys(corrections.PERSONAL_FIELDS))
+    assert [payload and json.loads(payload) for _, payload in raw] == [erased, None]
+
+    store.replace(gold.FACT_ORDERS, store.read(gold.FACT_ORDERS).where("order_id IS NOT NULL"))
+    assert [count for _, count in sorted(rows_of(layer_counts(store)))] == [10, 11, 12, 12]

@@ -6,6 +6,7 @@ import pytest
 
 from orderlake.catalog import QUERIES
 from orderlake.plans import maintenance, silver
+from orderlake.sources.store import Store
 from orderlake.sources.tables import InputTables
 from tests.comparing import plan_of
 
@@ -50,3 +51,15 @@ def test_reading_one_date_skips_the_other_partitions(spark, sample_tables, store
     facts = maintenance.store_facts_by_date(InputTables(spark, sample_tables).orders(), store)
     plan = plan_of(facts.where("order_date = DATE '2025-02-03'"))
     assert re.search(r"PartitionFilters: .*order_date#\d+ = 2025-02-03", plan)
+
+
+def test_all_reports_together_read_the_archived_orders_twice(spark, sample_tables, monkeypatch):
+    scans, replace = [], Store.replace
+
+    def counting(store, name, rows, *partition_by):
+        scans.append(plan_of(rows).count("bulk_orders.parquet"))
+        return replace(store, name, rows, *partition_by)
+
+    monkeypatch.setattr(Store, "replace", counting)
+    assert "bulk_orders" not in plan_of(QUERIES["gold_report_suite"](spark, sample_tables))
+    assert sum(scans) == 2
