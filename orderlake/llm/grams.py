@@ -1,4 +1,4 @@
-"""Hashes of all short substrings of a buffer, and a choice among them that content alone decides."""
+"""Hashes of all short substrings of a buffer, and a choice among them by content alone."""
 
 import numpy as np
 

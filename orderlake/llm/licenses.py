@@ -70,7 +70,7 @@ def find_licenses(
 
 
 def align(template: Sequence, words: Sequence, band: int) -> tuple[int, list[tuple[int, int]]]:
-    """The best local alignment that pairs ``template[i]`` only with ``words[i : i + 2 * band + 1]``.
+    """The best local alignment of each ``template[i]`` within ``words[i : i + 2 * band + 1]``.
 
     Returns its score and the positions of its equal words in both (Smith and Waterman, 1981).
     """
@@ -121,7 +121,7 @@ class _Words:
         return np.searchsorted(self.first_letters, letters, "right") - 1
 
     def winnowed(self, borders: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Fingerprints and the letters they start at, from windows that cross none of the borders."""
+        """Fingerprints and the letters they start at, from windows that cross no border."""
         span = GRAM + WINDOW - 1
         for base in range(0, len(self.letters) - span + 1, _SLICE):
             hashes = gram_hashes(self.letters[base : base + _SLICE + span - 1], GRAM)

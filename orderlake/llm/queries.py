@@ -33,7 +33,8 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def _listed(spans: Column, label: str) -> Column:
     """Spans as ``label:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s[label], s.start, s.end)), ",")
+    each = F.transform(spans, lambda span: F.concat_ws(":", span[label], span.start, span.end))
+    return F.array_join(each, ",")
 
 
 def _of_kinds(findings: Column, *kinds: str) -> Column:

@@ -143,7 +143,7 @@ class SuffixIndex:
     def create(
         cls, folder: str, typical: DataFrame, final_bytes: int, min_bytes: int = MIN_BYTES
     ) -> "SuffixIndex":
-        """An empty index with shards enough for ``final_bytes`` of text like that of ``typical``."""
+        """An empty index with shards enough for ``final_bytes`` of text like ``typical``."""
         description = Location(typical.sparkSession, folder) / "layout.json"
         if description.exists():
             raise FileExistsError(f"{folder} already holds an index")

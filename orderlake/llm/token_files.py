@@ -91,7 +91,7 @@ def write_token_files(
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NULL_ID))
     texts = docs.select(doc_id.alias("doc_id"), whole_text("text").alias("text"))
     order = [F.col("doc_id"), F.xxhash64("text")]
-    ranged = texts.repartitionByRange(shards, *order) if shards else texts.repartitionByRange(*order)
+    ranged = texts.repartitionByRange(*([shards] if shards else []), *order)
     written = map_batches(ranged.sortWithinPartitions(*order), write, _SHARD)
 
     up_to_here = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -4,7 +4,6 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
-from pyspark.sql import functions as F
 
 from orderlake.llm import queries
 from orderlake.llm.order_minhash import as_hex, likeness, order_minhash
@@ -82,7 +81,7 @@ def test_odd_texts_have_full_signatures(spark):
 
 def test_signatures_need_no_python_and_no_shuffle(spark, sample_tables):
     docs = spark.read.parquet(f"{sample_tables}/documents.parquet")
-    assert not re.search("Python|Arrow|Exchange", plan_of(docs.select(order_minhash(F.col("text")))))
+    assert not re.search("Python|Arrow|Exchange", plan_of(docs.select(order_minhash("text"))))
 
 
 def test_the_query_gives_copies_one_fingerprint(spark, sample_tables):

@@ -17,7 +17,7 @@ LENGTHS = "doc_id long, n_tokens long"
 
 
 def padding(histogram, boundaries):
-    return sum(n * (min(b for b in boundaries if b >= size) - size) for size, n in histogram.items())
+    return sum(n * (min(b for b in boundaries if b >= s) - s) for s, n in histogram.items())
 
 
 @given(
@@ -39,7 +39,8 @@ def test_ties_go_to_the_shorter_boundary():
 def test_every_token_gets_one_slot_and_batches_are_full(spark, strained_spark):
     rng = random.Random(0)
     rows = [(n, rng.randint(1, 150)) for n in range(400)] + [(n, 17) for n in range(400, 900)]
-    rows += [(1, 64), (1, 64), (None, 5), (None, 5), (901, None), (902, 0), (903, -4), (904, 10_000)]
+    rows += [(1, 64), (1, 64), (None, 5), (None, 5)]
+    rows += [(901, None), (902, 0), (903, -4), (904, 10_000)]
     lengths = with_columns_named(literal_rows(spark, rows, LENGTHS), "bucket", "rank", "count")
     plan = pack(lengths, max_length=64, buckets=4, token_budget=256).collect()
 

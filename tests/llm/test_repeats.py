@@ -143,7 +143,8 @@ def test_a_seed_in_very_many_contexts_is_spread_and_the_result_stays_exact(spark
 def test_text_loses_the_characters_that_a_run_cuts_through(spark):
     passage = prose("shared", 20)
     docs = documents(spark, [f"é{passage}é", f"start ©{passage}è end"])
-    assert_same_rows(remove_repeats(docs).where("doc_id = 1").select("repeats.kept"), [["start  end"]])
+    kept = remove_repeats(docs).where("doc_id = 1").select("repeats.kept")
+    assert_same_rows(kept, [["start  end"]])
 
 
 def test_other_columns_pass_through_whatever_their_names(spark):
