@@ -88,21 +88,30 @@ def _text_fields(schema: StructType) -> StructType:
     return StructType([field for field in schema if field.dataType == TEXT])
 
 
+def _by_position(schema: StructType) -> StructType:
+    """The fields named by their places. Spark can't select names that differ only in case."""
+    return schema_of(**{f"_{place}": field.dataType for place, field in enumerate(schema)})
+
+
 def _is_respelled(record: Column, schema: StructType) -> Column:
-    texts = F.array(*(record[name] for name in _text_fields(schema).names))
-    return F.exists(texts, lambda text: text.rlike(_MAYBE_RESPELLED))
+    def check(fields: Column) -> Column:
+        texts = F.array(*(fields[name] for name in _text_fields(_by_position(schema)).names))
+        return F.exists(texts, lambda text: text.rlike(_MAYBE_RESPELLED))
+
+    return _once(record.cast(_by_position(schema)), check)
 
 
 def _as_written(record: Column, quoted: Column, schema: StructType) -> Column:
     """The record with its text fields read again from ``quoted``, so that 1.50 stays 1.50."""
+    numbered = _by_position(schema)
 
-    def mended(texts: Column) -> Column:
-        fields = record
-        for name in _text_fields(schema).names:
-            fields = fields.withField(f"`{name.replace('`', '``')}`", _unquote_numbers(texts[name]))
-        return fields
+    def mended(fields: Column, texts: Column) -> Column:
+        for name in _text_fields(numbered).names:
+            fields = fields.withField(name, _unquote_numbers(texts[name]))
+        return fields.cast(schema)
 
-    again = _once(F.from_json(quoted, _text_fields(schema), _STRICT), mended)
+    texts = F.from_json(quoted, _text_fields(schema), _STRICT).cast(_text_fields(numbered))
+    again = F.get(F.zip_with(F.array(record.cast(numbered)), F.array(texts), mended), 0)
     return F.when(_is_respelled(record, schema), again).otherwise(record)
 
 

@@ -5,8 +5,8 @@ don't take rewritten batches again, so later runs go on as before. Either can be
 also completes what a crash has left.
 """
 
-from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,12 +58,11 @@ def withdraw_files(store: Store, files: DataFrame, run_time: datetime) -> None:
         store.revise(gold.FACT_ORDERS, touched, lambda facts: kept.select(*facts.columns))
         gold.rebuild_dimensions(remaining(wide), store)
 
-    def withdraw(name: str) -> Callable[[], None]:
-        stored = marked(store.scan(name))
-        return lambda: store.revise(name, _batches(stored.where("is_withdrawn")), remaining)
+    def withdraw(name: str) -> None:
+        store.revise(name, _batches(marked(store.scan(name)).where("is_withdrawn")), remaining)
 
     layers = (silver.WIDE_ORDERS, silver.STAGED_ORDERS, bronze.BULK_ORDERS)
-    run_together(store.spark, map(withdraw, layers))
+    run_together(store.spark, [partial(withdraw, name) for name in layers])
 
 
 def active_customers(orders: DataFrame, cutoff: datetime) -> DataFrame:
@@ -96,8 +95,9 @@ def erase_lapsed_customers(store: Store, cutoff: datetime, run_time: datetime) -
         owned = decoded.withColumn("customer_id", record.customer_id)
         personal = [f"record.{name}" for name in PERSONAL_FIELDS]
         tells = record.isNull() | (null_cells(personal) < len(personal))
+        # A payload that gives a name twice is reduced to the fields of an order.
         bare = F.to_json(record.dropFields(*PERSONAL_FIELDS))
-        blank = F.when(record.isNotNull(), F.coalesce(with_null_fields(text, PERSONAL_FIELDS), bare))
+        blank = F.when(present("record"), F.coalesce(with_null_fields(text, PERSONAL_FIELDS), bare))
         erased = (
             join_per_key(owned, active, ["customer_id"])
             .withColumn("is_changed", is_lapsed & text.isNotNull() & (tells | (blank != text)))
@@ -124,7 +124,7 @@ def erase_lapsed_customers(store: Store, cutoff: datetime, run_time: datetime) -
             partition_by = [KEY_RANGE] if KEY_RANGE in columns else []
             store.replace(name, change(stored).select(*columns), partition_by)
 
-    run_together(store.spark, [lambda name=name: erase(name) for name in store.tables()])
+    run_together(store.spark, [partial(erase, name) for name in store.tables()])
     return store.superseded()
 
 

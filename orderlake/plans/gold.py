@@ -154,10 +154,8 @@ def mend_locations(store: Store) -> DataFrame:
 
 def rebuild_dimensions(wide: DataFrame, store: Store, names: Iterable[str] = UNVERSIONED) -> None:
     """Replace some or all dimensions that keep no history. Each reads only its own columns."""
-    writes = [
-        partial(replace_keyed, store, name, UNVERSIONED[name].sightings(wide), UNVERSIONED[name].key)
-        for name in names
-    ]
+    chosen = {name: UNVERSIONED[name] for name in names}.items()
+    writes = [partial(replace_keyed, store, n, one.sightings(wide), one.key) for n, one in chosen]
     run_together(store.spark, writes)
 
 

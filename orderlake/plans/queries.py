@@ -346,7 +346,7 @@ def lakehouse_gated_intake(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lakehouse_load_rollback(spark: SparkSession, folder: str) -> DataFrame:
-    """Load all order files, withdraw those of six days, and show what each customer is left with."""
+    """Load all order files, withdraw those of six days, and show what each customer keeps."""
     tables, topic = InputTables(spark, folder), FolderTopic(scratch_folder(spark, "topic"))
     store, inbox = _seeded_store(tables), scratch_folder(spark, "inbox")
     delivered = write_files(tables.order_files(), inbox)
@@ -399,7 +399,8 @@ def lakehouse_customer_erasure(spark: SparkSession, folder: str) -> DataFrame:
         "values_before": F.when(F.col("state") == "before", F.col("values")),
         "values_after": F.when(F.col("state") == "after", F.col("values")),
     }
-    both = stack({"before": before, "after": census()}, "state").groupBy("table_name", "customer_id")
+    states = stack({"before": before, "after": census()}, "state")
+    both = states.groupBy("table_name", "customer_id")
     compared = both.agg(*(total_or_zero(value).alias(name) for name, value in figures.items()))
     active = corrections.active_customers(store.read(silver.STAGED_ORDERS), ACTIVE_SINCE)
     marked, lapsed = compared.join(active, "customer_id", "left"), F.isnull("is_active")

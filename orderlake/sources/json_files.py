@@ -68,7 +68,7 @@ class JsonSource:
         if self.layout == "array":
             return parsed_files(texts, schema)
         record = F.explode(F.array(json_text.decode_object("file_text", schema)["record"]))
-        lines = texts.where(F.col("file_text").rlike(r"\S")).select("file_path", record.alias("one"))
+        lines = texts.where(F.col("file_text").rlike(r"\S")).withColumn("one", record)
         problem = F.when(F.col("one").isNull(), "broken_line").alias("problem")
         return lines.select("file_path", problem, F.array("one").alias("records"))
 

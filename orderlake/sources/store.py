@@ -149,7 +149,7 @@ class Store:
         self.register(name)
 
     def append(self, name: str, rows: DataFrame, batch: str | None = None) -> bool:
-        """Add rows, all or none. A ``batch`` name that was used before adds none and gives False."""
+        """Add rows, all or none. A ``batch`` name used before adds none and gives False."""
         self.declare(name, rows.schema)
         stored, folder = self.scan(name), self._folder(name)
         if dict(rows.dtypes) != dict(stored.drop(BATCH).dtypes):

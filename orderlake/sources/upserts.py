@@ -34,8 +34,8 @@ class Key:
     def partitioned(self, rows: DataFrame) -> DataFrame:
         """Add ``key_range``. It hashes as a shuffle does, so a task writes to few buckets."""
         if self.dated_by:
-            day = F.unix_date(F.col(self.dated_by).cast("date"))
-            return rows.withColumn(KEY_RANGE, F.coalesce(day, F.lit(0))).hint("rebalance", KEY_RANGE)
+            day = F.zeroifnull(F.unix_date(F.col(self.dated_by).cast("date")))
+            return rows.withColumn(KEY_RANGE, day).hint("rebalance", KEY_RANGE)
         return rows.withColumn(KEY_RANGE, F.pmod(F.hash(*self.columns), F.lit(self.buckets)))
 
 

@@ -27,7 +27,9 @@ def _by_day(*columns: str) -> Key:
     return Key(columns, dated_by=columns[-1])
 
 
-RESTAURANT_REVENUE = LiveAggregate("live_restaurant_revenue", _by_day("restaurant_id", "order_date"))
+RESTAURANT_REVENUE = LiveAggregate(
+    "live_restaurant_revenue", _by_day("restaurant_id", "order_date")
+)
 ZONE_DEMAND = LiveAggregate("live_zone_demand", _by_day("zone_id", "window_start"))
 CANCELLATION_ALERTS = LiveAggregate(
     "live_cancellation_alerts", _by_day("state", "city", "window_start")

@@ -96,10 +96,12 @@ class LiveAggregate:
 
     def start(self, totals: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
         """Keep the table equal to ``totals``."""
+
+        def update(changed: DataFrame, _: int) -> None:
+            upsert(store, self.name, changed, self.key)
+
         declare_keyed(store, self.name, totals, self.key)
-        return for_each_batch(
-            totals, store, self.name, lambda rows, _: upsert(store, self.name, rows, self.key), every
-        )
+        return for_each_batch(totals, store, self.name, update, every)
 
     def read(self, store: Store) -> DataFrame:
         """The table as of the last completed batch."""

@@ -7,7 +7,16 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake.plans import bronze, corrections, gold, intake, maintenance, outbound, refresh, silver
+from orderlake.plans import (
+    bronze,
+    corrections,
+    gold,
+    intake,
+    maintenance,
+    outbound,
+    refresh,
+    silver,
+)
 from orderlake.plans.lakehouse import Sources, run_lakehouse
 from orderlake.quality.checks import AUDIT_LOG, IntegrityError, layer_counts
 from orderlake.schemas import INPUT_TABLES, LOOKUPS, ORDER, ORDER_COLUMNS

@@ -106,7 +106,8 @@ def test_gaps_are_runs_of_absent_offsets(answer):
 
 
 def test_a_new_edition_changes_orders_by_its_last_entry_or_by_dropping_an_id(answer):
-    edition = lookup_text("map_restaurants", [(1, "Old", 1, 9), (1, "Brine", 7, 20), (2, "Brine", 1, 5)])
+    entries = [(1, "Old", 1, 9), (1, "Brine", 7, 20), (2, "Brine", 1, 5)]
+    edition = lookup_text("map_restaurants", entries)
     files = [("map_restaurants.json", edition), ("map_delivery_zones.json", "[{")]
     orders = [order(order_id=f"o{number}", restaurant_id=number) for number in (1, 2, 3, 77)]
     zone = ("Dock", "Arn", "AA", "North", True, False)
@@ -173,7 +174,9 @@ def test_absurd_amounts_are_summed_and_priced_like_any_other(answer):
 
 
 def test_the_largest_spender_keeps_their_whole_observed_lift(answer):
-    orders = [order(customer_id=f"c{n % 99}", discount=n % 2, food_cost=20 + n % 7) for n in range(600)]
+    orders = [
+        order(customer_id=f"c{n % 99}", discount=n % 2, food_cost=20 + n % 7) for n in range(600)
+    ]
     orders += [order(customer_id="big", food_cost=200 + 100 * n, discount=n) for n in (0, 1)]
     lifts = answer("discount_uplift_model", bulk_orders=orders).where("customer_id = 'big'")
     assert_same_rows(lifts.select("observed_lift"), [[100.0]])
@@ -214,4 +217,5 @@ def test_a_replay_can_be_continued_with_a_raw_edition(spark, store, sample_table
     expected = rows_of(gold.replay_locations(editions, store))
     gold.replay_locations(editions.where(~is_newest), store)
     for _ in range(2):
-        assert_same_rows(gold.merge_zone_edition(editions.where(is_newest), store, newest), expected)
+        merged = gold.merge_zone_edition(editions.where(is_newest), store, newest)
+        assert_same_rows(merged, expected)
