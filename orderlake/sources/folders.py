@@ -42,8 +42,13 @@ def retire(folder: Location, root: Location) -> None:
 
 
 def put_in_place(complete: Location, target: Location, root: Location) -> None:
-    """Give a complete folder the name of ``target``, and ``retire`` the one that had it."""
-    retire(target, root)
-    complete.rename(target)
+    """Give a complete folder the name of ``target``, and ``retire`` the one that had it.
+
+    A reader that finds ``target`` missing may have done the renaming already.
+    """
+    if complete.exists():
+        retire(target, root)
+    if complete.exists():
+        complete.rename(target)
     if not is_scratch(target.path):
         _PLACED[target.path] = target.names()

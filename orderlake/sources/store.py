@@ -197,14 +197,19 @@ class Store:
         complete = self._root / f"_{safe_name(name)}.{kind}"
         with drafting(self._folder(name)) as draft:
             rows.write.partitionBy(*columns).parquet(draft.path)
-            retire(complete, self._root)
+            for left_by_a_crash in self._waiting(name):
+                retire(left_by_a_crash, self._root)
             draft.rename(complete)
         return complete
 
+    def _waiting(self, name: str) -> list[Location]:
+        """Where a whole table, and where some partitions, wait once they have been written."""
+        return [self._root / f"_{safe_name(name)}.{kind}" for kind in ("whole", "parts")]
+
     def _folder(self, name: str) -> Location:
         """A table's folder, with any gap filled that a crash between two renames has left."""
         folder = self._root / safe_name(name)
-        whole, parts = (self._root / f"_{safe_name(name)}.{kind}" for kind in ("whole", "parts"))
+        whole, parts = self._waiting(name)
         waiting = [(whole, folder), *((parts / part, folder / part) for part in parts.partitions())]
         for complete, target in waiting:
             if not target.exists() and complete.exists():

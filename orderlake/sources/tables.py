@@ -20,6 +20,8 @@ _BATCH_BYTES_PER_CORE = 1 << 30
 
 _WORTH_SPREADING = 512 << 10
 
+_OWN_TABLE = "Kept by an orderlake store"
+
 
 def file_stream(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
     """A reader that takes every file below a folder exactly once, however old it is."""
@@ -53,19 +55,21 @@ def empty_parquet(schema: StructType) -> bytes:
 def register_external(rows: DataFrame, folder: Location, database: str | None, name: str) -> None:
     """Point a catalog table at the Parquet folder that ``rows`` were read from.
 
-    A table of that name which owns its data is never dropped; that raises ``ValueError``.
+    A table of that name which no store has registered is never touched; it raises ``ValueError``.
     """
     spark, table = rows.sparkSession, f"`{database}`.`{name}`" if database else f"`{name}`"
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     if spark.catalog.tableExists(table):
-        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+        known = spark.catalog.getTable(table)
+        if (known.tableType, known.description) != ("EXTERNAL", _OWN_TABLE):
             raise ValueError(f"{table} is taken; give the store a database of its own")
         spark.sql(f"DROP TABLE {table}")
     columns = ", ".join({partition.partition("=")[0] for partition in folder.partitions()})
     location = folder.qualified().replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(
         f"CREATE TABLE {table} ({rows.schema.toDDL()}) USING parquet LOCATION '{location}'"
+        + f" COMMENT '{_OWN_TABLE}'"
         + (f" PARTITIONED BY ({columns})" if columns else "")
     )
     if columns:

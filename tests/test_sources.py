@@ -52,6 +52,13 @@ def test_a_table_of_an_earlier_run_is_set_aside_and_not_removed(spark, store):
     assert spark.read.parquet(old).count() == 3
 
 
+def test_a_store_never_takes_the_name_of_someone_elses_table(spark, store, tmp_path):
+    spark.range(3).write.saveAsTable("theirs", path=str(tmp_path / "theirs"))
+    with pytest.raises(ValueError, match="is taken"):
+        store.replace("theirs", spark.range(1))
+    assert spark.table("theirs").count() == 3
+
+
 def test_a_crash_between_two_renames_loses_no_table(spark, store, monkeypatch):
     store.replace("t", spark.range(1))
     retire = folders.retire
