@@ -9,6 +9,10 @@ merge-scanned against the shard's levels, and levels of equal size merge. Floods
 struck out before the shuffle and never enter a level; seeds that very many different strings
 share are spread over all shards. ``SuffixIndex`` keeps the levels for corpora that keep growing.
 
+Suffixes travel in compressed parcels, and a block of them is split at most ``FAN_OUT`` ways. With
+more shards than that, parcels go to groups of shards first and are repacked there. So parcels stay
+large at any size: one shuffle serves 32 GiB of text, and two serve 128 TiB.
+
 Null texts are empty, and texts shorter than ``min_bytes`` have no repeats. A text that repeats
 only itself keeps everything. Rows that share a ``doc_id`` take nothing from each other and are
 judged each on its own text. A null ``doc_id`` is later than all others. Long texts are indexed
@@ -17,10 +21,10 @@ slice by slice, in full. No rows give no rows.
 
 import json
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import asdict, replace
 from functools import partial, reduce
-from itertools import groupby
+from itertools import count, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +52,10 @@ MIN_BYTES = 50
 # The text whose suffixes one task indexes. Its levels take about seven times as much memory.
 SHARD_BYTES = 8 << 20
 BATCH_SUFFIXES = 1 << 16
+FAN_OUT = 1 << 12
+
+# Beyond this many shards a task indexes several, one after the other.
+MAX_TASKS = 1 << 16
 
 # Any seed beyond these holds under a hundred-thousandth of all suffixes.
 MAX_HOT_SEEDS = 100_000
@@ -72,11 +80,12 @@ def remove_repeats(
     output: str = "repeats",
     shard_bytes: int = SHARD_BYTES,
     batch_suffixes: int = BATCH_SUFFIXES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Add or replace the struct ``output``: what is ``kept`` and the ``removed`` runs of bytes.
 
     ``kept`` is text, without the remains of characters that a run cuts through, or with
-    ``as_bytes`` exactly the remaining bytes. The last two arguments tune and change no result.
+    ``as_bytes`` exactly the remaining bytes. The last three arguments tune and change no result.
     """
     sizes = docs.groupBy("doc_id").agg(F.count("*"), F.sum(F.octet_length("text")))
     sizes = sizes.toDF("doc_id", "rows", "bytes")
@@ -85,7 +94,8 @@ def remove_repeats(
     variant = F.lit(0).cast("long") if most_rows == 1 else _text_variant()
 
     layout = plan_layout(docs, corpus_bytes or 0, corpus_bytes or 0, min_bytes, shard_bytes)
-    scanned = _scan(_deal(docs, variant, layout), layout, batch_suffixes, keep_levels=False)
+    parcels = _deal(docs, variant, layout, fan_out)
+    scanned = _scan(parcels, layout, batch_suffixes, keep_levels=False)
     with preferring(docs.sparkSession, _FREE_SHUFFLE_FILES):
         spans = materialize(_spans_in(scanned))
     return _cut(docs, spans, variant, as_bytes, output)
@@ -125,6 +135,15 @@ def plan_layout(
     return replace(layout, hot_seeds=[row.seed for row in seeds.take(MAX_HOT_SEEDS)])
 
 
+def group_sizes(shards: int, fan_out: int) -> list[int]:
+    """How many shards share an address in each shuffle, for the fewest and most even splits."""
+    if fan_out < 2:
+        raise ValueError("a block must be split at least two ways")
+    shuffles = next(number for number in count(1) if fan_out**number >= shards)
+    ways = next(ways for ways in count(1) if ways**shuffles >= shards)
+    return [ways**later for later in reversed(range(shuffles))]
+
+
 class SuffixIndex:
     """The levels of a growing corpus, as Parquet tables in a folder with one writer.
 
@@ -175,7 +194,7 @@ class SuffixIndex:
         parcels = reduce(
             partial(DataFrame.unionByName, allowMissingColumns=True),
             (rows.where(F.col("suffixes").isNotNull()).drop("spans") for rows in stored),
-            _deal(docs, _text_variant(), self.layout),
+            _deal(docs, _text_variant(), self.layout, FAN_OUT),
         )
         target = self.folder / f"level-{number}"
         draft = target.draft()
@@ -211,12 +230,12 @@ def _suffixes_of(batches: Iterable[pa.RecordBatch], layout: Layout) -> Iterator[
 
 def _batched(parts: Iterable[Suffixes], size: int) -> Iterator[Suffixes]:
     """Suffix arrays of consecutive parts, each closed as soon as it has reached ``size``."""
-    held, count = [], 0
+    held, total = [], 0
     for part in filter(len, parts):
         held.append(part)
-        count += len(part)
-        if count >= size:
-            array, held, count = suffix_array(held), [], 0
+        total += len(part)
+        if total >= size:
+            array, held, total = suffix_array(held), [], 0
             yield array
     if held:
         yield suffix_array(held)
@@ -233,24 +252,77 @@ def _parcels(shards, suffixes, spans: pa.StructArray, span_offsets) -> pa.Record
     )
 
 
-def _deal(docs: DataFrame, variant: Column, layout: Layout) -> DataFrame:
+def _spans_of(parcel: pa.StructScalar) -> pa.StructArray:
+    """A copy of a parcel's spans that doesn't keep its whole Arrow batch alive."""
+    return pa.concat_arrays([parcel["spans"].values.cast(SPAN)])
+
+
+def _split(block: Suffixes, spans: pa.StructArray, group_size: int) -> pa.RecordBatch:
+    """A parcel per group of shards. Spans need no further work and are shared out evenly."""
+    addresses = block.shard // group_size
+    order = np.argsort(addresses, kind="stable")
+    order = order[block.windows[order] != 0]
+    groups, starts = np.unique(addresses[order], return_index=True)
+    packed = [block[rows].pack() for rows in np.split(order, starts[1:])]
+    borders = np.arange(len(groups) + 1) * len(spans) // len(groups)
+    return _parcels(groups, packed, spans, borders)
+
+
+def _per_address(parcels: DataFrame, handle: Callable[..., Iterator[pa.RecordBatch]]) -> DataFrame:
+    """Stream each run of parcels with one address through ``handle(address, parcels)``."""
+
+    def run(batches):
+        rows = (row for batch in batches for row in batch.to_struct_array())
+        for address, own in groupby(rows, lambda row: row["shard"].as_py()):
+            yield from handle(address, own)
+
+    return map_batches(parcels, run, _PARCEL)
+
+
+def _deal(docs: DataFrame, variant: Column, layout: Layout, fan_out: int) -> DataFrame:
     """Parcels of suffixes for the shards, less the repeats that a block shows on its own.
 
-    Those need no further work and are shared out evenly as spans. A task sorts its documents
-    first, so that a second attempt forms the same blocks and sends the same parcels.
+    A task sorts its documents first, so that a second attempt forms the same blocks and sends the
+    same parcels.
     """
+    sizes = group_sizes(layout.shards, fan_out)
 
     def deal(batches):
-        for array in _batched(_suffixes_of(batches, layout), _SUFFIXES_BEFORE_SHUFFLE):
-            spans = merge_scan(array, [], layout)
-            order = np.argsort(array.shard, kind="stable")
-            order = order[array.windows[order] != 0]
-            shards, starts = np.unique(array.shard[order], return_index=True)
-            packed = [array[rows].pack() for rows in np.split(order, starts[1:])]
-            borders = np.arange(len(shards) + 1) * len(spans) // len(shards)
-            yield _parcels(shards, packed, spans, borders)
+        for block in _batched(_suffixes_of(batches, layout), _SUFFIXES_BEFORE_SHUFFLE):
+            yield _split(block, merge_scan(block, [], layout), sizes[0])
 
-    return map_batches(_keyed(docs, variant).sortWithinPartitions("doc", "variant"), deal, _PARCEL)
+    in_order = _keyed(docs, variant).sortWithinPartitions("doc", "variant")
+    parcels = map_batches(in_order, deal, _PARCEL)
+    for larger, smaller in pairwise(sizes):
+        parcels = _repack(parcels, layout, math.ceil(layout.shards / larger), smaller)
+    return parcels
+
+
+def _repack(parcels: DataFrame, layout: Layout, groups: int, group_size: int) -> DataFrame:
+    """Gather the parcels of each of ``groups`` into blocks, and split those for smaller groups.
+
+    Several tasks share a group. A parcel's content decides its task and its turn there, so here
+    too a second attempt sends the same parcels. Copies that meet in a block go no further.
+    """
+
+    def repack(_: int, rows: Iterable[pa.StructScalar]) -> Iterator[pa.RecordBatch]:
+        known = []
+
+        def arrivals() -> Iterator[Suffixes]:
+            for row in rows:
+                known.append(_spans_of(row))
+                yield Suffixes.unpack(row["suffixes"].as_py(), layout)
+
+        for block in _batched(arrivals(), _SUFFIXES_BEFORE_SHUFFLE):
+            spans = pa.concat_arrays([merge_scan(block, [], layout), *known])
+            known.clear()
+            yield _split(block, spans, group_size)
+
+    lanes = max(1, min(layout.shards, MAX_TASKS) // groups)
+    content = F.xxhash64("suffixes", "spans")
+    task = F.col("shard") * lanes + F.pmod(content, F.lit(lanes)).cast("int")
+    dealt = parcels.repartitionById(groups * lanes, task).sortWithinPartitions("shard", content)
+    return _per_address(dealt, repack)
 
 
 def _scan(parcels: DataFrame, layout: Layout, batch_suffixes: int, keep_levels: bool) -> DataFrame:
@@ -264,7 +336,7 @@ def _scan(parcels: DataFrame, layout: Layout, batch_suffixes: int, keep_levels:
                 role = row["role"].as_py()
                 suffixes = Suffixes.unpack(row["suffixes"].as_py(), layout)
                 if role == _NEW:
-                    known.append(pa.concat_arrays([row["spans"].values.cast(SPAN)]))
+                    known.append(_spans_of(row))
                     yield suffixes
                 else:
                     family.older.append(suffixes)
@@ -277,13 +349,8 @@ def _scan(parcels: DataFrame, layout: Layout, batch_suffixes: int, keep_levels:
         if keep_levels and (parts := [*merging, *family.levels.values()]):
             yield _parcels([shard], [suffix_array(parts).pack()], _NO_SPANS, [0, 0])
 
-    def scan(batches):
-        rows = (row for batch in batches for row in batch.to_struct_array())
-        for shard, own in groupby(rows, lambda row: row["shard"].as_py()):
-            yield from scan_shard(shard, own)
-
-    dealt = parcels.repartitionById(layout.shards, "shard").sortWithinPartitions("shard", "role")
-    return map_batches(dealt, scan, _PARCEL)
+    dealt = parcels.repartitionById(min(layout.shards, MAX_TASKS), "shard")
+    return _per_address(dealt.sortWithinPartitions("shard", "role"), scan_shard)
 
 
 def _cut(

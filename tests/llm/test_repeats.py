@@ -8,8 +8,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from orderlake.llm import queries
-from orderlake.llm.repeats import SuffixIndex, plan_layout, remove_repeats
+from orderlake.llm import queries, repeats
+from orderlake.llm.repeats import FAN_OUT, SuffixIndex, group_sizes, plan_layout, remove_repeats
 from orderlake.llm.suffix_arrays import (
     Layout,
     LevelFamily,
@@ -140,6 +140,26 @@ def test_a_seed_in_very_many_contexts_is_spread_and_the_result_stays_exact(spark
     assert_same_rows(actual_rows(cut), expected_rows(range(len(texts)), texts))
 
 
+@given(st.integers(1, 1 << 30), st.integers(2, FAN_OUT))
+def test_no_block_is_split_more_ways_than_allowed(shards, fan_out):
+    sizes = group_sizes(shards, fan_out)
+    assert sizes[-1] == 1
+    assert all(whole <= fan_out * part for whole, part in zip([shards, *sizes], sizes))
+    assert len(sizes) == 1 or fan_out ** (len(sizes) - 1) < shards
+
+
+@pytest.mark.parametrize("fan_out, most_tasks", [(5, 100), (3, 4)])
+def test_parcels_that_are_repacked_on_their_way_give_the_same_result(
+    spark, monkeypatch, fan_out, most_tasks
+):
+    monkeypatch.setattr(repeats, "MAX_TASKS", most_tasks)
+    texts = [f"{prose(n, 20)} {prose(f'shared{n % 90}', 12)} {prose(-n, 5)}" for n in range(300)]
+    texts += [texts[7]] * 150 + AWKWARD_TEXTS
+    docs = documents(spark, texts).repartition(7)
+    cut = remove_repeats(docs, as_bytes=True, shard_bytes=6_000, fan_out=fan_out)
+    assert_same_rows(actual_rows(cut), expected_rows(range(len(texts)), texts))
+
+
 def test_text_loses_the_characters_that_a_run_cuts_through(spark):
     passage = prose("shared", 20)
     docs = documents(spark, [f"é{passage}é", f"start ©{passage}è end"])
