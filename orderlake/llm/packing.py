@@ -4,6 +4,7 @@ Documents longer than the context are cut into sequences, so no token is lost an
 lengths has at most one entry per length up to the context. Dynamic programming over the histogram
 of the whole corpus finds the optimal boundaries. Within a bucket the sequences are shuffled by a
 seeded hash and fill batches up to a token budget; only a bucket's last batch can be short.
+``pack`` plans the batches from lengths alone, and ``padded_batches`` builds them from token ids.
 
 The plan depends on the rows alone, not on their order or partitioning. A bucket is numbered slice
 by slice with prefix sums, so even one that holds most of the corpus is spread over all tasks.
@@ -76,9 +77,55 @@ def pack(
     A sequence is ``n_tokens`` of its document from ``token_start`` on. It takes place ``slot`` in
     batch ``batch_id`` of its ``bucket``, with ``padding`` tokens up to ``padded_length``.
     """
+    _check_sizes(max_length, buckets, token_budget)
+    sequences = _sequences(materialize(lengths.select("doc_id", "n_tokens")), max_length)
+    return _place(sequences, buckets, token_budget, seed)
+
+
+def padded_batches(
+    tokens: DataFrame,
+    pad_id: int,
+    max_length: int = MAX_LENGTH,
+    buckets: int = BUCKETS,
+    token_budget: int = TOKEN_BUDGET,
+    seed: int = 0,
+) -> DataFrame:
+    """Build the batches that ``pack`` plans, from rows of ``doc_id`` and an array of ``ids``.
+
+    Gives a row per batch, which the budget bounds. ``input_ids`` holds its sequences, each filled
+    up with ``pad_id``; ``doc_ids``, ``token_starts`` and ``lengths`` describe them in that order.
+    Null and empty arrays give no sequence, and sequences that tie are ordered by their ids.
+    """
+    _check_sizes(max_length, buckets, token_budget)
+    counted = materialize(tokens.select("doc_id", F.array_size("ids").alias("n_tokens"), "ids"))
+    own_ids = F.slice("ids", F.col("token_start").cast("int") + 1, F.col("n_tokens").cast("int"))
+    sequences = _sequences(counted, max_length, "ids").withColumn("ids", own_ids)
+
+    filled = F.concat("ids", F.array_repeat(F.lit(pad_id), F.col("padding").cast("int")))
+    member = F.struct("slot", "doc_id", "token_start", "n_tokens", filled.alias("ids"))
+    keys = ["batch_id", "bucket", "padded_length"]
+    return (
+        _place(sequences, buckets, token_budget, seed)
+        .repartition("batch_id")
+        .groupBy(keys)
+        .agg(F.sort_array(F.collect_list(member)).alias("members"))
+        .select(
+            *keys,
+            F.col("members.doc_id").alias("doc_ids"),
+            F.col("members.token_start").alias("token_starts"),
+            F.col("members.n_tokens").alias("lengths"),
+            F.col("members.ids").alias("input_ids"),
+        )
+    )
+
+
+def _check_sizes(max_length: int, buckets: int, token_budget: int) -> None:
     if not (1 <= max_length <= token_budget and buckets >= 1):
         raise ValueError("there must be a bucket, and the budget must hold the longest sequence")
-    sequences = _sequences(materialize(lengths.select("doc_id", "n_tokens")), max_length)
+
+
+def _place(sequences: DataFrame, buckets: int, token_budget: int, seed: int) -> DataFrame:
+    """Add each sequence's bucket, padding, batch and slot."""
     histogram = dict(sequences.groupBy("n_tokens").count().collect())
     boundaries = optimal_boundaries(histogram, buckets)
 
@@ -104,27 +151,27 @@ def pack(
     )
 
 
-def _sequences(lengths: DataFrame, max_length: int) -> DataFrame:
+def _sequences(lengths: DataFrame, max_length: int, *carried: str) -> DataFrame:
     total = F.col("n_tokens").cast("long")
     starts = F.when(total > 0, F.sequence(F.lit(0), total - 1, F.lit(max_length)))
     return lengths.select("*", F.explode(starts).alias("token_start")).select(
         "doc_id",
         "token_start",
         F.least(total - F.col("token_start"), F.lit(max_length)).alias("n_tokens"),
+        *carried,
     )
 
 
 def _rank_within_buckets(sequences: DataFrame, seed: int) -> DataFrame:
     """Add ``rank``, from 0 in the order of a hash. Slices are ranges of that hash."""
     tasks = int(sequences.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    identity = ["doc_id", "token_start", "n_tokens"]
-    lot = F.xxhash64(F.lit(seed), *identity)
+    lot = F.xxhash64(F.lit(seed), "doc_id", "token_start", "n_tokens")
     slice_bits = (_SLICES_PER_TASK * tasks).bit_length()
     sliced = sequences.withColumn("slice", F.shiftright(lot, 64 - slice_bits))
 
     up_to_here = Window.partitionBy("bucket").orderBy("slice")
     base = (F.sum("count").over(up_to_here) - F.col("count")).alias("base")
     bases = sliced.groupBy("bucket", "slice").count().select("bucket", "slice", base)
-    in_slice = F.row_number().over(Window.partitionBy("bucket", "slice").orderBy(lot, *identity))
+    in_slice = Window.partitionBy("bucket", "slice").orderBy(lot, *sequences.columns)
     joined = join_per_key(sliced, bases, ["bucket", "slice"])
-    return joined.withColumn("rank", F.col("base") + in_slice - 1)
+    return joined.withColumn("rank", F.col("base") + F.row_number().over(in_slice) - 1)

@@ -8,12 +8,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from orderlake.llm import queries
-from orderlake.llm.packing import optimal_boundaries, pack
+from orderlake.llm.packing import optimal_boundaries, pack, padded_batches
 from orderlake.session import literal_rows
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import with_columns_named
 
 LENGTHS = "doc_id long, n_tokens long"
+TOKENS = "doc_id long, ids array<int>"
 
 
 def padding(histogram, boundaries):
@@ -67,7 +68,30 @@ def test_every_token_gets_one_slot_and_batches_are_full(spark, strained_spark):
     assert_same_rows(pack(literal_rows(other, rows[::-1], LENGTHS), 64, 4, 256), plan)
 
 
+def test_built_batches_follow_the_plan_and_hold_every_token_once(strained_spark):
+    rng = random.Random(1)
+    rows = [(n, rng.choices(range(1, 999), k=rng.randint(1, 150))) for n in range(200)]
+    rows += [(7, [1, 2]), (7, [1, 2]), (7, [3, 4]), (None, [5]), (300, None), (301, [])]
+    rows += [(302, list(range(1, 20_000)))]
+    tokens = with_columns_named(literal_rows(strained_spark, rows, TOKENS), "slot", "n_tokens")
+    batches = padded_batches(tokens, 0, max_length=64, buckets=4, token_budget=256).collect()
+
+    placed, pieces = [], Counter()
+    for batch in batches:
+        members = zip(batch.doc_ids, batch.token_starts, batch.lengths, batch.input_ids)
+        for slot, (doc_id, start, length, ids) in enumerate(members):
+            assert ids[length:] == [0] * (batch.padded_length - length)
+            placed.append((doc_id, start, length, batch.batch_id, slot))
+            pieces[doc_id, start, *ids[:length]] += 1
+    sizes = [(doc_id, len(ids or ())) for doc_id, ids in rows]
+    cut = ((i, s, *ids[s : s + 64]) for i, ids in rows for s in range(0, len(ids or ()), 64))
+    assert pieces == Counter(cut)
+    plan = pack(literal_rows(strained_spark, sizes, LENGTHS), 64, 4, 256)
+    assert_same_rows(plan.select("doc_id", "token_start", "n_tokens", "batch_id", "slot"), placed)
+
+
 def test_no_rows_give_no_rows(spark):
+    assert rows_of(padded_batches(literal_rows(spark, [], TOKENS), pad_id=0)) == []
     assert rows_of(pack(literal_rows(spark, [], LENGTHS))) == []
 
 
