@@ -35,6 +35,7 @@ RULES: Rules = {
     "symbol_heavy": lambda m: 100 * m.n_symbols > 25 * m.n_words,
     "duplicate_lines": lambda m: 100 * m.n_dup_lines > 50 * m.n_lines,
     "shouting": lambda m: 100 * m.n_capitals > 60 * m.word_chars,
+    "stuttering": lambda m: 100 * m.n_echoes > 40 * m.n_words,
 }
 
 ANY_RULE = "any"
@@ -51,7 +52,8 @@ def text_metrics(text: Column | str) -> Column:
 
     ``word_chars`` is the code points in words and ``n_lines`` the lines that have a word.
     ``n_dup_lines`` counts those equal to an earlier line. ``n_repeat_words`` counts the words in
-    any window of five that the text holds more than once, the first occurrence included.
+    any window of five that the text holds more than once, the first occurrence included, and
+    ``n_echoes`` those equal to the word before them.
     """
 
     def measure(parts: Column) -> Column:
@@ -64,6 +66,7 @@ def text_metrics(text: Column | str) -> Column:
             "n_repeat_words": _words_in_repeated_windows(words),
             "n_lines": F.size(lines),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
+            "n_echoes": F.size(F.filter(words, lambda word, i: word == F.get(words, i - 1))),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 

@@ -48,6 +48,8 @@ def test_each_rule_fires_just_beyond_its_limit(spark):
         prose(4, 20) + "\nmenu" * 3: [],
         prose(4, 20) + "\nmenu" * 4: ["duplicate_lines"],
         prose(5, 20).upper(): ["shouting"],
+        prose(6, 5) + " echo" * 5: [],
+        " ".join(f"{word} {word}" for word in prose(6, 5).split()): ["stuttering"],
     }
     judged = judge_documents(documents(spark, cases)).select("text", "quality")
     found = {text: quality for text, quality in rows_of(judged)}
