@@ -87,7 +87,7 @@ _CREATIVE_COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
-TEMPLATES = (
+_WORDINGS = (
     ("MIT", _MIT),
     ("MIT", "Released under the [MIT License]."),
     ("ISC", _ISC),
@@ -122,3 +122,10 @@ TEMPLATES = (
         )
     ),
 )
+
+# Source files often carry only the one-line tag of the SPDX specification.
+_TAGS = tuple(
+    (license_id, f"[SPDX-License-Identifier: {license_id}]") for license_id in dict(_WORDINGS)
+)
+
+TEMPLATES = _WORDINGS + _TAGS

@@ -75,6 +75,12 @@ def test_a_notice_needs_its_telling_words(spark):
     assert computed(spark, find_licenses("text"), texts) == [[]] * 4
 
 
+def test_tags_in_source_files_name_their_license_and_not_a_relative(spark):
+    tagged = ["MIT", "LGPL-3.0-only", "GPL-3.0-or-later", "CC-BY-NC-SA-4.0", "BSD-3-Clause"]
+    texts = [f"/* SPDX-License-Identifier: {name} */\nint main;" for name in [*tagged, "Other-1.0"]]
+    assert names(computed(spark, find_licenses("text"), texts)) == [[n] for n in tagged] + [[]]
+
+
 def test_odd_texts_and_many_matches(spark):
     long = f"{prose(3, 150_000)} Released under the MIT License. Licensed under CC BY-NC 4.0."
     texts = [*AWKWARD_TEXTS, long, long, "All rights reserved. " * 500]
