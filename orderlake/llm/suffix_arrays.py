@@ -23,6 +23,9 @@ SPAN = pa.struct([(name, pa.int64()) for name in ("doc", "variant", "start", "en
 _MOST_WINDOWS_PER_ANCHOR = 52
 _SLICE_BYTES = 1 << 16
 
+# Packed suffixes are most of the shuffle. Higher levels take much longer and save little more.
+_COMPRESSION_LEVEL = 5
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -88,7 +91,8 @@ class Suffixes:
         planes = np.stack(numbers, axis=1).view(np.uint8).T.copy()
         around = np.hstack([_as_matrix(self.behind)[:, ::-1], _as_matrix(self.ahead)])
         text = around[_covered(nearest, farthest, self.ahead.itemsize, self.behind.itemsize)]
-        return zstandard.compress(b"".join([len(self).to_bytes(8), planes.data, text.data]), 1)
+        content = b"".join([len(self).to_bytes(8), planes.data, text.data])
+        return zstandard.compress(content, _COMPRESSION_LEVEL)
 
     @classmethod
     def unpack(cls, packed: bytes, layout: Layout) -> "Suffixes":
