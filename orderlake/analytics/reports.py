@@ -2,10 +2,12 @@
 
 Each report first reduces the facts to one row per foreign key and only then joins a dimension.
 So the fact table is never shuffled or joined, and a dominant restaurant or courier costs no more
-than any other. Sums and means are exact, and halves go away from zero.
+than any other. Sums and means are exact, and halves go away from zero. When all reports are
+wanted, six of them share one pass over the facts through a ``Summary``.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,9 +16,10 @@ from pyspark.sql import functions as F
 from orderlake.functions.columns import present, total_or_zero
 from orderlake.functions.exact import Measure, Money, rounded_ratio
 from orderlake.functions.orders import discount_category, is_delivered
-from orderlake.functions.times import with_times
+from orderlake.functions.times import readable_time
 from orderlake.operators.skew import join_per_key
 from orderlake.operators.summaries import stack
+from orderlake.sources.scratch import materialize
 from orderlake.sources.store import Store
 
 TOTAL = Money("total_amount")
@@ -26,10 +29,59 @@ PREP_MINUTES = Measure("prep_time_minutes")
 DELIVERY_MINUTES = Measure("delivery_time_minutes")
 RATING = Measure("rating", decimals=9)
 
+# Keys of subtotals that are computed from the columns of a fact.
+_DERIVED_KEYS = {
+    "is_rated": lambda: present("rating"),
+    "is_delivered": is_delivered,
+    "order_hour": lambda: F.hour(readable_time("order_timestamp")),
+    "discount_category": discount_category,
+}
+_GROUPING_SETS = (
+    ("restaurant_id", "zone_id", "is_delivered", "is_rated"),
+    ("payment_method_id", "order_hour", "discount_category"),
+)
+
+
+@dataclass(frozen=True)
+class Summary:
+    """Subtotals by the keys that have few values. Six reports take it in place of the facts."""
+
+    rows: DataFrame
+
+    @classmethod
+    def of(cls, facts: DataFrame) -> "Summary":
+        """Compute all subtotals in one pass."""
+        keys = [key for own in _GROUPING_SETS for key in own]
+        number = F.coalesce(
+            *(F.when(F.grouping(own[0]) == 0, n) for n, own in enumerate(_GROUPING_SETS))
+        )
+        sums = _sums(TOTAL, FOOD, TIP, PREP_MINUTES, DELIVERY_MINUTES, RATING)
+        grouped = _with_keys(facts, keys).groupingSets(_GROUPING_SETS, *keys)
+        return cls(materialize(grouped.agg(number.alias("grouping_set"), *sums)))
+
+    def by(self, keys: Sequence[str]) -> DataFrame:
+        """Subtotals that tell ``keys`` apart. There may be several rows for each value."""
+        (number,) = (n for n, own in enumerate(_GROUPING_SETS) if set(keys) <= set(own))
+        others = (key for own in _GROUPING_SETS for key in own if key not in keys)
+        return self.rows.where(F.col("grouping_set") == number).drop("grouping_set", *others)
+
 
-def _subtotals(facts: DataFrame, keys: Sequence[Column | str], *measures: Measure) -> DataFrame:
-    parts = [part for measure in measures for part in measure.parts()]
-    return facts.groupBy(*keys).agg(F.count("*").alias("facts"), *parts)
+def _with_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return facts.withColumns({key: _DERIVED_KEYS[key]() for key in keys if key in _DERIVED_KEYS})
+
+
+def _sums(*measures: Measure) -> list[Column]:
+    return [F.count("*").alias("facts"), *(part for one in measures for part in one.parts())]
+
+
+def _subtotals(
+    facts: DataFrame | Summary, keys: Sequence[str], *measures: Measure, only: str | None = None
+) -> DataFrame:
+    """Counts and partial sums by ``keys``, of all facts or of those whose key ``only`` is true."""
+    needed, wanted = ([*keys, only], F.col(only)) if only else (keys, F.lit(True))
+    if isinstance(facts, Summary):
+        return facts.by(needed).where(wanted)
+    return _with_keys(facts, needed).where(wanted).groupBy(*keys).agg(*_sums(*measures))
 
 
 def _orders() -> Column:
@@ -41,7 +93,7 @@ def _percent_of_all() -> Column:
     return rounded_ratio(_orders() * 100, F.sum(_orders()).over(Window.partitionBy()), 1)
 
 
-def restaurant_revenue(facts: DataFrame, restaurants: DataFrame) -> DataFrame:
+def restaurant_revenue(facts: DataFrame | Summary, restaurants: DataFrame) -> DataFrame:
     """Orders of any status by restaurant name and cuisine, highest revenue first."""
     return (
         _subtotals(facts, ["restaurant_id"], TOTAL, TIP)
@@ -57,11 +109,10 @@ def restaurant_revenue(facts: DataFrame, restaurants: DataFrame) -> DataFrame:
     )
 
 
-def zone_delivery(facts: DataFrame, locations: DataFrame) -> DataFrame:
+def zone_delivery(facts: DataFrame | Summary, locations: DataFrame) -> DataFrame:
     """Rated orders by the current version of their zone, slowest delivery first."""
-    rated = facts.where(present("rating"))
     return (
-        _subtotals(rated, ["zone_id"], DELIVERY_MINUTES, PREP_MINUTES, RATING)
+        _subtotals(facts, ["zone_id"], DELIVERY_MINUTES, PREP_MINUTES, RATING, only="is_rated")
         .join(locations.where("is_current"), "zone_id")
         .groupBy("zone_name", "city", "region")
         .agg(
@@ -74,13 +125,14 @@ def zone_delivery(facts: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
-def payment_mix(facts: DataFrame, payments: DataFrame) -> DataFrame:
+def payment_mix(facts: DataFrame | Summary, payments: DataFrame) -> DataFrame:
     """Orders, revenue and share of orders by payment method, highest revenue first.
 
     ``payments`` is the dimension or the lookup; a method that it lacks counts under nulls.
     """
     return (
-        _subtotals(facts.where(present("payment_method_id")), ["payment_method_id"], TOTAL)
+        _subtotals(facts, ["payment_method_id"], TOTAL)
+        .where(present("payment_method_id"))
         .join(payments, "payment_method_id", "left")
         .groupBy("payment_method", "is_digital")
         .agg(
@@ -115,7 +167,7 @@ def top_drivers(
     """The best couriers by rating, then tips. Namesakes with equal ratings count as one."""
     best_first = [F.desc("driver_rating"), F.desc("avg_tip_received")]
     return (
-        _subtotals(facts.where(is_delivered()), ["driver_id"], DELIVERY_MINUTES, TIP)
+        _subtotals(facts, ["driver_id"], DELIVERY_MINUTES, TIP, only="is_delivered")
         .join(drivers, "driver_id")
         .groupBy("driver_name", "driver_rating")
         .agg(
@@ -130,11 +182,11 @@ def top_drivers(
 
 
 def city_cuisine_revenue(
-    facts: DataFrame, restaurants: DataFrame, locations: DataFrame
+    facts: DataFrame | Summary, restaurants: DataFrame, locations: DataFrame
 ) -> DataFrame:
     """Delivered orders by current city and cuisine, each city's highest revenue first."""
     return (
-        _subtotals(facts.where(is_delivered()), ["restaurant_id", "zone_id"], TOTAL, RATING)
+        _subtotals(facts, ["restaurant_id", "zone_id"], TOTAL, RATING, only="is_delivered")
         .join(locations.where("is_current"), "zone_id")
         .join(restaurants, "restaurant_id")
         .groupBy("city", "cuisine_type")
@@ -147,11 +199,10 @@ def city_cuisine_revenue(
     )
 
 
-def hourly_orders(facts: DataFrame) -> DataFrame:
+def hourly_orders(facts: DataFrame | Summary) -> DataFrame:
     """Orders by hour of the day; those with an unreadable time form a row with a null hour."""
-    timed = with_times(facts, placed_at="order_timestamp")
     return (
-        _subtotals(timed, [F.hour("placed_at").alias("order_hour")], TOTAL, DELIVERY_MINUTES)
+        _subtotals(facts, ["order_hour"], TOTAL, DELIVERY_MINUTES)
         .groupBy("order_hour")
         .agg(
             _orders().alias("order_count"),
@@ -162,10 +213,10 @@ def hourly_orders(facts: DataFrame) -> DataFrame:
     )
 
 
-def discount_impact(facts: DataFrame) -> DataFrame:
+def discount_impact(facts: DataFrame | Summary) -> DataFrame:
     """Basket, total and tip by size of discount, highest mean total first."""
     return (
-        _subtotals(facts, [discount_category().alias("discount_category")], FOOD, TOTAL, TIP)
+        _subtotals(facts, ["discount_category"], FOOD, TOTAL, TIP)
         .groupBy("discount_category")
         .agg(
             _orders().alias("order_count"),
@@ -184,7 +235,7 @@ class Report(NamedTuple):
     inputs: tuple[str, ...]
     counting_column: str
 
-    def answer(self, tables: Mapping[str, DataFrame]) -> DataFrame:
+    def answer(self, tables: Mapping[str, DataFrame | Summary]) -> DataFrame:
         """The report over the tables of one star."""
         return self.build(*(tables[name] for name in self.inputs))
 
@@ -207,9 +258,13 @@ INPUTS = sorted({name for report in REPORTS.values() for name in report.inputs})
 
 def deliver_reports(tables: Mapping[str, DataFrame], store: Store) -> DataFrame:
     """Store all eight reports as ``report_NAME``, and return their rows and orders covered."""
-    stored = store.replace_all(
-        {f"report_{name}": report.answer(tables) for name, report in REPORTS.items()}
-    )
+    summarized = {**tables, "fact_orders": Summary.of(tables["fact_orders"])}
+    # Couriers grow in number with the orders, so their subtotals stay out of the summary.
+    answers = {
+        f"report_{name}": report.answer(tables if report.build is top_drivers else summarized)
+        for name, report in REPORTS.items()
+    }
+    stored = store.replace_all(answers)
     coverage = {
         name: stored[f"report_{name}"].agg(
             F.count("*").alias("row_count"),

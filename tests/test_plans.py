@@ -4,11 +4,13 @@ import re
 
 import pytest
 
+from orderlake.analytics import reports
 from orderlake.catalog import QUERIES
 from orderlake.plans import maintenance, silver
+from orderlake.plans.archive import store_of
 from orderlake.sources.store import Store
 from orderlake.sources.tables import InputTables
-from tests.comparing import plan_of
+from tests.comparing import assert_same_rows, plan_of
 
 
 def test_enrichment_broadcasts_six_lookups_and_never_shuffles_orders(spark, sample_tables):
@@ -63,3 +65,13 @@ def test_all_reports_together_read_the_archived_orders_twice(spark, sample_table
     monkeypatch.setattr(Store, "replace", counting)
     assert "bulk_orders" not in plan_of(QUERIES["gold_report_suite"](spark, sample_tables))
     assert sum(scans) == 2
+
+
+@pytest.mark.parametrize("folder", ["sample_tables", "awkward_tables"])
+def test_six_reports_get_the_same_rows_from_one_pass_over_the_facts(spark, request, folder):
+    star = store_of(InputTables(spark, request.getfixturevalue(folder))).read_all(reports.INPUTS)
+    summarized = {**star, "fact_orders": reports.Summary.of(star["fact_orders"])}
+    for name in reports.REPORTS.keys() - {"top_drivers", "cancellation_mix"}:
+        answer = reports.REPORTS[name].answer(summarized)
+        assert not any("fact_orders" in path for path in answer.inputFiles())
+        assert_same_rows(answer, reports.REPORTS[name].answer(star))
