@@ -1,6 +1,7 @@
 """Literal answers, worked out by hand at the edges of each rule."""
 
 import json
+import math
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -166,6 +167,56 @@ def test_a_run_of_doubles_lasts_while_pauses_are_ten_minutes_at_most(answer):
     assert_same_rows(doubles.select("order_id", "first_order_id"), [("b", "a")])
 
 
+def test_a_day_is_restated_by_the_last_message_before_each_close_even_to_zero(answer):
+    bulk = [on(3, order_id="a", total_amount=10.0), on(3, order_id="b", total_amount=20.0)]
+    revisions = [
+        (20, on(3, order_id="a", total_amount=99.0)),
+        (20, on(3, order_id="a", total_amount=10.5)),
+        (21, on(3, order_id="a", total_amount=10.5)),
+        (22, on(4, order_id="a", total_amount=10.5)),
+        (23, on(3, order_id="b", order_status_id=2)),
+    ]
+    live = [message(n, one, datetime(2025, 3, day)) for n, (day, one) in enumerate(revisions)]
+    assert_same_rows(
+        answer("revenue_restatements", bulk_orders=bulk, order_messages=live),
+        [
+            (MONDAY, None, 2, 30.0, 2, 30.0),
+            (MONDAY, date(2025, 3, 20), 2, 30.5, 0, 0.5),
+            (MONDAY, date(2025, 3, 22), 1, 20.0, -1, -10.5),
+            (MONDAY, date(2025, 3, 23), 0, 0.0, -1, -20.0),
+            (date(2025, 2, 4), date(2025, 3, 22), 1, 10.5, 1, 10.5),
+        ],
+    )
+
+
+def test_a_lost_zone_is_that_of_the_nearest_point_however_far_and_the_smaller_on_ties(answer):
+    places = [("k", 3, 40.0), ("l", 2, 40.0), ("m", 4, 41.0)]
+    places += [("tied", None, 40.0), ("far", 99, 48.0), ("outside", None, 48.1)]
+    orders = [order(order_id=i, zone_id=zone, delivery_latitude=y) for i, zone, y in places]
+    found = {row[0]: row[4:] for row in rows_of(answer("order_zone_recovery", bulk_orders=orders))}
+    seven_degrees = pytest.approx(6371 * math.radians(7))
+    assert found == {"tied": (2, 0.0), "far": (4, seven_degrees), "outside": (None, None)}
+
+
+def test_evidence_names_each_offender_and_values_at_a_limit_pass(answer):
+    orders = [
+        order(order_id="edge", total_amount=0.0, delivery_time_minutes=180, rating=1.0),
+        order(order_id="twice", total_amount=-0.01, rating=None),
+        order(order_id="twice", delivery_time_minutes=181, rating=5.1),
+    ]
+    assert_same_rows(
+        answer("star_check_evidence", bulk_orders=orders, order_messages=[message(0, "{")]),
+        [
+            ("FAIL: null order_id in fact_orders", None, None, 1),
+            ("FAIL: orphan restaurant_id", None, None, 1),
+            ("FAIL: duplicate order_id", "twice", None, 2),
+            ("FAIL: negative total_amount", "twice", None, 1),
+            ("FAIL: unreasonable delivery_time", "twice", None, 1),
+            ("FAIL: invalid rating", "twice", None, 1),
+        ],
+    )
+
+
 def test_absurd_amounts_are_summed_and_priced_like_any_other(answer):
     totals = [order(total_amount=1e17), order(total_amount=10.0, food_cost=5e16)]
     assert_same_rows(answer("hourly_orders", bulk_orders=totals), [(12, 2, 5e16 + 5, 15.0)])
