@@ -14,7 +14,7 @@ from orderlake.sources.scratch import is_scratch
 
 SUPERSEDED = "_superseded"
 
-# The entries that each folder had when this application put it in place. Spark gives the files of
+# The files that each folder had when this application put it in place. Spark gives the files of
 # every job new names, so they show whether anyone has written there since.
 _PLACED: dict[str, list[str]] = {}
 
@@ -29,16 +29,44 @@ def drafting(target: Location) -> Iterator[Location]:
         draft.remove()
 
 
+def _files(folder: Location) -> list[str]:
+    return [name for name in folder.names() if "=" not in name]
+
+
+def claim(folder: Location) -> None:
+    """Note that this application has just written a folder and all its partitions."""
+    if not is_scratch(folder.path):
+        _PLACED[folder.path] = _files(folder)
+        for partition in folder.partitions():
+            claim(folder / partition)
+
+
+def _is_own(folder: Location) -> bool:
+    """Whether this application wrote a folder, and nobody else any part of it since."""
+    unchanged = folder.path in _PLACED and _PLACED[folder.path] == _files(folder)
+    return unchanged and all(_is_own(folder / partition) for partition in folder.partitions())
+
+
+def relabel(folder: Location, target: Location) -> None:
+    """Rename a folder without forgetting whether this application wrote it."""
+    was_own = _is_own(folder)
+    folder.rename(target)
+    _PLACED.pop(folder.path, None)
+    if was_own:
+        claim(target)
+
+
 def retire(folder: Location, root: Location) -> None:
     """Take a folder below ``root`` out of use, if it exists."""
     if not folder.exists():
         return
-    if is_scratch(folder.path) or _PLACED.pop(folder.path, None) == folder.names():
+    if is_scratch(folder.path) or _is_own(folder):
         folder.remove()
     else:
         (root / SUPERSEDED).make_folder()
         label = folder.path.removeprefix(f"{root.path}/").replace("/", ".")
         folder.rename(root / SUPERSEDED / f"{label}.{uuid.uuid4().hex}")
+    _PLACED.pop(folder.path, None)
 
 
 def put_in_place(complete: Location, target: Location, root: Location) -> None:
@@ -50,5 +78,4 @@ def put_in_place(complete: Location, target: Location, root: Location) -> None:
         retire(target, root)
     if complete.exists():
         complete.rename(target)
-    if not is_scratch(target.path):
-        _PLACED[target.path] = target.names()
+    claim(target)

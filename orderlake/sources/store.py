@@ -21,7 +21,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from orderlake.session import run_together
 from orderlake.sources.filesystem import Location
-from orderlake.sources.folders import SUPERSEDED, drafting, put_in_place, retire
+from orderlake.sources.folders import SUPERSEDED, claim, drafting, put_in_place, relabel, retire
 from orderlake.sources.scratch import is_scratch, scratch_folder
 from orderlake.sources.tables import empty_parquet, register_external, stream_parquet
 
@@ -163,6 +163,7 @@ class Store:
             with drafting(folder) as draft:
                 rows.write.parquet(draft.path)
                 draft.rename(added)
+            claim(added)
         elif batch is None:
             columns = {partition.partition("=")[0] for partition in folder.partitions()}
             rows.write.parquet(folder.path, mode="append", partitionBy=list(columns))
@@ -187,7 +188,7 @@ class Store:
         own = sorted({batch.partition("-")[2] for batch in batches})
         for batch in own:
             if (added := folder / f"{BATCH}=added-{batch}").exists():
-                added.rename(folder / f"{BATCH}=revised-{batch}")
+                relabel(added, folder / f"{BATCH}=revised-{batch}")
         if revised := [f"revised-{batch}" for batch in own]:
             rows = change(self.scan(name).where(F.col(BATCH).isin(revised)))
             rows = rows.withColumn(BATCH, F.regexp_replace(BATCH, "^added", "revised"))

@@ -125,6 +125,32 @@ def test_upserts_keep_the_greatest_row_and_rewrite_only_their_partitions(spark,
     assert "Exchange" not in plan_of(Store(spark, store.root).read("t"))
 
 
+def test_a_hundred_small_upserts_leave_few_files_and_a_plain_scan(spark, store):
+    key = Key(["k"], ["at"])
+    for at in range(100):
+        upsert(store, "t", literal_rows(spark, [(at % 40, at)], "k int, at int"), key)
+    table = Store(spark, store.root).read("t")
+    assert_same_rows(table, [(at % 40, at) for at in range(60, 100)])
+    assert "Exchange" not in plan_of(table)
+    assert len(table.inputFiles()) <= key.buckets and store.superseded() == []
+
+
+def test_revising_a_batch_of_this_run_leaves_no_old_copy(spark, store):
+    store.append("t", spark.range(4), "first")
+    store.revise("t", ["added-first"], lambda rows: rows.where("id < 2"))
+    assert_same_rows(store.read("t"), [(0,), (1,)])
+    assert store.superseded() == []
+
+
+def test_a_table_is_kept_if_someone_else_wrote_into_one_of_its_partitions(spark, store):
+    rows = spark.range(2).selectExpr("id", "id AS part")
+    store.replace("t", rows, ["part"])
+    spark.range(7, 8).write.parquet(f"{store.path('t')}/part=1", mode="append")
+    store.replace("t", rows, ["part"])
+    (kept,) = store.superseded()
+    assert_same_rows(spark.read.parquet(kept), [(0, 0), (1, 1), (7, 1)])
+
+
 def test_table_names_cannot_leave_the_store(spark, store, tmp_path):
     store.replace("../_up *", spark.range(2))
     assert [path.name for path in tmp_path.iterdir()] == ["store"]
