@@ -4,7 +4,8 @@ Texts are reduced to their letters and digits in lower case. Winnowing (Schleime
 keeps a few hashes of them, such that any run of 15 characters shared with a template yields a
 common one. An inverted index maps those hashes to places in templates, and each hit votes for an
 offset between text and template. Around offsets with enough votes, the words are aligned within a
-band. The index is small and travels with the tasks; nothing is shuffled.
+band. Where a paragraph has been added to a long template or left out of it, the alignments on both
+sides are chained. The index is small and travels with the tasks; nothing is shuffled.
 
 Null and empty texts have no matches. Texts are scanned in full and each on its own, so repeated
 rows get equal results and no rows give no rows. Of overlapping matches the one with the best
@@ -12,8 +13,8 @@ score stays; ties go to the higher coverage, the earlier start and the earlier t
 """
 
 import math
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
 from typing import NamedTuple
 
@@ -34,6 +35,8 @@ MAX_TEMPLATE_CHARS = 16 << 20
 _VOTES_NEEDED = 0.25
 _WIDEST_BAND = 24
 _MATCH, _MISS = 2, -1
+# Going on in another band costs as much as the widest gap within one.
+_JUMP = _MISS * _WIDEST_BAND
 _SLICE = 1 << 16
 _FILTER_SHIFT = np.uint64(64 - 20)
 
@@ -55,7 +58,8 @@ def find_licenses(
     """An array of ``license``, ``start``, ``end`` and ``coverage`` for each text, by start.
 
     Places are code points, with exclusive ends. Coverage is the share of the template's words that
-    were matched. ``templates`` are pairs of a name and a wording as in ``license_texts``.
+    were matched. A match spans insertions of up to the length of its template, if that is long.
+    ``templates`` are pairs of a name and a wording as in ``license_texts``.
     """
     templates = tuple(map(tuple, templates))
     if sum(len(wording) for _, wording in templates) > MAX_TEMPLATE_CHARS:
@@ -139,6 +143,32 @@ class _Template(NamedTuple):
     required: set[int]
     fingerprints: int
 
+    @property
+    def band(self) -> int:
+        """By how many words an alignment may drift from its offset."""
+        return min(max(1, len(self.words) // 3), _WIDEST_BAND)
+
+    @property
+    def is_long(self) -> bool:
+        """Whether a match may need more than one band."""
+        return self.band == _WIDEST_BAND
+
+
+class _Alignment(NamedTuple):
+    """A score, and the positions of equal words in the template and in the text."""
+
+    score: int
+    pairs: list[tuple[int, int]]
+
+    def followed_by(self, later: "_Alignment") -> "_Alignment | None":
+        """Both as one, if most of the later lies beyond this one in template and text alike."""
+        place, word = self.pairs[-1]
+        new = [pair for pair in later.pairs if pair[0] > place and pair[1] > word]
+        overlap = len(later.pairs) - len(new)
+        if overlap >= len(new):
+            return None
+        return _Alignment(self.score + _JUMP + later.score - _MATCH * overlap, self.pairs + new)
+
 
 class _Match(NamedTuple):
     score: int
@@ -181,8 +211,8 @@ class _Index:
         for row in np.flatnonzero(np.diff(borders)):
             own, inside = slice(*borders[row : row + 2]), range(*first_words[row : row + 2])
             offsets = self._candidates(hit_words[own], begins[own], ends[own], min_coverage)
-            aligned = (self._align(words, inside, *candidate) for candidate in offsets)
-            matches = [match for match in aligned if match and match.coverage >= min_coverage]
+            aligned = self._matches(words, inside, offsets)
+            matches = [match for match in aligned if match.coverage >= min_coverage]
             for match in _without_overlaps(matches):
                 span = np.array([words.starts[match.first], words.ends[match.last]])
                 name = self.templates[match.template].license
@@ -201,34 +231,60 @@ class _Index:
 
     def _candidates(
         self, hit_words: np.ndarray, begins: np.ndarray, ends: np.ndarray, min_coverage: float
-    ) -> Iterator[tuple[int, int, int]]:
-        """Template, offset and band wherever the hits of one text agree well enough."""
+    ) -> Iterator[tuple[int, int]]:
+        """Template and offset wherever the hits of one text agree well enough."""
         postings = ranges(begins, ends)
         offsets = np.repeat(hit_words, ends - begins) - self.places[postings]
         votes = Counter(zip(self.owners[postings].tolist(), offsets.tolist()))
         taken = set()
         for (number, offset), _ in votes.most_common():
             template = self.templates[number]
-            band = min(max(1, len(template.words) // 3), _WIDEST_BAND)
+            band = template.band
             around = [(number, offset + shift) for shift in range(-band, band + 1)]
             needed = math.ceil(_VOTES_NEEDED * min_coverage * template.fingerprints)
             if (number, offset) not in taken and sum(votes[key] for key in around) >= needed:
                 taken.update(around)
-                yield number, offset, band
-
-    def _align(
-        self, words: _Words, inside: range, number: int, offset: int, band: int
-    ) -> _Match | None:
-        template, origin = self.templates[number], offset - band
-        first = max(origin, inside.start)
-        stretch = words.between(first, min(offset + len(template.words) + band, inside.stop))
-        if not {template.words[place] for place in template.required} <= set(stretch):
-            return None
-        score, pairs = align(template.words, [None] * (first - origin) + stretch, band)
-        if not pairs or not template.required <= {place for place, _ in pairs}:
-            return None
-        coverage = len(pairs) / len(template.words)
-        return _Match(score, coverage, origin + pairs[0][1], origin + pairs[-1][1], number)
+                yield number, offset
+
+    def _matches(
+        self, words: _Words, inside: range, candidates: Iterable[tuple[int, int]]
+    ) -> Iterator[_Match]:
+        """The alignments at some offsets, and chains of them, that have all required words."""
+        aligned = defaultdict(list)
+        for number, offset in candidates:
+            if piece := _align_at(self.templates[number], words, inside, offset):
+                aligned[number].append(piece)
+        for number, pieces in aligned.items():
+            template = self.templates[number]
+            chains = _chains(pieces, len(template.words)) if template.is_long else ()
+            for score, pairs in (*pieces, *chains):
+                if template.required <= {place for place, _ in pairs}:
+                    coverage = len(pairs) / len(template.words)
+                    yield _Match(score, coverage, pairs[0][1], pairs[-1][1], number)
+
+
+def _align_at(template: _Template, words: _Words, inside: range, offset: int) -> _Alignment | None:
+    origin = offset - template.band
+    first = max(origin, inside.start)
+    stretch = words.between(first, min(offset + len(template.words) + template.band, inside.stop))
+    required = {template.words[place] for place in template.required}
+    if not template.is_long and not required <= set(stretch):
+        return None
+    score, pairs = align(template.words, [None] * (first - origin) + stretch, template.band)
+    return _Alignment(score, [(place, origin + word) for place, word in pairs]) if pairs else None
+
+
+def _chains(pieces: list[_Alignment], longest_gap: int) -> Iterator[_Alignment]:
+    """For each piece that continues earlier ones, the best chain that it ends."""
+    within_reach = []
+    for piece in sorted(pieces, key=lambda piece: piece.pairs[0][1]):
+        reach = piece.pairs[0][1] - longest_gap
+        within_reach = [earlier for earlier in within_reach if earlier.pairs[-1][1] >= reach]
+        longer = filter(None, (earlier.followed_by(piece) for earlier in within_reach))
+        best = max([piece, *longer], key=lambda chain: chain.score)
+        within_reach.append(best)
+        if best is not piece:
+            yield best
 
 
 def _without_overlaps(matches: list[_Match]) -> list[_Match]:

@@ -65,6 +65,19 @@ def test_layout_does_not_matter_and_edits_lower_the_coverage(spark):
     assert (found[1][0]["start"], found[1][0]["end"]) == (0, len(edited))
 
 
+def test_a_license_is_followed_across_gaps_wider_than_the_band(spark):
+    words = MIT.split()
+    interrupted = " ".join([*words[:55], prose(1, 60), *words[55:110], prose(2, 90), *words[110:]])
+    shortened = " ".join([*words[:60], *words[100:]])
+    far_apart = " ".join([*words[:80], prose(3, 400), *words[80:]])
+    swapped = " ".join([*words[80:], prose(4, 60), *words[:80]])
+    texts = [interrupted, shortened, far_apart, swapped, f"{MIT}\n{shortened}\n{interrupted}"]
+    found = computed(spark, find_licenses("text"), texts)
+    assert names(found) == [["MIT"], ["MIT"], [], [], ["MIT"] * 3]
+    assert found[0] == [{"license": "MIT", "start": 0, "end": len(interrupted), "coverage": 1.0}]
+    assert found[1][0]["coverage"] == pytest.approx(1 - 40 / len(words), abs=0.005)
+
+
 def test_a_notice_needs_its_telling_words(spark):
     texts = [
         "Released under the Example License.",
