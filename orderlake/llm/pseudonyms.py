@@ -9,7 +9,8 @@ is kept and nothing is shuffled.
 
 Values that fail validation, and all other text, stay as they are. Null stays null and has no
 findings. Texts are rewritten in full and each on its own, so repeated rows get equal results.
-Where patterns overlap the leftmost match wins, and then the kind listed first.
+Where patterns overlap the leftmost match wins, and then the kind listed first. Only a date that
+names its month may change in length, and its day is written without a leading zero.
 
 The key becomes part of the query plan. Keep plans and event logs of such jobs private.
 """
@@ -45,7 +46,28 @@ _DATE_FORMATS = {
     r"\d{4}-\d\d-\d\d": "yyyy-MM-dd",
     r"\d\d\.\d\d\.\d{4}": "dd.MM.yyyy",
     r"\d\d/\d\d/\d{4}": "MM/dd/yyyy",
+    r"\d{4}/\d\d/\d\d": "yyyy/MM/dd",
 }
+_MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
+# Layouts of the day, the month's name and the year.
+_DATES_IN_WORDS = {
+    rf"\d\d? (?:{_MONTHS}) \d{{4}}": "%1$d %2$s %3$d",
+    rf"(?:{_MONTHS}) \d\d?, \d{{4}}": "%2$s %1$d, %3$d",
+}
+
+# The countries whose account numbers fill their last group of four, by length. Only the length
+# tells such a number from a word or an amount that follows it.
+_IBAN_LENGTHS = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|PL|SV",
+    32: "LC",
+}
+_IBANS = (
+    *(rf"(?:{own})\d\d(?: [0-9A-Z]{{4}}){{{n // 4 - 1}}}" for n, own in _IBAN_LENGTHS.items()),
+    r"[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: \d{1,3})?)",
+)
 
 
 @dataclass(frozen=True)
@@ -99,13 +121,19 @@ def _luhn_remainder(digits: Column) -> Column:
     return F.aggregate(terms, F.lit(0), lambda total, term: total + term.cast("int")) % 10
 
 
+def _network(card: Column) -> Column:
+    """The digits that stay: the first, and after a 2 the next, so that no year comes of them."""
+    return F.regexp_extract(card, r"^2?\d", 0)
+
+
 def _card_symbols(value: Column) -> Column:
-    """All digits but the first, which tells the network, and the check digit."""
-    return _decimal(_digits(value).substr(F.lit(2), F.length(_digits(value)) - 2))
+    """All digits between those that tell the network and the check digit."""
+    digits, staying = _digits(value), F.length(_network(value))
+    return _decimal(digits.substr(staying + 1, F.length(digits) - staying - 1))
 
 
 def _render_card(value: Column, symbols: Column) -> Column:
-    body = F.concat(F.substring(value, 1, 1), _spelled(symbols))
+    body = F.concat(_network(value), _spelled(symbols))
     check = F.pmod(-_luhn_remainder(F.concat(body, F.lit("0"))), 10)
     return _with_digits(value, F.concat(body, check.cast("string")))
 
@@ -170,12 +198,19 @@ def _render_ipv4(value: Column, symbols: Column) -> Column:
     return F.array_join(moved.cast("array<string>"), ".")
 
 
+def _month_names() -> Column:
+    return F.lit(_MONTHS.split("|"))
+
+
 def _day(value: Column) -> Column:
     def read(layout: str) -> Column:
         fields = (F.substring(value, layout.index(f) + 1, len(f)) for f in ("yyyy", "MM", "dd"))
         return F.concat_ws("-", *fields).try_cast("date")
 
-    return F.coalesce(*(F.when(value.rlike(p), read(f)) for p, f in _DATE_FORMATS.items()))
+    month = F.array_position(_month_names(), F.regexp_extract(value, _MONTHS, 0)).cast("string")
+    in_words = F.concat_ws("-", F.right(value, F.lit(4)), month, F.regexp_extract(value, r"\d+", 0))
+    in_digits = (F.when(value.rlike(p), read(f)) for p, f in _DATE_FORMATS.items())
+    return F.coalesce(*in_digits, F.when(value.rlike(_MONTHS), in_words.try_cast("date")))
 
 
 def _date_symbols(value: Column) -> Column:
@@ -190,7 +225,11 @@ def _render_date(value: Column, symbols: Column) -> Column:
         fields = layout.replace("yyyy", "$1").replace("MM", "$2").replace("dd", "$3")
         return F.regexp_replace(day.cast("string"), r"(\d+)-(\d+)-(\d+)", fields)
 
-    return F.coalesce(*(F.when(value.rlike(p), write(f)) for p, f in _DATE_FORMATS.items()))
+    words = F.dayofmonth(day), F.element_at(_month_names(), F.month(day)), F.year(day)
+    return F.coalesce(
+        *(F.when(value.rlike(p), write(f)) for p, f in _DATE_FORMATS.items()),
+        *(F.when(value.rlike(p), F.format_string(f, *words)) for p, f in _DATES_IN_WORDS.items()),
+    )
 
 
 # The letters and digits of an address before its top-level domain.
@@ -230,14 +269,14 @@ FORMATS = (
     ),
     Format(
         "iban",
-        r"[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: \d{1,3})?)",
+        "|".join(_IBANS),
         _is_iban,
         lambda value: _decimal(F.substr(value, F.lit(5))),
         _render_iban,
     ),
     Format(
         "card",
-        r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
+        r"[2-6]\d{12,18}|(?!20)[2-6]\d{3}(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
         lambda value: _luhn_remainder(value) == 0,
         _card_symbols,
         _render_card,
@@ -251,7 +290,7 @@ FORMATS = (
     ),
     Format(
         "date",
-        "|".join(_DATE_FORMATS),
+        "|".join(_DATE_FORMATS | _DATES_IN_WORDS),
         lambda value: _day(value).between(_FIRST_DAY, _LAST_DAY),
         _date_symbols,
         _render_date,

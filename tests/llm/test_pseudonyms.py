@@ -105,6 +105,34 @@ def test_spellings_of_one_value_stay_linked(new):
     assert new["email"][0] == new["email"][1].lower() and new["email"][0].endswith(".com")
 
 
+def test_a_neighbouring_word_does_not_hide_a_grouped_number(spark):
+    cases = [
+        ("since 2024 ", "4111 1111 1111 1111", ""),
+        ("since 2024 ", "2223 0031 2200 3222", " 2031"),
+        ("pay to ", "BE68 5390 0754 7034", " BANK"),
+        ("pay to ", "AT61 1904 3002 3457 3201", " 250 euros"),
+    ]
+    texts = ["".join(case) for case in cases]
+    hidden = computed(spark, pseudonymize("text", KEY), texts)
+    for (before, value, after), result in zip(cases, hidden, strict=True):
+        (finding,) = result["findings"]
+        assert finding["pseudonym"] != value
+        assert result["text"] == before + finding["pseudonym"] + after
+    assert computed(spark, restore("text", KEY), [result["text"] for result in hidden]) == texts
+
+
+def test_dates_in_words_are_linked_with_those_in_digits(spark):
+    def spelled(day):
+        return f"{day}; {day:%Y/%m/%d}; {day.day} {day:%B %Y}; {day:%B} {day.day}, {day.year}."
+
+    texts = [spelled(date.fromordinal(700_000 + 1_009 * n)) for n in range(40)]
+    no_dates = "30 February 1984; May 5, 1066; March 1984; 112 June 2001"
+    *hidden, same = computed(spark, pseudonymize("text", KEY).text, [*texts, no_dates])
+    assert hidden == [spelled(date.fromisoformat(text[:10])) for text in hidden]
+    assert not set(hidden) & set(texts) and same == no_dates
+    assert computed(spark, restore("text", KEY), hidden) == texts
+
+
 def test_invalid_values_and_odd_texts_stay(spark):
     texts = [NOT_PERSONAL, "7" * 100_000, "a" * 100_000 + "@", *AWKWARD_TEXTS]
     expected = [{"text": text, "findings": []} for text in texts]
