@@ -3,6 +3,9 @@
 import tempfile
 import uuid
 import weakref
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,7 @@ from orderlake.sources.filesystem import Location
 
 _MATERIALIZED = weakref.WeakSet()
 _MADE: set[str] = set()
+_STEP_FOLDERS: ContextVar[list[str] | None] = ContextVar("step_folders", default=None)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -38,6 +42,24 @@ def is_scratch(path: str) -> bool:
     return ".." not in parts and any(folder in _MADE for folder in folders)
 
 
+@contextmanager
+def releasing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that this thread has ``materialize``d within a block when the block ends.
+
+    A job of many steps then holds the working space of only one. The block must store its result
+    elsewhere, because DataFrames built on those tables can't be read afterwards.
+    """
+    folders = []
+    outer = _STEP_FOLDERS.set(folders)
+    try:
+        yield
+    finally:
+        _STEP_FOLDERS.reset(outer)
+        for folder in folders:
+            Location(spark, folder).remove()
+            _MADE.discard(folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a Parquet table in scratch space.
 
@@ -48,7 +70,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     if rows in _MATERIALIZED:
         return rows
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'rows')}/data"
+    folder = scratch_folder(spark, "rows")
+    if (step_folders := _STEP_FOLDERS.get()) is not None:
+        step_folders.append(folder)
+    path = f"{folder}/data"
     rows.write.parquet(path)
     table = spark.read.schema(rows.schema).parquet(path)
     _MATERIALIZED.add(table)
