@@ -23,7 +23,8 @@ from orderlake.llm.simhash import drop_near_duplicates
 from orderlake.llm.vocabulary import token_count
 from orderlake.session import start_session
 from orderlake.sources.filesystem import Location
-from orderlake.sources.scratch import scratch_folder
+from orderlake.sources.folders import drafting
+from orderlake.sources.scratch import releasing_scratch, scratch_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -94,16 +95,17 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
     Each stage is written to ``output/NAME`` and read from there, so the cleaned corpus is
     ``output/secret_scans``. A second run on the same ``output`` takes up after the last complete
-    stage. Without ``output`` the stages go to scratch space.
+    stage. Without ``output`` the stages go to scratch space. A stage's working tables, which may
+    be as large as the corpus, are removed as soon as it has ended or failed.
     """
     output = output or scratch_folder(spark, "corpus")
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         target = Location(spark, output) / name
         if not target.exists():
-            draft = target.draft()
-            stage(spark, docs, sf_dir).write.parquet(draft.path)
-            draft.rename(target)
+            with releasing_scratch(spark), drafting(target) as draft:
+                stage(spark, docs, sf_dir).write.parquet(draft.path)
+                draft.rename(target)
         docs = spark.read.parquet(target.path)
     return docs
 
