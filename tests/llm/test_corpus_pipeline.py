@@ -1,9 +1,12 @@
 """The secret in this file is made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from orderlake.session import literal_rows, run_together
+from orderlake.sources.filesystem import Location
+from orderlake.sources.scratch import materialize
 from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.llm.corpus import DOCUMENTS, documents, prose, with_columns_named
 
@@ -39,6 +42,30 @@ def test_every_stage_takes_effect_and_a_second_run_resumes(spark, tmp_path):
     assert sorted((tmp_path / "out").rglob("*")) == files
 
 
+def test_a_failed_stage_leaves_nothing_and_is_taken_up_again(spark, tmp_path, monkeypatch):
+    working_files, failures = [], [F.raise_error("the stage fails once")]
+
+    def copy(spark, docs, folder):
+        stored = materialize(docs)
+        working_files.append(stored.inputFiles())
+        return stored
+
+    def fail_once(spark, docs, folder):
+        stored = copy(spark, docs, folder)
+        return stored.withColumn("text", failures.pop().cast("string")) if failures else stored
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", copy), ("second", fail_once)])
+    docs, output = documents(spark, [prose(1, 20)]), tmp_path / "out"
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    with pytest.raises(Exception, match="the stage fails once"):
+        corpus_pipeline.run(spark, str(tmp_path), str(output))
+    assert (output / "first").exists() and not (output / "second").exists()
+
+    assert_same_rows(corpus_pipeline.run(spark, str(tmp_path), str(output)), docs)
+    assert len(working_files) == 3 and all(working_files)
+    assert not any(Location(spark, file).exists() for own in working_files for file in own)
+
+
 @pytest.fixture(scope="module")
 def odd_results(spark):
     text = prose(1, 30)
