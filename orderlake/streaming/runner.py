@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orderlake.session import is_local, literal_rows, preferring
+from orderlake.sources.scratch import releasing_scratch
 from orderlake.sources.store import Store
 from orderlake.sources.upserts import Key, replace_keyed, upsert
 
@@ -65,9 +66,15 @@ def for_each_batch(
 ) -> StreamingQuery:
     """Pass each batch's new or changed rows and its number to ``handle``.
 
-    After a crash the last batch is handed over again, so ``handle`` must be idempotent.
+    After a crash the last batch is handed over again, so ``handle`` must be idempotent. The tables
+    that it materializes last only as long as their batch, so a stream's working space doesn't grow.
     """
-    return _start(rows.writeStream.outputMode("update").foreachBatch(handle), store, job, every)
+
+    def run(batch: DataFrame, number: int) -> None:
+        with releasing_scratch(store.spark):
+            handle(batch, number)
+
+    return _start(rows.writeStream.outputMode("update").foreachBatch(run), store, job, every)
 
 
 def await_all(*streams: StreamingQuery) -> None:

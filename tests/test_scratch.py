@@ -3,6 +3,7 @@ import pytest
 from orderlake.session import run_together
 from orderlake.sources.filesystem import Location
 from orderlake.sources.scratch import materialize, releasing_scratch, scratch_folder
+from orderlake.streaming.runner import await_all, for_each_batch
 
 
 def is_stored(table):
@@ -31,3 +32,16 @@ def test_a_failed_block_releases_its_tables_too(spark):
         own = materialize(spark.range(3))
         raise LookupError
     assert not is_stored(own)
+
+
+def test_a_stream_keeps_its_results_and_no_working_table(spark, store):
+    working = []
+
+    def copy(batch, number):
+        working.append(materialize(batch))
+        store.append("copy", working[-1], str(number))
+
+    store.append("numbers", spark.range(5))
+    await_all(for_each_batch(store.stream("numbers"), store, "copy", copy))
+    assert store.read("copy").count() == 5
+    assert working and not any(map(is_stored, working))
