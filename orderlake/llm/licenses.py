@@ -1,11 +1,15 @@
-"""Finding license texts and notices: winnowing picks candidates, alignment confirms them.
+"""Finding license texts and notices: an index picks candidates, alignment confirms them.
 
 Texts are reduced to their letters and digits in lower case. Winnowing (Schleimer et al., 2003)
 keeps a few hashes of them, such that any run of 15 characters shared with a template yields a
-common one. An inverted index maps those hashes to places in templates, and each hit votes for an
-offset between text and template. Around offsets with enough votes, the words are aligned within a
-band. Where a paragraph has been added to a long template or left out of it, the alignments on both
-sides are chained. The index is small and travels with the tasks; nothing is shuffled.
+common one. An inverted index maps those hashes to places in long templates, and each hit votes for
+an offset between text and template. Around offsets with enough votes, the words are aligned within
+a band. Where a paragraph has been added to a long template or left out of it, the alignments on
+both sides are chained. The index is small and travels with the tasks; nothing is shuffled.
+
+A reworded notice may share no fingerprint with its template. So templates of under 72 words are
+indexed word by word, and aligned at every offset whose band holds their required words and enough
+of the others. That gives the same matches as aligning them at all offsets.
 
 Null and empty texts have no matches. Texts are scanned in full and each on its own, so repeated
 rows get equal results and no rows give no rows. Of overlapping matches the one with the best
@@ -79,6 +83,9 @@ def align(template: Sequence, words: Sequence, band: int) -> tuple[int, list[tup
     Returns its score and the positions of its equal words in both (Smith and Waterman, 1981).
     """
     width = 2 * band + 1
+    for shift in range(width):
+        if words[shift : shift + len(template)] == template:
+            return _MATCH * len(template), [(i, i + shift) for i in range(len(template))]
     # A cell holds its score and the chain of equal pairs that leads to it.
     best = nothing = (0, None)
     above = [nothing] * (width + 1)
@@ -124,6 +131,20 @@ class _Words:
         """The numbers of the words that hold some letters."""
         return np.searchsorted(self.first_letters, letters, "right") - 1
 
+    def keys(self) -> np.ndarray:
+        """The first eight letters of each word as a number, so equal words have equal keys."""
+        padded = np.concatenate([self.letters, np.zeros(8, np.uint8)])
+        eights = np.ndarray(len(self.letters) + 1, "<u8", padded, strides=(1,))
+        excess = np.maximum(0, 8 - (self.ends - self.starts))
+        return eights[self.first_letters[:-1]] << (8 * excess).astype(np.uint64)
+
+    def positions(self, wanted: np.ndarray) -> dict[int, np.ndarray]:
+        """For each of some sorted keys, the numbers of the words that have it."""
+        keys = self.keys()
+        known = np.flatnonzero(np.append(wanted, np.uint64(0))[wanted.searchsorted(keys)] == keys)
+        keys = keys[known]
+        return {int(key): known[keys == key] for key in wanted}
+
     def winnowed(self, borders: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Fingerprints and the letters they start at, from windows that cross no border."""
         span = GRAM + WINDOW - 1
@@ -142,6 +163,7 @@ class _Template(NamedTuple):
     words: list[bytes]
     required: set[int]
     fingerprints: int
+    keys: list[int]
 
     @property
     def band(self) -> int:
@@ -182,17 +204,23 @@ class _Index:
     """Postings of template and word, sorted by fingerprint, behind a bitmap of their top bits."""
 
     def __init__(self, templates: Sequence[tuple[str, str]]):
-        self.templates, postings = [], []
+        self.templates, short_keys = [], set()
+        postings = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
         for number, (name, wording) in enumerate(templates):
             words = _Words(wording)
             if len(words.letters) < GRAM + WINDOW - 1:
                 raise ValueError(f"a template of {name} is too short to have a fingerprint")
             hashes, letters = map(np.concatenate, zip(*words.winnowed(np.zeros(0, np.int64))))
-            postings.append((hashes, np.full(len(hashes), number), words.word_at(letters)))
             depth = np.cumsum([(character == "[") - (character == "]") for character in wording])
             required = set(np.flatnonzero(depth[words.starts]).tolist())
             own_words = words.between(0, len(words))
-            self.templates.append(_Template(name, own_words, required, len(hashes)))
+            template = _Template(name, own_words, required, len(hashes), words.keys().tolist())
+            self.templates.append(template)
+            if template.is_long:
+                postings.append((hashes, np.full(len(hashes), number), words.word_at(letters)))
+            else:
+                short_keys.update(template.keys)
+        self.short_keys = np.array(sorted(short_keys), np.uint64)
         hashes, owners, places = map(np.concatenate, zip(*postings))
         order = np.argsort(hashes)
         self.hashes, self.owners, self.places = hashes[order], owners[order], places[order]
@@ -200,18 +228,19 @@ class _Index:
         self.maybe[self.hashes >> _FILTER_SHIFT] = True
 
     def scan(self, texts: list[str], min_coverage: float) -> list[list[tuple]]:
-        """The matches in each text. A block is winnowed as a whole, and few texts get further."""
+        """The matches in each text. A block is searched as a whole, and few texts get further."""
         words = _Words("\n".join(texts))
         text_starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
         first_words = np.searchsorted(words.starts, text_starts)
         hit_words, begins, ends = self._hits(words, words.first_letters[first_words])
+        short = self._short_candidates(words, first_words, min_coverage)
 
         found = [[] for _ in texts]
         borders = np.searchsorted(hit_words, first_words)
-        for row in np.flatnonzero(np.diff(borders)):
+        for row in {*np.flatnonzero(np.diff(borders)).tolist(), *short}:
             own, inside = slice(*borders[row : row + 2]), range(*first_words[row : row + 2])
             offsets = self._candidates(hit_words[own], begins[own], ends[own], min_coverage)
-            aligned = self._matches(words, inside, offsets)
+            aligned = self._matches(words, inside, [*offsets, *short[row]])
             matches = [match for match in aligned if match.coverage >= min_coverage]
             for match in _without_overlaps(matches):
                 span = np.array([words.starts[match.first], words.ends[match.last]])
@@ -219,6 +248,18 @@ class _Index:
                 found[row].append((name, *(span - text_starts[row]).tolist(), match.coverage))
         return found
 
+    def _short_candidates(
+        self, words: _Words, first_words: np.ndarray, min_coverage: float
+    ) -> dict[int, list[tuple[int, int]]]:
+        """For each text, template and offset wherever a short template could match."""
+        positions, candidates = words.positions(self.short_keys), defaultdict(list)
+        for number, template in enumerate(self.templates):
+            if not template.is_long:
+                own = [positions[key] for key in template.keys]
+                for row, offset in _possible_offsets(template, own, first_words, min_coverage):
+                    candidates[row].append((number, offset))
+        return candidates
+
     def _hits(self, words: _Words, borders: np.ndarray) -> tuple[np.ndarray, ...]:
         """The words at which indexed fingerprints start, each with its range of postings."""
         hits = [np.zeros((3, 0), np.int64)]
@@ -232,7 +273,7 @@ class _Index:
     def _candidates(
         self, hit_words: np.ndarray, begins: np.ndarray, ends: np.ndarray, min_coverage: float
     ) -> Iterator[tuple[int, int]]:
-        """Template and offset wherever the hits of one text agree well enough."""
+        """Long template and offset wherever the hits of one text agree well enough."""
         postings = ranges(begins, ends)
         offsets = np.repeat(hit_words, ends - begins) - self.places[postings]
         votes = Counter(zip(self.owners[postings].tolist(), offsets.tolist()))
@@ -263,6 +304,31 @@ class _Index:
                     yield _Match(score, coverage, pairs[0][1], pairs[-1][1], number)
 
 
+def _possible_offsets(
+    template: _Template, positions: list[np.ndarray], first_words: np.ndarray, min_coverage: float
+) -> list[tuple[int, int]]:
+    """Text and offset wherever the band holds the words for a match, given where each stands."""
+    size, band = len(template.words), template.band
+    places = sorted(range(size), key=lambda p: (p not in template.required, len(positions[p])))
+    # A match has every required word, and one of any more words than it may lack.
+    anchors = places[: 1 if template.required else max(1, size + 1 - int(min_coverage * size))]
+    at = np.concatenate([positions[place] for place in anchors])
+    centres = np.concatenate([positions[place] - place for place in anchors])
+    rows = np.repeat(first_words.searchsorted(at, "right") - 1, 2 * band + 1)
+    offsets = (centres[:, None] + np.arange(-band, band + 1)).ravel()
+    at_most = np.full(len(rows), size)
+    for place in places:
+        if not len(rows):
+            break
+        first = np.maximum(offsets + place - band, first_words[rows])
+        end = np.minimum(offsets + place + band + 1, first_words[rows + 1])
+        present = positions[place].searchsorted(first) < positions[place].searchsorted(end)
+        at_most -= ~present
+        kept = (at_most / size >= min_coverage) & (present | (place not in template.required))
+        rows, offsets, at_most = rows[kept], offsets[kept], at_most[kept]
+    return sorted(set(zip(rows.tolist(), offsets.tolist())))
+
+
 def _align_at(template: _Template, words: _Words, inside: range, offset: int) -> _Alignment | None:
     origin = offset - template.band
     first = max(origin, inside.start)

@@ -1,11 +1,13 @@
 """The edited license texts in this file are made up for the tests."""
 
+import random
+
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from orderlake.llm import queries
+from orderlake.llm import licenses, queries
 from orderlake.llm.grams import gram_hashes, window_minima
 from orderlake.llm.license_texts import TEMPLATES
 from orderlake.llm.licenses import align, find_licenses
@@ -88,6 +90,51 @@ def test_a_notice_needs_its_telling_words(spark):
     assert computed(spark, find_licenses("text"), texts) == [[]] * 4
 
 
+def test_reworded_notices_are_found(spark):
+    cases = {
+        "Content is available under CC BY-SA 4.0 unless otherwise noted.": ("CC-BY-SA-4.0", 6 / 7),
+        "This article is available under CC BY-NC 4.0.": ("CC-BY-NC-4.0", 6 / 7),
+        "Licensed under Apache License 2.0": ("Apache-2.0", 6 / 8),
+        "All other rights are reserved": ("LicenseRef-All-Rights-Reserved", 1.0),
+    }
+    found = computed(spark, find_licenses("text"), cases)
+    stated = [[(match["license"], match["coverage"]) for match in matches] for matches in found]
+    assert stated == [[expected] for expected in cases.values()]
+
+
+def reworded(wording, rng):
+    words = plain(wording).replace("-", " ").split()
+    for _ in range(rng.randint(1, 1 + len(words) // 4)):
+        place = rng.randrange(len(words))
+        words[place : place + rng.randint(0, 1)] = rng.choice([[], ["so"], [rng.choice(words)]])
+    return " ".join([prose(1, rng.randint(0, 2)), *words, prose(2, rng.randint(0, 2))])
+
+
+def aligned_at_every_offset(index, text, min_coverage):
+    words = licenses._Words(text)
+    everywhere = [
+        (number, offset)
+        for number, template in enumerate(index.templates)
+        for offset in range(-len(template.words) - template.band, len(words) + template.band)
+    ]
+    aligned = index._matches(words, range(len(words)), everywhere)
+    return [
+        (index.templates[m.template].license, words.starts[m.first], words.ends[m.last], m.coverage)
+        for m in licenses._without_overlaps([m for m in aligned if m.coverage >= min_coverage])
+    ]
+
+
+@pytest.mark.parametrize(("min_coverage", "with_required"), [(0.7, True), (0.5, False)])
+def test_the_search_for_notices_equals_alignment_at_every_offset(min_coverage, with_required):
+    notices = [(name, wording) for name, wording in TEMPLATES if len(wording.split()) < 60]
+    notices = notices if with_required else [(name, plain(w)) for name, w in notices[::6]]
+    index, rng = licenses._Index(notices), random.Random(0)
+    texts = [reworded(wording, rng) for _, wording in notices]
+    expected = [aligned_at_every_offset(index, text, min_coverage) for text in texts]
+    assert sum(map(bool, expected)) > len(texts) / 3
+    assert index.scan(texts, min_coverage) == expected
+
+
 def test_tags_in_source_files_name_their_license_and_not_a_relative(spark):
     tagged = ["MIT", "LGPL-3.0-only", "GPL-3.0-or-later", "CC-BY-NC-SA-4.0", "BSD-3-Clause"]
     texts = [f"/* SPDX-License-Identifier: {name} */\nint main;" for name in [*tagged, "Other-1.0"]]
