@@ -1,9 +1,24 @@
 """The published wording of common licenses and of the notices that refer to them.
 
 Each entry is an SPDX identifier and a template. Words in square brackets tell a license from its
-relatives, and a match must have all of them.
+relatives, and a match must have all of them. The AGPL and the Creative Commons Attribution
+licenses are known by their notices and tags only.
 """
 
+import re
+
+from orderlake.llm import published_licenses as published
+
+
+def _whole(text: str, *telling: str) -> str:
+    """A template of all words of a text, with the brackets of its ``telling`` phrases alone."""
+    wording = " ".join(re.findall(r"[^\W_]+", text))
+    for phrase in telling:
+        before, after = wording.split(re.sub(r"[\[\]]", "", phrase))
+        wording = before + phrase + after
+    return wording
+
+
 _BSD_CONDITIONS = """
 Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met: 1. Redistributions of source code must retain the
@@ -65,11 +80,6 @@ _MOZILLA_HEADER = """
 This Source Code Form is subject to the terms of the [Mozilla] Public License, v. [2.0]. If a copy
 of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
-_UNLICENSE = """
-This is free and [unencumbered] software released into the public domain. Anyone is free to copy,
-modify, publish, use, compile, sell, or distribute this software, either in source code form or as
-a compiled binary, for any purpose, commercial or non-commercial, and by any means.
-"""
 
 _GNU_LICENSES = (
     ("GPL-2.0", "GNU General", "2"),
@@ -96,13 +106,21 @@ _WORDINGS = (
     ("BSD-2-Clause", "Released under the [BSD 2-Clause] License."),
     ("BSD-3-Clause", _BSD_CONDITIONS + _BSD_ENDORSEMENT + _BSD_DISCLAIMER),
     ("BSD-3-Clause", "Released under the [BSD 3-Clause] License."),
+    ("Apache-2.0", _whole(published.APACHE_2_0)),
     ("Apache-2.0", _APACHE_HEADER),
     ("Apache-2.0", "Licensed under the [Apache] License, Version [2.0]."),
+    ("MPL-2.0", _whole(published.MPL_2_0)),
     ("MPL-2.0", _MOZILLA_HEADER),
     ("MPL-2.0", "Licensed under the [Mozilla] Public License, version [2.0]."),
-    ("Unlicense", _UNLICENSE),
+    ("Unlicense", _whole(published.UNLICENSE, "free and [unencumbered]")),
+    ("CC0-1.0", _whole(published.CC0_1_0)),
     ("CC0-1.0", "[CC0] 1.0 Universal Public Domain Dedication."),
     ("LicenseRef-All-Rights-Reserved", "[All rights reserved]."),
+    # A GNU text on its own grants no later version; only a notice that says so does.
+    ("GPL-2.0-only", _whole(published.GPL_2, "The [Program] below refers")),
+    ("GPL-3.0-only", _whole(published.GPL_3, "Use with the GNU [Affero]")),
+    ("LGPL-2.1-only", _whole(published.LGPL_2_1, "terms of this [Lesser]")),
+    ("LGPL-3.0-only", _whole(published.LGPL_3)),
     *(
         (f"{license_id}-or-later", _GNU_HEADER.format(name=name, version=version))
         for license_id, name, version in _GNU_LICENSES

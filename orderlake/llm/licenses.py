@@ -13,13 +13,15 @@ of the others. That gives the same matches as aligning them at all offsets.
 
 Null and empty texts have no matches. Texts are scanned in full and each on its own, so repeated
 rows get equal results and no rows give no rows. Of overlapping matches the one with the best
-score stays; ties go to the higher coverage, the earlier start and the earlier template.
+score stays; ties go to the higher coverage, the earlier start and the earlier template. A match
+within a paragraph that was added to another does not count as overlapping it.
 """
 
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -35,13 +37,16 @@ GRAM, WINDOW = 10, 6
 MIN_COVERAGE = 0.7
 MAX_TEMPLATE_CHARS = 16 << 20
 
-# An offset needs the votes of this share of the fingerprints that the least coverage would give.
+# An offset needs the votes of this share of the fingerprints that the least coverage would give,
+# in the whole template or in one passage, so that each paragraph of a license can join a chain.
 _VOTES_NEEDED = 0.25
 _WIDEST_BAND = 24
+_PASSAGE_WORDS = 3 * _WIDEST_BAND
 _MATCH, _MISS = 2, -1
 # Going on in another band costs as much as the widest gap within one.
 _JUMP = _MISS * _WIDEST_BAND
 _SLICE = 1 << 16
+_WORDS_AT_ONCE = 1 << 20
 _FILTER_SHIFT = np.uint64(64 - 20)
 
 _FOUND = pa.struct(
@@ -92,6 +97,8 @@ def align(template: Sequence, words: Sequence, band: int) -> tuple[int, list[tup
     for i, wanted in enumerate(template):
         row, left = [nothing] * (width + 1), nothing
         for shift, word in enumerate(words[i : i + width]):
+            if word != wanted and above[shift] is above[shift + 1] is left is nothing:
+                continue
             score, chain = max(above[shift], above[shift + 1], left, key=lambda cell: cell[0])
             if word == wanted and above[shift][0] + _MATCH >= score + _MISS:
                 left = (above[shift][0] + _MATCH, ((i, i + shift), above[shift][1]))
@@ -181,6 +188,16 @@ class _Alignment(NamedTuple):
 
     score: int
     pairs: list[tuple[int, int]]
+    chained: tuple["_Alignment", ...] = ()
+
+    @property
+    def pieces(self) -> tuple["_Alignment", ...]:
+        """The alignments within one band that this one consists of."""
+        return self.chained or (self,)
+
+    def overlaps(self, other: "_Alignment") -> bool:
+        """Whether the spans of both share a word of the text."""
+        return self.pairs[0][1] <= other.pairs[-1][1] and other.pairs[0][1] <= self.pairs[-1][1]
 
     def followed_by(self, later: "_Alignment") -> "_Alignment | None":
         """Both as one, if most of the later lies beyond this one in template and text alike."""
@@ -189,7 +206,8 @@ class _Alignment(NamedTuple):
         overlap = len(later.pairs) - len(new)
         if overlap >= len(new):
             return None
-        return _Alignment(self.score + _JUMP + later.score - _MATCH * overlap, self.pairs + new)
+        score = self.score + _JUMP + later.score - _MATCH * overlap
+        return _Alignment(score, self.pairs + new, (*self.pieces, later))
 
 
 class _Match(NamedTuple):
@@ -198,6 +216,13 @@ class _Match(NamedTuple):
     first: int
     last: int
     template: int
+    alignment: _Alignment
+
+    def own_words(self) -> Iterator[int]:
+        """The words of the span, without added paragraphs: those may state another license."""
+        for (_, word), (_, following) in pairwise(self.alignment.pairs):
+            yield from range(word, following) if following - word <= _WIDEST_BAND else (word,)
+        yield self.last
 
 
 class _Index:
@@ -240,9 +265,10 @@ class _Index:
         for row in {*np.flatnonzero(np.diff(borders)).tolist(), *short}:
             own, inside = slice(*borders[row : row + 2]), range(*first_words[row : row + 2])
             offsets = self._candidates(hit_words[own], begins[own], ends[own], min_coverage)
+            offsets = self._coverable(words, inside, list(offsets), min_coverage)
             aligned = self._matches(words, inside, [*offsets, *short[row]])
             matches = [match for match in aligned if match.coverage >= min_coverage]
-            for match in _without_overlaps(matches):
+            for match in _without_overlaps(list(self._kept_apart(matches, min_coverage))):
                 span = np.array([words.starts[match.first], words.ends[match.last]])
                 name = self.templates[match.template].license
                 found[row].append((name, *(span - text_starts[row]).tolist(), match.coverage))
@@ -276,32 +302,105 @@ class _Index:
         """Long template and offset wherever the hits of one text agree well enough."""
         postings = ranges(begins, ends)
         offsets = np.repeat(hit_words, ends - begins) - self.places[postings]
-        votes = Counter(zip(self.owners[postings].tolist(), offsets.tolist()))
-        taken = set()
-        for (number, offset), _ in votes.most_common():
-            template = self.templates[number]
-            band = template.band
-            around = [(number, offset + shift) for shift in range(-band, band + 1)]
-            needed = math.ceil(_VOTES_NEEDED * min_coverage * template.fingerprints)
-            if (number, offset) not in taken and sum(votes[key] for key in around) >= needed:
-                taken.update(around)
+        owners, places = self.owners[postings], self.places[postings]
+        for number in np.unique(owners).tolist():
+            own, template = owners == number, self.templates[number]
+            for offset in _voted_offsets(template, offsets[own], places[own], min_coverage):
                 yield number, offset
 
+    def _coverable(
+        self, words: _Words, inside: range, candidates: list[tuple[int, int]], min_coverage: float
+    ) -> list[tuple[int, int]]:
+        """The candidates whose template has enough words that the text has in the same order."""
+        if not candidates:
+            return []
+        text, coverable = words.between(inside.start, inside.stop), set()
+        for number in dict(candidates):
+            wanted = self.templates[number].words
+            if _words_in_order(wanted, text) / len(wanted) >= min_coverage:
+                coverable.add(number)
+        return [(number, offset) for number, offset in candidates if number in coverable]
+
     def _matches(
         self, words: _Words, inside: range, candidates: Iterable[tuple[int, int]]
     ) -> Iterator[_Match]:
         """The alignments at some offsets, and chains of them, that have all required words."""
-        aligned = defaultdict(list)
+        by_template = defaultdict(list)
         for number, offset in candidates:
-            if piece := _align_at(self.templates[number], words, inside, offset):
-                aligned[number].append(piece)
-        for number, pieces in aligned.items():
+            by_template[number].append(offset)
+        for number, offsets in by_template.items():
             template = self.templates[number]
-            chains = _chains(pieces, len(template.words)) if template.is_long else ()
-            for score, pairs in (*pieces, *chains):
-                if template.required <= {place for place, _ in pairs}:
-                    coverage = len(pairs) / len(template.words)
-                    yield _Match(score, coverage, pairs[0][1], pairs[-1][1], number)
+            if template.is_long:
+                pieces = list(_align_together(template, words, inside, offsets))
+                aligned = (*pieces, *_chains(pieces, len(template.words)))
+            else:
+                aligned = filter(None, (_align_at(template, words, inside, at) for at in offsets))
+            yield from filter(None, (self._as_match(number, alignment) for alignment in aligned))
+
+    def _as_match(self, number: int, alignment: _Alignment) -> _Match | None:
+        template, pairs = self.templates[number], alignment.pairs
+        if not template.required <= {place for place, _ in pairs}:
+            return None
+        coverage = len(pairs) / len(template.words)
+        return _Match(alignment.score, coverage, pairs[0][1], pairs[-1][1], number, alignment)
+
+    def _kept_apart(self, matches: list[_Match], min_coverage: float) -> Iterator[_Match]:
+        """The matches, without the pieces that a chain can spare and a neighbour matches as well.
+
+        Licenses share passages, so one that lacks its appendix would run on into the next.
+        """
+        firsts, lasts = np.array([m.first for m in matches]), np.array([m.last for m in matches])
+        for match in matches:
+            if match.alignment.chained:
+                for near in np.flatnonzero((firsts <= match.last) & (lasts >= match.first)):
+                    rest = self._apart_from(match, matches[near].alignment)
+                    match = rest if rest and rest.coverage >= min_coverage else match
+            yield match
+
+    def _apart_from(self, match: _Match, other: _Alignment) -> _Match | None:
+        own, pieces = [], match.alignment.pieces
+        for piece in pieces:
+            if not piece.overlaps(other):
+                own.append(piece)
+            elif not any(p.overlaps(piece) and p.score >= piece.score for p in other.pieces):
+                return None
+        if not 0 < len(own) < len(pieces):
+            return None
+        rests = (*own, *_chains(own, len(self.templates[match.template].words)))
+        return self._as_match(match.template, max(rests, key=lambda rest: rest.score))
+
+
+def _voted_offsets(
+    template: _Template, offsets: np.ndarray, places: np.ndarray, min_coverage: float
+) -> Iterator[int]:
+    """The offsets whose band has enough votes, given each vote's offset and template word."""
+    in_whole = _VOTES_NEEDED * min_coverage * template.fingerprints
+    in_passage = max(1, math.ceil(in_whole * _PASSAGE_WORDS / len(template.words)))
+    if len(offsets) < in_passage:
+        return
+    ranked = np.array([offset for offset, _ in Counter(offsets.tolist()).most_common()])
+    order, band, taken = np.argsort(offsets), template.band, set()
+    begins, ends = offsets[order].searchsorted([ranked - band, ranked + band + 1])
+    enough = ends - begins >= in_passage
+    for offset, begin, end in np.stack([ranked, begins, ends], axis=1)[enough].tolist():
+        if offset not in taken:
+            voters = np.sort(places[order[begin:end]])
+            spreads = voters[in_passage - 1 :] - voters[: len(voters) - in_passage + 1]
+            if len(voters) >= in_whole or spreads.min() < _PASSAGE_WORDS:
+                taken.update(range(offset - band, offset + band + 1))
+                yield offset
+
+
+def _words_in_order(template: Sequence, words: Iterable) -> int:
+    """The length of the longest common subsequence, in bit vectors (Crochemore et al., 2001)."""
+    masks = defaultdict(int)
+    for place, word in enumerate(template):
+        masks[word] |= 1 << place
+    unused = everything = (1 << len(template)) - 1
+    for word in words:
+        if equal := unused & masks.get(word, 0):
+            unused = ((unused + equal) | (unused - equal)) & everything
+    return len(template) - unused.bit_count()
 
 
 def _possible_offsets(
@@ -334,12 +433,51 @@ def _align_at(template: _Template, words: _Words, inside: range, offset: int) ->
     first = max(origin, inside.start)
     stretch = words.between(first, min(offset + len(template.words) + template.band, inside.stop))
     required = {template.words[place] for place in template.required}
-    if not template.is_long and not required <= set(stretch):
+    if not required <= set(stretch):
         return None
     score, pairs = align(template.words, [None] * (first - origin) + stretch, template.band)
     return _Alignment(score, [(place, origin + word) for place, word in pairs]) if pairs else None
 
 
+def _align_together(
+    template: _Template, words: _Words, inside: range, offsets: list[int]
+) -> Iterator[_Alignment]:
+    """The best alignment at each offset. All are scored at once, then traced from their ends."""
+    band, length = template.band, len(template.words) + 2 * template.band
+    ids = {word: place for place, word in enumerate(template.words)}
+    wanted = [ids[word] for word in template.words]
+    text = [ids.get(word, -1) for word in words.between(inside.start, inside.stop)]
+    padded = np.pad(np.array(text, np.int32), length, constant_values=-1)
+    step = max(1, _WORDS_AT_ONCE // length)
+    for done in range(0, len(offsets), step):
+        origins = np.array(offsets[done : done + step]) - band
+        stretches = padded[origins - inside.start + length + np.arange(length)[:, None]]
+        scores = _row_scores(wanted, stretches, band)
+        for origin, stretch, by_row in zip(origins.tolist(), stretches.T, scores.T):
+            best, end = int(by_row.max()), int(by_row.argmax()) + 1
+            rows, score = best, 0
+            while score < best:
+                first, rows = max(0, end - rows), 2 * rows
+                near = stretch[first : end + 2 * band].tolist()
+                score, pairs = align(wanted[first:end], near, band)
+            if score:
+                yield _Alignment(score, [(first + i, origin + first + j) for i, j in pairs])
+
+
+def _row_scores(template: list[int], stretches: np.ndarray, band: int) -> np.ndarray:
+    """The best score that ``align`` reaches at each template word, for each column of words."""
+    width, count = 2 * band + 1, stretches.shape[1]
+    gaps = _MISS * np.arange(width, dtype=np.int32)[:, None]
+    above = np.zeros((width + 1, count), np.int32)
+    scores = np.zeros((len(template), count), np.int32)
+    for i, wanted in enumerate(template):
+        paired = above[:-1] + (stretches[i : i + width] == wanted) * np.int32(_MATCH - _MISS)
+        row = np.maximum(np.maximum(paired, above[1:]) + _MISS, 0)
+        above[:-1] = np.maximum.accumulate(row - gaps) + gaps
+        scores[i] = row.max(axis=0)
+    return scores
+
+
 def _chains(pieces: list[_Alignment], longest_gap: int) -> Iterator[_Alignment]:
     """For each piece that continues earlier ones, the best chain that it ends."""
     within_reach = []
@@ -356,7 +494,7 @@ def _chains(pieces: list[_Alignment], longest_gap: int) -> Iterator[_Alignment]:
 def _without_overlaps(matches: list[_Match]) -> list[_Match]:
     chosen, used = [], set()
     for match in sorted(matches, key=lambda m: (-m.score, -m.coverage, m.first, m.template)):
-        if used.isdisjoint(own := range(match.first, match.last + 1)):
+        if used.isdisjoint(own := list(match.own_words())):
             chosen.append(match)
             used.update(own)
     return sorted(chosen, key=lambda match: match.first)

@@ -8,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from orderlake.llm import licenses, queries
+from orderlake.llm import published_licenses as published
 from orderlake.llm.grams import gram_hashes, window_minima
 from orderlake.llm.license_texts import TEMPLATES
 from orderlake.llm.licenses import align, find_licenses
@@ -80,6 +81,68 @@ def test_a_license_is_followed_across_gaps_wider_than_the_band(spark):
     assert found[1][0]["coverage"] == pytest.approx(1 - 40 / len(words), abs=0.005)
 
 
+def test_whole_license_files_match_from_their_first_word_to_their_last(spark):
+    files = {
+        "Apache-2.0": (published.APACHE_2_0, "Apache", "limitations under the License"),
+        "CC0-1.0": (published.CC0_1_0, "Creative", "use of the Work"),
+        "GPL-2.0-only": (published.GPL_2, "GNU", "instead of this License"),
+        "GPL-3.0-only": (published.GPL_3, "GNU", "why-not-lgpl.html"),
+        "LGPL-2.1-only": (published.LGPL_2_1, "GNU", "all there is to it"),
+        "LGPL-3.0-only": (published.LGPL_3, "GNU", "Library"),
+        "MPL-2.0": (published.MPL_2_0, "Mozilla", "v. 2.0"),
+        "Unlicense": (published.UNLICENSE, "This", "unlicense.org"),
+    }
+    found = computed(spark, find_licenses("text"), [text for text, _, _ in files.values()])
+    for matches, (name, (text, first, last)) in zip(found, files.items(), strict=True):
+        start, end = text.index(first), text.rindex(last) + len(last)
+        assert matches == [{"license": name, "start": start, "end": end, "coverage": 1.0}]
+
+
+def test_span_and_coverage_tell_how_much_of_a_whole_license_is_there(spark):
+    terms = published.APACHE_2_0.partition("APPENDIX")[0].strip()
+    words = published.GPL_2.strip("\n .").split()
+    interrupted = f" {prose(1, 60)} ".join(
+        " ".join(words[start : start + 300]) for start in range(0, len(words), 300)
+    )
+    opening = published.UNLICENSE.partition("In jurisdictions")[0]
+    found = computed(spark, find_licenses("text"), [terms, interrupted, opening])
+    share = pytest.approx(len(terms.split()) / len(published.APACHE_2_0.split()), abs=0.01)
+    assert found == [
+        [{"license": "Apache-2.0", "start": 0, "end": len(terms), "coverage": share}],
+        [{"license": "GPL-2.0-only", "start": 0, "end": len(interrupted), "coverage": 1.0}],
+        [],
+    ]
+
+
+def test_a_whole_license_does_not_hide_its_neighbours(spark):
+    apache, _, appendix = published.APACHE_2_0.partition("APPENDIX")
+    gpl = published.GPL_3.partition("How to Apply These")[0]
+    cases = {
+        apache + apache: ["Apache-2.0", "Apache-2.0"],
+        apache + MIT + appendix: ["Apache-2.0", "MIT"],
+        gpl + MIT + published.GPL_2: ["GPL-3.0-only", "MIT", "GPL-2.0-only"],
+        published.LGPL_3 + published.GPL_3: ["LGPL-3.0-only", "GPL-3.0-only"],
+    }
+    assert names(computed(spark, find_licenses("text"), cases)) == list(cases.values())
+
+
+@given(st.text("abc", max_size=12), st.text("abcd", max_size=12))
+def test_words_in_order_are_counted_like_the_full_table(template, words):
+    table = np.zeros((len(template) + 1, len(words) + 1), int)
+    for i, j in np.ndindex(len(template), len(words)):
+        paired = table[i, j] + (template[i] == words[j])
+        table[i + 1, j + 1] = max(paired, table[i, j + 1], table[i + 1, j])
+    assert licenses._words_in_order(template, words) == table.max()
+
+
+def test_offsets_aligned_together_score_as_they_do_one_by_one():
+    template, rng = licenses._Index([("MIT", MIT)]).templates[0], random.Random(0)
+    words = licenses._Words(" ".join(reworded(MIT, rng) for _ in range(3)))
+    inside, offsets = range(10, len(words) - 10), list(range(-150, len(words) - 10, 7))
+    alone = filter(None, (licenses._align_at(template, words, inside, at) for at in offsets))
+    assert list(licenses._align_together(template, words, inside, offsets)) == list(alone)
+
+
 def test_a_notice_needs_its_telling_words(spark):
     texts = [
         "Released under the Example License.",
