@@ -91,7 +91,7 @@ FORMAT_RULES = (
         r"(?:-----END \1-----)",
         is_valid=checksums.holds_key_material,
     ),
-    Rule("login", ("://",), r"://[\w.%+-]{1,64}:(?P<secret>[^\s/@\[\]<>{}$*]{6,128})@[\w\[]"),
+    Rule("login", ("://",), r"://[\w.%+-]++:(?P<secret>[^\s/@\[\]<>{}$*]{6,}+)@[\w\[]"),
 )
 
 RULES = GENERIC_RULES + FORMAT_RULES
