@@ -7,8 +7,9 @@ missed (Grabowski and Raniszewski, "Sampled suffix array with minimizers", 2017)
 choose anchors and shards. Whether two windows are equal is decided on their bytes.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 
 from orderlake.llm.grams import gram_hashes, ranges, run_starts, window_minima
+from orderlake.llm.workers import blocks
 
 SPAN = pa.struct([(name, pa.int64()) for name in ("doc", "variant", "start", "end")])
 
@@ -25,6 +27,8 @@ _SLICE_BYTES = 1 << 16
 
 # Packed suffixes are most of the shuffle. Higher levels take much longer and save little more.
 _COMPRESSION_LEVEL = 5
+_SUFFIXES_PACKED_AT_ONCE = 1 << 13
+_NUMBER_BYTES = 7 * 8
 
 
 @dataclass(frozen=True)
@@ -85,24 +89,59 @@ class Suffixes:
 
     def pack(self) -> bytes:
         """A compressed copy: the covered bytes in text order, and the numbers by byte plane."""
+        return self.pack_parts(np.arange(len(self)), np.array([0, len(self)]))[0]
+
+    def pack_parts(self, rows: np.ndarray, borders: np.ndarray) -> list[bytes]:
+        """``pack`` each part of ``rows`` between two ``borders``, at little cost per part."""
+        compress = zstandard.ZstdCompressor(_COMPRESSION_LEVEL).compress
+        packed = []
+        for first, last in blocks(borders, _SUFFIXES_PACKED_AT_ONCE):
+            own = borders[first : last + 1]
+            packed += map(compress, self[rows[own[0] : own[-1]]]._contents(own - own[0]))
+        return packed
+
+    def _contents(self, borders: np.ndarray) -> Iterator[bytes]:
         nearest, farthest = _extent(self.windows)
         struck = self.windows ^ _windows_between(nearest, farthest)
         numbers = [nearest, farthest, struck, self.doc, self.variant, self.position, self.shard]
         planes = np.stack(numbers, axis=1).view(np.uint8).T.copy()
         around = np.hstack([_as_matrix(self.behind)[:, ::-1], _as_matrix(self.ahead)])
-        text = around[_covered(nearest, farthest, self.ahead.itemsize, self.behind.itemsize)]
-        content = b"".join([len(self).to_bytes(8), planes.data, text.data])
-        return zstandard.compress(content, _COMPRESSION_LEVEL)
+        text = around[_covered(nearest, farthest, self.ahead.itemsize, self.behind.itemsize)].data
+        offsets = np.append(0, np.cumsum(farthest - nearest + self.ahead.itemsize))
+        for start, end in pairwise(borders.tolist()):
+            own_text = text[offsets[start] : offsets[end]]
+            yield b"".join([(end - start).to_bytes(8), planes[:, start:end].copy().data, own_text])
 
     @classmethod
     def unpack(cls, packed: bytes, layout: Layout) -> "Suffixes":
         """The suffixes that ``pack`` was given."""
-        content = np.frombuffer(zstandard.decompress(packed), np.uint8)
-        count, row_bytes = int.from_bytes(content[:8].data), 7 * 8
-        planes, text = np.split(content[8:], [count * row_bytes])
-        numbers = planes.reshape(row_bytes, count).T.copy().view(np.int64).T
+        return next(cls.unpack_parts([packed], layout))
+
+    @classmethod
+    def unpack_parts(
+        cls, parts: Iterable[bytes], layout: Layout, size: int = _SUFFIXES_PACKED_AT_ONCE
+    ) -> Iterator["Suffixes"]:
+        """The suffixes of packed parts in order. Small parts are joined, up to about ``size``."""
+        decompress = zstandard.ZstdDecompressor().decompress
+        planes, texts, held = [], [], 0
+        for content in map(decompress, parts):
+            count = int.from_bytes(content[:8])
+            planes.append(np.ndarray((_NUMBER_BYTES, count), np.uint8, content, 8))
+            texts.append(np.frombuffer(content, np.uint8)[8 + count * _NUMBER_BYTES :])
+            held += count
+            if held >= min(size, _SUFFIXES_PACKED_AT_ONCE):
+                yield cls._from_contents(planes, texts, layout)
+                planes, texts, held = [], [], 0
+        if planes:
+            yield cls._from_contents(planes, texts, layout)
+
+    @classmethod
+    def _from_contents(
+        cls, planes: Sequence[np.ndarray], texts: Sequence[np.ndarray], layout: Layout
+    ) -> "Suffixes":
+        numbers, text = np.hstack(planes).T.copy().view(np.int64).T, np.concatenate(texts)
         nearest, farthest, struck, *places = numbers
-        around = np.zeros((count, layout.reach + layout.window), np.uint8)
+        around = np.zeros((len(struck), layout.reach + layout.window), np.uint8)
         around[_covered(nearest, farthest, layout.window, layout.reach)] = text
         ahead, behind = around[:, layout.reach :], around[:, layout.reach - 1 :: -1]
         windows = _windows_between(nearest, farthest) ^ struck
@@ -151,13 +190,10 @@ def anchored_suffixes(
 
 
 def suffix_array(parts: Sequence[Suffixes]) -> Suffixes:
-    """The suffixes of all parts that still hold a window, in order.
-
-    The sort makes use of runs, so parts that are suffix arrays already are merged in linear time.
-    """
+    """The suffixes of all parts that still hold a window, in order."""
     columns = [[*vars(part).values()] for part in parts]
     ahead = np.concatenate([part.ahead for part in parts])
-    order = np.argsort(ahead, kind="stable")
+    order = _sorted_order(ahead)
     order = order[np.concatenate([part.windows for part in parts])[order] != 0]
     _, *others = zip(*columns, strict=True)
     return Suffixes(ahead[order], *(np.concatenate(column)[order] for column in others))
@@ -229,12 +265,16 @@ def _repeated_windows(pool: Suffixes, layout: Layout) -> np.ndarray:
     repeats = np.zeros(len(pool), np.int64)
     if not len(pool):
         return repeats
-    forwards = np.argsort(pool.ahead, kind="stable")
-    pool = pool[forwards]
-    backwards = np.argsort(pool.behind, kind="stable")
-    place_backwards = np.argsort(backwards)
-    agree_ahead = _common_prefixes(pool.ahead)
+    forwards, backwards = _sorted_order(pool.ahead), _sorted_order(pool.behind)
+
+    # The larger the corpus, the more suffixes share a seed by chance and too little around it.
+    longest = _longest_matches(pool.ahead, forwards) + _longest_matches(pool.behind, backwards)
+    forwards, backwards = (rows[longest[rows] >= layout.window] for rows in (forwards, backwards))
+    agree_ahead = _common_prefixes(pool.ahead[forwards])
     agree_behind = _common_prefixes(pool.behind[backwards])
+    place_backwards = np.zeros(len(pool), np.int64)
+    place_backwards[backwards] = np.arange(len(backwards))
+    pool, place_backwards = pool[forwards], place_backwards[forwards]
     for back in range(layout.reach + 1):
         rows = np.flatnonzero((pool.windows & (1 << back)) != 0)
         if len(rows) < 2:
@@ -295,6 +335,22 @@ def _as_matrix(column: np.ndarray) -> np.ndarray:
     return column.view(np.uint8).reshape(len(column), column.itemsize)
 
 
+def _sorted_order(strings: np.ndarray) -> np.ndarray:
+    """A stable order. Sorting their first bytes as numbers leaves few strings to be compared."""
+    row_bits = np.uint64((1 << len(strings).bit_length()) - 1)
+    heads = strings.astype("S8").view(">u8") & ~row_bits
+    rough = (np.sort(heads | np.arange(len(strings), dtype=np.uint64)) & row_bits).view(np.int64)
+    return rough[np.argsort(strings.take(rough), kind="stable")]
+
+
+def _longest_matches(strings: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """The most leading bytes that each string shares with any other, given their sorted order."""
+    before = _common_prefixes(strings.take(order))
+    longest = np.empty_like(before)
+    longest[order] = np.maximum(before, np.roll(before, -1))
+    return longest
+
+
 def _common_prefixes(strings: np.ndarray) -> np.ndarray:
     """How many leading bytes each string shares with the one before it."""
     matrix = _as_matrix(strings)

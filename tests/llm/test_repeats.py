@@ -1,6 +1,7 @@
 import hashlib
 import math
 import re
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from orderlake.llm import queries, repeats
+from orderlake.llm import queries, repeats, suffix_arrays
 from orderlake.llm.repeats import FAN_OUT, SuffixIndex, group_sizes, plan_layout, remove_repeats
 from orderlake.llm.suffix_arrays import (
     Layout,
@@ -94,6 +95,29 @@ def test_copies_take_no_room_in_merged_levels():
     assert set(family.levels[16].doc) == {0}
 
 
+@pytest.mark.parametrize("shards", [8, 1000])
+def test_more_shards_take_no_more_passes_to_pack_and_unpack_a_block(monkeypatch, shards):
+    layout = Layout(50, shards)
+    block = suffix_array(suffixes_of(1, prose("block", 50_000), layout))
+    passes = Mock(wraps=suffix_arrays._covered)
+    monkeypatch.setattr(suffix_arrays, "_covered", passes)
+
+    parcels = repeats._split(block, repeats._NO_SPANS, 1)
+    assert parcels["shard"].to_pylist() == list(range(shards))
+    assert passes.call_count <= 8
+    parts = list(Suffixes.unpack_parts(parcels["suffixes"].to_pylist(), layout))
+    assert passes.call_count <= 16
+    sent = block[np.argsort(block.shard, kind="stable")]
+    for name, column in vars(sent).items():
+        assert np.array_equal(np.concatenate([getattr(part, name) for part in parts]), column)
+
+
+@given(st.lists(st.text("\0aé", max_size=12).map(str.encode)), st.sampled_from([1, 7, 8, 24]))
+def test_suffixes_are_sorted_by_all_their_bytes_and_equal_ones_keep_their_order(strings, width):
+    strings = np.array(strings, f"S{width}")
+    assert np.array_equal(suffix_arrays._sorted_order(strings), np.argsort(strings, kind="stable"))
+
+
 def test_odd_rows_match_brute_force(strained_spark):
     passage, own, fifty = prose("shared", 40), prose("own", 30), prose("edge", 20).encode()
     fifty = fifty.decode("ascii", "ignore")[:50]
