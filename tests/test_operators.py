@@ -5,12 +5,13 @@ import random
 from collections import Counter, defaultdict
 from datetime import datetime
 from itertools import accumulate, combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake.operators import similarity
+from orderlake.operators import ordered, similarity
 from orderlake.operators.clustering import kmeans
 from orderlake.operators.components import connected_components
 from orderlake.operators.effects import crossed_effects
@@ -22,6 +23,7 @@ from orderlake.operators.percentiles import exact_percentiles
 from orderlake.operators.sketches import BloomFilter, heavy_hitters
 from orderlake.operators.skew import hot_keys, join_per_key
 from orderlake.session import literal_rows
+from orderlake.sources.scratch import materialize
 from tests.comparing import assert_same_rows, plan_of, rows_of
 
 
@@ -100,6 +102,20 @@ def test_a_scan_in_order_spreads_a_hot_key_that_is_bunched_in_time(uncoalesced):
     assert largest_task_share(scan_in_order(rows, ["k"], "at", previous=["at"])) < 0.3
 
 
+def test_the_plans_of_a_scan_do_not_grow_with_the_slices_of_a_hot_key(strained_spark, monkeypatch):
+    rows = strained_spark.range(2000).select(F.lit("guest").alias("k"), F.col("id").alias("at"))
+
+    def longest_plan(slices_per_task: int) -> int:
+        monkeypatch.setattr(ordered, "SLICES_PER_TASK", slices_per_task)
+        monkeypatch.setattr(ordered, "materialize", written := Mock(wraps=materialize))
+        scanned = scan_in_order(rows, ["k"], "at", previous=["at"])
+        assert_same_rows(scanned, [("guest", at, at - 1 if at else None) for at in range(2000)])
+        frames = [scanned, *(call.args[0] for call in written.call_args_list)]
+        return max(len(plan_of(frame)) for frame in frames)
+
+    assert longest_plan(4) < 1.5 * longest_plan(1)
+
+
 def test_percentiles_are_exact_order_statistics(either_spark, chance):
     groups = {
         1: [chance.randrange(10**9) for _ in range(500)],
