@@ -18,6 +18,9 @@ from orderlake.sources.manifest import write_manifest
 from orderlake.sources.store import safe_name
 from orderlake.sources.topic import Topic
 
+# A gzip file is read by one task, so each holds a bounded number of lines.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": 50_000}
+
 
 class PublishError(RuntimeError):
     """Orders could not be sent. A broker may have received some of them."""
@@ -32,18 +35,22 @@ def publish_orders(orders: DataFrame, topic: Topic) -> None:
         raise PublishError(f"sending orders to {topic} failed") from error
 
 
-def export_json(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
+def export_json(
+    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str, compressed: bool = False
+) -> None:
     """Write tables as a delivery: JSON lines under each table's name, and a manifest.
 
     A source's folder is replaced, but only after all tables have been written, so a failed export
-    leaves the previous one as it was.
+    leaves the previous one as it was. With ``compressed`` the files are gzipped; the intake reads
+    both forms.
     """
     delivery = Location(spark, folder)
     targets = {name: delivery / safe_name(name) for name in tables}
+    options = {"ignoreNullFields": False, **(_GZIP if compressed else {})}
     with ExitStack() as stack:
         drafts = {name: stack.enter_context(drafting(targets[name])) for name in tables}
         writes = [
-            partial(rows.write.json, drafts[name].path, ignoreNullFields=False)
+            partial(rows.write.options(**options).json, drafts[name].path)
             for name, rows in tables.items()
         ]
         run_together(spark, writes)

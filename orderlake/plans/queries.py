@@ -276,7 +276,8 @@ def lakehouse_full_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run every layer on an empty store, and give each stored table's rows and revenue."""
     tables, store = InputTables(spark, folder), Store.scratch(spark)
     delivery, topic = scratch_folder(spark, "delivery"), FolderTopic(tables.path("order_messages"))
-    outbound.export_json(spark, {name: tables.spread(name) for name in JSON_SOURCES}, delivery)
+    archived = {name: tables.spread(name) for name in JSON_SOURCES}
+    outbound.export_json(spark, archived, delivery, compressed=True)
     findings = run_lakehouse(store, Sources.from_manifest(spark, delivery, topic), RUN_TIME)
 
     amounts = {name: store.read(name).select("total_amount") for name in LAYERS}

@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -28,6 +28,8 @@ from orderlake.sources.tables import empty_parquet, register_external, stream_pa
 # The partition columns of appended and of upserted tables. ``read`` leaves them out.
 BATCH, KEY_RANGE = "load_batch", "key_range"
 
+_ZSTANDARD = {"compression": "zstd", "parquet.compression.codec.zstd.level": "7"}
+
 
 def safe_name(name: str) -> str:
     """``name`` as one visible path component; names may come from delivered files."""
@@ -161,12 +163,12 @@ class Store:
             if added.exists() or revised.exists():
                 return False
             with drafting(folder) as draft:
-                rows.write.parquet(draft.path)
+                self._writer(rows).parquet(draft.path)
                 draft.rename(added)
             claim(added)
         elif batch is None:
             columns = {partition.partition("=")[0] for partition in folder.partitions()}
-            rows.write.parquet(folder.path, mode="append", partitionBy=list(columns))
+            self._writer(rows).parquet(folder.path, mode="append", partitionBy=list(columns))
         else:
             raise ValueError(f"{name} was written as a whole and doesn't keep batches apart")
         self.register(name)
@@ -194,10 +196,15 @@ class Store:
             rows = rows.withColumn(BATCH, F.regexp_replace(BATCH, "^added", "revised"))
             self.replace_partitions(name, rows, BATCH, emptied=revised)
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        """Zstandard, unless the session names a codec. Snappy barely shrinks ids and times."""
+        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", None)
+        return rows.write if codec else rows.write.options(**_ZSTANDARD)
+
     def _write(self, name: str, rows: DataFrame, columns: Sequence[str], kind: str) -> Location:
         complete = self._root / f"_{safe_name(name)}.{kind}"
         with drafting(self._folder(name)) as draft:
-            rows.write.partitionBy(*columns).parquet(draft.path)
+            self._writer(rows).partitionBy(*columns).parquet(draft.path)
             for left_by_a_crash in self._waiting(name):
                 retire(left_by_a_crash, self._root)
             draft.rename(complete)
