@@ -7,7 +7,7 @@ return what they stored.
 from datetime import date, datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.analytics.reports import order_details
@@ -385,24 +385,40 @@ def lakehouse_customer_erasure(spark: SparkSession, folder: str) -> DataFrame:
         personal = [name for name in corrections.PERSONAL_FIELDS if name in rows.columns]
         return rows.select("customer_id", (len(personal) - null_cells(personal)).alias("values"))
 
+    typed = (bronze.BULK_ORDERS, silver.STAGED_ORDERS, silver.WIDE_ORDERS, "dim_customer")
+    names = (*typed, bronze.RAW_MESSAGES)
+
+    # Until the end a customer has one row for all tables, since the id is most of its size.
+    def tally(name: str) -> Column:
+        own = F.when(F.col("table_name") == name, F.col("values"))
+        return F.struct(F.count(own).alias("rows"), F.sum(own).alias("values")).alias(name)
+
     def census() -> DataFrame:
-        names = (bronze.BULK_ORDERS, silver.STAGED_ORDERS, silver.WIDE_ORDERS, "dim_customer")
-        stored = store.read_all(names)
+        stored = store.read_all(typed)
         stored[bronze.RAW_MESSAGES] = silver.parse_orders(store.read(bronze.RAW_MESSAGES))
         rows = stack({name: values_per_row(rows) for name, rows in stored.items()}, "table_name")
-        figures = F.count("*").alias("rows"), F.sum("values").alias("values")
-        return materialize(rows.groupBy("table_name", "customer_id").agg(*figures))
+        return materialize(rows.groupBy("customer_id").agg(*map(tally, names)))
+
+    def comparison(name: str) -> Column:
+        def total(state: str, figure: str) -> Column:
+            return total_or_zero(F.when(F.col("state") == state, F.col(name)[figure]))
+
+        return F.struct(
+            F.lit(name).alias("table_name"),
+            total("before", "rows").alias("rows_before"),
+            total("after", "rows").alias("row_count"),
+            total("before", "values").alias("values_before"),
+            total("after", "values").alias("values_after"),
+        )
 
     before = census()
     corrections.erase_lapsed_customers(store, ACTIVE_SINCE, RUN_TIME)
-    figures = {
-        "row_count": F.when(F.col("state") == "after", F.col("rows")),
-        "values_before": F.when(F.col("state") == "before", F.col("values")),
-        "values_after": F.when(F.col("state") == "after", F.col("values")),
-    }
     states = stack({"before": before, "after": census()}, "state")
-    both = states.groupBy("table_name", "customer_id")
-    compared = both.agg(*(total_or_zero(value).alias(name) for name, value in figures.items()))
+    compared = states.groupBy("customer_id").agg(F.array(*map(comparison, names)).alias("tables"))
     active = corrections.active_customers(store.read(silver.STAGED_ORDERS), ACTIVE_SINCE)
-    marked, lapsed = compared.join(active, "customer_id", "left"), F.isnull("is_active")
-    return marked.select("table_name", "customer_id", lapsed.alias("lapsed"), *figures)
+    return (
+        compared.join(active, "customer_id", "left")
+        .select("customer_id", F.isnull("is_active").alias("lapsed"), F.inline("tables"))
+        .where("rows_before + row_count > 0")
+        .select("table_name", "customer_id", "lapsed", "row_count", "values_before", "values_after")
+    )
