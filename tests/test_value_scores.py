@@ -1,5 +1,6 @@
 """Value scores where the amounts spent are too many for one task to sort."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderlake.analytics.customers import value_scores
@@ -22,3 +23,29 @@ def test_many_different_amounts_are_scored_exactly_with_small_plans(strained_spa
     )
     expected = [(str(at), 0, 1, at / 4, 1, 1, 1 + at // 100) for at in range(500)]
     assert_same_rows(value_scores(orders), expected)
+
+
+@pytest.mark.parametrize(("customers", "is_sliced"), [(30_000, False), (70_000, True)])
+def test_amounts_are_sliced_by_their_number_and_not_by_the_partitions(
+    spark, monkeypatch, customers, is_sliced
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "200")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
+    orders = session.range(customers).select(
+        F.col("id").cast("string").alias("customer_id"),
+        F.lit(1).alias("order_status_id"),
+        F.lit("2025-02-03T12:00:00").alias("order_timestamp"),
+        (F.col("id") / 4).alias("total_amount"),
+    )
+    plans, collect = [], type(orders).collect
+
+    def collect_with_plan(rows):
+        plans.append(plan_of(rows))
+        return collect(rows)
+
+    monkeypatch.setattr(type(orders), "collect", collect_with_plan)
+    expected = [(str(at), 0, 1, at / 4, 1, 1, 1 + 5 * at // customers) for at in range(customers)]
+    assert_same_rows(value_scores(orders), expected)
+    assert max(map(len, plans)) < 20_000
+    assert any("_cuts" in plan for plan in plans) == is_sliced
